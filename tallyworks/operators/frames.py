@@ -1,0 +1,51 @@
+"""Small DataFrame helpers that several analyses need."""
+
+import json
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def aggregate(rows: DataFrame, by: Sequence[str | Column], /, **measures: str) -> DataFrame:
+    """Group by ``by`` and compute each keyword's SQL aggregate as a column of that name."""
+    return rows.groupBy(*by).agg(*(F.expr(f"{measure} AS `{name}`") for name, measure in measures.items()))
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name; a column that a frame lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
+    """A few rows of labels or parameters. Unlike ``createDataFrame``, this starts no Python workers."""
+    parsed = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def fill_gaps(series: DataFrame, by: Sequence[str], period: str, step: str, until: str = "NULL") -> DataFrame:
+    """Add the periods that a series skips, with null in every measure.
+
+    ``series`` has one row per group and period, so a group is as small as the calendar. ``step`` is an
+    interval such as ``7 days``. Each group runs on to the SQL date ``until`` if it ends before that.
+    """
+    measures = [name for name in series.columns if name not in (*by, period)]
+    last = f"greatest({period}, coalesce(_next - INTERVAL {step}, {until}))"
+    return (
+        series.withColumn("_next", F.lead(period).over(Window.partitionBy(*by).orderBy(period)))
+        .selectExpr("*", f"posexplode(sequence({period}, {last}, INTERVAL {step})) AS (_step, _period)")
+        .selectExpr(*by, f"_period AS {period}", *(f"if(_step = 0, {name}, NULL) AS {name}" for name in measures))
+    )
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out a small scan among the cores before costly work on each row.
+
+    A scan of a few files may run as a single task. One that fills the cores anyway is left unshuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 0 < len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores:
+        return rows.repartition(cores)
+    return rows

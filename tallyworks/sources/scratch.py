@@ -1,0 +1,37 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import re
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+_setup_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    with _setup_lock:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get(_SETTING, None)
+            if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyworks-"))
+        return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, for a result that several later steps read."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
