@@ -8,8 +8,10 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | date | datetime) -> str:
-    """Write a string, a date or a timestamp without zone as a SQL literal."""
+def literal(value: str | float | date | datetime) -> str:
+    """Write a string, a double, a date or a timestamp without zone as a SQL constant."""
+    if isinstance(value, float | int):
+        return f"double('{float(value)!r}')"
     if isinstance(value, datetime):
         return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
     if isinstance(value, date):

@@ -1,20 +1,23 @@
 """K-means segments on standardised measures."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
+from tallyworks.functions.quoting import literal
 from tallyworks.models.examples import with_vector
 from tallyworks.operators.frames import aggregate
 from tallyworks.session import map_concurrently
 
-# In standard deviations: centres that move less than this have settled, and closer points are the same.
+# Distances in standard deviations: where Spark's own iterations stop, and below which points are the same.
 _SETTLED = 0.01
 _SAME_POINT = 1e-9
+# The share of points that may still lie nearer to another cluster's mean than to their own.
+_MISPLACED = 0.01
 _MAX_ITERATIONS = 100
 
 
@@ -35,7 +38,7 @@ def standardize(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Scale each feature to mean 0 and deviation 1, or to 0 if it is constant."""
     scales = {x: f"struct(avg({x}), if(min({x}) < max({x}), stddev_pop({x}), NULL))" for x in features}
     scaled = [
-        f"({name} - ({mean!r}D)) / {deviation!r}D AS {name}" if deviation else f"0D AS {name}"
+        f"({name} - {literal(mean)}) / {literal(deviation)} AS {name}" if deviation else f"0D AS {name}"
         for name, (mean, deviation) in aggregate(examples, [], **scales).first().asDict().items()
     ]
     return examples.selectExpr(*(name for name in examples.columns if name not in features), *scaled)
@@ -49,36 +52,42 @@ def cluster(points: DataFrame, features: Sequence[str], k: int, restarts: int =
     starts = [KMeans(k=k, seed=seed + start, maxIter=_MAX_ITERATIONS, tol=_SETTLED) for start in range(restarts)]
     models = map_concurrently(points.sparkSession, lambda start: start.fit(vectors), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
-
-    centres = sorted(centre.tolist() for centre in best.clusterCenters())
-    for _ in range(_MAX_ITERATIONS):
-        assigned = _assign(points, features, centres)
-        clusters = _describe(assigned, features)
-        widest = max(clusters, key=lambda found: found.reach)
-        if len(clusters) < k and widest.reach > _SAME_POINT:
-            # Spark can end with fewer clusters than asked for; the point that fits worst starts another.
-            centres = [found.mean for found in clusters] + [widest.farthest]
-        elif any(math.dist(found.mean, centres[found.cluster]) > _SETTLED for found in clusters):
-            centres = [found.mean for found in clusters]
-        else:
-            break
-
+    assigned, clusters = _settle(points, features, k, sorted(centre.tolist() for centre in best.clusterCenters()))
     evaluator = ClusteringEvaluator(predictionCol="cluster")
     return Clustering(
-        points=assigned.drop("squared_distance"),
+        points=assigned.select(*points.columns, "cluster"),
         sizes=[found.size for found in clusters],
         squared_error=sum(found.squared_error for found in clusters),
         silhouette=evaluator.evaluate(with_vector(assigned, features)) if len(clusters) > 1 else None,
     )
 
 
-def _assign(points: DataFrame, features: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:
-    distances = ", ".join(" + ".join(f"pow({x} - ({at!r}D), 2)" for x, at in zip(features, centre)) for centre in centres)
-    return points.selectExpr("*", f"array({distances}) AS _distances").selectExpr(
-        *points.columns,
-        "array_min(_distances) AS squared_distance",
-        "int(array_position(_distances, squared_distance)) - 1 AS cluster",
-    )
+def _settle(points: DataFrame, features: Sequence[str], k: int, centres: list) -> tuple[DataFrame, list[Row]]:
+    """Check Spark's result, which usually passes at once, and go on until no cluster is missing or unsettled."""
+    for _ in range(_MAX_ITERATIONS):
+        assigned = points.withColumn("distances", _squared_distances(features, centres)).selectExpr(
+            *points.columns,
+            "array_min(distances) AS squared_distance",
+            "int(array_position(distances, squared_distance)) - 1 AS cluster",
+        )
+        clusters = _describe(assigned, features)
+        centres = [found.mean for found in clusters]
+        if len(clusters) < k:
+            widest = max(clusters, key=lambda found: found.reach)
+            if widest.reach <= _SAME_POINT:
+                break
+            centres.append(widest.farthest)
+            continue
+        to_means = assigned.withColumn("distances", _squared_distances(features, centres))
+        misplaced = to_means.where("distances[cluster] > array_min(distances)").count()
+        if misplaced <= _MISPLACED * sum(found.size for found in clusters):
+            break
+    return assigned, clusters
+
+
+def _squared_distances(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    sums = (" + ".join(f"pow({x} - {literal(at)}, 2)" for x, at in zip(features, centre)) for centre in centres)
+    return F.expr(f"array({', '.join(sums)})")
 
 
 def _describe(assigned: DataFrame, features: Sequence[str]) -> list[Row]:

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.quoting import literal
 from tallyworks.operators.frames import aggregate, literal_rows
 
 # Directions of the correlation matrix weaker than this, relative to the strongest, are rounding noise.
@@ -30,8 +31,8 @@ class LinearFit:
 
     def prediction(self) -> Column:
         """The model as an expression over the feature columns."""
-        terms = (f"({weight!r}D) * {name}" for name, weight in self.coefficients.items())
-        return F.expr(" + ".join([f"({self.intercept!r}D)", *terms]))
+        terms = (f"{literal(weight)} * {name}" for name, weight in self.coefficients.items())
+        return F.expr(" + ".join([literal(self.intercept), *terms]))
 
 
 class Moments:
@@ -44,7 +45,7 @@ class Moments:
         self.n, means = aggregate(examples, [], n="count(*)", means=f"array({centres})").first()
         self.means = np.array(means)
 
-        centred = examples.selectExpr(*(f"{x} - ({mean!r}D) AS {x}" for x, mean in zip(self.names, means)))
+        centred = examples.selectExpr(*(f"{x} - {literal(mean)} AS {x}" for x, mean in zip(self.names, means)))
         upper = np.triu_indices(len(self.names))
         products = ", ".join(f"coalesce(sum({self.names[i]} * {self.names[j]}), 0)" for i, j in zip(*upper))
         sums = aggregate(centred, [], sums=f"array({products})").first().sums

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.binning import right_closed_bin
 from tallyworks.functions.quoting import literal
 from tallyworks.operators.frames import aggregate
-from tallyworks.operators.joins import salted_join
+from tallyworks.operators.joins import hot_keys, salted_join
 
 
 def with_numeric_features(rows: DataFrame, column: str, bins: int = 5) -> DataFrame:
@@ -27,7 +27,7 @@ def with_numeric_features(rows: DataFrame, column: str, bins: int = 5) -> DataFr
 def with_time_features(rows: DataFrame, column: str, prefix: str = "") -> DataFrame:
     """Add the hour, weekday (Monday is 0), month, a weekend flag, and the hour as a point on a circle."""
     on_circle = {
-        name: ", ".join(f"{round(wave(math.tau * hour / 24), 10) + 0.0!r}D" for hour in range(24))
+        name: ", ".join(literal(round(wave(math.tau * hour / 24), 10) + 0.0) for hour in range(24))
         for name, wave in (("hour_sin", math.sin), ("hour_cos", math.cos))
     }
     return rows.selectExpr(
@@ -62,12 +62,12 @@ def with_category_statistics(
     keyed = rows.selectExpr("*", f"coalesce(concat('=', {column}), '') AS _category")
     measures = {"_rows": "count(*)", "_labelled": f"count({label})", "_sum": f"coalesce(sum({label}), 0)"}
     overall = aggregate(rows, [], **measures).select(F.struct(*measures)).scalar()
-    joined = salted_join(keyed, aggregate(keyed, ["_category"], **measures), "_category", row_id)
-    own_label, own_count = f"coalesce({label}, 0)", f"int({label} IS NOT NULL)"
+    per_category = aggregate(keyed, ["_category"], **measures)
+    joined = salted_join(keyed, per_category, "_category", hot_keys(keyed, "_category"), spread_by=row_id)
+    own_label, own_count, extra = f"coalesce({label}, 0)", f"int({label} IS NOT NULL)", literal(smoothing)
     prior = f"try_divide(_all._sum - {own_label}, _all._labelled - {own_count})"
     return joined.withColumn("_all", overall).selectExpr(
         *rows.columns,
         f"_rows / _all._rows AS {column}_frequency",
-        f"""try_divide(_sum - {own_label} + {smoothing!r}D * {prior}, _labelled - {own_count} + {smoothing!r}D)
-            AS {column}_target""",
+        f"try_divide(_sum - {own_label} + {extra} * {prior}, _labelled - {own_count} + {extra}) AS {column}_target",
     )

@@ -1,19 +1,17 @@
 """How much each column of a flat file says about a target column."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.binning import left_closed_bin
 from tallyworks.functions.cells import is_filled, to_number
-from tallyworks.functions.quoting import identifier
+from tallyworks.functions.quoting import identifier, literal
 from tallyworks.operators.cell_types import (
     IS_NUMERIC,
     column_labels,
     data_columns,
+    infer_types,
     long_cells,
-    numeric_columns,
     with_meaning,
 )
 from tallyworks.operators.frames import aggregate
@@ -43,7 +41,8 @@ def mutual_information(records: DataFrame, target: str) -> DataFrame:
     the column explains.
     """
     features = _features(records, target)
-    scores = _information(records, target, features, numeric_columns(records, features))
+    cells = long_cells(records, features, [f"{_as_written(identifier(target))} AS _target"])
+    scores = _information(cells.withColumn("n", F.lit(1)), infer_types(records, features))
     measures = ("feature_entropy", "target_entropy", "information", "score")
     return scores.selectExpr("column_name AS feature", *(f"bround({name}, 4) AS {name}" for name in measures))
 
@@ -58,16 +57,22 @@ def rank_features(records: DataFrame, target: str, method: str = "all", top: int
         raise ValueError(f"Unknown method {method!r}; choose from {', '.join(METHODS)}")
     features = _features(records, target)
     moments = materialize(_moments(records, target))
-    columns = moments.collect()
-    if not columns:
+    about_target = moments.where(F.col("column_name") == target).first()
+    if about_target is None:
         raise ValueError("There are no records to score")
-    numeric = {column.column_name: column for column in columns if column.is_numeric}
+
+    category = _as_written(identifier(target))
+    if about_target.is_numeric:
+        category = _binned("_number", literal(about_target.minimum), literal(about_target.maximum))
+    cells = long_cells(records.withColumn("_number", to_number(target)), features, [f"{category} AS _target"])
+    pairs = materialize(aggregate(cells, cells.columns, n="count(*)"))
+    distinct = aggregate(pairs.where(is_filled("cell")), ["column_name"], unique_values="count(DISTINCT cell)")
 
     scored = moments.join(column_labels(records, features), "column_name")
-    scored = scored.join(_distinct_counts(records, features), "column_name", "left").fillna({"unique_values": 0})
+    scored = scored.join(distinct, "column_name", "left").fillna({"unique_values": 0})
     if method != "correlation":
-        scored = scored.join(_information(records, target, features, numeric).select("column_name", "score"), "column_name")
-    correlates = method != "information" and target in numeric
+        scored = scored.join(_information(pairs, moments).select("column_name", "score"), "column_name")
+    correlates = method != "information" and about_target.is_numeric
     parts = scored.selectExpr(
         "column_name AS feature",
         "position",
@@ -116,28 +121,27 @@ def _moments(records: DataFrame, target: str) -> DataFrame:
     return moments.selectExpr("*", f"{IS_NUMERIC} AS is_numeric")
 
 
-def _distinct_counts(records: DataFrame, features: Sequence[str]) -> DataFrame:
-    distinct_cells = long_cells(records, features).distinct()
-    return distinct_cells.groupBy("column_name").agg(F.count_if(is_filled("cell")).alias("unique_values"))
+def _as_written(cell: str) -> str:
+    return f"coalesce(string({cell}), '')"
+
 
+def _binned(number: str, low: str, high: str) -> str:
+    return f"string({left_closed_bin(number, low, high, _BINS)})"
 
-def _information(records: DataFrame, target: str, features: Sequence[str], numeric: dict[str, Row]) -> DataFrame:
-    """Mutual information as H(feature) + H(target) - H(both).
+
+def _information(cells: DataFrame, types: DataFrame) -> DataFrame:
+    """Mutual information as H(feature) + H(target) - H(both), from cells seen ``n`` times with a ``_target``.
 
     Each entropy is a sum over counts, so the margins come from grouping sets and no category's cells have to
     be brought together in a join or a window.
     """
-
-    def category(name: str) -> str:
-        if name not in numeric:
-            return f"coalesce(string({identifier(name)}), '')"
-        low, high = (f"({numeric[name][bound]!r}D)" for bound in ("minimum", "maximum"))
-        return f"string({left_closed_bin(identifier(name), low, high, _BINS)})"
-
-    categories = records.withColumns({name: to_number(name) for name in numeric}).selectExpr(
-        f"{category(target)} AS _target", *(f"{category(name)} AS {identifier(name)}" for name in features)
+    one_row_per_column = types.where("is_numeric").select("column_name", "is_numeric", "minimum", "maximum")
+    categories = (
+        cells.join(F.broadcast(one_row_per_column), "column_name", "left")
+        .withColumn("number", F.when(F.col("is_numeric"), to_number("cell")))
+        .withColumn("cell", F.expr(f"if(is_numeric, {_binned('number', 'minimum', 'maximum')}, {_as_written('cell')})"))
     )
-    joint = aggregate(long_cells(categories, features, ["_target"]), ["column_name", "cell", "_target"], n="count(*)")
+    joint = aggregate(categories, ["column_name", "cell", "_target"], n="sum(n)")
     counts = joint.groupingSets(
         [("column_name", "cell", "_target"), ("column_name", "cell"), ("column_name", "_target")],
         "column_name",

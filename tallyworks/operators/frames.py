@@ -40,12 +40,10 @@ def fill_gaps(series: DataFrame, by: Sequence[str], period: str, step: str, unti
     )
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Share out a small scan among the cores before costly work on each row.
 
-    A scan of a few files may run as a single task. One that fills the cores anyway is left unshuffled.
+    Any input large enough to give every core a task of its own is left unshuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 0 < len(rows.inputFiles()) < cores and rows.rdd.getNumPartitions() <= cores:
-        return rows.repartition(cores)
-    return rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it may hold this share of the rows, so at most a hundred keys are.
-_HOT_SHARE = 0.01
-
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many tasks the session splits a shuffle."""
@@ -21,14 +18,24 @@ def join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: st
     return left.withColumn("_group", group).join(keyed_right, "_group", how).drop("_group")
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Inner or left join in which no value of ``key`` sends a large share of ``facts`` to one task.
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The values of ``key`` that may fill more than one shuffle task's share of the rows, from a scan now.
+
+    The summary behind this has a fixed size, so there are never more than 10,000 of them.
+    """
+    share = min(max(1 / shuffle_partitions(rows), 0.0001), 0.01)
+    return [value for value in rows.stat.freqItems([key], share).first()[0] if value is not None]
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, hot: list, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join that deals out the rows of the ``hot`` keys, and those without a key, to all tasks.
 
-    One pass finds the hot keys. Their rows, and those without a key, are dealt out by the hash of
-    ``spread_by``, which should tell rows apart. Only the hot keys' rows of ``lookup`` are replicated.
+    They are dealt by the hash of ``spread_by``, which should tell rows apart. Only the hot keys' rows of
+    ``lookup`` are replicated. The result does not depend on which keys are called hot.
     """
-    hot_keys = [value for value in facts.stat.freqItems([key], _HOT_SHARE).first()[0] if value is not None]
-    salts = F.when(F.col(key).isNull() | F.col(key).isin(hot_keys), shuffle_partitions(facts)).otherwise(1)
+    salts = F.when(F.col(key).isNull() | F.col(key).isin(hot), shuffle_partitions(facts)).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    replicated = lookup.where(F.col(key).isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    replicated = lookup.dropna(subset=[key]).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(replicated, [key, "_salt"], how).drop("_salt")

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.cells import to_number
 from tallyworks.functions.periods import GRAINS, period_start
 from tallyworks.functions.ratios import rate
 from tallyworks.operators.cell_types import long_cells
-from tallyworks.operators.frames import aggregate
+from tallyworks.operators.frames import aggregate, fill_gaps
 from tallyworks.operators.joins import join_on_groups
 from tallyworks.operators.ordering import exact_quantiles
 from tallyworks.sources.scratch import materialize
@@ -27,6 +27,9 @@ AGGREGATIONS = {
     "median": "median",
 }
 DEFAULTS = {"aggregation": "sum", "warning_pct": 0.9, "critical_pct": 0.8, "higher_is_better": True}
+# The fraction of its target below which a figure raises an alert.
+ALERT_BELOW = Decimal("0.9")
+_MERGED_TOTALS = {"rows": "sum(rows)", "total": "sum(total)", "minimum": "min(minimum)", "maximum": "max(maximum)"}
 
 
 def traffic_light(
@@ -102,50 +105,106 @@ def kpis_by_period(
     The result has ``rows, entities, total, mean, minimum, maximum`` and the exact ``median``; ``total`` keeps
     the type of ``value``. ``time`` is a timestamp without zone; rows that lack it or the value are left out.
     """
-    measured = materialize(
-        rows.dropna(subset=[time, value]).select(
-            *dimensions, F.col(time).alias("_time"), F.col(value).alias("number"), F.col(entity).alias("_entity")
-        )
-    )
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), period_start("_time", grain).cast("timestamp_ntz").alias("period_start"))
-        for grain in grains
-    ]
-    in_periods = measured.select(F.inline(F.array(*periods)), *dimensions, "number", "_entity")
+    hour = period_start(time, "hourly").alias("_hour")
+    known = rows.dropna(subset=[time, value])
+    measured = materialize(known.select(*dimensions, hour, F.col(value).alias("number"), F.col(entity).alias("_who")))
     keys = ["grain", "period_start", *dimensions]
-    counts = materialize(aggregate(in_periods, [*keys, "number"], occurrences="count(*)"))
+
     totals = aggregate(
-        counts,
+        _in_every_grain(_hourly_totals(measured, dimensions, grains), grains),
         keys,
-        rows="sum(occurrences)",
-        total="sum(number * occurrences)",
-        mean="double(sum(number * occurrences)) / sum(occurrences)",
-        minimum="min(number)",
-        maximum="max(number)",
+        **_MERGED_TOTALS,
+        mean="double(sum(total)) / sum(rows)",
+        entities="sum(newcomers[grain])",
     )
-    entities = aggregate(in_periods, keys, entities="count(DISTINCT _entity)")
-    return join_on_groups(join_on_groups(totals, entities, keys), exact_quantiles(counts, keys, {"median": 0.5}), keys)
+    hourly_counts = aggregate(measured, [*dimensions, "_hour", "number"], occurrences="count(*)")
+    counts = aggregate(_in_every_grain(hourly_counts, grains), [*keys, "number"], occurrences="sum(occurrences)")
+    return join_on_groups(totals, exact_quantiles(materialize(counts), keys, {"median": 0.5}), keys)
 
 
-def shortfall_alerts(days: DataFrame, measure: str, window: int = 28, threshold: Decimal = Decimal("0.9")) -> DataFrame:
+def shortfall_alerts(daily: DataFrame, measure: str, window: int = 28, threshold: Decimal = ALERT_BELOW) -> DataFrame:
     """The days on which ``measure`` is below ``threshold`` times its positive mean over the ``window`` days before.
 
-    ``days`` has one row per ``day``, without gaps. A decimal measure is compared exactly.
+    ``daily`` has at most one row per ``day``; a day that it skips counts as 0 and can raise an alert itself.
+    A decimal measure is compared exactly.
     """
     earlier = f"(ORDER BY day ROWS BETWEEN {window:d} PRECEDING AND 1 PRECEDING)"
     return (
-        days.selectExpr("*", f"sum({measure}) OVER {earlier} AS _total", f"count(*) OVER {earlier} AS _days")
-        .where(f"_days = {window:d} AND _total > 0")
-        .where(F.expr(f"{measure} * {window:d}") < F.col("_total") * threshold)
+        fill_gaps(daily, [], "day", "1 day")
+        .selectExpr("day", f"coalesce({measure}, 0) AS actual")
+        .selectExpr("*", f"sum(actual) OVER {earlier} AS earlier_total", f"count(*) OVER {earlier} AS earlier_days")
+        .where(f"earlier_days = {window:d} AND earlier_total > 0")
+        .where(F.col("actual") * window < F.col("earlier_total") * threshold)
+        .selectExpr(
+            "day",
+            f"double(actual) AS {measure}",
+            "double(earlier_total) / earlier_days AS target",
+            "(target - double(actual)) / target * 100 AS shortfall_pct",
+        )
+    )
+
+
+def shortfall_factors(daily: DataFrame, measure: str, dimension: str, top: int = 3, window: int = 28) -> DataFrame:
+    """For each day with an alert on the total, the ``top`` values of ``dimension`` that fell furthest short.
+
+    ``daily`` has one row per value and ``day``. Each value's target is its own mean over the days before, so
+    all shortfalls and surpluses add up to the day's, of which ``share_pct`` is the value's part.
+    """
+    parts = materialize(daily)
+    alerts = shortfall_alerts(aggregate(parts, ["day"], total=f"sum({measure})"), "total", window)
+    carried_forward = parts.selectExpr(dimension, measure, f"posexplode(sequence(day, day + {window:d})) AS (age, day)")
+    compared = aggregate(
+        carried_forward,
+        ["day", dimension],
+        actual=f"coalesce(sum(if(age = 0, {measure}, NULL)), 0)",
+        earlier_total=f"coalesce(sum(if(age > 0, {measure}, NULL)), 0)",
+    )
+    return (
+        compared.selectExpr("*", f"earlier_total - actual * {window:d} AS gap")
+        .where("gap > 0")
+        .join(alerts.selectExpr("day", "target - total AS day_shortfall"), "day")
         .selectExpr(
             "day",
-            f"double({measure}) AS {measure}",
-            "double(_total) / _days AS target",
-            f"(target - double({measure})) / target * 100 AS shortfall_pct",
+            f"row_number() OVER (PARTITION BY day ORDER BY gap DESC, {dimension} NULLS LAST) AS rank",
+            dimension,
+            f"double(actual) AS {measure}",
+            f"double(earlier_total) / {window:d} AS target",
+            f"double(gap) / {window:d} / day_shortfall * 100 AS share_pct",
         )
+        .where(f"rank <= {top:d}")
+    )
+
+
+def _hourly_totals(measured: DataFrame, dimensions: Sequence[str], grains: Sequence[str]) -> DataFrame:
+    """Totals per hour, with the ``newcomers`` of each grain: entities not yet seen in the period around the hour.
+
+    Unlike distinct counts, newcomers add up to longer periods. An entity's window has at most a row per hour.
+    """
+    visits = aggregate(
+        measured,
+        [*dimensions, "_who", "_hour"],
+        rows="count(*)",
+        total="sum(number)",
+        minimum="min(number)",
+        maximum="max(number)",
+    ).withColumn("_last_seen", F.lag("_hour").over(Window.partitionBy(*dimensions, "_who").orderBy("_hour")))
+    last_seen = F.col("_last_seen")
+    newcomers = [F.count(F.when(last_seen.isNull() | (last_seen < _start(grain)), F.col("_who"))) for grain in grains]
+    return visits.groupBy(*dimensions, "_hour").agg(
+        F.map_from_arrays(F.lit(list(grains)), F.array(*newcomers)).alias("newcomers"),
+        *(F.expr(measure).alias(name) for name, measure in _MERGED_TOTALS.items()),
     )
 
 
+def _in_every_grain(hourly: DataFrame, grains: Sequence[str]) -> DataFrame:
+    periods = [F.struct(F.lit(grain).alias("grain"), _start(grain).alias("period_start")) for grain in grains]
+    return hourly.select(F.inline(F.array(*periods)), "*")
+
+
+def _start(grain: str) -> Column:
+    return period_start("_hour", grain).cast("timestamp_ntz")
+
+
 def _column_statistics(kpis: DataFrame, records: DataFrame) -> DataFrame:
     """One row per column that a KPI names. Text is shuffled, and a median sought, only where a KPI asks for it."""
     needs = aggregate(

@@ -12,6 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.quoting import literal
 from tallyworks.operators.frames import aggregate
 from tallyworks.operators.joins import shuffle_partitions
 
@@ -25,9 +26,8 @@ def with_slice(rows: DataFrame, column: str) -> DataFrame:
     slices = max(shuffle_partitions(rows), 2)
     cuts = rows.approxQuantile(column, [index / slices for index in range(1, slices)], 0.25 / slices)
     inner = sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0]
-    return Bucketizer(
-        splits=[-math.inf, *inner, math.inf], inputCol=column, outputCol="slice", handleInvalid="keep"
-    ).transform(rows)
+    cutter = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol=column, outputCol="slice", handleInvalid="keep")
+    return cutter.transform(rows).withColumn("slice", F.expr("int(slice)"))
 
 
 def exact_quantiles(counts: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
@@ -41,7 +41,7 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], fractions: Mapping[str
     """
     known = counts.where("number IS NOT NULL").select(F.struct(*by).alias("group"), "number", "occurrences")
     sliced = with_slice(known, "number")
-    positions = {name: f"((n - 1) * {float(fraction)!r}D)" for name, fraction in fractions.items()}
+    positions = {name: f"((n - 1) * {literal(fraction)})" for name, fraction in fractions.items()}
 
     needed_slices = (
         aggregate(sliced, ["group", "slice"], size="sum(occurrences)")

@@ -38,10 +38,10 @@ def with_measured_weeks(members: DataFrame, offsets: Sequence[int]) -> DataFrame
 def weekly_retention(population: Population) -> DataFrame:
     """The size of each weekly cohort and how many of its users were active exactly so many weeks later."""
     offsets = population.settings.retention_weeks
-    active = population.tables["user_week"].where("wau").select("user_id", "week", "wau").distinct()
-    measured = with_measured_weeks(cohort_members(population), offsets).join(active, ["user_id", "week"], "left")
+    active = population.tables["user_week"].where("wau").select("user_id", "week").distinct()
+    measured = with_measured_weeks(cohort_members(population), offsets)
     return aggregate(
-        measured,
+        measured.join(active.withColumn("wau", F.lit(True)), ["user_id", "week"], "left"),
         ["channel", "cohort_week"],
         cohort_size=f"count_if(week_offset = {offsets[0]:d})",
         **{f"week_{offset}": f"count_if(week_offset = {offset:d} AND wau)" for offset in offsets},

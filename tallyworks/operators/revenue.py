@@ -39,10 +39,17 @@ def monthly_growth(purchases: DataFrame, since: date) -> DataFrame:
 
 
 def daily_revenue(purchases: DataFrame) -> DataFrame:
-    """The exact ``revenue`` of every ``day`` from the first order to the last, 0 on days without any."""
+    """The exact ``revenue`` of every ``day`` with orders."""
     orders = distinct_orders(purchases.where("ordered_at IS NOT NULL"), "date(ordered_at) AS day", "amount")
-    days = fill_gaps(aggregate(orders, ["day"], revenue="sum(amount)"), [], "day", "1 day")
-    return days.selectExpr("day", "coalesce(revenue, 0) AS revenue")
+    return aggregate(orders, ["day"], revenue="sum(amount)")
+
+
+def daily_revenue_by(purchases: DataFrame, users: DataFrame, dimension: str) -> DataFrame:
+    """Daily revenue by a column of ``users``. Orders are summed per user and day first, so no buyer skews the join."""
+    orders = distinct_orders(purchases.where("ordered_at IS NOT NULL"), "user_id", "date(ordered_at) AS day", "amount")
+    user_days = aggregate(orders, ["user_id", "day"], revenue="sum(amount)")
+    placed = user_days.join(users.select("user_id", dimension), "user_id", "left")
+    return aggregate(placed, [dimension, "day"], revenue="sum(revenue)")
 
 
 def monthly_cohorts(purchases: DataFrame) -> DataFrame:
@@ -78,7 +85,7 @@ def running_totals(purchases: DataFrame) -> DataFrame:
     )
     within_piece = "(PARTITION BY user_id, order_date, slice ORDER BY order_id)"
     previous = f"if(row_number() OVER {within_piece} = 1, amount_before_piece, lag(amount) OVER {within_piece})"
-    return orders.join(carried, piece).selectExpr(
+    return orders.join(carried, piece, "left").selectExpr(
         "order_id",
         "user_id",
         "order_date",

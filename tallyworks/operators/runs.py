@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.frames import aggregate, union_all
-from tallyworks.operators.joins import salted_join
+from tallyworks.operators.joins import hot_keys, salted_join
 
 
 def leaderboard(runs: DataFrame, metric: str, top: int = 5, per_tag: bool = True) -> DataFrame:
@@ -47,7 +47,7 @@ def compare_runs(runs: DataFrame) -> DataFrame:
         ]
     )
     keys = aggregate(entries, ["name", "kind", "key_name"], best="max(nanvl(value, NULL))")
-    return salted_join(runs.select("run_id", "name", "parameters", "metrics"), keys, "name", "run_id").selectExpr(
+    return salted_join(runs, keys, "name", hot_keys(runs, "name"), spread_by="run_id").selectExpr(
         "run_id",
         "name",
         "kind",

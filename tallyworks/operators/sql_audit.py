@@ -115,7 +115,8 @@ def audit_queries(log: DataFrame, rules: Sequence[AuditRule] = STANDARD_RULES) -
 
 def list_findings(log: DataFrame, rules: Sequence[AuditRule] = STANDARD_RULES) -> DataFrame:
     """One row per query, rule and line with a hit. Rules about the whole text have a null ``line``."""
-    return _judge(log, rules).selectExpr("query_id", "inline(findings)")
+    # A plain ``inline`` would make Spark infer a filter for empty lists, and so evaluate every rule twice.
+    return _judge(log, rules).selectExpr("query_id", "inline_outer(findings)").where("rule IS NOT NULL")
 
 
 def summarize_audit(audit: DataFrame, rules: Sequence[AuditRule] = STANDARD_RULES) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import activity, kpis, revenue
-from tallyworks.operators.joins import salted_join
+from tallyworks.operators.joins import hot_keys, salted_join
 from tallyworks.sources.warehouse import Warehouse, read_table
 
 
@@ -16,7 +16,8 @@ def kpi_by_period(spark: SparkSession, warehouse_dir: str, target_order: Decimal
     tables = Warehouse(spark, warehouse_dir)
     paid = tables["purchases"].where("ordered_at IS NOT NULL AND amount > 0")
     orders = revenue.distinct_orders(paid, "user_id", "ordered_at", "amount")
-    sourced = salted_join(orders, tables["users"].select("user_id", "signup_source"), "user_id", "order_id", "left")
+    sources = tables["users"].select("user_id", "signup_source")
+    sourced = salted_join(orders, sources, "user_id", hot_keys(paid, "user_id"), spread_by="order_id", how="left")
     periods = kpis.kpis_by_period(sourced, "ordered_at", "amount", "user_id", ["signup_source"])
     # Comparing totals rather than means keeps the comparison in exact decimals.
     status = kpis.traffic_light(F.col("total"), F.col("rows") * target_order)
@@ -38,6 +39,13 @@ def kpi_alerts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return kpis.shortfall_alerts(revenue.daily_revenue(read_table(spark, warehouse_dir, "purchases")), "revenue")
 
 
+def kpi_alert_factors(spark: SparkSession, warehouse_dir: str, top: int = 3) -> DataFrame:
+    """For each revenue alert, the sign-up sources whose buyers account for most of the shortfall."""
+    tables = Warehouse(spark, warehouse_dir)
+    daily = revenue.daily_revenue_by(tables["purchases"], tables["users"], "signup_source")
+    return kpis.shortfall_factors(daily, "revenue", "signup_source", top)
+
+
 def monthly_growth(spark: SparkSession, warehouse_dir: str, since: date = date(2024, 1, 1)) -> DataFrame:
     """Orders, customers and revenue per month, with the growth of revenue."""
     return revenue.monthly_growth(read_table(spark, warehouse_dir, "purchases"), since)

@@ -27,6 +27,19 @@ SELECT d.day, d.takings::DOUBLE AS revenue, avg(e.takings) AS target, (target -
 FROM daily d JOIN daily e ON e.day BETWEEN d.day - 28 AND d.day - 1
 GROUP BY d.day, d.takings HAVING count(*) = 28 AND sum(e.takings) > 0 AND d.takings * 280 < sum(e.takings) * 9"""
 
+KPI_ALERT_FACTORS = f"""
+WITH {ORDERS},
+parts AS (
+    SELECT day, signup_source, a.target - a.revenue AS day_shortfall,
+           coalesce(sum(amount) FILTER (ordered_at::DATE = day), 0) AS takings,
+           coalesce(sum(amount) FILTER (ordered_at::DATE < day), 0) AS earlier
+    FROM ({KPI_ALERTS}) a JOIN placed ON ordered_at::DATE BETWEEN day - 28 AND day LEFT JOIN users USING (user_id)
+    GROUP BY 1, 2, 3)
+SELECT day, row_number() OVER (PARTITION BY day ORDER BY earlier - takings * 28 DESC, signup_source)::INT AS rank,
+       signup_source, takings::DOUBLE AS revenue, earlier / 28 AS target,
+       (target - revenue) / day_shortfall * 100 AS share_pct
+FROM parts WHERE earlier > takings * 28 QUALIFY rank <= 3"""
+
 MONTHLY_GROWTH = f"""
 WITH {ORDERS},
 months AS (

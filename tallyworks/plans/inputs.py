@@ -6,6 +6,17 @@ from tallyworks.operators.population import Population
 from tallyworks.settings import ReportSettings
 from tallyworks.sources.warehouse import Warehouse, read_table
 
+# The tables behind the weekly report, each with the column that tells how fresh it is.
+SOURCE_TABLES = {
+    "users": "signed_up_at",
+    "connections": "created_at",
+    "user_week": "week",
+    "user_month": "month",
+    "purchases": "ordered_at",
+    "feature_actions": "action_date",
+    "message_sends": "send_date",
+    "churn": "churned_on",
+}
 # Orders the records of the account export, and is not one of their cells.
 ROW_ID = "row_id"
 

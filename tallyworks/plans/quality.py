@@ -5,23 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.functions.periods import month_start
 from tallyworks.operators import channels, checks
 from tallyworks.operators.frames import aggregate, literal_rows, union_all
-from tallyworks.plans.inputs import load_population
+from tallyworks.plans.inputs import SOURCE_TABLES, load_population
 from tallyworks.settings import DEFAULT_SETTINGS, ReportSettings
 from tallyworks.sources.publishing import publishing, write_json, write_table
 from tallyworks.sources.warehouse import read_table
 
-# The column that tells how fresh each source table is.
-TIME_COLUMNS = {
-    "users": "signed_up_at",
-    "connections": "created_at",
-    "user_week": "week",
-    "user_month": "month",
-    "purchases": "ordered_at",
-    "feature_actions": "action_date",
-    "message_sends": "send_date",
-    "churn": "churned_on",
-}
-
 
 def source_quality_checks(
     spark: SparkSession,
@@ -44,7 +32,7 @@ def source_quality_checks(
                 "freshness": checks.freshness(time, settings.closing_time),
             },
         )
-        for table, time in TIME_COLUMNS.items()
+        for table, time in SOURCE_TABLES.items()
     )
     return _publish_suite(results, output_dir).drop("detail")
 

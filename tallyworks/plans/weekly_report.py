@@ -10,11 +10,12 @@ from tallyworks.operators import audience, channels, checks, funnels, impact, re
 from tallyworks.operators.findings import apply_rules
 from tallyworks.operators.frames import union_all
 from tallyworks.operators.population import Population
-from tallyworks.plans.inputs import load_population
+from tallyworks.plans.inputs import SOURCE_TABLES, load_population
 from tallyworks.session import map_concurrently
 from tallyworks.settings import DEFAULT_SETTINGS, ReportSettings
 from tallyworks.sources.publishing import current_output, publishing, write_json, write_table
 from tallyworks.sources.scratch import scratch_folder
+from tallyworks.sources.warehouse import require_declared_columns
 
 HEADLINE = ("segment_lift", "email_lift", "disconnect_reduction", "upgrade_multiplier", "member_conversion")
 
@@ -74,6 +75,7 @@ def weekly_channel_report(
     the prioritised findings and the checks. Checks are recorded but never stop the run. The new report
     replaces the previous one only once it is complete, so it is always safe to run again.
     """
+    map_concurrently(spark, lambda table: require_declared_columns(spark, warehouse_dir, table), SOURCE_TABLES)
     population = _stored_population(load_population(spark, warehouse_dir, settings))
     with publishing(spark, output_dir) as folder:
 

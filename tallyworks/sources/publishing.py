@@ -5,6 +5,7 @@ marked folder, so a rerun replaces the earlier output in one step and a run that
 nothing. Nothing is ever deleted here: expiring superseded versions is left to the owner of the storage.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
@@ -17,6 +18,8 @@ from tallyworks.session import map_concurrently
 from tallyworks.sources.filesystem import Location
 from tallyworks.sources.scratch import scratch_folder
 
+logger = logging.getLogger(__name__)
+
 _MARKER = "_PUBLISHED"
 _VERSION_NAME = re.compile(r"v(?P<number>\d{10})-(?P<kind>[a-z]+)-[0-9a-f]+")
 
@@ -61,6 +64,7 @@ def publishing(
     name = f"v{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
     yield f"{output_dir}/{name}"
     Location(spark, output_dir).create_marker(f"{name}/{_MARKER}")
+    logger.info("Published %s/%s", output_dir, name)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -40,7 +40,18 @@ def read_table(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
     Tables without a declared schema, such as exports whose columns vary, bring their own.
     """
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(f"{warehouse_dir}/{name}.parquet")
+    return reader.parquet(_path(warehouse_dir, name))
+
+
+def require_declared_columns(spark: SparkSession, warehouse_dir: str, name: str) -> None:
+    """Raise ``ValueError`` if a stored table lacks a declared column, which would otherwise read as all null."""
+    stored = {column.lower() for column in spark.read.parquet(_path(warehouse_dir, name)).columns}
+    if missing := [column for column in read_table(spark, warehouse_dir, name).columns if column not in stored]:
+        raise ValueError(f"The table {name} lacks the columns {', '.join(missing)}")
+
+
+def _path(warehouse_dir: str, name: str) -> str:
+    return f"{warehouse_dir}/{name}.parquet"
 
 
 class Warehouse(Mapping[str, DataFrame]):

@@ -4,39 +4,18 @@ None of these streams has a watermark: a row counts under its own date however l
 is recognised however long ago the first copy came. Their state is partitioned by key across the cluster.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.operators import channels, retention
 from tallyworks.operators.frames import aggregate
+from tallyworks.operators.kpis import ALERT_BELOW
 from tallyworks.operators.population import Population, product_use
 from tallyworks.settings import DEFAULT_SETTINGS, ReportSettings
-from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.scratch import materialize
-from tallyworks.streaming.runner import StreamSetup, keep_current, read_arrivals
-
-
-@dataclass(frozen=True)
-class StreamJob:
-    """An aggregation over the arriving rows of the warehouse table ``source``, with one row per ``keys``."""
-
-    source: str
-    keys: tuple[str, ...]
-    summarize: Callable[[DataFrame], DataFrame]
-
-    def start(self, spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
-        """Start the stream, or resume it where it stopped."""
-        totals = self.summarize(read_arrivals(spark, self.source, setup))
-        return keep_current(totals, KeyedTable(spark, setup.output_dir, self.keys), setup)
-
-    def result(self, spark: SparkSession, output_dir: str) -> DataFrame:
-        """The figures as of the last finished batch. It can be read while the stream runs."""
-        return KeyedTable(spark, output_dir, self.keys).read()
+from tallyworks.streaming.runner import StreamJob
 
 
 def daily_connections(settings: ReportSettings = DEFAULT_SETTINGS) -> StreamJob:
@@ -81,7 +60,7 @@ def weekly_retention(connections: DataFrame, settings: ReportSettings = DEFAULT_
     return StreamJob("user_week", (*cohort, "week_offset"), summarize)
 
 
-def revenue_kpis(target_order: Decimal = Decimal(70), threshold: Decimal = Decimal("0.9")) -> StreamJob:
+def revenue_kpis(target_order: Decimal = Decimal(70), threshold: Decimal = ALERT_BELOW) -> StreamJob:
     """Daily orders, conversions and revenue, with an alert when the mean order is below ``threshold`` of target."""
 
     def summarize(purchases: DataFrame) -> DataFrame:

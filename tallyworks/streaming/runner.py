@@ -1,6 +1,8 @@
 """Running a streaming aggregation from a folder of arriving files into a keyed table."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,27 +31,45 @@ class StreamSetup:
     interval: str | None = None
 
 
-def read_arrivals(spark: SparkSession, table: str, setup: StreamSetup) -> DataFrame:
-    """The files in the inbox as a stream with the declared schema of a warehouse table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", setup.files_per_batch).parquet(setup.inbox)
+@dataclass(frozen=True)
+class StreamJob:
+    """An aggregation over the arriving rows of the warehouse table ``source``, with one row per ``keys``."""
 
+    source: str
+    keys: tuple[str, ...]
+    summarize: Callable[[DataFrame], DataFrame]
 
-def keep_current(totals: DataFrame, table: KeyedTable, setup: StreamSetup) -> StreamingQuery:
-    """Start upserting the rows of a streaming aggregation that each batch changes.
+    def start(self, spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
+        """Start the stream, or resume it where it stopped. Each batch upserts the rows that it changed."""
+        reader = spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", setup.files_per_batch)
+        table = KeyedTable(spark, setup.output_dir, self.keys)
+        pace = {"processingTime": setup.interval} if setup.interval else {"availableNow": True}
+        return (
+            self.summarize(reader.parquet(setup.inbox))
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", setup.state_dir)
+            .foreachBatch(partial(_store_batch, table))
+            .trigger(**pace)
+            .start()
+        )
+
+    def run(self, spark: SparkSession, setup: StreamSetup) -> DataFrame:
+        """Start the stream, wait until it stops, and return its result."""
+        self.start(spark, setup).awaitTermination()
+        return self.result(spark, setup.output_dir)
+
+    def result(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The figures as of the last finished batch. They can be read while the stream runs."""
+        return KeyedTable(spark, output_dir, self.keys).read()
 
-    A batch is stored under its own number, so one that Spark replays after a stop is not stored again.
-    """
 
-    def store(changed: DataFrame, batch: int) -> None:
-        stored = table.last_version()
-        if stored is None and batch > 0 or stored is not None and stored not in (batch - 1, batch):
-            raise RuntimeError(f"{table.path} was not written by the stream whose state is in {setup.state_dir}")
-        if stored == batch:
-            # The rows are there already, but Spark commits a batch's state only once it has been computed.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(changed, batch)
-
-    pace = {"processingTime": setup.interval} if setup.interval else {"availableNow": True}
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", setup.state_dir)
-    return writer.foreachBatch(store).trigger(**pace).start()
+def _store_batch(table: KeyedTable, changed: DataFrame, batch: int) -> None:
+    """A batch is stored under its own number, so one that Spark replays after a stop is not stored again."""
+    stored = table.last_version()
+    if stored == (batch - 1 if batch else None):
+        table.upsert(changed, batch)
+    elif stored == batch:
+        # The rows are there already, but Spark commits a batch's state only once it has been computed.
+        changed.write.format("noop").mode("append").save()
+    else:
+        raise RuntimeError(f"{table.path} is at batch {stored}, which does not fit a stream at batch {batch}")

@@ -69,6 +69,7 @@ EXPECTED = {
     quality.week_over_week_check: quality_sql.WEEK_OVER_WEEK_CHECK,
     business.kpi_by_period: business_sql.KPI_BY_PERIOD,
     business.kpi_alerts: business_sql.KPI_ALERTS,
+    business.kpi_alert_factors: business_sql.KPI_ALERT_FACTORS,
     business.monthly_growth: business_sql.MONTHLY_GROWTH,
     business.monthly_cohorts: business_sql.MONTHLY_COHORTS,
     business.running_totals: business_sql.RUNNING_TOTALS,
