@@ -87,7 +87,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, plan in COMMANDS.items():
         description = inspect.getdoc(plan).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         _add_parameters(command, plan)
         command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")

@@ -8,8 +8,10 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | float | date | datetime) -> str:
+def literal(value: str | float | date | datetime | None) -> str:
     """Write a string, a double, a date or a timestamp without zone as a SQL constant."""
+    if value is None:
+        return "NULL"
     if isinstance(value, float | int):
         return f"double('{float(value)!r}')"
     if isinstance(value, datetime):

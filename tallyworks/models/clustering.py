@@ -46,8 +46,10 @@ def standardize(examples: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def cluster(points: DataFrame, features: Sequence[str], k: int, restarts: int = 3, seed: int = 42) -> Clustering:
     """The best of several k-means runs. All ``k`` clusters are used if there are that many distinct points."""
-    if points.isEmpty():
-        return Clustering(points.selectExpr("*", "0 AS cluster"), [], 0.0, None)
+    differences = " OR ".join(f"min({x}) < max({x})" for x in features)
+    n, varied = aggregate(points, [], n="count(*)", varied=differences).first()
+    if not varied:
+        return Clustering(points.selectExpr("*", "0 AS cluster"), [n] if n else [], 0.0, None)
     vectors = with_vector(points, features)
     starts = [KMeans(k=k, seed=seed + start, maxIter=_MAX_ITERATIONS, tol=_SETTLED) for start in range(restarts)]
     models = map_concurrently(points.sparkSession, lambda start: start.fit(vectors), starts)

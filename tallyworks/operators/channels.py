@@ -90,7 +90,7 @@ def growth_velocity(population: Population) -> DataFrame:
     """Daily adds per channel up to the report date, their seven-day mean, and the best and worst day."""
     dated = population.connections().where("created_at IS NOT NULL").selectExpr("channel", "connected_on AS day")
     daily = aggregate(dated, ["channel", "day"], adds="count(*)")
-    every_day = fill_gaps(daily, ["channel"], "day", "1 day", literal(population.settings.report_date)).fillna(0)
+    every_day = fill_gaps(daily, ["channel"], "day", "1 day", population.settings.report_date).fillna(0)
     return every_day.selectExpr(
         "*",
         "avg(adds) OVER (PARTITION BY channel ORDER BY day ROWS 6 PRECEDING) AS avg_7d",

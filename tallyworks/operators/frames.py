@@ -2,12 +2,15 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.quoting import literal
+
 
 def aggregate(rows: DataFrame, by: Sequence[str | Column], /, **measures: str) -> DataFrame:
     """Group by ``by`` and compute each keyword's SQL aggregate as a column of that name."""
@@ -25,14 +28,14 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def fill_gaps(series: DataFrame, by: Sequence[str], period: str, step: str, until: str = "NULL") -> DataFrame:
+def fill_gaps(series: DataFrame, by: Sequence[str], period: str, step: str, until: date | None = None) -> DataFrame:
     """Add the periods that a series skips, with null in every measure.
 
     ``series`` has one row per group and period, so a group is as small as the calendar. ``step`` is an
-    interval such as ``7 days``. Each group runs on to the SQL date ``until`` if it ends before that.
+    interval such as ``7 days``. Each group runs on to ``until`` if it ends before that.
     """
     measures = [name for name in series.columns if name not in (*by, period)]
-    last = f"greatest({period}, coalesce(_next - INTERVAL {step}, {until}))"
+    last = f"greatest({period}, coalesce(_next - INTERVAL {step}, {literal(until)}))"
     return (
         series.withColumn("_next", F.lead(period).over(Window.partitionBy(*by).orderBy(period)))
         .selectExpr("*", f"posexplode(sequence({period}, {last}, INTERVAL {step})) AS (_step, _period)")

@@ -29,7 +29,7 @@ def split_by_arm(
     value: Column,
     by: Sequence[str] = (),
     arm: str = "arm",
-    arms: tuple[str, str] = ("control", "treatment"),
+    arms: tuple[object, object] = ("control", "treatment"),
 ) -> DataFrame:
     """Put each record's ``value`` in ``a`` or ``b`` by its arm. A group without either arm still gets a result."""
     samples = (F.when(F.col(identifier(arm)) == label, value).alias(name) for name, label in zip("ab", arms))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.ratios import delta, lift, percent, rate, reduction
 from tallyworks.operators.checks import positive_lift_status
 from tallyworks.operators.frames import aggregate, literal_rows
-from tallyworks.operators.hypothesis import proportion_ztest
+from tallyworks.operators.hypothesis import proportion_ztest, split_by_arm
 from tallyworks.operators.population import FEATURES, Population
 
 
@@ -101,12 +101,11 @@ def lift_by_segment(population: Population, segments: tuple[str, ...] = ("indust
 
 def treatment_significance(population: Population) -> DataFrame:
     """A z-test of untreated against treated members' adoption, for every channel and feature."""
-    trials = (
-        population.channel_members("treated", *FEATURES)
-        .unpivot(["channel", "treated"], list(FEATURES), "feature", "adopted")
-        .selectExpr("channel", "feature", "if(treated, NULL, int(adopted)) AS a", "if(treated, int(adopted), NULL) AS b")
-    )
-    return proportion_ztest(trials, ["channel", "feature"]).selectExpr(
+    members = population.channel_members("treated", *FEATURES)
+    adoption = members.unpivot(["channel", "treated"], list(FEATURES), "feature", "adopted")
+    by = ["channel", "feature"]
+    trials = split_by_arm(adoption, F.expr("int(adopted)"), by, arm="treated", arms=(False, True))
+    return proportion_ztest(trials, by).selectExpr(
         "channel",
         "feature",
         "trials_a AS n_untreated",

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Salts are hashed to tasks, so there must be several per task for them to land evenly.
+_SALTS_PER_TASK = 8
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """Into how many tasks the session splits a shuffle."""
@@ -21,9 +24,9 @@ def join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: st
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key`` that may fill more than one shuffle task's share of the rows, from a scan now.
 
-    The summary behind this has a fixed size, so there are never more than 10,000 of them.
+    The summary behind this has a fixed size, so there are never more than a thousand of them.
     """
-    share = min(max(1 / shuffle_partitions(rows), 0.0001), 0.01)
+    share = min(max(1 / shuffle_partitions(rows), 0.001), 0.05)
     return [value for value in rows.stat.freqItems([key], share).first()[0] if value is not None]
 
 
@@ -35,7 +38,8 @@ def salted_join(
     They are dealt by the hash of ``spread_by``, which should tell rows apart. Only the hot keys' rows of
     ``lookup`` are replicated. The result does not depend on which keys are called hot.
     """
-    salts = F.when(F.col(key).isNull() | F.col(key).isin(hot), shuffle_partitions(facts)).otherwise(1)
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
+    salts = F.when(is_hot, _SALTS_PER_TASK * shuffle_partitions(facts)).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     replicated = lookup.dropna(subset=[key]).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(replicated, [key, "_salt"], how).drop("_salt")

@@ -26,6 +26,7 @@ AGGREGATIONS = {
     "max": "maximum",
     "median": "median",
 }
+STATUSES = ("GREEN", "YELLOW", "RED", "NO_TARGET", "ERROR")
 DEFAULTS = {"aggregation": "sum", "warning_pct": 0.9, "critical_pct": 0.8, "higher_is_better": True}
 # The fraction of its target below which a figure raises an alert.
 ALERT_BELOW = Decimal("0.9")
@@ -67,8 +68,10 @@ def track_kpis(definitions: DataFrame, records: DataFrame) -> DataFrame:
         *(name for name in kpis.columns if name != "error"),
         f"CASE aggregation {choices} END AS measured",
         f"""coalesce({earlier_error}, CASE
-                WHEN aggregation NOT IN {tuple(AGGREGATIONS)} THEN concat('There is no aggregation called ', aggregation)
-                WHEN measured IS NULL THEN concat('There are no numbers in the column ', column_name) END) AS fault""",
+                WHEN aggregation NOT IN {tuple(AGGREGATIONS)}
+                    THEN concat('There is no aggregation called ', aggregation)
+                WHEN measured IS NULL
+                    THEN concat('There are no numbers in the column ', column_name) END) AS fault""",
         "if(fault IS NULL, measured, NULL) AS actual",
     )
     light = traffic_light(*map(F.col, ("actual", "target", "warning_pct", "critical_pct", "higher_is_better")))
@@ -88,8 +91,9 @@ def track_kpis(definitions: DataFrame, records: DataFrame) -> DataFrame:
 
 def kpi_health(kpis: DataFrame) -> DataFrame:
     """One row with the count of each status. ``health_score`` is the percentage of all KPIs that are green."""
-    statuses = {name.lower(): f"count_if(status = '{name}')" for name in ("GREEN", "YELLOW", "RED", "NO_TARGET", "ERROR")}
-    return aggregate(kpis, [], total_kpis="count(*)", **statuses).withColumn("health_score", rate("green", "total_kpis"))
+    statuses = {status.lower(): f"count_if(status = '{status}')" for status in STATUSES}
+    counts = aggregate(kpis, [], total_kpis="count(*)", **statuses)
+    return counts.withColumn("health_score", rate("green", "total_kpis"))
 
 
 def kpis_by_period(
@@ -214,8 +218,8 @@ def _column_statistics(kpis: DataFrame, records: DataFrame) -> DataFrame:
         median="bool_or(aggregation = 'median')",
     ).collect()
     cells = long_cells(records, [need.column_name for need in needs] or records.columns[:1])
-    keeps_text = F.col("column_name").isin([need.column_name for need in needs if need.cells])
-    values = cells.select("column_name", to_number("cell").alias("number"), F.when(keeps_text, F.col("cell")).alias("text"))
+    text = F.when(F.col("column_name").isin([need.column_name for need in needs if need.cells]), F.col("cell"))
+    values = cells.select("column_name", to_number("cell").alias("number"), text.alias("text"))
     counts = materialize(aggregate(values, values.columns, occurrences="count(*)"))
     statistics = aggregate(
         counts,

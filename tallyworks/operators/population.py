@@ -201,6 +201,6 @@ class Population:
 
         A null value, and a user without a snapshot row, get ``default``.
         """
-        filled = f"coalesce({column}, {'NULL' if default is None else literal(default)}) AS {column}"
+        filled = f"coalesce({column}, {literal(default)}) AS {column}"
         values = self.snapshot().selectExpr("user_id", filled).distinct()
         return users.join(values, "user_id", "left").selectExpr(*users.columns, filled)

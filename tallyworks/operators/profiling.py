@@ -19,7 +19,7 @@ from tallyworks.operators.ordering import exact_quantiles
 from tallyworks.sources.scratch import materialize
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
-# Warning signs in the order in which they are listed. They are judged on the rounded percentages.
+# Warning signs in the order in which they are listed. They are decided on the rounded percentages.
 FLAGS = {
     "HIGH_NULL_RATE": "null_pct > 50",
     "HAS_NULLS": "null_pct > 0 AND null_pct <= 50",
@@ -110,9 +110,8 @@ def profile_columns(records: DataFrame, position: str | None = None, top: int =
         rate("outlier_count", "n", 2).alias("outlier_pct"),
         F.expr(f"struct(n, minimum, maximum, {statistics}, outlier_count) AS numeric"),
     )
-    common = aggregate(
-        _top_values(counts, top), ["column_name"], top_values="sort_array(collect_list(struct(rank, value, occurrences)))"
-    )
+    listed = "sort_array(collect_list(struct(rank, value, occurrences)))"
+    common = aggregate(_top_values(counts, top), ["column_name"], top_values=listed)
     columns = (
         column_labels(records, data_columns(records, [position]))
         .join(_completeness(counts), "column_name", "left")
@@ -120,6 +119,7 @@ def profile_columns(records: DataFrame, position: str | None = None, top: int =
         .join(numeric, "column_name", "left")
         .join(common, "column_name", "left")
     )
+    text = "struct(min_length, max_length, bround(avg_length, 1) AS avg_length, top_values)"
     raised = ", ".join(f"if({condition}, '{flag}', NULL)" for flag, condition in FLAGS.items())
     return columns.select(
         "column_name",
@@ -132,7 +132,7 @@ def profile_columns(records: DataFrame, position: str | None = None, top: int =
         rate("unique_values", "total_rows", 2).alias("cardinality_pct"),
         "outlier_pct",
         "numeric",
-        F.expr("if(numeric IS NULL, struct(min_length, max_length, bround(avg_length, 1) AS avg_length, top_values), NULL) AS text"),
+        F.expr(f"if(numeric IS NULL, {text}, NULL) AS text"),
     ).selectExpr("*", f"array_compact(array({raised})) AS flags")
 
 
@@ -198,4 +198,5 @@ def _completeness(counts: DataFrame) -> DataFrame:
 def _top_values(counts: DataFrame, top: int) -> DataFrame:
     """Spark applies the cut on the rank before the shuffle too, so a column's values never gather in one task."""
     rank = "row_number() OVER (PARTITION BY column_name ORDER BY occurrences DESC, first_seen, cell) AS rank"
-    return counts.where("filled").selectExpr("column_name", rank, "cell AS value", "occurrences").where(f"rank <= {top:d}")
+    ranked = counts.where("filled").selectExpr("column_name", rank, "cell AS value", "occurrences")
+    return ranked.where(f"rank <= {top:d}")

@@ -136,9 +136,9 @@ def recurring_revenue(user_month: DataFrame) -> DataFrame:
 
     Where a user has several active rows in a month the dearest counts, and among equals the first plan.
     """
-    active = user_month.where("subscription_status = 'active'").dropna(subset=["user_id", "month", "subscription_amount"])
+    complete = user_month.dropna(subset=["user_id", "month", "subscription_amount"])
     subscriptions = aggregate(
-        active,
+        complete.where("subscription_status = 'active'"),
         ["user_id", "month"],
         kept="min(struct(-subscription_amount AS credit, monthly_plan IS NULL AS unnamed, monthly_plan))",
     )
@@ -165,9 +165,7 @@ def period_churn(user_month: DataFrame) -> DataFrame:
     return (
         fill_gaps(months, [], "month", "1 month")
         .fillna(0)
-        .selectExpr(
-            "lead(month) OVER (ORDER BY month) AS following", "at_start", "lost", "try_divide(lost, at_start) AS churn_rate"
-        )
-        .where("following IS NOT NULL")
-        .withColumnRenamed("following", "month")
+        .selectExpr("*", "lead(month) OVER (ORDER BY month) AS next_month")
+        .where("next_month IS NOT NULL")
+        .selectExpr("next_month AS month", "at_start", "lost", "try_divide(lost, at_start) AS churn_rate")
     )

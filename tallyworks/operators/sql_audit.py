@@ -1,7 +1,7 @@
 """Finding wasteful habits in a log of SQL texts.
 
 The rules look at words rather than syntax, so they also work on invalid SQL and also see comments and
-literals. Every text is judged where it is read, in time linear in its length. Only the verdicts are
+literals. Every text is checked where it is read, in time linear in its length. Only the verdicts are
 shuffled to remove repeated log entries, never the texts.
 """
 
@@ -101,7 +101,7 @@ def audit_queries(log: DataFrame, rules: Sequence[AuditRule] = STANDARD_RULES) -
         for severity, name in SEVERITIES.items()
     ]
     return (
-        _judge(log, rules)
+        _findings_per_query(log, rules)
         .selectExpr("*", *counts)
         .selectExpr(
             "query_id",
@@ -116,7 +116,7 @@ def audit_queries(log: DataFrame, rules: Sequence[AuditRule] = STANDARD_RULES) -
 def list_findings(log: DataFrame, rules: Sequence[AuditRule] = STANDARD_RULES) -> DataFrame:
     """One row per query, rule and line with a hit. Rules about the whole text have a null ``line``."""
     # A plain ``inline`` would make Spark infer a filter for empty lists, and so evaluate every rule twice.
-    return _judge(log, rules).selectExpr("query_id", "inline_outer(findings)").where("rule IS NOT NULL")
+    return _findings_per_query(log, rules).selectExpr("query_id", "inline_outer(findings)").where("rule IS NOT NULL")
 
 
 def summarize_audit(audit: DataFrame, rules: Sequence[AuditRule] = STANDARD_RULES) -> DataFrame:
@@ -133,7 +133,7 @@ def summarize_audit(audit: DataFrame, rules: Sequence[AuditRule] = STANDARD_RULE
     )
 
 
-def _judge(log: DataFrame, rules: Sequence[AuditRule]) -> DataFrame:
+def _findings_per_query(log: DataFrame, rules: Sequence[AuditRule]) -> DataFrame:
     ordered = sorted(rules, key=lambda rule: list(SEVERITIES).index(rule.severity))
     candidates = ", ".join(_candidates(rule) for rule in ordered)
     return (

@@ -8,7 +8,8 @@ periods AS (
     SELECT user_id, amount, signup_source, date_trunc('hour', ordered_at) AS hourly,
            ordered_at::DATE::TIMESTAMP AS daily, (ordered_at::DATE - dayofweek(ordered_at)::INT)::TIMESTAMP AS weekly,
            date_trunc('month', ordered_at)::TIMESTAMP AS monthly,
-           date_trunc('quarter', ordered_at)::TIMESTAMP AS quarterly, date_trunc('year', ordered_at)::TIMESTAMP AS yearly
+           date_trunc('quarter', ordered_at)::TIMESTAMP AS quarterly,
+           date_trunc('year', ordered_at)::TIMESTAMP AS yearly
     FROM placed LEFT JOIN users USING (user_id) WHERE ordered_at IS NOT NULL AND amount > 0)
 SELECT grain, period_start, signup_source, count(*) AS orders, count(DISTINCT user_id) AS buyers,
        sum(amount)::DOUBLE AS revenue, avg(amount) AS mean_order, median(amount::DOUBLE) AS median_order,
@@ -20,7 +21,8 @@ GROUP BY 1, 2, 3"""
 KPI_ALERTS = f"""
 WITH {ORDERS},
 calendar AS (
-    SELECT unnest(generate_series(min(ordered_at)::DATE, max(ordered_at)::DATE, INTERVAL 1 DAY))::DATE AS day FROM placed),
+    SELECT unnest(generate_series(min(ordered_at)::DATE, max(ordered_at)::DATE, INTERVAL 1 DAY))::DATE AS day
+    FROM placed),
 daily AS (
     SELECT day, coalesce(sum(amount), 0) AS takings FROM calendar LEFT JOIN placed ON ordered_at::DATE = day GROUP BY 1)
 SELECT d.day, d.takings::DOUBLE AS revenue, avg(e.takings) AS target, (target - revenue) / target * 100 AS shortfall_pct
@@ -102,7 +104,8 @@ WITH known AS (
     FROM user_month WHERE user_id IS NOT NULL AND month IS NOT NULL),
 payers AS (SELECT DISTINCT user_id, month FROM known WHERE monthly_plan IS NOT NULL),
 calendar AS (
-    SELECT unnest(generate_series(min(month) + INTERVAL 1 MONTH, max(month), INTERVAL 1 MONTH))::DATE AS month FROM known)
+    SELECT unnest(generate_series(min(month) + INTERVAL 1 MONTH, max(month), INTERVAL 1 MONTH))::DATE AS month
+    FROM known)
 SELECT c.month, count(was.user_id) AS at_start, count(was.user_id) - count(still.user_id) AS lost,
        lost / nullif(at_start, 0) AS churn_rate
 FROM calendar c

@@ -24,9 +24,11 @@ def time_features(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def category_features(spark: SparkSession, warehouse_dir: str, column: str = "postal_code") -> DataFrame:
     """Encode a column with many values by how common each is and how often its other accounts churn."""
-    export = load_export(spark, warehouse_dir)
-    accounts = materialize(export.select(ROW_ID, blank_to_null(column).alias("category"), to_outcome("churned").alias("label")))
-    return feature_engineering.with_category_statistics(accounts, "category", "label", ROW_ID).drop("label")
+    accounts = load_export(spark, warehouse_dir).select(
+        ROW_ID, blank_to_null(column).alias("category"), to_outcome("churned").alias("label")
+    )
+    encoded = feature_engineering.with_category_statistics(materialize(accounts), "category", "label", ROW_ID)
+    return encoded.drop("label")
 
 
 def classifier_metrics(spark: SparkSession, warehouse_dir: str) -> DataFrame:

@@ -84,5 +84,6 @@ CELLS = f"""cells AS (
     SELECT row_id, column_name, cell, {filled("cell")} AS filled, {number("cell")} AS x
     FROM account_export UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (row_id))))),
 numeric_columns AS (
-    SELECT column_name, min(x) AS low, max(x) AS high FROM cells GROUP BY 1 HAVING count(x) > 0.8 * {count_if("filled")})"""
+    SELECT column_name, min(x) AS low, max(x) AS high
+    FROM cells GROUP BY 1 HAVING count(x) > 0.8 * {count_if("filled")})"""
 BIN = "CASE WHEN low = high THEN 0 WHEN x IS NOT NULL THEN least(9, floor((x - low) / ((high - low) / 10))) END::INT"

@@ -4,7 +4,8 @@ from tallyworks.plans.inputs_sql import SPACE
 
 BEST_RUN_PER_METRIC = """
 SELECT name, metric, count(*) AS runs, first(run_id ORDER BY value DESC, run_id) AS run_id, max(value) AS best_value
-FROM (SELECT name, run_id, unnest(map_keys(metrics)) AS metric, unnest(map_values(metrics)) AS value FROM experiment_runs)
+FROM (SELECT name, run_id, unnest(map_keys(metrics)) AS metric, unnest(map_values(metrics)) AS value
+      FROM experiment_runs)
 WHERE NOT isnan(value) GROUP BY 1, 2"""
 
 RUN_COMPARISON = """
@@ -28,7 +29,8 @@ WITH texts AS (SELECT DISTINCT query_id, sql_text FROM query_log),
 lines AS (
     SELECT query_id, unnest(parts) AS sql_text, generate_subscripts(parts, 1) AS line
     FROM (SELECT query_id, regexp_split_to_array(sql_text, '\r\n|\r|\n') AS parts FROM texts)),
-pieces AS (SELECT query_id, {_WORDS} AS words FROM (SELECT query_id, unnest(split(sql_text, ';')) AS sql_text FROM texts)),
+pieces AS (
+    SELECT query_id, {_WORDS} AS words FROM (SELECT query_id, unnest(split(sql_text, ';')) AS sql_text FROM texts)),
 marks AS (
     SELECT query_id, unnest(parts) AS mark, generate_subscripts(parts, 1) AS place
     FROM (SELECT query_id, regexp_extract_all(sql_text, '[()]') AS parts FROM texts)),

@@ -56,7 +56,8 @@ INFORMATION = """information AS (
            greatest(avg(log2(with_both / with_f * n / with_t)), 0) AS shared_bits,
            if(target_bits = 0, 0, least(1, shared_bits / target_bits)) AS explained
     FROM (SELECT feature, count(*) OVER (PARTITION BY feature) AS n, count(*) OVER (PARTITION BY feature, f) AS with_f,
-                 count(*) OVER (PARTITION BY feature, t) AS with_t, count(*) OVER (PARTITION BY feature, f, t) AS with_both
+                 count(*) OVER (PARTITION BY feature, t) AS with_t,
+                 count(*) OVER (PARTITION BY feature, f, t) AS with_both
           FROM categories JOIN target USING (row_id))
     GROUP BY 1)"""
 

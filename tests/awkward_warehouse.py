@@ -20,13 +20,13 @@ EDGE_DAYS = [
         *("2026-02-01", "2026-03-08", "2026-04-21", "2026-04-22", "2026-04-25", "2026-04-26", "2026-05-03"),
     )
 ]
-BLANKS = [None, "", " ", "\t", " ", "　\n"]
+BLANKS = [None, "", " ", "\t", "\u00a0", "\u3000\n"]
 # Deliberately broken numbers and made-up notes.
 NOT_NUMBERS = ["n/a", "nan", "inf", "1d", "1_000", "1,250", "0x1p3", "1e999", "1 2", "-", ".", "١"]
-NOTES = ['say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "cr\rcr", " padded ", "#1", "🙂", "é", "é"]
+NOTES = ['say "hi", twice', "back\\slash\\", "two\nlines", "cr\r\nlf", "cr\rcr", " padded ", "#1", "🙂", "é", "e\u0301"]
 # Fragments from which made-up, mostly invalid SQL is strung together.
 SQL_FRAGMENTS = [
-    *("select *", "SELECT *", "select", "*", "from a, b", "FROM é ,配", "from a x, b", "from", "where", "limit"),
+    *("select *", "SELECT\u00a0*", "select", "*", "from a, b", "FROM é ,配", "from a x, b", "from", "where", "limit"),
     *("order by", "order", "by", "or", "or or OR", "upper (", "date(", "update(", "rate_limit", "éfrom", "𠀀from t"),
     *("(", "((", ")", ")))", ";", "\n", "\r", "\r\n", "'", "--"),
 ]
@@ -62,7 +62,7 @@ class Dice(random.Random):
         return self.pick(-3, 0, 1, 5, 40)
 
     def cell(self, number: float) -> str | None:
-        spelling = self.choice(["{}", "{}", "{}", " {}\t", " {}", "{:+}", "{:e}", "{}\n"]).format(number)
+        spelling = self.choice(["{}", "{}", "{}", " {}\t", "\u00a0{}", "{:+}", "{:e}", "{}\n"]).format(number)
         return self.choices([spelling, self.choice(BLANKS), self.choice(NOT_NUMBERS)], [30, 1, 1])[0]
 
 
@@ -171,7 +171,7 @@ def _message_sends(dice: Dice) -> dict:
     counts = ("attempted", "delivered", "opened")
     return {
         "send_date": (DAY, dice.day),
-        "product": (TEXT, lambda: dice.choice(["email", "email", "email", "automation", "sms", "txn", "chat", "Email"])),
+        "product": (TEXT, lambda: dice.choice(["email"] * 3 + ["automation", "sms", "txn", "chat", "Email"])),
         "campaign_id": (INTEGER, dice.count),
         "sends": (pa.struct(dict.fromkeys(counts, INTEGER)), lambda: dice.maybe({key: dice.count() for key in counts})),
         "metrics": (
@@ -202,7 +202,7 @@ def _account_export(dice: Dice) -> dict:
     columns = {
         "account_ref": lambda: f"ref-{dice.getrandbits(60)}",
         "signup_date": lambda: str(dice.day()),
-        "region": text("north", "North", "north ", "Unknown", "île", "île"),
+        "region": text("north", "North", "north ", "Unknown", "île", "i\u0302le"),
         "plan_tier": text("free", "standard", "premium"),
         "postal_code": lambda: dice.pick("10115", "10117", "10119", "QX-1", f"Z{dice.randrange(999)}"),
         "seats": whole(1, 9),
@@ -230,10 +230,11 @@ def _account_export(dice: Dice) -> dict:
 
 
 def _kpi_definitions(dice: Dice) -> dict:
+    columns = ["seats", "seats", "balance", "nps", "fax", "region", "Seats", "x.y"]
     aggregations = ("sum", "mean", "average", "count", "count_distinct", "min", "max", "median", "SUM", "")
     return {
         "name": (TEXT, lambda: dice.choice(NOTES)),
-        "column_name": (TEXT, lambda: dice.choice(["seats", "seats", "balance", "nps", "fax", "region", "Seats", "x.y"])),
+        "column_name": (TEXT, lambda: dice.choice(columns)),
         "aggregation": (TEXT, lambda: dice.pick(*aggregations)),
         "target": (REAL, lambda: dice.pick(0, 5, 5.5, 10, -95)),
         "warning_pct": (REAL, lambda: dice.pick(0, 0.7, 0.95, None)),
