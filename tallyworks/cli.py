@@ -14,6 +14,7 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans import (
+    ad_hoc,
     audience,
     business,
     channels,
@@ -47,6 +48,7 @@ _PLAN_MODULES = (
     logs,
     file_reports,
     live,
+    ad_hoc,
 )
 _PLANS = [
     weekly_report.weekly_channel_report,

@@ -51,7 +51,10 @@ def cluster(points: DataFrame, features: Sequence[str], k: int, restarts: int =
     if not varied:
         return Clustering(points.selectExpr("*", "0 AS cluster"), [n] if n else [], 0.0, None)
     vectors = with_vector(points, features)
-    starts = [KMeans(k=k, seed=seed + start, maxIter=_MAX_ITERATIONS, tol=_SETTLED) for start in range(restarts)]
+    # The default solver fails when there are fewer distinct points than clusters.
+    starts = [
+        KMeans(k=k, seed=seed + start, maxIter=_MAX_ITERATIONS, tol=_SETTLED, solver="row") for start in range(restarts)
+    ]
     models = map_concurrently(points.sparkSession, lambda start: start.fit(vectors), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     assigned, clusters = _settle(points, features, k, sorted(centre.tolist() for centre in best.clusterCenters()))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions import distributions
 from tallyworks.functions.cells import is_filled, to_number
+from tallyworks.functions.quoting import literal
+from tallyworks.functions.rounding import rounded
 from tallyworks.operators.frames import aggregate
 
 _STATISTICS = ("chi2", "df", "p_value", "significant", "cramers_v")
@@ -106,10 +108,11 @@ def _test_tables(cells: DataFrame, by: Sequence[str], alpha: float, corrected: b
     )
     tail = distributions.chi_square_p_value if corrected else distributions.approximate_chi_square_p_value
     p = F.coalesce(tail(F.col("statistic"), F.expr("nullif(df, 0)")), F.lit(1.0))
-    return tables.withColumn("p", p).select(
+    cramers_v = "coalesce(sqrt(try_divide(statistic, n * (least(n_rows, n_columns) - 1D))), 0)"
+    return tables.withColumn("p", p).selectExpr(
         "*",
-        F.expr("bround(statistic, 4) AS chi2"),
-        F.expr("bround(p, 6) AS p_value"),
-        (F.col("p") < alpha).alias("significant"),
-        F.expr("coalesce(bround(sqrt(try_divide(statistic, n * (least(n_rows, n_columns) - 1D))), 4), 0) AS cramers_v"),
+        f"{rounded('statistic', 4)} AS chi2",
+        f"{rounded('p', 6)} AS p_value",
+        f"p < {literal(alpha)} AS significant",
+        f"{rounded(cramers_v, 4)} AS cramers_v",
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.binning import left_closed_bin
 from tallyworks.functions.cells import is_filled, to_number
 from tallyworks.functions.quoting import identifier, literal
+from tallyworks.functions.rounding import rounded
 from tallyworks.operators.cell_types import (
     IS_NUMERIC,
     column_labels,
@@ -44,7 +45,7 @@ def mutual_information(records: DataFrame, target: str) -> DataFrame:
     cells = long_cells(records, features, [f"{_as_written(identifier(target))} AS _target"])
     scores = _information(cells.withColumn("n", F.lit(1)), infer_types(records, features))
     measures = ("feature_entropy", "target_entropy", "information", "score")
-    return scores.selectExpr("column_name AS feature", *(f"bround({name}, 4) AS {name}" for name in measures))
+    return scores.selectExpr("column_name AS feature", *(f"{rounded(name, 4)} AS {name}" for name in measures))
 
 
 def rank_features(records: DataFrame, target: str, method: str = "all", top: int | None = None) -> DataFrame:
@@ -77,16 +78,17 @@ def rank_features(records: DataFrame, target: str, method: str = "all", top: int
         "column_name AS feature",
         "position",
         "if(is_numeric, 'numeric', 'categorical') AS data_type",
-        "bround(1 - non_blank / total_rows, 4) AS null_rate",
+        f"{rounded('1 - non_blank / total_rows', 4)} AS null_rate",
         "unique_values",
-        "bround(non_blank / total_rows, 4) AS completeness",
-        f"bround({_SPREAD}, 4) AS spread",
-        f"if(is_numeric AND {correlates}, bround(correlation, 4), NULL) AS correlation",
-        f"{'double(NULL)' if method == 'correlation' else 'bround(score, 4)'} AS information",
+        f"{rounded('non_blank / total_rows', 4)} AS completeness",
+        f"{rounded(_SPREAD, 4)} AS spread",
+        f"if(is_numeric AND {correlates}, {rounded('correlation', 4)}, NULL) AS correlation",
+        f"{'double(NULL)' if method == 'correlation' else rounded('score', 4)} AS information",
     )
     weighted = " + ".join(f"coalesce({part} * {weight}D, 0)" for part, weight in WEIGHTS.items())
     weights = " + ".join(f"if({part} IS NULL, 0, {weight}D)" for part, weight in WEIGHTS.items())
-    ranking = parts.selectExpr("*", f"bround(({weighted}) / ({weights}), 4) AS score").selectExpr(
+    score = rounded(f"({weighted}) / ({weights})", 4)
+    ranking = parts.selectExpr("*", f"{score} AS score").selectExpr(
         "* EXCEPT (position)", "row_number() OVER (ORDER BY score DESC, position) AS rank"
     )
     return ranking if top is None else ranking.where(f"rank <= {top:d}")

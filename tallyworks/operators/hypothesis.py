@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions import distributions
-from tallyworks.functions.quoting import identifier
+from tallyworks.functions.quoting import identifier, literal
+from tallyworks.functions.rounding import rounded
 from tallyworks.operators.frames import aggregate
 
 # Standard errors on either side of a 95% confidence interval.
@@ -189,10 +190,10 @@ def _t_p_value(exact: bool) -> Column:
 
 
 def _with_verdict(tests: DataFrame, p_value: Column, alpha: float) -> DataFrame:
-    return tests.withColumn("p", p_value).select(
-        "*", F.expr("bround(p, 6) AS p_value"), (F.col("p") < alpha).alias("significant")
+    return tests.withColumn("p", p_value).selectExpr(
+        "*", f"{rounded('p', 6)} AS p_value", f"p < {literal(alpha)} AS significant"
     )
 
 
 def _rounded(report: DataFrame, decimals: Mapping[str, int]) -> DataFrame:
-    return report.withColumns({name: F.expr(f"bround({name}, {places})") for name, places in decimals.items()})
+    return report.withColumns({name: F.expr(rounded(name, places)) for name, places in decimals.items()})

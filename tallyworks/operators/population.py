@@ -141,7 +141,7 @@ class Population:
     """The users of a warehouse, from which each analysis asks for the traits it needs.
 
     On its own an analysis reads only the tables and columns behind those traits. A run of many analyses can
-    store all traits once and pass that table as ``stored``; the large tables are then scanned only once.
+    store all traits once and pass that table as ``stored``, which saves each of them those scans.
     """
 
     def __init__(

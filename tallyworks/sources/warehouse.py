@@ -4,6 +4,10 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.sources.filesystem import Location
+
+_SUFFIX = ".parquet"
+
 SCHEMAS = {
     "users": """
         user_id bigint, signed_up_at timestamp_ntz, primary_plan_type string, signup_source string,
@@ -43,6 +47,12 @@ def read_table(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
     return reader.parquet(_path(warehouse_dir, name))
 
 
+def stored_tables(spark: SparkSession, warehouse_dir: str) -> list[str]:
+    """The names of the tables in the folder."""
+    names = Location(spark, warehouse_dir).names()
+    return sorted(name.removesuffix(_SUFFIX) for name in names if name.endswith(_SUFFIX))
+
+
 def require_declared_columns(spark: SparkSession, warehouse_dir: str, name: str) -> None:
     """Raise ``ValueError`` if a stored table lacks a declared column, which would otherwise read as all null."""
     stored = {column.lower() for column in spark.read.parquet(_path(warehouse_dir, name)).columns}
@@ -51,7 +61,7 @@ def require_declared_columns(spark: SparkSession, warehouse_dir: str, name: str)
 
 
 def _path(warehouse_dir: str, name: str) -> str:
-    return f"{warehouse_dir}/{name}.parquet"
+    return f"{warehouse_dir}/{name}{_SUFFIX}"
 
 
 class Warehouse(Mapping[str, DataFrame]):

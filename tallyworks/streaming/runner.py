@@ -1,5 +1,6 @@
 """Running a streaming aggregation from a folder of arriving files into a keyed table."""
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -7,9 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.session import configured
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.warehouse import SCHEMAS
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamSetup:
@@ -22,6 +26,8 @@ class StreamSetup:
         files_per_batch: At most so many files enter a batch, which bounds the work after a long pause.
         interval: How often to look for files, such as ``"5 minutes"``. Without it, the stream takes what
             has arrived and stops.
+        state_partitions: Among how many tasks the state is split; by default as many as in a shuffle. Each
+            writes a file per batch. Spark fixes the number at the first start.
     """
 
     inbox: str
@@ -29,6 +35,7 @@ class StreamSetup:
     state_dir: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 @dataclass(frozen=True)
@@ -44,14 +51,17 @@ class StreamJob:
         reader = spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", setup.files_per_batch)
         table = KeyedTable(spark, setup.output_dir, self.keys)
         pace = {"processingTime": setup.interval} if setup.interval else {"availableNow": True}
-        return (
+        writer = (
             self.summarize(reader.parquet(setup.inbox))
             .writeStream.outputMode("update")
             .option("checkpointLocation", setup.state_dir)
             .foreachBatch(partial(_store_batch, table))
             .trigger(**pace)
-            .start()
         )
+        sizing = {"spark.sql.shuffle.partitions": str(setup.state_partitions)} if setup.state_partitions else {}
+        # A stream copies the session's settings as it starts.
+        with _starting, configured(spark, sizing):
+            return writer.start()
 
     def run(self, spark: SparkSession, setup: StreamSetup) -> DataFrame:
         """Start the stream, wait until it stops, and return its result."""

@@ -12,8 +12,8 @@ from tallyworks.operators.frames import fill_gaps, spread
 from tallyworks.operators.joins import hot_keys, join_on_groups, salted_join
 from tallyworks.operators.ordering import exact_quantiles, with_slice
 from tallyworks.operators.population import Trait, user_traits
-from tallyworks.session import map_concurrently
-from tests.support import assert_same_rows, configured, frame, tuples
+from tallyworks.session import configured, map_concurrently
+from tests.support import assert_same_rows, frame, tuples
 
 SHUFFLE_EVERYTHING = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -20,6 +20,12 @@ def test_options_reach_the_plan_and_the_result_can_be_saved(spark, awkward_dir,
     assert "gamma" in capsys.readouterr().out
 
 
+def test_ad_hoc_sql_sees_the_tables_by_name(spark, awkward_dir, tmp_path):
+    query = "SELECT count(*) AS n FROM Users UNION ALL SELECT count(*) FROM account_export"
+    assert main(["sql", awkward_dir, query, "--save", f"{tmp_path}/result"], spark) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/result")) == [(40,), (280,)]
+
+
 def test_a_file_report_with_switches(spark, tmp_path):
     (tmp_path / "data.csv").write_text("x,y\n3,2\n5,3\n10,7\n")
     arguments = [f"{tmp_path}/data.csv", "x", "y", "--paired", "--exact", "--output-dir", f"{tmp_path}/out"]

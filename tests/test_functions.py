@@ -11,8 +11,9 @@ from tallyworks.functions.binning import left_closed_bin, right_closed_bin
 from tallyworks.functions.cells import blank_to_null, is_filled, to_number, to_outcome
 from tallyworks.functions.periods import GRAINS, period_start, week_start
 from tallyworks.functions.quoting import identifier, literal
+from tallyworks.session import configured
 from tallyworks.settings import ReportSettings
-from tests.support import configured, frame
+from tests.support import frame
 
 
 def evaluate(spark, schema, rows, expression):

@@ -174,7 +174,8 @@ def test_clusters_are_settled_and_close_to_the_best_of_many_restarts(spark, expo
     [([0] * 500 + [1e-4, 2e-4, 50], [1, 1, 1, 500]), ([0.1] * 3 + [0.7] * 2, [2, 3]), ([0.3] * 3, [3])],
 )
 def test_as_many_clusters_are_used_as_there_are_distinct_points(spark, values, sizes):
-    found = clustering.cluster(frame(spark, "x double", zip(values)), ["x"], k=4)
+    points = frame(spark, "x double", zip(values)).selectExpr(*(f"x + 1 AS {name}" for name in MEASURES))
+    found = clustering.cluster(points, MEASURES, k=4)
     assert sorted(found.sizes) == sizes
     assert found.points.distinct().count() == len(sizes)
 

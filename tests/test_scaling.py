@@ -6,8 +6,9 @@ import pytest
 
 from tallyworks.plans import audience, business, channels, experiments, features, impact, lifecycle, logs, profiles
 from tallyworks.plans.inputs import ROW_ID
+from tallyworks.session import configured
 from tallyworks.sources.warehouse import read_table
-from tests.support import configured, executed_plan
+from tests.support import executed_plan
 
 # Enough that an even share stays well below the hot group, even where a plan counts each row in six periods.
 TASKS = 64

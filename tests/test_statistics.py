@@ -76,6 +76,7 @@ def test_cells_that_never_occur_still_count_in_chi_square(spark):
     [
         ([[10, 0], [0, 10]], (16.2, 1, 0.000057)),
         ([[3, 2], [2, 2]], (0, 1, 1)),
+        ([[2, 0], [2, 2]], (0.0938, 1, 0.759463)),
         ([[10, 0], [0, 10], [5, 5]], (20, 2, 0.000045)),
         ([[4, 9]], (0, 0, 1)),
     ],

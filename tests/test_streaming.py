@@ -18,7 +18,8 @@ from tests.support import assert_matches_sql, table, tuples
 @pytest.fixture
 def setup(tmp_path):
     (tmp_path / "inbox").mkdir()
-    return StreamSetup(f"{tmp_path}/inbox", f"{tmp_path}/table", f"{tmp_path}/state", files_per_batch=1)
+    folders = (f"{tmp_path}/{name}" for name in ("inbox", "table", "state"))
+    return StreamSetup(*folders, files_per_batch=1, state_partitions=3)
 
 
 def deliver(spark, setup, name, *rows):
@@ -47,6 +48,8 @@ def test_daily_connections_in_several_batches_equal_the_batch_query(spark, awkwa
         pq.write_table(rows[start:end], f"{setup.inbox}/{part}.parquet")
     assert_matches_sql(live.stream_daily_connections(spark, setup), awkward_dir, channels_sql.DAILY_CONNECTIONS)
     assert KeyedTable(spark, setup.output_dir, []).last_version() == 2
+    assert tuples(spark.read.format("state-metadata").load(setup.state_dir), "numPartitions") == [(3,)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_late_send_moves_the_first_use_back(spark, setup):
