@@ -4,6 +4,7 @@ Nothing is inferred about the cells here: the operators decide what is a number,
 A path names one file or a folder of files that share a format, a layout and their columns.
 """
 
+from collections.abc import Iterator
 from pathlib import PurePosixPath
 
 from py4j.protocol import Py4JJavaError
@@ -65,8 +66,18 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
 
 
 def holds_json_array(spark: SparkSession, path: str) -> bool:
-    """Whether the JSON at ``path`` opens with an array."""
-    return Location(spark, _first_file(spark, path)).head(4096).lstrip(_JSON_LEAD_IN).startswith(b"[")
+    """Whether the JSON at ``path`` opens with an array.
+
+    Spark would take only the first object of a JSON Lines file that lies among arrays, so a folder that starts
+    with an array must hold nothing else.
+    """
+    heads = (Location(spark, file).head(4096).lstrip(_JSON_LEAD_IN) for file in _files(spark, path))
+    are_arrays = (head.startswith(b"[") for head in heads if head)
+    if not next(are_arrays, False):
+        return False
+    if not all(are_arrays):
+        raise ValueError(f"{path} mixes JSON arrays with other files")
+    return True
 
 
 def write_csv(records: DataFrame, path: str) -> None:
@@ -76,13 +87,18 @@ def write_csv(records: DataFrame, path: str) -> None:
     )
 
 
-def _first_file(spark: SparkSession, path: str) -> str:
+def _files(spark: SparkSession, path: str) -> Iterator[str]:
     location = Location(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"{path} does not exist")
-    if not location.is_folder():
-        return str(path)
-    first = next(location.names(), None)
-    if first is None:
-        raise FileNotFoundError(f"{path} holds no files")
-    return _first_file(spark, f"{path}/{first}")
+    if location.is_folder():
+        for name in location.names():
+            yield from _files(spark, f"{path}/{name}")
+    else:
+        yield str(path)
+
+
+def _first_file(spark: SparkSession, path: str) -> str:
+    for file in _files(spark, path):
+        return file
+    raise FileNotFoundError(f"{path} holds no files")

@@ -1,10 +1,11 @@
 """A Parquet table with one current row per key, for jobs that revise their results."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.frames import aggregate, union_all
 from tallyworks.sources.publishing import Version, published_versions, publishing
 
 
@@ -36,7 +37,7 @@ class KeyedTable:
         return live
 
     def read(self) -> DataFrame:
-        """The current row of every key. Filters on keys reach the files."""
+        """The current row of every key. Filters on keys reach the files, which are sorted by them."""
         live = self.live_versions()
         if not live:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
@@ -55,7 +56,18 @@ class KeyedTable:
         if compact:
             rows = self._newest(self._stored_rows(live).unionByName(_stamped(rows, version)))
         with publishing(self.spark, self.path, version, "full" if compact or not live else "changes") as folder:
-            _stamped(rows, version).write.parquet(folder)
+            _stamped(rows, version).sortWithinPartitions(*self.keys).write.parquet(folder)
+
+    def add(self, increments: DataFrame, version: int, totals: Mapping[str, str], among: Column | None = None) -> None:
+        """Upsert, for each key in ``increments``, the SQL aggregates ``totals`` of those rows and its stored one.
+
+        ``among`` is a condition that all those keys meet, and saves reading the rest of the table.
+        """
+        parts = [increments.withColumn("_changed", F.lit(True))]
+        if self.last_version() is not None:
+            parts.append(self.read() if among is None else self.read().where(among))
+        revised = aggregate(union_all(parts), self.keys, **totals, _changed="bool_or(_changed)")
+        self.upsert(revised.where("_changed").drop("_changed"), version)
 
     def _stored_rows(self, versions: Sequence[Version]) -> DataFrame:
         return self.spark.read.parquet(*(version.path for version in versions))

@@ -15,7 +15,7 @@ from tallyworks.operators.kpis import ALERT_BELOW
 from tallyworks.operators.population import Population, product_use
 from tallyworks.settings import DEFAULT_SETTINGS, ReportSettings
 from tallyworks.sources.scratch import materialize
-from tallyworks.streaming.runner import StreamJob
+from tallyworks.streaming.runner import StreamJob, first_arrivals
 
 
 def daily_connections(settings: ReportSettings = DEFAULT_SETTINGS) -> StreamJob:
@@ -41,42 +41,49 @@ def first_sends(settings: ReportSettings = DEFAULT_SETTINGS) -> StreamJob:
 def weekly_retention(connections: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> StreamJob:
     """Active users per cohort and week offset, for the cohorts of a fixed table of ``connections``.
 
-    Only active weeks that count for some cohort enter the state.
+    The cohorts are computed now. Only the weeks in which some cohort is measured enter the state, so it stops
+    growing once the last of them has passed.
     """
     cohort = ["channel", "cohort_week"]
+    members = materialize(retention.cohort_members(Population({"connections": connections}, settings)).dropna())
+    one_row_per_cohort = materialize(aggregate(members, cohort, cohort_size="count(*)"))
+    calendar = retention.with_measured_weeks(one_row_per_cohort, settings.retention_weeks)
+    measured_weeks = [row.week for row in calendar.select("week").distinct().collect()]
 
     def summarize(weeks: DataFrame) -> DataFrame:
-        members = retention.cohort_members(Population({"connections": connections}, settings))
-        sizes = aggregate(members, cohort, cohort_size="count(*)")
-        # There is one size per channel and calendar week, however many users there are.
-        sized = materialize(members.join(F.broadcast(sizes), cohort))
-        returns = (
-            weeks.where("wau")
-            .join(retention.with_measured_weeks(sized, settings.retention_weeks), ["user_id", "week"])
-            .dropDuplicates(["user_id", *cohort, "week_offset"])
+        active = weeks.where(F.col("wau") & F.col("week").isin(measured_weeks)).select("user_id", "week")
+        return (
+            first_arrivals(active)
+            .join(retention.with_measured_weeks(members, settings.retention_weeks), ["user_id", "week"])
+            .join(F.broadcast(one_row_per_cohort), cohort)
+            .selectExpr(*cohort, "week_offset", "cohort_size", "1L AS active_users")
         )
-        return aggregate(returns, [*cohort, "week_offset"], cohort_size="max(cohort_size)", active_users="count(*)")
 
-    return StreamJob("user_week", (*cohort, "week_offset"), summarize)
+    totals = {"cohort_size": "max(cohort_size)", "active_users": "sum(active_users)"}
+    return StreamJob("user_week", (*cohort, "week_offset"), summarize, totals)
 
 
 def revenue_kpis(target_order: Decimal = Decimal(70), threshold: Decimal = ALERT_BELOW) -> StreamJob:
     """Daily orders, conversions and revenue, with an alert when the mean order is below ``threshold`` of target."""
 
     def summarize(purchases: DataFrame) -> DataFrame:
-        orders = (
-            purchases.where("ordered_at IS NOT NULL")
-            .selectExpr("order_id", "date(ordered_at) AS day", "amount", "new_conversion")
-            .dropDuplicates(["order_id"])
-        )
-        return aggregate(
-            orders,
-            ["day"],
-            orders="count(*)",
-            conversions="count_if(new_conversion)",
-            revenue="double(sum(amount))",
-            mean_order="try_divide(double(sum(amount)), count(amount))",
-            alert=f"coalesce(sum(amount) < {target_order * threshold:f} * count(amount), false)",
+        dated = purchases.where("ordered_at IS NOT NULL")
+        orders = first_arrivals(dated.selectExpr("order_id", "date(ordered_at) AS day", "amount", "new_conversion"))
+        return orders.selectExpr(
+            "day",
+            "1L AS orders",
+            "if(new_conversion, 1L, 0L) AS conversions",
+            "amount AS _exact_revenue",
+            "if(amount IS NULL, 0L, 1L) AS _priced_orders",
         )
 
-    return StreamJob("purchases", ("day",), summarize)
+    totals = {
+        "orders": "sum(orders)",
+        "conversions": "sum(conversions)",
+        "revenue": "double(sum(_exact_revenue))",
+        "mean_order": "try_divide(double(sum(_exact_revenue)), sum(_priced_orders))",
+        "alert": f"coalesce(sum(_exact_revenue) < {target_order * threshold:f} * sum(_priced_orders), false)",
+        "_exact_revenue": "CAST(sum(_exact_revenue) AS DECIMAL(28, 2))",
+        "_priced_orders": "sum(_priced_orders)",
+    }
+    return StreamJob("purchases", ("day",), summarize, totals)

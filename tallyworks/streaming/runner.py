@@ -1,13 +1,15 @@
 """Running a streaming aggregation from a folder of arriving files into a keyed table."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyworks.operators.frames import aggregate
 from tallyworks.session import configured
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.warehouse import SCHEMAS
@@ -40,14 +42,19 @@ class StreamSetup:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """An aggregation over the arriving rows of the warehouse table ``source``, with one row per ``keys``."""
+    """Figures with one row per ``keys``, kept current from the arriving rows of the warehouse table ``source``.
+
+    The rows that ``summarize`` gives in a batch replace the stored ones. With ``totals`` they are added to them
+    instead, by those SQL aggregates; a total whose name starts with an underscore is kept but not shown.
+    """
 
     source: str
     keys: tuple[str, ...]
     summarize: Callable[[DataFrame], DataFrame]
+    totals: Mapping[str, str] | None = None
 
     def start(self, spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
-        """Start the stream, or resume it where it stopped. Each batch upserts the rows that it changed."""
+        """Start the stream, or resume it where it stopped. Each batch writes only the rows that it changed."""
         reader = spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", setup.files_per_batch)
         table = KeyedTable(spark, setup.output_dir, self.keys)
         pace = {"processingTime": setup.interval} if setup.interval else {"availableNow": True}
@@ -55,7 +62,7 @@ class StreamJob:
             self.summarize(reader.parquet(setup.inbox))
             .writeStream.outputMode("update")
             .option("checkpointLocation", setup.state_dir)
-            .foreachBatch(partial(_store_batch, table))
+            .foreachBatch(partial(self._store, table))
             .trigger(**pace)
         )
         sizing = {"spark.sql.shuffle.partitions": str(setup.state_partitions)} if setup.state_partitions else {}
@@ -70,16 +77,29 @@ class StreamJob:
 
     def result(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The figures as of the last finished batch. They can be read while the stream runs."""
-        return KeyedTable(spark, output_dir, self.keys).read()
-
-
-def _store_batch(table: KeyedTable, changed: DataFrame, batch: int) -> None:
-    """A batch is stored under its own number, so one that Spark replays after a stop is not stored again."""
-    stored = table.last_version()
-    if stored == (batch - 1 if batch else None):
-        table.upsert(changed, batch)
-    elif stored == batch:
-        # The rows are there already, but Spark commits a batch's state only once it has been computed.
-        changed.write.format("noop").mode("append").save()
-    else:
-        raise RuntimeError(f"{table.path} is at batch {stored}, which does not fit a stream at batch {batch}")
+        stored = KeyedTable(spark, output_dir, self.keys).read()
+        return stored.drop(*(name for name in stored.columns if name.startswith("_")))
+
+    def _store(self, table: KeyedTable, rows: DataFrame, batch: int) -> None:
+        """A batch is stored under its own number, so one that Spark replays after a stop is not stored again."""
+        stored = table.last_version()
+        if stored == batch:
+            # The rows are there already, but Spark commits a batch's state only once it has been computed.
+            rows.write.format("noop").mode("append").save()
+        elif stored != (batch - 1 if batch else None):
+            raise RuntimeError(f"{table.path} is at batch {stored}, which does not fit a stream at batch {batch}")
+        elif self.totals:
+            table.add(rows, batch, self.totals)
+        else:
+            table.upsert(rows, batch)
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it, however much later its copies come.
+
+    ``dropDuplicates`` would send every copy to the one task that owns the row. An aggregation merges copies
+    before the shuffle. In a stream the current time is that of the batch, and stays so if it is replayed.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    seen = aggregate(stamped, stream.columns, _is_new="min(_batch_time) = max(_batch_time)")
+    return seen.where("_is_new").drop("_is_new")

@@ -11,7 +11,9 @@ from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.scratch import materialize, scratch_folder
 from tallyworks.sources.warehouse import read_table
 
-_KEYS = ["user_id", "week"]
+# The week comes first so that files are sorted by it, and a load can skip the weeks it does not touch.
+_KEYS = ["week", "user_id"]
+_MERGED_TOTALS = {"batches": "sum(batches)", "delivered": "sum(delivered)", "last_loaded_on": "max(last_loaded_on)"}
 _VERSION_FORMAT = "%Y%m%d"
 
 
@@ -34,13 +36,13 @@ def merge_new_loads(sends: DataFrame, table_dir: str, through: date) -> None:
     """
     table = KeyedTable(sends.sparkSession, table_dir, _KEYS)
     version, last_version = int(through.strftime(_VERSION_FORMAT)), table.last_version()
-    loaded = sends.where(F.col("loaded_on") <= through)
-    if last_version is None:
-        table.upsert(weekly_email_totals(loaded).sortWithinPartitions("week"), version)
-    elif last_version < version:
-        merged_through = datetime.strptime(f"{last_version:08d}", _VERSION_FORMAT).date()
-        added = materialize(weekly_email_totals(loaded.where(F.col("loaded_on") > merged_through)))
-        table.upsert(_revised(table.read(), added).sortWithinPartitions("week"), version)
+    if last_version is not None:
+        if version <= last_version:
+            return
+        sends = sends.where(F.col("loaded_on") > datetime.strptime(f"{last_version:08d}", _VERSION_FORMAT).date())
+    added = materialize(weekly_email_totals(sends.where(F.col("loaded_on") <= through)))
+    touched_weeks = [row.week for row in added.select("week").distinct().collect()]
+    table.add(added, version, _MERGED_TOTALS, among=F.col("week").isin(touched_weeks))
 
 
 def backfill_send_rollup(
@@ -59,19 +61,4 @@ def backfill_send_rollup(
 
 def read_send_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored totals as of the last merge."""
-    return KeyedTable(spark, table_dir, _KEYS).read()
-
-
-def _revised(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The new totals of the keys in ``added``. Files are sorted by week, so untouched weeks are skipped."""
-    touched_weeks = [row.week for row in added.select("week").distinct().collect()]
-    earlier = stored.where(F.col("week").isin(touched_weeks))
-    totals = aggregate(
-        added.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True),
-        _KEYS,
-        batches="sum(batches)",
-        delivered="sum(delivered)",
-        last_loaded_on="max(last_loaded_on)",
-        changed="bool_or(is_new)",
-    )
-    return totals.where("changed").drop("changed")
+    return KeyedTable(spark, table_dir, _KEYS).read().select("user_id", "week", *_MERGED_TOTALS)

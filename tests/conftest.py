@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "2g",
             "spark.buffer.pageSize": "2m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
@@ -47,6 +48,6 @@ def empty_dir(tmp_path_factory) -> str:
     return write_awkward_warehouse(tmp_path_factory.mktemp("empty"), seed=0, size=0)
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
 def warehouse_dir(request) -> str:
     return request.getfixturevalue(request.param)

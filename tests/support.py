@@ -72,6 +72,18 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def most_rows_shuffled_to_a_task(spark: SparkSession, job_group: str) -> float:
+    """Taken from the task metrics that the session keeps in memory."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    store, tracker = context._jsc.sc().statusStore(), context.statusTracker()
+    top = context._gateway.new_array(context._jvm.double, 1)
+    top[0] = 1.0
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    summaries = [store.taskSummary(stage, 0, top) for stage in stages]
+    return max(found.get().shuffleReadMetrics().readRecords().head() for found in summaries if found.isDefined())
+
+
 def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> list:
         return [(0,) if value is None else (1, round(value, 6) if isinstance(value, float) else value) for value in row]

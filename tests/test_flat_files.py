@@ -71,6 +71,16 @@ def test_unusable_files_are_rejected(spark, tmp_path, name, content, complaint):
         read_records(spark, str(tmp_path / name))
 
 
+def test_a_folder_of_mixed_json_layouts_is_rejected_rather_than_read_in_part(spark, tmp_path):
+    for order, (array, lines) in enumerate(["ab", "ba"]):
+        folder = tmp_path / str(order)
+        folder.mkdir()
+        (folder / f"{array}.json").write_text(json.dumps(RECORDS, indent=2))
+        (folder / f"{lines}.json").write_text("\n".join(map(json.dumps, RECORDS)))
+        with pytest.raises(ValueError, match="mixes|other than JSON objects"):
+            read_records(spark, str(folder))
+
+
 def test_missing_files_and_empty_folders_are_rejected(spark, tmp_path):
     for path in (tmp_path, tmp_path / "absent.csv"):
         with pytest.raises(FileNotFoundError):

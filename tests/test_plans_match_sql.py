@@ -1,5 +1,8 @@
 """Every plan against the plain SQL statement of its result, on realistic, awkward and empty tables."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallyworks.plans import (
@@ -105,9 +108,21 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, warehouse_dir) -> dict[Callable, Future]:
+    """The outcome for each selected plan. A plan keeps one core busy on tables this small, so several run at once."""
+
+    def compare(plan: Callable) -> None:
+        assert_matches_sql(plan(spark, warehouse_dir), warehouse_dir, EXPECTED[plan])
+
+    selected = {item.callspec.params["plan"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with ThreadPoolExecutor(6) as pool:
+        return {plan: pool.submit(compare, plan) for plan in EXPECTED if plan in selected}
+
+
 @pytest.mark.parametrize("plan", EXPECTED, ids=lambda plan: plan.__name__)
-def test_plan_matches_its_sql(spark, warehouse_dir, plan):
-    assert_matches_sql(plan(spark, warehouse_dir), warehouse_dir, EXPECTED[plan])
+def test_plan_matches_its_sql(comparisons, plan):
+    comparisons[plan].result()
 
 
 def test_rules_fire_on_each_industrys_own_figures(spark, warehouse_dir):

@@ -8,7 +8,7 @@ from tallyworks.plans import audience, business, channels, experiments, features
 from tallyworks.plans.inputs import ROW_ID
 from tallyworks.session import configured
 from tallyworks.sources.warehouse import read_table
-from tests.support import executed_plan
+from tests.support import executed_plan, most_rows_shuffled_to_a_task
 
 # Enough that an even share stays well below the hot group, even where a plan counts each row in six periods.
 TASKS = 64
@@ -73,18 +73,6 @@ def skewed_dir(spark, sample_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
-def most_rows_shuffled_to_a_task(spark, job_group: str) -> int:
-    """Taken from the task metrics that the session keeps in memory."""
-    context = spark.sparkContext
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    store, tracker = context._jsc.sc().statusStore(), context.statusTracker()
-    top = context._gateway.new_array(context._jvm.double, 1)
-    top[0] = 1.0
-    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
-    summaries = [store.taskSummary(stage, 0, top) for stage in stages]
-    return max(found.get().shuffleReadMetrics().readRecords().head() for found in summaries if found.isDefined())
-
-
 @pytest.mark.parametrize("plan", SKEWED_INPUT, ids=lambda plan: plan.__name__)
 def test_no_task_receives_the_hot_group(spark, skewed_dir, plan):
     hot_rows = read_table(spark, skewed_dir, SKEWED_INPUT[plan]).count() / 3

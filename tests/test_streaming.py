@@ -12,7 +12,7 @@ from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.warehouse import read_table
 from tallyworks.streaming import jobs, send_rollup, send_rollup_sql
 from tallyworks.streaming.runner import StreamSetup
-from tests.support import assert_matches_sql, table, tuples
+from tests.support import assert_matches_sql, most_rows_shuffled_to_a_task, table, tuples
 
 
 @pytest.fixture
@@ -99,6 +99,23 @@ def test_orders_count_once_across_a_crash_in_mid_batch(spark, setup, monkeypatch
     ]
 
 
+def test_a_flood_of_copies_is_merged_before_the_shuffle(spark, setup):
+    copies = table(spark, "purchases", [order(1, 5, 70)]).selectExpr("*", "explode(sequence(1, 50000)) AS copy")
+    copies.drop("copy").write.mode("append").parquet(setup.inbox)
+    job = jobs.revenue_kpis()
+    stream = job.start(spark, setup)
+    stream.awaitTermination()
+    assert tuples(job.result(spark, setup.output_dir), "orders") == [(1,)]
+    assert most_rows_shuffled_to_a_task(spark, stream.runId) == 1
+
+
+@pytest.mark.parametrize("activity", ["awkward_dir", "empty_dir"])
+def test_retention_without_any_cohort_is_empty(request, spark, empty_dir, setup, activity):
+    for _ in range(2):
+        read_table(spark, request.getfixturevalue(activity), "user_week").write.mode("append").parquet(setup.inbox)
+    assert live.stream_weekly_retention(spark, setup, empty_dir).isEmpty()
+
+
 def test_a_running_stream_can_be_read_between_batches(spark, setup):
     job = jobs.revenue_kpis()
     stream = job.start(spark, StreamSetup(setup.inbox, setup.output_dir, setup.state_dir, interval="1 second"))
