@@ -80,7 +80,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if options["save"]:
         result = write_table(result, options["save"])
     if options["show"]:
-        result.show(options["show"], truncate=60)
+        shown = result.orderBy(*options["order_by"]) if options["order_by"] else result
+        shown.show(options["show"], truncate=60)
     return int(plan in _FAILS_WHERE and not result.where(_FAILS_WHERE[plan]).isEmpty())
 
 
@@ -94,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
         _add_parameters(command, plan)
         command.add_argument("--save", metavar="PATH", help="write the result as a new Parquet table")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
+        command.add_argument("--order-by", metavar="COLUMN", nargs="+", help="sort the printed rows")
     return parser
 
 

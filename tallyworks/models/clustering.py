@@ -8,9 +8,9 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate
 from tallyworks.functions.quoting import literal
 from tallyworks.models.examples import with_vector
-from tallyworks.operators.frames import aggregate
 from tallyworks.session import map_concurrently
 
 # Distances in standard deviations: where Spark's own iterations stop, and below which points are the same.

@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate, literal_rows
 from tallyworks.functions.quoting import literal
-from tallyworks.operators.frames import aggregate, literal_rows
 
 # Directions of the correlation matrix weaker than this, relative to the strongest, are rounding noise.
 _COLLINEAR = 1e-12

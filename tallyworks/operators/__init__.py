@@ -1 +1 @@
-"""Analyses as functions from DataFrames to DataFrames. They know no paths and write no output."""
+"""Analyses as functions from DataFrames to DataFrames. They know no paths and publish nothing."""

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate
 from tallyworks.functions.periods import month_start
 from tallyworks.functions.sketches import distinct_estimate, distinct_sketch
-from tallyworks.operators.frames import aggregate
 
 TRAILING_DAYS = {"dau": 1, "wau": 7, "mau": 30}
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate
 from tallyworks.functions.quoting import literal
 from tallyworks.functions.ratios import lift, percent
-from tallyworks.operators.frames import aggregate
 from tallyworks.operators.population import PRODUCTS, Population
 
 BEHAVIOR_FLAGS = ("wau", "segment", "email", *PRODUCTS, "converted", "churned", "disconnected")

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate, literal_rows
 from tallyworks.functions.cells import is_filled, to_number
 from tallyworks.functions.quoting import identifier
-from tallyworks.operators.frames import aggregate, literal_rows
 
 # A column is numeric if strictly more than 80% of its filled cells are numbers.
 IS_NUMERIC = "numbers * 5 > non_blank * 4"

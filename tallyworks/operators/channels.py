@@ -5,10 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate, fill_gaps, literal_rows, union_all
 from tallyworks.functions.periods import week_start
 from tallyworks.functions.quoting import literal
 from tallyworks.functions.ratios import delta, percent
-from tallyworks.operators.frames import aggregate, fill_gaps, literal_rows, union_all
 from tallyworks.operators.population import Population, is_connection_to
 
 ALL_CHANNELS = "all"

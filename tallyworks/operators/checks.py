@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate, union_all
 from tallyworks.functions.quoting import identifier, literal
-from tallyworks.operators.frames import aggregate, union_all
 
 
 @dataclass(frozen=True)

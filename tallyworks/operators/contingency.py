@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate
 from tallyworks.functions import distributions
 from tallyworks.functions.cells import is_filled, to_number
 from tallyworks.functions.quoting import literal
 from tallyworks.functions.rounding import rounded
-from tallyworks.operators.frames import aggregate
 
 _STATISTICS = ("chi2", "df", "p_value", "significant", "cramers_v")
 # In a 2 by 2 table every cell is equally far from its expected count, and that distance follows from the

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate
 from tallyworks.functions.binning import right_closed_bin
 from tallyworks.functions.quoting import literal
-from tallyworks.operators.frames import aggregate
 from tallyworks.operators.joins import hot_keys, salted_join
 
 

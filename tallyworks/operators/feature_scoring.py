@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate
 from tallyworks.functions.binning import left_closed_bin
 from tallyworks.functions.cells import is_filled, to_number
 from tallyworks.functions.quoting import identifier, literal
@@ -15,8 +16,7 @@ from tallyworks.operators.cell_types import (
     long_cells,
     with_meaning,
 )
-from tallyworks.operators.frames import aggregate
-from tallyworks.sources.scratch import materialize
+from tallyworks.scratch import materialize
 
 WEIGHTS = {"completeness": 0.15, "spread": 0.20, "correlation": 0.35, "information": 0.30}
 METHODS = ("all", "correlation", "information")

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate
 from tallyworks.functions.ratios import delta, lift, percent
-from tallyworks.operators.frames import aggregate
 from tallyworks.operators.population import FEATURES, Population
 
 # Each stage's count and the name of its rate.

@@ -12,10 +12,10 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate
 from tallyworks.functions import distributions
 from tallyworks.functions.quoting import identifier, literal
 from tallyworks.functions.rounding import rounded
-from tallyworks.operators.frames import aggregate
 
 # Standard errors on either side of a 95% confidence interval.
 _INTERVAL_WIDTH = 1.96

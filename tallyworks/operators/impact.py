@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate, literal_rows
 from tallyworks.functions.ratios import delta, lift, percent, rate, reduction
 from tallyworks.operators.checks import positive_lift_status
-from tallyworks.operators.frames import aggregate, literal_rows
 from tallyworks.operators.hypothesis import proportion_ztest, split_by_arm
 from tallyworks.operators.population import FEATURES, Population
 

@@ -1,19 +1,19 @@
 """Key performance indicators: their values, their traffic lights, and alerts when they fall short."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate, fill_gaps
 from tallyworks.functions.cells import to_number
 from tallyworks.functions.periods import GRAINS, period_start
 from tallyworks.functions.ratios import rate
 from tallyworks.operators.cell_types import long_cells
-from tallyworks.operators.frames import aggregate, fill_gaps
 from tallyworks.operators.joins import join_on_groups
 from tallyworks.operators.ordering import exact_quantiles
-from tallyworks.sources.scratch import materialize
+from tallyworks.scratch import materialize
 
 # Each aggregation that a definition may name, and the column statistic that answers it.
 AGGREGATIONS = {
@@ -30,6 +30,11 @@ STATUSES = ("GREEN", "YELLOW", "RED", "NO_TARGET", "ERROR")
 DEFAULTS = {"aggregation": "sum", "warning_pct": 0.9, "critical_pct": 0.8, "higher_is_better": True}
 # The fraction of its target below which a figure raises an alert.
 ALERT_BELOW = Decimal("0.9")
+# Stands in for every column that a KPI names but the records lack; all its cells are null.
+_ABSENT = "_absent"
+_FAULT = f"""
+    CASE WHEN aggregation NOT IN {tuple(AGGREGATIONS)} THEN concat('There is no aggregation called ', aggregation)
+         WHEN measured IS NULL THEN concat('There are no numbers in the column ', column_name) END"""
 _MERGED_TOTALS = {"rows": "sum(rows)", "total": "sum(total)", "minimum": "min(minimum)", "maximum": "max(maximum)"}
 
 
@@ -53,29 +58,34 @@ def traffic_light(
     return F.when(on_target, "GREEN").when(tolerable, "YELLOW").otherwise("RED")
 
 
-def track_kpis(definitions: DataFrame, records: DataFrame) -> DataFrame:
+def track_kpis(definitions: DataFrame, records: DataFrame, by: Mapping[str, Column] | None = None) -> DataFrame:
     """Evaluate every definition against the records, all in one scan of the columns they name.
 
-    ``definitions`` has ``kpi_id, name, column_name, aggregation, target, warning_pct, critical_pct`` and
-    ``higher_is_better``, where null means the default, and may bring an ``error`` found while reading it.
     A faulty KPI gets the status ERROR and a message, and does not affect the others.
+
+    Args:
+        definitions: ``kpi_id, name, column_name, aggregation, target, warning_pct, critical_pct`` and
+            ``higher_is_better``, where null means the default. It may bring an ``error`` found on reading it.
+        records: The data, with cells of any type.
+        by: Named expressions over the records, such as a period or a dimension. Each KPI is then evaluated
+            for each combination of their values.
     """
-    kpis = definitions.fillna(DEFAULTS)
+    by = by or {}
+    kpis = definitions.fillna(DEFAULTS).withColumn(
+        "_source", F.when(F.col("column_name").isin(records.columns), F.col("column_name")).otherwise(_ABSENT)
+    )
     earlier_error = "error" if "error" in kpis.columns else "NULL"
     choices = " ".join(f"WHEN '{name}' THEN double({statistic})" for name, statistic in AGGREGATIONS.items())
-    one_row_per_column = _column_statistics(kpis, records)
-    measured = kpis.join(F.broadcast(one_row_per_column), "column_name", "left").selectExpr(
-        *(name for name in kpis.columns if name != "error"),
+    statistics = _column_statistics(kpis, records, by).withColumnRenamed("column_name", "_source")
+    measured = kpis.join(statistics, "_source", "inner" if by else "left").selectExpr(
+        "*",
         f"CASE aggregation {choices} END AS measured",
-        f"""coalesce({earlier_error}, CASE
-                WHEN aggregation NOT IN {tuple(AGGREGATIONS)}
-                    THEN concat('There is no aggregation called ', aggregation)
-                WHEN measured IS NULL
-                    THEN concat('There are no numbers in the column ', column_name) END) AS fault""",
+        f"coalesce({earlier_error}, {_FAULT}) AS fault",
         "if(fault IS NULL, measured, NULL) AS actual",
     )
     light = traffic_light(*map(F.col, ("actual", "target", "warning_pct", "critical_pct", "higher_is_better")))
     return measured.withColumn("light", light).selectExpr(
+        *(f"_by_{name} AS {name}" for name in by),
         "kpi_id",
         "name",
         "column_name",
@@ -209,26 +219,33 @@ def _start(grain: str) -> Column:
     return period_start("_hour", grain).cast("timestamp_ntz")
 
 
-def _column_statistics(kpis: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per column that a KPI names. Text is shuffled, and a median sought, only where a KPI asks for it."""
-    needs = aggregate(
-        kpis.where(F.col("column_name").isin(records.columns)),
-        ["column_name"],
-        cells="bool_or(aggregation = 'count_distinct')",
-        median="bool_or(aggregation = 'median')",
+def _column_statistics(kpis: DataFrame, records: DataFrame, by: Mapping[str, Column]) -> DataFrame:
+    """One row per group and column that a KPI names. Text is shuffled, and a median sought, only on request."""
+    one_row_per_column = aggregate(
+        kpis,
+        [F.col("_source").alias("name")],
+        wants_text="bool_or(aggregation = 'count_distinct')",
+        wants_median="bool_or(aggregation = 'median')",
     ).collect()
-    cells = long_cells(records, [need.column_name for need in needs] or records.columns[:1])
-    text = F.when(F.col("column_name").isin([need.column_name for need in needs if need.cells]), F.col("cell"))
-    values = cells.select("column_name", to_number("cell").alias("number"), text.alias("text"))
+
+    def where(wish: str) -> Column:
+        return F.col("column_name").isin([column.name for column in one_row_per_column if column[wish]])
+
+    groups = {f"_by_{name}": value for name, value in by.items()}
+    prepared = records.withColumns(groups | {_ABSENT: F.lit(None)})
+    cells = long_cells(prepared, [column.name for column in one_row_per_column] or [_ABSENT], list(groups))
+    text = F.when(where("wants_text"), F.col("cell"))
+    values = cells.select(*groups, "column_name", to_number("cell").alias("number"), text.alias("text"))
     counts = materialize(aggregate(values, values.columns, occurrences="count(*)"))
+    keys = [*groups, "column_name"]
     statistics = aggregate(
         counts,
-        ["column_name"],
+        keys,
         numbers="sum(if(number IS NULL, NULL, occurrences))",
         total="sum(number * occurrences)",
         minimum="min(number)",
         maximum="max(number)",
         distinct_cells="count(text)",
     )
-    with_median = counts.where(F.col("column_name").isin([need.column_name for need in needs if need.median]))
-    return statistics.join(exact_quantiles(with_median, ["column_name"], {"median": 0.5}), "column_name", "left")
+    medians = exact_quantiles(counts.where(where("wants_median")), keys, {"median": 0.5})
+    return join_on_groups(statistics, medians, keys, "left")

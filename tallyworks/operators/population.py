@@ -11,8 +11,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.frames import aggregate, union_all
 from tallyworks.functions.quoting import literal
-from tallyworks.operators.frames import aggregate, union_all
 from tallyworks.settings import DEFAULT_SETTINGS, ReportSettings
 
 # Traits that say whether a user has adopted a feature, and whether they use an add-on product.

@@ -9,14 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate
 from tallyworks.functions.binning import left_closed_bin
 from tallyworks.functions.quoting import identifier
 from tallyworks.functions.ratios import rate
 from tallyworks.functions.sketches import distinct_estimate, distinct_sketch
 from tallyworks.operators.cell_types import IS_NUMERIC, column_labels, data_columns, long_cells, with_meaning
-from tallyworks.operators.frames import aggregate
 from tallyworks.operators.ordering import exact_quantiles
-from tallyworks.sources.scratch import materialize
+from tallyworks.scratch import materialize
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 # Warning signs in the order in which they are listed. They are decided on the rounded percentages.

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate
 from tallyworks.functions.periods import week_start
 from tallyworks.functions.ratios import rate
-from tallyworks.operators.frames import aggregate
 from tallyworks.operators.population import Population
 
 # Bands of a connection's lifetime in days. The first also takes deletions dated before the connection.

@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate, fill_gaps
 from tallyworks.functions.periods import month_start
 from tallyworks.functions.quoting import literal
-from tallyworks.operators.frames import aggregate, fill_gaps
 from tallyworks.operators.ordering import with_slice
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.frames import aggregate, union_all
+from tallyworks.frames import aggregate, union_all
 from tallyworks.operators.joins import hot_keys, salted_join
 
 

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyworks.frames import aggregate
 from tallyworks.functions.quoting import literal
-from tallyworks.operators.frames import aggregate
 
 # Severities from worst to mildest, and the column that counts each.
 SEVERITIES = {"critical": "critical", "warning": "warnings", "info": "infos"}

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate, literal_rows
 from tallyworks.functions.cells import to_number
 from tallyworks.functions.quoting import identifier
 from tallyworks.operators.cell_types import long_cells, numeric_columns
-from tallyworks.operators.frames import aggregate, literal_rows
 from tallyworks.operators.ordering import exact_quantiles
 from tallyworks.operators.profiling import numeric_totals
 

@@ -6,8 +6,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.frames import spread
+from tallyworks.functions.cells import blank_to_null
 from tallyworks.operators import activity, kpis, revenue
 from tallyworks.operators.joins import hot_keys, salted_join
+from tallyworks.plans.inputs import ROW_ID, load_export
 from tallyworks.sources.warehouse import Warehouse, read_table
 
 
@@ -34,6 +37,14 @@ def kpi_by_period(spark: SparkSession, warehouse_dir: str, target_order: Decimal
     )
 
 
+def kpi_by_segment(spark: SparkSession, warehouse_dir: str, dimension: str = "plan_tier") -> DataFrame:
+    """Every defined KPI with its traffic light for each segment of the account export; blanks form one segment."""
+    definitions = read_table(spark, warehouse_dir, "kpi_definitions")
+    records = spread(load_export(spark, warehouse_dir).drop(ROW_ID))
+    tracked = kpis.track_kpis(definitions, records, {"segment": blank_to_null(dimension)})
+    return tracked.select("segment", "kpi_id", "name", "actual", "variance", "variance_pct", "status")
+
+
 def kpi_alerts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The days on which revenue fell below 90% of its mean over the four weeks before, with the shortfall."""
     return kpis.shortfall_alerts(revenue.daily_revenue(read_table(spark, warehouse_dir, "purchases")), "revenue")

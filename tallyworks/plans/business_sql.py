@@ -1,6 +1,30 @@
 """The results of ``business`` in DuckDB SQL."""
 
-from tallyworks.plans.inputs_sql import ORDERS
+from tallyworks.plans.inputs_sql import CELLS, ORDERS, filled
+
+
+def tracked_kpis(segment: str) -> str:
+    """Every KPI for each value of a SQL expression over ``account_export``."""
+    return f"""
+WITH {CELLS},
+measured AS (
+    SELECT {segment} AS segment, kpi_id, name, target, coalesce(warning_pct, 0.9) AS warning,
+           coalesce(critical_pct, 0.8) AS critical, coalesce(higher_is_better, true) AS upward,
+           CASE coalesce(aggregation, 'sum') WHEN 'sum' THEN sum(x) WHEN 'mean' THEN avg(x) WHEN 'average' THEN avg(x)
+                WHEN 'count' THEN nullif(count(x), 0) WHEN 'min' THEN min(x) WHEN 'max' THEN max(x)
+                WHEN 'median' THEN median(x) WHEN 'count_distinct' THEN count(DISTINCT cell) END::DOUBLE AS actual
+    FROM (SELECT * FROM kpi_definitions, account_export) LEFT JOIN cells USING (row_id, column_name)
+    GROUP BY 1, kpi_id, name, target, warning_pct, critical_pct, higher_is_better, aggregation)
+SELECT segment, kpi_id, name, actual, actual - target AS variance,
+       CASE WHEN variance IS NULL THEN NULL WHEN target = 0 THEN 0 ELSE variance / target * 100 END AS variance_pct,
+       CASE WHEN actual IS NULL THEN 'ERROR' WHEN target IS NULL THEN 'NO_TARGET'
+            WHEN upward AND actual >= target OR NOT upward AND actual <= target THEN 'GREEN'
+            WHEN upward AND (actual >= target * warning OR actual >= target * critical) THEN 'YELLOW'
+            WHEN NOT upward AND actual <= target / nullif(warning, 0) THEN 'YELLOW' ELSE 'RED' END AS status
+FROM measured"""
+
+
+KPI_BY_SEGMENT = tracked_kpis(f"if({filled('plan_tier')}, plan_tier, NULL)")
 
 KPI_BY_PERIOD = f"""
 WITH {ORDERS},

@@ -6,7 +6,7 @@ from tallyworks.functions.cells import blank_to_null, to_number, to_outcome
 from tallyworks.operators import evaluation, feature_engineering
 from tallyworks.operators.revenue import distinct_orders
 from tallyworks.plans.inputs import ROW_ID, load_export
-from tallyworks.sources.scratch import materialize
+from tallyworks.scratch import materialize
 from tallyworks.sources.warehouse import read_table
 
 

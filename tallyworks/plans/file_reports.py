@@ -9,15 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate, spread
 from tallyworks.functions.cells import is_filled, to_number
 from tallyworks.functions.quoting import identifier, literal
 from tallyworks.operators import contingency, feature_scoring, hypothesis, kpis, profiling, runs, summaries
-from tallyworks.operators.frames import aggregate, spread
+from tallyworks.scratch import materialize
 from tallyworks.sources.flat_files import read_csv, read_records
 from tallyworks.sources.kpi_definitions import read_kpi_definitions
 from tallyworks.sources.publishing import publish_json
 from tallyworks.sources.run_log import read_runs
-from tallyworks.sources.scratch import materialize
 
 
 def profile_file(spark: SparkSession, path: str, top: int = 5, output_dir: str | None = None) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.frames import spread
 from tallyworks.operators import runs, sql_audit
-from tallyworks.operators.frames import spread
+from tallyworks.scratch import materialize
 from tallyworks.sources.publishing import publish_json
-from tallyworks.sources.scratch import materialize
 from tallyworks.sources.warehouse import read_table
 
 

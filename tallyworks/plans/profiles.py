@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.frames import spread
 from tallyworks.functions.cells import to_number
 from tallyworks.operators import cell_types, feature_scoring, profiling, summaries
-from tallyworks.operators.frames import spread
 from tallyworks.plans.inputs import ROW_ID, load_export
 from tallyworks.sources.publishing import publishing, write_table
 

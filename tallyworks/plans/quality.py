@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.frames import aggregate, literal_rows, union_all
 from tallyworks.functions.periods import month_start
 from tallyworks.operators import channels, checks
-from tallyworks.operators.frames import aggregate, literal_rows, union_all
 from tallyworks.plans.inputs import SOURCE_TABLES, load_population
 from tallyworks.settings import DEFAULT_SETTINGS, ReportSettings
 from tallyworks.sources.publishing import publishing, write_json, write_table

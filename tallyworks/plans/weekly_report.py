@@ -6,15 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.frames import union_all
 from tallyworks.operators import audience, channels, checks, funnels, impact, retention
 from tallyworks.operators.findings import apply_rules
-from tallyworks.operators.frames import union_all
 from tallyworks.operators.population import Population
 from tallyworks.plans.inputs import SOURCE_TABLES, load_population
+from tallyworks.scratch import scratch_folder
 from tallyworks.session import map_concurrently
 from tallyworks.settings import DEFAULT_SETTINGS, ReportSettings
 from tallyworks.sources.publishing import current_output, publishing, write_json, write_table
-from tallyworks.sources.scratch import scratch_folder
 from tallyworks.sources.warehouse import require_declared_columns
 
 HEADLINE = ("segment_lift", "email_lift", "disconnect_reduction", "upgrade_multiplier", "member_conversion")

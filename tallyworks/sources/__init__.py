@@ -1 +1 @@
-"""Reading and writing: warehouse tables, flat files, run logs, published reports and scratch space."""
+"""Reading and writing: warehouse tables, flat files, the run log and published output."""

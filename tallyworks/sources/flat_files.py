@@ -39,7 +39,9 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     very large files that have none.
     """
     _first_file(spark, path)
-    table = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
+    # A quote is escaped by doubling it. Unless it is also its own escape's escape, NUL characters get lost.
+    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    table = spark.read.csv(path, header=True, multiLine=multiline, enforceSchema=False, **quoting)
     if not table.columns:
         raise ValueError(f"{path} has no header")
     return table.selectExpr(*(f"coalesce({name}, '') AS {name}" for name in map(identifier, table.columns)))

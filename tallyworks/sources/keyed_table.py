@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.frames import aggregate, union_all
+from tallyworks.frames import aggregate, union_all
 from tallyworks.sources.publishing import Version, published_versions, publishing
 
 

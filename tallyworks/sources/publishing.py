@@ -14,9 +14,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.scratch import scratch_folder
 from tallyworks.session import map_concurrently
 from tallyworks.sources.filesystem import Location
-from tallyworks.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 

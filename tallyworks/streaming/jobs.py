@@ -9,12 +9,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate
 from tallyworks.operators import channels, retention
-from tallyworks.operators.frames import aggregate
 from tallyworks.operators.kpis import ALERT_BELOW
 from tallyworks.operators.population import Population, product_use
+from tallyworks.scratch import materialize
 from tallyworks.settings import DEFAULT_SETTINGS, ReportSettings
-from tallyworks.sources.scratch import materialize
 from tallyworks.streaming.runner import StreamJob, first_arrivals
 
 

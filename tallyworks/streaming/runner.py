@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyworks.operators.frames import aggregate
+from tallyworks.frames import aggregate
 from tallyworks.session import configured
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.warehouse import SCHEMAS

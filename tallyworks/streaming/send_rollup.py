@@ -5,10 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate
 from tallyworks.functions.periods import week_start
-from tallyworks.operators.frames import aggregate
+from tallyworks.scratch import materialize, scratch_folder
 from tallyworks.sources.keyed_table import KeyedTable
-from tallyworks.sources.scratch import materialize, scratch_folder
 from tallyworks.sources.warehouse import read_table
 
 # The week comes first so that files are sorted by it, and a load can skip the weeks it does not touch.

@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators.frames import literal_rows
+from tallyworks.frames import literal_rows
 from tallyworks.operators.population import Population
 from tallyworks.settings import DEFAULT_SETTINGS, ReportSettings
 from tallyworks.sources.publishing import current_output

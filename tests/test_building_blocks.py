@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators.frames import fill_gaps, spread
+from tallyworks.frames import fill_gaps, spread
 from tallyworks.operators.joins import hot_keys, join_on_groups, salted_join
 from tallyworks.operators.ordering import exact_quantiles, with_slice
 from tallyworks.operators.population import Trait, user_traits

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 
 import pytest
 
@@ -22,6 +23,15 @@ def test_csv_returns_every_cell_unchanged_but_null_as_empty(spark, tmp_path, sch
     assert tuples(read_records(spark, f"{tmp_path}/out")) == sorted((cell or "",) * width for cell in CELLS)
 
 
+@pytest.mark.parametrize("write", [write_csv, write_json])
+def test_random_text_survives_a_round_trip(spark, tmp_path, write):
+    # Made-up noise from the characters that parsers treat specially.
+    dice, alphabet = random.Random(2), "a ,;\"'\\#\n\r\t\0\x1a\x1f\x85\u2028\ufeff\uffff🙂"
+    rows = [tuple("".join(dice.choices(alphabet, k=dice.randrange(5))) for _ in "abc") for _ in range(5000)]
+    write(frame(spark, "a string, b string, c string", rows).repartition(8), f"{tmp_path}/out")
+    assert tuples(read_records(spark, f"{tmp_path}/out")) == sorted(rows)
+
+
 def test_json_returns_every_cell_unchanged_and_keeps_empty_columns(spark, tmp_path):
     original = frame(spark, "a string, never string", [(cell, None) for cell in CELLS])
     write_json(original.repartition(3), f"{tmp_path}/out")

@@ -71,6 +71,7 @@ EXPECTED = {
     quality.count_reconciliation: quality_sql.COUNT_RECONCILIATION,
     quality.week_over_week_check: quality_sql.WEEK_OVER_WEEK_CHECK,
     business.kpi_by_period: business_sql.KPI_BY_PERIOD,
+    business.kpi_by_segment: business_sql.KPI_BY_SEGMENT,
     business.kpi_alerts: business_sql.KPI_ALERTS,
     business.kpi_alert_factors: business_sql.KPI_ALERT_FACTORS,
     business.monthly_growth: business_sql.MONTHLY_GROWTH,

@@ -6,9 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from tallyworks.plans import audience
+from tallyworks.scratch import materialize, scratch_folder, shared_folder
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.publishing import current_output, publish_json, publishing, write_json
-from tallyworks.sources.scratch import materialize, scratch_folder, shared_folder
 from tests.support import frame, published_json, tuples
 
 
