@@ -43,6 +43,17 @@ def fill_gaps(series: DataFrame, by: Sequence[str], period: str, step: str, unti
     )
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many tasks the session splits a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def even_pieces(rows: DataFrame) -> int:
+    """Into how many pieces to cut a hot group. They are hashed to tasks, and land evenly only if there are many."""
+    tasks = shuffle_partitions(rows)
+    return max(tasks, min(8 * tasks, 1024))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share out a small scan among the cores before costly work on each row.
 

@@ -5,13 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Salts are hashed to tasks, so there must be several per task for them to land evenly.
-_SALTS_PER_TASK = 8
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Into how many tasks the session splits a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from tallyworks.frames import even_pieces, shuffle_partitions
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -39,7 +33,7 @@ def salted_join(
     ``lookup`` are replicated. The result does not depend on which keys are called hot.
     """
     is_hot = F.col(key).isNull() | F.col(key).isin(hot)
-    salts = F.when(is_hot, _SALTS_PER_TASK * shuffle_partitions(facts)).otherwise(1)
+    salts = F.when(is_hot, even_pieces(facts)).otherwise(1)
     dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     replicated = lookup.dropna(subset=[key]).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(replicated, [key, "_salt"], how).drop("_salt")

@@ -12,18 +12,17 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.frames import aggregate
+from tallyworks.frames import aggregate, even_pieces
 from tallyworks.functions.quoting import literal
-from tallyworks.operators.joins import shuffle_partitions
 
 
 def with_slice(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``slice``, which rises with ``column`` and cuts the rows into about one part per shuffle task.
+    """Add ``slice``, which rises with ``column`` and cuts the rows into equal parts, at least one per task.
 
     The cut points are estimated in one pass and then fixed, so a retried task cuts the same way. They only
     balance the work: no result depends on where they fall.
     """
-    slices = max(shuffle_partitions(rows), 2)
+    slices = even_pieces(rows)
     cuts = rows.approxQuantile(column, [index / slices for index in range(1, slices)], 0.25 / slices)
     inner = sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0]
     cutter = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol=column, outputCol="slice", handleInvalid="keep")

@@ -38,23 +38,28 @@ def first_sends(settings: ReportSettings = DEFAULT_SETTINGS) -> StreamJob:
     return StreamJob("message_sends", ("user_id", "product"), summarize)
 
 
-def weekly_retention(connections: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS) -> StreamJob:
+def weekly_retention(
+    connections: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS, broadcast_rows: int = 2_000_000
+) -> StreamJob:
     """Active users per cohort and week offset, for the cohorts of a fixed table of ``connections``.
 
     The cohorts are computed now. Only the weeks in which some cohort is measured enter the state, so it stops
-    growing once the last of them has passed.
+    growing once the last of them has passed. While the members are few enough to broadcast, other users' rows
+    are kept out of it too.
     """
     cohort = ["channel", "cohort_week"]
     members = materialize(retention.cohort_members(Population({"connections": connections}, settings)).dropna())
+    measured = retention.with_measured_weeks(members, settings.retention_weeks)
     one_row_per_cohort = materialize(aggregate(members, cohort, cohort_size="count(*)"))
-    calendar = retention.with_measured_weeks(one_row_per_cohort, settings.retention_weeks)
-    measured_weeks = [row.week for row in calendar.select("week").distinct().collect()]
+    rows_per_week = dict(measured.groupBy("week").count().collect())
 
     def summarize(weeks: DataFrame) -> DataFrame:
-        active = weeks.where(F.col("wau") & F.col("week").isin(measured_weeks)).select("user_id", "week")
+        active = weeks.where(F.col("wau") & F.col("week").isin(list(rows_per_week))).select("user_id", "week")
+        if sum(rows_per_week.values()) <= broadcast_rows:
+            active = active.join(F.broadcast(measured), ["user_id", "week"], "left_semi")
         return (
             first_arrivals(active)
-            .join(retention.with_measured_weeks(members, settings.retention_weeks), ["user_id", "week"])
+            .join(measured, ["user_id", "week"])
             .join(F.broadcast(one_row_per_cohort), cohort)
             .selectExpr(*cohort, "week_offset", "cohort_size", "1L AS active_users")
         )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.frames import fill_gaps, spread
+from tallyworks.frames import even_pieces, fill_gaps, spread
 from tallyworks.operators.joins import hot_keys, join_on_groups, salted_join
 from tallyworks.operators.ordering import exact_quantiles, with_slice
 from tallyworks.operators.population import Trait, user_traits
@@ -44,9 +44,9 @@ def test_quantiles_without_groups(spark):
 def test_slices_are_ordered_and_even_however_the_values_are_distributed(spark):
     crowded = spark.range(80_000).selectExpr("if(id % 100 = 0, 1e12 * id, 1 + id * 1e-12) AS x")
     slices = tuples(with_slice(crowded, "x").groupBy("slice").agg(F.min("x"), F.max("x"), F.count("*")))
-    assert len(slices) == 8
+    assert len(slices) == even_pieces(crowded) == 64
     assert all(lower[2] < upper[1] for lower, upper in zip(slices, slices[1:]))
-    assert max(size for *_, size in slices) <= 1.5 * 10_000
+    assert max(size for *_, size in slices) <= 1.5 * 80_000 / 64
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

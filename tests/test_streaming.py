@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyworks.plans import channels_sql, live
+from tallyworks.session import configured
 from tallyworks.sources.filesystem import Location
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.warehouse import read_table
@@ -75,7 +76,10 @@ def test_repeated_and_contradicting_weeks_do_not_change_retention(spark, setup,
     deliver(spark, setup, "user_week", week(1, 11), week(1, 11), week(2, 12), week(2, 25), week(9, 11))
     live.stream_weekly_retention(spark, setup, str(tmp_path))
     deliver(spark, setup, "user_week", week(1, 11), week(1, 11, wau=False), week(2, 11), week(3, 4))
-    assert tuples(live.stream_weekly_retention(spark, setup, str(tmp_path))) == [
+    as_if_large = jobs.weekly_retention(read_table(spark, str(tmp_path), "connections"), broadcast_rows=0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        resumed = as_if_large.run(spark, setup)
+    assert tuples(resumed) == [
         ("alpha", date(2026, 1, 4), 0, 3, 1),
         ("alpha", date(2026, 1, 4), 1, 3, 2),
     ]
