@@ -16,13 +16,21 @@ _NUMBER = rf"\A{_PADDING}([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-
 _PLAIN_NUMBER = r"\A-?+[0-9]{1,20}+(?:\.[0-9]++)?+\z"
 
 
-def _text(name: str) -> str:
-    return f"CAST({identifier(name)} AS STRING)"
+def filled_sql(text: str) -> str:
+    """:func:`is_filled` for a SQL string expression."""
+    return rf"coalesce({text} RLIKE r'\P{{IsWhite_Space}}', false)"
+
+
+def number_sql(text: str) -> str:
+    """:func:`to_number` for a SQL string expression."""
+    parsed = f"double(regexp_extract({text}, r'{_NUMBER}', 1))"
+    return f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN double({text})
+                    WHEN {text} RLIKE r'{_NUMBER}' THEN if(abs({parsed}) < double('inf'), {parsed}, NULL) END"""
 
 
 def is_filled(name: str) -> Column:
     """False for a blank cell: null, empty or only Unicode white space. Never null."""
-    return F.expr(rf"coalesce({_text(name)} RLIKE r'\P{{IsWhite_Space}}', false)")
+    return F.expr(filled_sql(f"string({identifier(name)})"))
 
 
 def blank_to_null(name: str) -> Column:
@@ -32,12 +40,7 @@ def blank_to_null(name: str) -> Column:
 
 def to_number(name: str) -> Column:
     """The cell as a double if it is a finite number in decimal or exponent notation, else null."""
-    text = _text(name)
-    parsed = f"CAST(regexp_extract({text}, r'{_NUMBER}', 1) AS DOUBLE)"
-    return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN CAST({text} AS DOUBLE)
-                 WHEN {text} RLIKE r'{_NUMBER}' THEN if(abs({parsed}) < double('inf'), {parsed}, NULL) END"""
-    )
+    return F.expr(number_sql(f"string({identifier(name)})"))
 
 
 def to_outcome(name: str) -> Column:

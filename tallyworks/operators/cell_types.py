@@ -1,7 +1,7 @@
 """Finding out which columns of an all-text table hold numbers, and converting them.
 
-Work on every column is done in long form, one row per cell, so that the number of scans and the size of the
-plan do not grow with the number of columns.
+Work on every column is done in long form, one row per cell, so that the number of scans and shuffles
+does not grow with the number of columns.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, literal_rows
-from tallyworks.functions.cells import is_filled, to_number
+from tallyworks.functions.cells import filled_sql, is_filled, to_number
 from tallyworks.functions.quoting import identifier
 
 # A column is numeric if strictly more than 80% of its filled cells are numbers.
@@ -67,7 +67,8 @@ def coerce_numbers(records: DataFrame, numeric: Sequence[str]) -> DataFrame:
 
     A dropped cell was neither blank nor a number, and is now null.
     """
-    filled = sum((is_filled(name).cast("int") for name in numeric), F.lit(0))
+    cells = f"array({', '.join(map(identifier, numeric))})"
+    filled = F.expr(f"size(filter(CAST({cells} AS array<string>), cell -> {filled_sql('cell')}))")
     typed = records.withColumns({"_filled": filled} | {name: to_number(name) for name in numeric})
-    parsed = " + ".join(["0", *(f"int({identifier(name)} IS NOT NULL)" for name in numeric)])
-    return typed.selectExpr("* EXCEPT (_filled)", f"{parsed} AS parsed_cells", f"_filled - ({parsed}) AS dropped_cells")
+    parsed = f"size(array_compact({cells}))"
+    return typed.selectExpr("* EXCEPT (_filled)", f"{parsed} AS parsed_cells", f"_filled - {parsed} AS dropped_cells")

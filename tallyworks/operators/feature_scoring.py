@@ -32,7 +32,7 @@ _SPREAD = """
 # Constant sides are told by their range, since rounding can leave them a tiny variance.
 _CORRELATION = """
     CASE WHEN count(x) <= 5 THEN NULL WHEN min(x) = max(x) OR min(y) = max(y) THEN 0D
-         ELSE abs(try_divide(covar_samp(x, y), stddev_samp(x) * stddev_samp(y))) END"""
+         ELSE nanvl(abs(try_divide(covar_samp(x, y), stddev_samp(x) * stddev_samp(y))), NULL) END"""
 
 
 def mutual_information(records: DataFrame, target: str) -> DataFrame:

@@ -34,7 +34,8 @@ ALERT_BELOW = Decimal("0.9")
 _ABSENT = "_absent"
 _FAULT = f"""
     CASE WHEN aggregation NOT IN {tuple(AGGREGATIONS)} THEN concat('There is no aggregation called ', aggregation)
-         WHEN measured IS NULL THEN concat('There are no numbers in the column ', column_name) END"""
+         WHEN measured IS NULL THEN concat('There are no numbers in the column ', column_name)
+         WHEN abs(measured) >= double('inf') THEN 'The numbers are too large to add up' END"""
 _MERGED_TOTALS = {"rows": "sum(rows)", "total": "sum(total)", "minimum": "min(minimum)", "maximum": "max(maximum)"}
 
 

@@ -127,11 +127,11 @@ def _activity_traits(settings: ReportSettings) -> dict[str, Trait]:
         "ever_wau": Trait("user_week", f"wau AND week >= {start}"),
         "segment": Trait("feature_actions", segmenting),
         "first_segment": Trait("feature_actions", segmenting, "action_date", "min"),
-        "segment_actions": Trait("feature_actions", segmenting, "all_action_count", "sum"),
+        "segment_actions": Trait("feature_actions", segmenting, "double(all_action_count)", "sum"),
         "segmented_lately": Trait("feature_actions", f"{segmenting_from} {literal(settings.behavior_start)}"),
         "segmented_earlier": Trait("feature_actions", f"{segmenting_from} {lookback}"),
         "tried_email": Trait("message_sends", emailing),
-        "emails_delivered": Trait("message_sends", emailing, "sends.delivered", "sum"),
+        "emails_delivered": Trait("message_sends", emailing, "double(sends.delivered)", "sum"),
         "first_email": Trait("message_sends", uses["email"], "send_date", "min"),
         **{product: Trait("message_sends", used) for product, used in uses.items()},
     }
@@ -185,7 +185,7 @@ class Population:
         days = [f"last_connected_{index}" for index in range(len(flags))]
         rows = ", ".join(f"{literal(channel)}, {flag}, {day}" for (channel, flag), day in zip(flags.items(), days))
         return (
-            self.users(*flags.values(), *days, *traits)
+            self.members(*flags.values(), *days, *traits)
             .selectExpr("user_id", *traits, f"stack({len(flags)}, {rows}) AS (channel, joined, last_connected)")
             .where("joined")
             .drop("joined")

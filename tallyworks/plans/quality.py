@@ -46,8 +46,8 @@ def rate_bounds_check(spark: SparkSession, warehouse_dir: str, output_dir: str |
     rates = aggregate(
         sends.where("product = 'email' AND user_id IS NOT NULL AND send_date IS NOT NULL"),
         ["user_id", month_start("send_date").alias("month")],
-        delivery_pct="try_divide(sum(sends.delivered), sum(sends.attempted)) * 100",
-        open_pct="try_divide(sum(sends.opened), sum(sends.delivered)) * 100",
+        delivery_pct="try_divide(sum(double(sends.delivered)), sum(double(sends.attempted))) * 100",
+        open_pct="try_divide(sum(double(sends.opened)), sum(double(sends.delivered))) * 100",
     )
     results = checks.check_rate_bounds(rates, ["user_id", "month"], ["delivery_pct", "open_pct"])
     return _publish_suite(results, output_dir)

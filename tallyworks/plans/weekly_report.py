@@ -100,9 +100,12 @@ def read_section(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
 
 
 def _stored_population(population: Population) -> Population:
-    """Reduce the large tables once to the traits of the users that any section looks at."""
+    """Reduce the large tables once to the traits of the users that any section looks at.
+
+    Most sections want only the members, so those are stored together and the rest can be skipped.
+    """
     relevant = population.users(*population.traits).where("member OR free OR could_upgrade")
-    stored = write_table(relevant, scratch_folder(population.spark, "traits"))
+    stored = write_table(relevant.sortWithinPartitions("member"), scratch_folder(population.spark, "traits"))
     return Population(population.tables, population.settings, stored)
 
 

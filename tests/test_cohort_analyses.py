@@ -98,6 +98,11 @@ def test_an_undelivered_email_is_an_attempt_but_not_adoption(spark):
     assert tuples(audience.metrics_by_plan(users), "email_pct") == [(0,)]
 
 
+def test_an_absurd_count_does_not_stop_the_report(spark):
+    users = population(spark, connections=[connection(1)], message_sends=[email(1, 0, delivered=9 * 10**18)] * 2)
+    assert tuples(impact.treatment_lift(users), "avg_emails") == [(None,), (1.8e19,)]
+
+
 def test_an_action_before_connecting_activates_but_has_no_time_to_value(spark):
     sends = [email(1, -1), email(1, 5), email(2, 30), email(3, 31), email(4, 31)]
     rows = [*map(connection, (1, 2, 3, 4)), connection(4, at=SUNDAY + timedelta(days=29))]

@@ -124,8 +124,9 @@ def test_faulty_kpis_get_a_message_and_do_not_stop_the_others(spark, csv_file, j
         {"name": "Absent", "column": "y"},
         {"name": "Vague", "column": "x", "target": "high"},
         {"name": "Nowhere"},
+        {"name": "Overflow", "column": "huge", "target": 1},
     ]
-    data = csv_file({"x": [1, "1.0", 5, "", "n/a"]})
+    data = csv_file({"x": [1, "1.0", 5, "", "n/a"], "huge": [1e308, 1e308, -1e308, -1e308, 0]})
     file_reports.track_file_kpis(spark, data, json_file("kpis", definitions), out)
     shown = ("actual", "variance_pct", "status", "error")
     assert {kpi["name"]: tuple(map(kpi.get, shown)) for kpi in published_json(spark, out, "kpis")} == {
@@ -135,9 +136,10 @@ def test_faulty_kpis_get_a_message_and_do_not_stop_the_others(spark, csv_file, j
         "Absent": (None, None, "ERROR", "There are no numbers in the column y"),
         "Vague": (None, None, "ERROR", "The target cannot be read"),
         "Nowhere": (None, None, "ERROR", "No column is named"),
+        "Overflow": (None, None, "ERROR", "The numbers are too large to add up"),
     }
     assert published_json(spark, out, "summary") == [
-        {"total_kpis": 6, "green": 1, "yellow": 0, "red": 0, "no_target": 1, "error": 4, "health_score": 16.7}
+        {"total_kpis": 7, "green": 1, "yellow": 0, "red": 0, "no_target": 1, "error": 5, "health_score": 14.3}
     ]
 
 

@@ -4,11 +4,22 @@ import re
 
 import pytest
 
-from tallyworks.plans import audience, business, channels, experiments, features, impact, lifecycle, logs, profiles
+from tallyworks.plans import (
+    audience,
+    business,
+    channels,
+    experiments,
+    features,
+    impact,
+    lifecycle,
+    logs,
+    profiles,
+    training,
+)
 from tallyworks.plans.inputs import ROW_ID
 from tallyworks.session import configured
 from tallyworks.sources.warehouse import read_table
-from tests.support import executed_plan, most_rows_shuffled_to_a_task
+from tests.support import assert_same_rows, executed_plan, most_rows_shuffled_to_a_task
 
 # Enough that an even share stays well below the hot group, even where a plan counts each row in six periods.
 TASKS = 64
@@ -105,3 +116,14 @@ def test_traits_from_five_tables_take_one_shuffle_by_user_and_no_join(spark, sam
 def test_running_totals_scan_the_orders_once_for_both_branches(spark, sample_dir):
     final_plan = executed_plan(business.running_totals(spark, sample_dir)).split("== Initial Plan ==")[0]
     assert final_plan.count("FileScan") == 1 and "ReusedExchange" in final_plan
+
+
+@pytest.mark.parametrize("plan", [business.kpi_by_period, business.running_totals, training.spend_regression])
+def test_a_result_survives_the_loss_of_everything_that_executors_hold(spark, awkward_dir, plan):
+    result = plan(spark, awkward_dir)
+    before = result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result.collect(), before)
