@@ -2,8 +2,8 @@
 
 The input has the grouping columns and the columns ``a`` and ``b``, in which null means no observation. One
 aggregation reduces each group to a few moments, and the rest is arithmetic on that row. A group that cannot
-be tested gets ``testable`` false and null statistics; it never stops the others. Significance is decided
-before rounding.
+be tested gets ``testable`` false, null statistics and an ``error`` that says why; it never stops the others.
+Significance is decided before rounding.
 """
 
 from collections.abc import Mapping, Sequence
@@ -43,10 +43,9 @@ def welch_ttest(samples: DataFrame, by: Sequence[str] = (), alpha: float = 0.05,
     It needs two observations on each side and some variation. The p-value is a normal approximation that
     is too optimistic for very small samples, unless ``exact``.
     """
-    moments = _two_sample_moments(samples, by).selectExpr("*", "n_a > 1 AND n_b > 1 AND varies AS testable")
-    errors = _if_testable(moments, noise_a="var_a / (n_a - 1)", noise_b="var_b / (n_b - 1)")
+    moments = _two_sample_moments(samples, by, least_size=2)
     tests = _if_testable(
-        errors,
+        _if_testable(moments, noise_a="var_a / (n_a - 1)", noise_b="var_b / (n_b - 1)"),
         t="gap / sqrt(noise_a + noise_b)",
         df="try_divide(pow(noise_a + noise_b, 2), pow(noise_a, 2) / (n_a - 1) + pow(noise_b, 2) / (n_b - 1))",
         cohens_d="gap / sqrt((noise_a * n_a + noise_b * n_b) / 2)",
@@ -55,7 +54,7 @@ def welch_ttest(samples: DataFrame, by: Sequence[str] = (), alpha: float = 0.05,
     )
     tests = _with_verdict(_if_testable(tests, effect_size=_EFFECT_SIZE), _t_p_value(exact), alpha)
     results = ("t", "df", "p_value", "significant", "cohens_d", "effect_size", "ci_low", "ci_high")
-    report = tests.select(*by, "n_a", "n_b", "mean_a", "mean_b", "testable", *results)
+    report = tests.select(*by, "n_a", "n_b", "mean_a", "mean_b", "testable", *results, "error")
     return _rounded(report, {"t": 4, "df": 2, "cohens_d": 4, "ci_low": 4, "ci_high": 4})
 
 
@@ -64,15 +63,14 @@ def pooled_ttest(samples: DataFrame, by: Sequence[str] = (), alpha: float = 0.05
 
     Cohen's d is taken over the mean of the two population variances.
     """
-    moments = _two_sample_moments(samples, by).selectExpr("*", "n_a > 0 AND n_b > 0 AND varies AS testable")
     tests = _if_testable(
-        moments,
+        _two_sample_moments(samples, by, least_size=1),
         t="gap / sqrt((n_a * var_a + n_b * var_b) / (n_a + n_b - 2) * (1 / n_a + 1 / n_b))",
         df="n_a + n_b - 2",
         cohens_d="gap / sqrt((var_a + var_b) / 2)",
     )
     tests = _with_verdict(tests, _t_p_value(exact=True), alpha)
-    report = tests.select(*by, "n_a", "n_b", "testable", "t", "df", "p_value", "significant", "cohens_d")
+    report = tests.select(*by, "n_a", "n_b", "testable", "t", "df", "p_value", "significant", "cohens_d", "error")
     return _rounded(report, {"t": 4, "cohens_d": 4})
 
 
@@ -82,12 +80,12 @@ def paired_ttest(pairs: DataFrame, by: Sequence[str] = (), alpha: float = 0.05,
         pairs.select(*by, F.expr("a - b AS difference")),
         by,
         n_pairs="count(difference)",
-        testable="coalesce(min(difference) < max(difference) AND stddev_samp(difference) > 0, false)",
+        varies="coalesce(min(difference) < max(difference) AND stddev_samp(difference) > 0, false)",
         mean="avg(difference)",
         deviation="stddev_samp(difference)",
     )
     tests = _if_testable(
-        moments,
+        _with_testability(moments, {"n_pairs < 2": "There are too few pairs", "NOT varies": "All pairs differ alike"}),
         mean_difference="mean",
         std_difference="deviation",
         t="mean / (deviation / sqrt(n_pairs))",
@@ -95,7 +93,7 @@ def paired_ttest(pairs: DataFrame, by: Sequence[str] = (), alpha: float = 0.05,
         cohens_d="mean / deviation",
     )
     results = ("mean_difference", "std_difference", "t", "df", "p_value", "significant", "cohens_d")
-    report = _with_verdict(tests, _t_p_value(exact), alpha).select(*by, "n_pairs", "testable", *results)
+    report = _with_verdict(tests, _t_p_value(exact), alpha).select(*by, "n_pairs", "testable", *results, "error")
     return _rounded(report, {"t": 4, "cohens_d": 4})
 
 
@@ -112,7 +110,7 @@ def proportion_ztest(trials: DataFrame, by: Sequence[str] = (), alpha: float = 0
     )
     tests = _with_verdict(tests, distributions.approximate_normal_tail(F.abs("z")) * 2, alpha)
     counts = ("trials_a", "successes_a", "trials_b", "successes_b")
-    report = tests.select(*by, *counts, "testable", "z", "lift", "p_value", "significant")
+    report = tests.select(*by, *counts, "testable", "z", "lift", "p_value", "significant", "error")
     return _rounded(report, {"z": 4, "lift": 4})
 
 
@@ -128,7 +126,7 @@ def ab_readout(trials: DataFrame, by: Sequence[str] = (), alpha: float = 0.05) -
     arms = {"trials_a": "n_control", "trials_b": "n_treatment", "rate_a": "control_rate", "rate_b": "treatment_rate"}
     return (
         _with_verdict(tests, distributions.normal_p_value(F.col("z")), alpha)
-        .select(*by, *arms, "testable", "lift", "ci_low", "ci_high", "p_value", "significant")
+        .select(*by, *arms, "testable", "lift", "ci_low", "ci_high", "p_value", "significant", "error")
         .withColumnsRenamed(arms)
     )
 
@@ -145,9 +143,9 @@ def required_sample_size(
     return baselines.withColumn("per_arm", F.ceil(F.try_divide(2 * p * (1 - p) * z**2, (p * relative_lift) ** 2)))
 
 
-def _two_sample_moments(samples: DataFrame, by: Sequence[str]) -> DataFrame:
+def _two_sample_moments(samples: DataFrame, by: Sequence[str], least_size: int) -> DataFrame:
     """Sizes, means and population variances. Constant samples are told by their range, which has no rounding error."""
-    return aggregate(
+    moments = aggregate(
         samples,
         by,
         n_a="count(a)",
@@ -159,6 +157,8 @@ def _two_sample_moments(samples: DataFrame, by: Sequence[str]) -> DataFrame:
         var_b="var_pop(b)",
         varies="coalesce((min(a) < max(a) OR min(b) < max(b)) AND var_pop(a) + var_pop(b) > 0, false)",
     )
+    too_small = f"least(n_a, n_b) < {least_size}"
+    return _with_testability(moments, {too_small: "A sample is too small", "NOT varies": "Both samples are constant"})
 
 
 def _two_proportions(trials: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -170,14 +170,19 @@ def _two_proportions(trials: DataFrame, by: Sequence[str]) -> DataFrame:
         trials_b="count(b)",
         successes_b="count_if(b = 1)",
     )
-    return counts.selectExpr(
+    rates = counts.selectExpr(
         "*",
         "try_divide(successes_a, trials_a) AS rate_a",
         "try_divide(successes_b, trials_b) AS rate_b",
         "try_divide(successes_a + successes_b, trials_a + trials_b) AS pooled",
         "sqrt(pooled * (1 - pooled) * (try_divide(1, trials_a) + try_divide(1, trials_b))) AS se",
-        "coalesce(se > 0, false) AS testable",
     )
+    return _with_testability(rates, {"se IS NULL": "A sample is empty", "se = 0": "All outcomes are the same"})
+
+
+def _with_testability(groups: DataFrame, obstacles: Mapping[str, str]) -> DataFrame:
+    cases = " ".join(f"WHEN {condition} THEN {literal(message)}" for condition, message in obstacles.items())
+    return groups.selectExpr("*", f"CASE {cases} END AS error", "error IS NULL AS testable")
 
 
 def _if_testable(groups: DataFrame, **formulas: str) -> DataFrame:

@@ -17,25 +17,25 @@ def paired_ttest(spark: SparkSession, warehouse_dir: str, alpha: float = 0.05) -
     pairs = _enrolled(spark, warehouse_dir).select(
         "experiment", to_number("spend_before").alias("a"), to_number("spend_after").alias("b")
     )
-    return hypothesis.paired_ttest(pairs, _BY_EXPERIMENT, alpha)
+    return hypothesis.paired_ttest(pairs, _BY_EXPERIMENT, alpha).drop("error")
 
 
 def pooled_ttest(spark: SparkSession, warehouse_dir: str, alpha: float = 0.05) -> DataFrame:
     """Does spend differ between control and treatment? An equal-variance t-test with an exact p-value."""
     samples = hypothesis.split_by_arm(_enrolled(spark, warehouse_dir), to_number("spend_after"), _BY_EXPERIMENT)
-    return hypothesis.pooled_ttest(samples, _BY_EXPERIMENT, alpha)
+    return hypothesis.pooled_ttest(samples, _BY_EXPERIMENT, alpha).drop("error")
 
 
 def proportion_ztest(spark: SparkSession, warehouse_dir: str, alpha: float = 0.05) -> DataFrame:
     """Does churn differ between control and treatment? A two-proportion z-test."""
     trials = hypothesis.split_by_arm(_enrolled(spark, warehouse_dir), to_outcome("churned"), _BY_EXPERIMENT)
-    return hypothesis.proportion_ztest(trials, _BY_EXPERIMENT, alpha)
+    return hypothesis.proportion_ztest(trials, _BY_EXPERIMENT, alpha).drop("error")
 
 
 def ab_analysis(spark: SparkSession, warehouse_dir: str, alpha: float = 0.05) -> DataFrame:
     """The readout of each A/B test of conversion: rates, relative lift, confidence interval and p-value."""
     trials = hypothesis.split_by_arm(_enrolled(spark, warehouse_dir), to_outcome("converted"), _BY_EXPERIMENT)
-    return hypothesis.ab_readout(trials, _BY_EXPERIMENT, alpha)
+    return hypothesis.ab_readout(trials, _BY_EXPERIMENT, alpha).drop("error")
 
 
 def chi_square_corrected(spark: SparkSession, warehouse_dir: str, alpha: float = 0.05) -> DataFrame:

@@ -118,7 +118,7 @@ def compare_file_arms(
 ) -> DataFrame:
     """Welch's t-test of a measure between control and treatment in every experiment, published as ``tests``.
 
-    An experiment with too little data is reported as not ``testable``.
+    An experiment with too little data is reported as not ``testable``, with the reason.
     """
     enrolled = _with_columns(spark, path, measure, experiment, arm).where(is_filled(experiment))
     by = [identifier(experiment)]

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyworks.frames import aggregate
 from tallyworks.session import configured
+from tallyworks.sources.filesystem import Location
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.warehouse import SCHEMAS
 
@@ -83,11 +84,10 @@ class StreamJob:
     def _store(self, table: KeyedTable, rows: DataFrame, batch: int) -> None:
         """A batch is stored under its own number, so one that Spark replays after a stop is not stored again."""
         stored = table.last_version()
+        _require_own_table(table, stored, batch)
         if stored == batch:
             # The rows are there already, but Spark commits a batch's state only once it has been computed.
             rows.write.format("noop").mode("append").save()
-        elif stored != (batch - 1 if batch else None):
-            raise RuntimeError(f"{table.path} is at batch {stored}, which does not fit a stream at batch {batch}")
         elif self.totals:
             table.add(rows, batch, self.totals)
         else:
@@ -103,3 +103,15 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     seen = aggregate(stamped, stream.columns, _is_new="min(_batch_time) = max(_batch_time)")
     return seen.where("_is_new").drop("_is_new")
+
+
+def _require_own_table(table: KeyedTable, stored: int | None, batch: int) -> None:
+    """A table and a state that do not belong together would lose or recount rows without any sign of it."""
+    folder = Location(table.spark, table.path)
+    owner = f"_STREAM-{table.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+    if stored is None and not folder.has(owner):
+        folder.create_marker(owner)
+    if not folder.has(owner):
+        raise RuntimeError(f"{table.path} was written by a stream with another state folder")
+    if stored not in (batch, batch - 1 if batch else None):
+        raise RuntimeError(f"{table.path} is at batch {stored}, which does not fit a stream at batch {batch}")

@@ -48,7 +48,10 @@ def merge_new_loads(sends: DataFrame, table_dir: str, through: date) -> None:
 def backfill_send_rollup(
     spark: SparkSession, warehouse_dir: str, loads: int = 3, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the rollup up to date with all sends, in ``loads`` steps so that a stop loses at most one of them."""
+    """Bring the rollup up to date with all sends, in ``loads`` steps so that a stop loses at most one of them.
+
+    The newest load day is taken as complete, so run this after a day's load has finished.
+    """
     table_dir = output_dir or scratch_folder(spark, "send-rollup")
     sends = read_table(spark, warehouse_dir, "message_sends")
     first, last = sends.agg(F.min("loaded_on"), F.max("loaded_on")).first()

@@ -191,8 +191,8 @@ def test_an_untestable_experiment_is_reported_beside_the_others(spark, csv_file,
         "spend": [1, 3, 6, 8, 1, 1],
     }
     file_reports.compare_file_arms(spark, csv_file(columns), "spend", "trial.name", output_dir=out)
-    results = {(test["trial.name"], test["testable"], test["t"]) for test in published_json(spark, out, "tests")}
-    assert results == {("big", True, -3.5355), ("tiny", False, None)}
+    results = {(test["trial.name"], test["t"], test["error"]) for test in published_json(spark, out, "tests")}
+    assert results == {("big", -3.5355, None), ("tiny", None, "A sample is too small")}
 
 
 def test_two_columns_can_be_compared_as_samples_or_as_pairs(spark, csv_file):

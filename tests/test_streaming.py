@@ -1,5 +1,6 @@
 """Streams and incremental loads give what one batch over everything would, whatever happens on the way."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -122,7 +123,7 @@ def test_retention_without_any_cohort_is_empty(request, spark, empty_dir, setup,
 
 def test_a_running_stream_can_be_read_between_batches(spark, setup):
     job = jobs.revenue_kpis()
-    stream = job.start(spark, StreamSetup(setup.inbox, setup.output_dir, setup.state_dir, interval="1 second"))
+    stream = job.start(spark, replace(setup, interval="1 second"))
     try:
         for orders in (1, 2):
             deliver(spark, setup, "purchases", order(orders, 5, 70))
@@ -132,11 +133,14 @@ def test_a_running_stream_can_be_read_between_batches(spark, setup):
         stream.stop()
 
 
-def test_a_stream_refuses_a_table_that_is_ahead_of_its_state(spark, setup):
-    KeyedTable(spark, setup.output_dir, ["id"]).upsert(spark.range(1), version=7)
+def test_a_stream_refuses_a_table_that_does_not_belong_to_its_state(spark, setup, tmp_path):
     deliver(spark, setup, "purchases", order(1, 5, 70))
-    with pytest.raises(StreamingQueryException, match="is at batch 7"):
-        live.stream_revenue_kpis(spark, setup)
+    live.stream_revenue_kpis(spark, setup)
+    deliver(spark, setup, "purchases", order(2, 5, 70))
+    with pytest.raises(StreamingQueryException, match="another state folder"):
+        live.stream_revenue_kpis(spark, replace(setup, state_dir=f"{tmp_path}/new-state", files_per_batch=9))
+    with pytest.raises(StreamingQueryException, match="does not fit a stream at batch 1"):
+        live.stream_revenue_kpis(spark, replace(setup, output_dir=f"{tmp_path}/new-table"))
 
 
 def test_repeated_and_interrupted_loads_count_nothing_twice(spark, awkward_dir, tmp_path, monkeypatch):
