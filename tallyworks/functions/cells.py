@@ -4,6 +4,8 @@ Spark's own cast is too lenient to decide this (it reads ``1d``, ``0x1p3`` and `
 strict (it leaves tabs and no-break spaces), so both questions are settled by patterns.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def number_sql(text: str) -> str:
                     WHEN {text} RLIKE r'{_NUMBER}' THEN if(abs({parsed}) < double('inf'), {parsed}, NULL) END"""
 
 
+def cell_array_sql(names: Sequence[str]) -> str:
+    """SQL for a row's cells in the named columns, as an array of strings."""
+    return f"array({', '.join(f'string({identifier(name)})' for name in names)})"
+
+
 def is_filled(name: str) -> Column:
     """False for a blank cell: null, empty or only Unicode white space. Never null."""
     return F.expr(filled_sql(f"string({identifier(name)})"))

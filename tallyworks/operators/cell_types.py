@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, literal_rows
-from tallyworks.functions.cells import filled_sql, is_filled, to_number
+from tallyworks.functions.cells import cell_array_sql, filled_sql, is_filled, number_sql, to_number
 from tallyworks.functions.quoting import identifier
 
 # A column is numeric if strictly more than 80% of its filled cells are numbers.
@@ -62,13 +62,23 @@ def numeric_columns(records: DataFrame, columns: Sequence[str]) -> dict[str, Row
     return {name: found[name] for name in columns if name in found}
 
 
+def with_numbers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the cells of ``columns`` by their numbers.
+
+    One parser runs over an array of the cells. A copy per column would make the generated method too large for
+    the JVM to compile, which halves its speed.
+    """
+    parsed = f"transform({cell_array_sql(columns)}, cell -> {number_sql('cell')})"
+    numbers = {name: F.expr(f"_numbers[{index}]") for index, name in enumerate(columns)}
+    return records.withColumn("_numbers", F.expr(parsed)).withColumns(numbers).drop("_numbers")
+
+
 def coerce_numbers(records: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """Turn the columns ``numeric`` into doubles, and count each record's ``parsed_cells`` and ``dropped_cells``.
 
     A dropped cell was neither blank nor a number, and is now null.
     """
-    cells = f"array({', '.join(map(identifier, numeric))})"
-    filled = F.expr(f"size(filter(CAST({cells} AS array<string>), cell -> {filled_sql('cell')}))")
-    typed = records.withColumns({"_filled": filled} | {name: to_number(name) for name in numeric})
-    parsed = f"size(array_compact({cells}))"
+    filled = F.expr(f"size(filter({cell_array_sql(numeric)}, cell -> {filled_sql('cell')}))")
+    typed = with_numbers(records.withColumn("_filled", filled), numeric)
+    parsed = f"size(array_compact(array({', '.join(map(identifier, numeric))})))"
     return typed.selectExpr("* EXCEPT (_filled)", f"{parsed} AS parsed_cells", f"_filled - {parsed} AS dropped_cells")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate
 from tallyworks.functions import distributions
-from tallyworks.functions.cells import filled_sql, number_sql
-from tallyworks.functions.quoting import identifier, literal
+from tallyworks.functions.cells import cell_array_sql, filled_sql, number_sql
+from tallyworks.functions.quoting import literal
 from tallyworks.functions.rounding import rounded
 
 _STATISTICS = ("chi2", "df", "p_value", "significant", "cramers_v")
@@ -55,10 +55,9 @@ def chi_square_of_counts(lines: DataFrame, alpha: float = 0.05) -> DataFrame:
     shape and total, and gets an ``error`` instead of statistics.
     """
     count = f"if({filled_sql('cell')}, coalesce(try_cast({number_sql('cell')} AS bigint), {_NOT_A_COUNT}), NULL)"
-    line = f"CAST(array({', '.join(map(identifier, lines.columns))}) AS array<string>)"
     # The outer form of ``posexplode`` keeps Spark from inferring a filter that would parse every line twice.
     cells = (
-        lines.selectExpr(f"array_compact(transform({line}, cell -> {count})) AS counts")
+        lines.selectExpr(f"array_compact(transform({cell_array_sql(lines.columns)}, cell -> {count})) AS counts")
         .selectExpr("counts", "aggregate(counts, 0L, (total, count) -> total + count) AS row_total")
         .selectExpr("row_total", "posexplode_outer(counts) AS (column_key, observed)")
         .where("observed IS NOT NULL")

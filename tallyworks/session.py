@@ -17,8 +17,6 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # The JVM never compiles a method above this size, so wide projections are faster when Spark splits them.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The sections of a report share much generated code; the default cache is too small to keep it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every order id and every user, which is more than a heap should hold.

@@ -41,7 +41,7 @@ class KeyedTable:
         live = self.live_versions()
         if not live:
             raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        stored = self._stored_rows(live)
+        stored = self.spark.read.parquet(*(version.path for version in live))
         return stored.drop("_version") if len(live) == 1 else self._newest(stored)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
@@ -52,11 +52,13 @@ class KeyedTable:
         live = self.live_versions()
         if live and version <= live[0].number:
             return
+        stamped = _stamped(rows, version)
         compact = len(live) >= self.compact_every
         if compact:
-            rows = self._newest(self._stored_rows(live).unionByName(_stamped(rows, version)))
+            stored = self.spark.read.schema(stamped.schema).parquet(*(earlier.path for earlier in live))
+            stamped = _stamped(self._newest(stamped.unionByName(stored)), version)
         with publishing(self.spark, self.path, version, "full" if compact or not live else "changes") as folder:
-            _stamped(rows, version).sortWithinPartitions(*self.keys).write.parquet(folder)
+            stamped.sortWithinPartitions(*self.keys).write.parquet(folder)
 
     def add(self, increments: DataFrame, version: int, totals: Mapping[str, str], among: Column | None = None) -> None:
         """Upsert, for each key in ``increments``, the SQL aggregates ``totals`` of those rows and its stored one.
@@ -69,9 +71,6 @@ class KeyedTable:
         revised = aggregate(union_all(parts), self.keys, **totals, _changed="bool_or(_changed)")
         self.upsert(revised.where("_changed").drop("_changed"), version)
 
-    def _stored_rows(self, versions: Sequence[Version]) -> DataFrame:
-        return self.spark.read.parquet(*(version.path for version in versions))
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != "_version"]
         values = [F.max_by(name, "_version").alias(name) for name in columns if name not in self.keys]

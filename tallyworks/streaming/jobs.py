@@ -35,7 +35,7 @@ def first_sends(settings: ReportSettings = DEFAULT_SETTINGS) -> StreamJob:
         uses = sends.where(f"user_id IS NOT NULL AND send_date IS NOT NULL AND ({is_use})")
         return aggregate(uses, ["user_id", "product"], first_use="min(send_date)", last_use="max(send_date)")
 
-    return StreamJob("message_sends", ("user_id", "product"), summarize)
+    return StreamJob("message_sends", ("user_id", "product"), summarize, compact_every=10)
 
 
 def weekly_retention(

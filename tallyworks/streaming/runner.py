@@ -47,17 +47,20 @@ class StreamJob:
 
     The rows that ``summarize`` gives in a batch replace the stored ones. With ``totals`` they are added to them
     instead, by those SQL aggregates; a total whose name starts with an underscore is kept but not shown.
+    Each batch publishes the whole table, which suits one as small as a calendar. For a large one, raise
+    ``compact_every``: the batches in between then write only the rows that they changed.
     """
 
     source: str
     keys: tuple[str, ...]
     summarize: Callable[[DataFrame], DataFrame]
     totals: Mapping[str, str] | None = None
+    compact_every: int = 1
 
     def start(self, spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
-        """Start the stream, or resume it where it stopped. Each batch writes only the rows that it changed."""
+        """Start the stream, or resume it where it stopped."""
         reader = spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", setup.files_per_batch)
-        table = KeyedTable(spark, setup.output_dir, self.keys)
+        table = KeyedTable(spark, setup.output_dir, self.keys, self.compact_every)
         pace = {"processingTime": setup.interval} if setup.interval else {"availableNow": True}
         writer = (
             self.summarize(reader.parquet(setup.inbox))

@@ -11,6 +11,7 @@ from tallyworks.plans import channels_sql, live
 from tallyworks.session import configured
 from tallyworks.sources.filesystem import Location
 from tallyworks.sources.keyed_table import KeyedTable
+from tallyworks.sources.publishing import current_output
 from tallyworks.sources.warehouse import read_table
 from tallyworks.streaming import jobs, send_rollup, send_rollup_sql
 from tallyworks.streaming.runner import StreamSetup
@@ -50,6 +51,8 @@ def test_daily_connections_in_several_batches_equal_the_batch_query(spark, awkwa
         pq.write_table(rows[start:end], f"{setup.inbox}/{part}.parquet")
     assert_matches_sql(live.stream_daily_connections(spark, setup), awkward_dir, channels_sql.DAILY_CONNECTIONS)
     assert KeyedTable(spark, setup.output_dir, []).last_version() == 2
+    published = spark.read.parquet(current_output(spark, setup.output_dir)).drop("_version")
+    assert_matches_sql(published, awkward_dir, channels_sql.DAILY_CONNECTIONS)
     assert tuples(spark.read.format("state-metadata").load(setup.state_dir), "numPartitions") == [(3,)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
