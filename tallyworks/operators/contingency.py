@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate
 from tallyworks.functions import distributions
-from tallyworks.functions.cells import cell_array_sql, filled_sql, number_sql
+from tallyworks.functions.cells import filled_sql, number_sql
 from tallyworks.functions.quoting import literal
 from tallyworks.functions.rounding import rounded
 
@@ -48,16 +48,16 @@ def chi_square(
     return _test_tables(cells, by, alpha, corrected).select(*by, "n", *_STATISTICS)
 
 
-def chi_square_of_counts(lines: DataFrame, alpha: float = 0.05) -> DataFrame:
-    """Test one ready-made table of counts, given as text cells with one input row per row of the table.
+def chi_square_of_counts(lines: DataFrame, header: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
+    """Test one ready-made table of counts, given as one array of text ``cells`` per row of the table.
 
     Blank cells are skipped and counts are truncated to integers. A table that cannot be tested keeps its
-    shape and total, and gets an ``error`` instead of statistics.
+    shape and total, and gets an ``error`` instead of statistics; without rows it is as wide as its ``header``.
     """
     count = f"if({filled_sql('cell')}, coalesce(try_cast({number_sql('cell')} AS bigint), {_NOT_A_COUNT}), NULL)"
     # The outer form of ``posexplode`` keeps Spark from inferring a filter that would parse every line twice.
     cells = (
-        lines.selectExpr(f"array_compact(transform({cell_array_sql(lines.columns)}, cell -> {count})) AS counts")
+        lines.selectExpr(f"array_compact(transform(cells, cell -> {count})) AS counts")
         .selectExpr("counts", "aggregate(counts, 0L, (total, count) -> total + count) AS row_total")
         .selectExpr("row_total", "posexplode_outer(counts) AS (column_key, observed)")
         .where("observed IS NOT NULL")
@@ -72,7 +72,7 @@ def chi_square_of_counts(lines: DataFrame, alpha: float = 0.05) -> DataFrame:
     )
     return table.selectExpr(
         "n_rows",
-        f"if(n_rows = 0, {len(lines.columns)}, n_columns) AS n_columns",
+        f"if(n_rows = 0, {len(header)}, n_columns) AS n_columns",
         "if(least_count < 0, NULL, n) AS total",
         *(f"if(error IS NULL, {name}, NULL) AS {name}" for name in _STATISTICS),
         "error",

@@ -14,7 +14,7 @@ from tallyworks.functions.cells import is_filled, to_number
 from tallyworks.functions.quoting import identifier, literal
 from tallyworks.operators import contingency, feature_scoring, hypothesis, kpis, profiling, runs, summaries
 from tallyworks.scratch import materialize
-from tallyworks.sources.flat_files import read_csv, read_records
+from tallyworks.sources.flat_files import read_count_lines, read_records
 from tallyworks.sources.kpi_definitions import read_kpi_definitions
 from tallyworks.sources.publishing import publish_json
 from tallyworks.sources.run_log import read_runs
@@ -147,7 +147,8 @@ def check_file_independence(
     spark: SparkSession, path: str, alpha: float = 0.05, output_dir: str | None = None
 ) -> DataFrame:
     """The chi-square test of a CSV table of counts with a header and no row labels, published as ``tests``."""
-    return _publish_tests(contingency.chi_square_of_counts(read_csv(spark, path, multiline=False), alpha), output_dir)
+    header, lines = read_count_lines(spark, path)
+    return _publish_tests(contingency.chi_square_of_counts(lines, header, alpha), output_dir)
 
 
 def rank_logged_runs(

@@ -60,9 +60,12 @@ def treatment_significance(
 def rule_findings(
     spark: SparkSession, warehouse_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Prioritised findings for each industry, from threshold rules on its headline figures."""
+    """Prioritised findings for each industry, from threshold rules on its headline figures.
+
+    The number of ``members`` stands beside each finding, because the figures of a small industry are noisy.
+    """
     population = load_population(spark, warehouse_dir, settings)
-    return apply_rules(impact.impact_summary(population, "industry", with_email=False), ["industry"])
+    return apply_rules(impact.impact_summary(population, "industry", with_email=False), ["industry", "members"])
 
 
 def impact_summary(

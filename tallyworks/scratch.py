@@ -4,6 +4,7 @@ import re
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +19,13 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(_SETTING, None)
-            if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        configured, current = spark.conf.get(_SETTING, None), context.getCheckpointDir()
+        if configured and not (current and f"{urlparse(configured).path.rstrip('/')}/" in current):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallyworks-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyworks-"))
         return context.getCheckpointDir()
 
 

@@ -4,6 +4,7 @@ Nothing is inferred about the cells here: the operators decide what is a number,
 A path names one file or a folder of files that share a format, a layout and their columns.
 """
 
+import csv
 from collections.abc import Iterator
 from pathlib import PurePosixPath
 
@@ -16,6 +17,7 @@ from tallyworks.sources.filesystem import Location
 
 _FORMATS = {".csv": "csv", ".json": "json", ".jsonl": "json", ".ndjson": "json"}
 _COMPRESSIONS = (".gz", ".bz2", ".deflate", ".snappy", ".lz4")
+_NO_SEPARATOR = "\x01"
 # What may stand before the first JSON value: a byte order mark and white space.
 _JSON_LEAD_IN = b"\xef\xbb\xbf \t\r\n"
 
@@ -36,7 +38,7 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     """Read CSV with a header. Cells keep their white space, and an empty one is the empty string, never null.
 
     Line breaks inside quotes mean that a file cannot be split among tasks. Turn ``multiline`` off to split
-    very large files that have none.
+    very large files that have none. Cells beyond the last named column are ignored.
     """
     _first_file(spark, path)
     # A quote is escaped by doubling it. Unless it is also its own escape's escape, NUL characters get lost.
@@ -47,6 +49,17 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     return table.selectExpr(*(f"coalesce({name}, '') AS {name}" for name in map(identifier, table.columns)))
 
 
+def read_count_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """Read a CSV table of counts as its header and one array of ``cells`` per line, however long the line is."""
+    _first_file(spark, path)
+    whole_lines = spark.read.csv(path, header=True, sep=_NO_SEPARATOR, quote="")
+    if not whole_lines.columns:
+        raise ValueError(f"{path} has no header")
+    unquoted = """regexp_replace(cell, '^"(.*)"$', '$1')"""
+    cells = whole_lines.toDF("line").selectExpr(f"transform(split(line, ','), cell -> {unquoted}) AS cells")
+    return next(csv.reader(whole_lines.columns)), cells
+
+
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read JSON objects, laid out as one array per file or as one object per line. Only lines can be split.
 

@@ -14,12 +14,8 @@ def read_kpi_definitions(spark: SparkSession, path: str) -> DataFrame:
     ``column_name`` may stand for ``column``, and ``kpi_id`` defaults to the position in the list. An entry
     with a missing column or an unreadable setting gets an ``error``. Anything but a list raises ``ValueError``.
     """
-    if not holds_json_array(spark, path):
-        raise ValueError(f"The KPI definitions in {path} must be a JSON list")
     as_text = ", ".join(f"{name} string" for name in _FIELDS)
-    entries = spark.read.text(path, wholetext=True).selectExpr(
-        f"posexplode(from_json(value, 'array<struct<{as_text}>>', map('mode', 'FAILFAST'))) AS (index, entry)"
-    )
+    entries = _list_items(spark, path).selectExpr("index", f"from_json(item, '{as_text}') AS entry")
     typed = {name: f"try_cast(entry.{name} AS {kind})" for name, kind in _SETTINGS.items()}
     unreadable = " ".join(
         f"WHEN entry.{name} IS NOT NULL AND {value} IS NULL THEN 'The {name} cannot be read'"
@@ -33,3 +29,15 @@ def read_kpi_definitions(spark: SparkSession, path: str) -> DataFrame:
         *(f"{value} AS {name}" for name, value in typed.items()),
         f"CASE WHEN column_name IS NULL THEN 'No column is named' {unreadable} END AS error",
     )
+
+
+def _list_items(spark: SparkSession, path: str) -> DataFrame:
+    """Each item of a JSON list as text, so that one of the wrong shape cannot spoil the others."""
+    if holds_json_array(spark, path):
+        without_byte_order_mark = "btrim(value, '\ufeff')"
+        lists = spark.read.text(path, wholetext=True).selectExpr(
+            f"from_json({without_byte_order_mark}, 'array<string>') AS items"
+        )
+        if lists.where("items IS NULL").isEmpty():
+            return lists.selectExpr("posexplode(items) AS (index, item)")
+    raise ValueError(f"The KPI definitions in {path} must be a JSON list")

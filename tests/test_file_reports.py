@@ -143,6 +143,16 @@ def test_faulty_kpis_get_a_message_and_do_not_stop_the_others(spark, csv_file, j
     ]
 
 
+def test_a_stray_item_spoils_only_itself_but_a_broken_list_is_rejected(spark, csv_file, tmp_path):
+    data, definitions = csv_file({"x": [1]}), tmp_path / "kpis.json"
+    definitions.write_text('[7, "x", null, {"column": "x"}]', encoding="utf-8-sig")
+    tracked = file_reports.track_file_kpis(spark, data, str(definitions))
+    assert tuples(tracked, "kpi_id", "status") == [(1, "ERROR"), (2, "ERROR"), (3, "ERROR"), (4, "NO_TARGET")]
+    definitions.write_text('[{"column": "x"}, {"col')
+    with pytest.raises(ValueError, match="must be a JSON list"):
+        file_reports.track_file_kpis(spark, data, str(definitions))
+
+
 def test_reports_reject_input_they_cannot_use(spark, csv_file, json_file):
     no_records, definitions = csv_file({"x": [], "y": []}), json_file("kpis", [{"column": "x"}])
     not_a_list = json_file("one", {"column": "x"})
@@ -209,6 +219,13 @@ def test_a_count_file_skips_blank_cells_and_truncates(spark, tmp_path, out):
     assert tuple(map(result.get, shown)) == (3, 3, 20, 20, 4, 0.7071, None)
 
 
+def test_count_lines_may_be_very_long_and_longer_than_the_header(spark, tmp_path):
+    lines = ['"A title, no names"', ",".join(['"1"', "0"] * 300), ",".join(["0", "1"] * 300)]
+    (tmp_path / "counts.csv").write_bytes("\r\n".join(lines).encode())
+    result = file_reports.check_file_independence(spark, str(tmp_path / "counts.csv"))
+    assert tuples(result, "n_columns", "chi2", "cramers_v") == [(600, 600, 1)]
+
+
 @pytest.mark.parametrize(
     ("lines", "complaint"),
     [
@@ -218,6 +235,7 @@ def test_a_count_file_skips_blank_cells_and_truncates(spark, tmp_path, out):
         ("0,0\n0,0", "zero"),
         ("1,2,3\n1,,3", "differ"),
         ("1,2\n3,many", "not a number"),
+        ('1,2,3\n4,"1,250"', "not a number"),
         ("1,2\n3,-4", "negative"),
     ],
 )

@@ -87,16 +87,10 @@ def test_continuity_correction_applies_only_to_two_by_two_tables(spark, table, e
 
 
 def test_huge_counts_do_not_overflow(spark):
-    counts = frame(spark, "a string, b string", [("3e12", "1e12"), ("1e12", "3e12")])
+    counts = frame(spark, "cells array<string>", [(["3e12", "1e12"],), (["1e12", "3e12"],)])
     assert tuples(contingency.chi_square_of_counts(counts), "total", "chi2", "cramers_v") == [(8 * 10**12, 2e12, 0.5)]
 
 
-def test_a_count_table_may_have_hundreds_of_columns(spark):
-    schema = ", ".join(f"c{index} string" for index in range(600))
-    counts = frame(spark, schema, [("1", "0") * 300, ("0", "1") * 300])
-    assert tuples(contingency.chi_square_of_counts(counts), "n_columns", "chi2", "cramers_v") == [(600, 600, 1)]
-
-
 def test_roc_area_counts_every_pair_with_ties_as_half(spark):
     dice = random.Random(3)
     rows = [(dice.choice(["a", None]), label, round(dice.gauss(label, 1), 1)) for label in dice.choices([0, 1], k=400)]

@@ -76,5 +76,8 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(session_without_folder(master, {}))
 
 
-def test_a_local_session_gets_a_temporary_folder():
-    assert Path(shared_folder(session_without_folder("local[4]", {}))).is_dir()
+def test_a_local_session_gets_a_temporary_folder_until_one_is_named():
+    session = session_without_folder("local[4]", {})
+    assert Path(shared_folder(session)).is_dir() and shared_folder(session) == shared_folder(session)
+    session.conf["spark.checkpoint.dir"] = "/mnt/shared"
+    assert shared_folder(session) == "/mnt/shared"
