@@ -16,7 +16,7 @@ def best_run_per_metric(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def run_comparison(spark: SparkSession, warehouse_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the runs of each sweep side by side as ``comparison``, marking every best value."""
-    comparison = materialize(runs.compare_runs(read_table(spark, warehouse_dir, "experiment_runs")))
+    comparison = materialize(runs.compare_runs(spread(read_table(spark, warehouse_dir, "experiment_runs"))))
     publish_json(spark, output_dir, {"comparison": comparison})
     return comparison
 
