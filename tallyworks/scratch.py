@@ -8,6 +8,8 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.session import configured
+
 _SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
 
@@ -38,3 +40,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, for a result that several later steps read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize` for a large result: a Parquet table, so it is compact and readers can prune it.
+
+    Nothing depends on the shuffles behind the table once it is written, so Spark is told to free them at once.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
+    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
