@@ -1,11 +1,13 @@
 """Joins for keys that may be null or badly skewed."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.frames import even_pieces, shuffle_partitions
+from tallyworks.frames import even_pieces, literal_rows, shuffle_partitions
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -15,25 +17,76 @@ def join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: st
     return left.withColumn("_group", group).join(keyed_right, "_group", how).drop("_group")
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that may fill more than one shuffle task's share of the rows, from a scan now.
+@dataclass(frozen=True)
+class HotKeys:
+    """The overfull ones among ``buckets`` hash buckets of a key, and into how many ``pieces`` to cut each."""
 
-    The summary behind this has a fixed size, so there are never more than a thousand of them.
+    buckets: int
+    pieces: Mapping[int, int]
+
+    def include(self, key: str) -> Column:
+        """Whether a row's key lies in a hot bucket."""
+        return _bucket(key, self.buckets).isin(list(self.pieces))
+
+    def with_pieces(self, rows: DataFrame, key: str) -> DataFrame:
+        """Add ``_pieces``, which is 1 for a key that is not hot."""
+        listed = [{"_bucket": bucket, "_pieces": pieces} for bucket, pieces in self.pieces.items()]
+        table = F.broadcast(literal_rows(rows.sparkSession, listed, "_bucket bigint, _pieces int"))
+        joined = rows.join(table, _bucket(key, self.buckets) == F.col("_bucket"), "left")
+        return joined.withColumn("_pieces", F.expr("coalesce(_pieces, 1)")).drop("_bucket")
+
+
+def hot_keys(rows: DataFrame, key: str, at_least: int = 500) -> HotKeys:
+    """Find, in a scan now, the keys with more than one shuffle task's share of the rows, and ``at_least`` rows.
+
+    Rows are counted exactly in hash buckets, sixteen for each piece, so the summary's size does not depend on
+    the data. A hot bucket is cut in proportion to its count; null is a key like any other.
     """
-    share = min(max(1 / shuffle_partitions(rows), 0.001), 0.05)
-    return [value for value in rows.stat.freqItems([key], share).first()[0] if value is not None]
+    pieces = even_pieces(rows)
+    buckets = 16 * pieces
+    counts = dict(rows.groupBy(_bucket(key, buckets)).count().collect())
+    total = sum(counts.values())
+    limit = max(total * min(1 / shuffle_partitions(rows), 0.05), at_least - 1)
+    return HotKeys(buckets, {bucket: math.ceil(n / total * pieces) for bucket, n in counts.items() if n > limit})
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, hot: list, spread_by: str, how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    hot: HotKeys,
+    spread_by: str,
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
-    """Inner or left join that deals out the rows of the ``hot`` keys, and those without a key, to all tasks.
+    """Inner, left, semi or anti join on ``key`` that deals out the rows of ``hot`` keys to many tasks.
 
-    They are dealt by the hash of ``spread_by``, which should tell rows apart. Only the hot keys' rows of
-    ``lookup`` are replicated. The result does not depend on which keys are called hot.
+    They are dealt by the hash of ``spread_by``, which should tell rows apart. Only the rows of ``lookup`` in
+    hot buckets are replicated. ``key`` has the same type on both sides, and a match must also meet
+    ``condition``. The result does not depend on which keys are called hot.
     """
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
-    salts = F.when(is_hot, even_pieces(facts)).otherwise(1)
-    dealt = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    replicated = lookup.dropna(subset=[key]).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(replicated, [key, "_salt"], how).drop("_salt")
+    lookup = lookup.dropna(subset=[key]).withColumnRenamed(key, "_lookup_key")
+    matches = F.col(key) == F.col("_lookup_key")
+    if hot.pieces:
+        salt, every_salt = F.pmod(F.hash(spread_by), "_pieces"), F.expr("explode(sequence(0, _pieces - 1))")
+        facts = hot.with_pieces(facts, key).withColumn("_salt", salt).drop("_pieces")
+        lookup = hot.with_pieces(lookup, "_lookup_key").withColumn("_lookup_salt", every_salt).drop("_pieces")
+        matches &= F.col("_salt") == F.col("_lookup_salt")
+    joined = facts.join(lookup, matches if condition is None else matches & condition, how)
+    return joined.drop("_lookup_key", "_salt", "_lookup_salt")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, bits: int = 24) -> DataFrame:
+    """Drop most ``rows`` whose ``key`` is not among those of ``wanted``, and none whose key is, without a shuffle.
+
+    The wanted keys are hashed into a bitmap of ``2 ** bits`` bits, which is broadcast as at most ``2 ** bits / 64``
+    words however many keys there are. A fuller bitmap only lets more rows through, so an exact join must follow.
+    ``key`` has the same type on both sides.
+    """
+    word, bit = f"shiftrightunsigned(xxhash64({key}), {70 - bits})", f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    bitmap = wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND _bits & {bit} != 0"), "semi")
+
+
+def _bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.frames import even_pieces, fill_gaps, spread
-from tallyworks.operators.joins import hot_keys, join_on_groups, salted_join
+from tallyworks.operators.joins import hot_keys, join_on_groups, prefilter, salted_join
 from tallyworks.operators.ordering import exact_quantiles, with_slice
 from tallyworks.operators.population import Trait, user_traits
 from tallyworks.session import configured, map_concurrently
@@ -56,11 +56,23 @@ def test_salted_join_spreads_a_hot_key_without_changing_the_result(spark, how):
     with configured(spark, SHUFFLE_EVERYTHING):
         hot = hot_keys(facts, "key")
         salted = salted_join(facts, lookup, "key", hot, "id", how).withColumn("task", F.spark_partition_id()).collect()
-    assert 7 in hot and len(hot) <= 100
-    assert_same_rows([row[:-1] for row in salted], facts.join(lookup, "key", how).collect())
+    assert list(hot.pieces.values()) == [22, 22]
+    assert_same_rows([row[:-1] for row in salted], tuples(facts.join(lookup, "key", how), "id", "key", "found"))
     assert max(Counter(row.task for row in salted).values()) < 0.2 * len(salted)
 
 
+def test_with_thousands_of_tasks_only_truly_hot_keys_are_cut_and_in_proportion(spark):
+    facts = spark.range(2_000_000).selectExpr("CASE WHEN id < 200000 THEN -1 WHEN id < 200900 THEN -2 ELSE id END AS k")
+    with configured(spark, {"spark.sql.shuffle.partitions": "8000"}):
+        assert sorted(hot_keys(facts, "k").pieces.values()) == [4, 801]
+
+
+@pytest.mark.parametrize(("bits", "at_most"), [(8, 20_000), (24, 1_010)])
+def test_prefilter_keeps_every_wanted_key_however_full_its_bitmap(spark, bits, at_most):
+    kept = {row.id for row in prefilter(spark.range(20_000), spark.range(0, 20_000, 20), "id", bits).collect()}
+    assert kept >= set(range(0, 20_000, 20)) and len(kept) <= at_most
+
+
 def test_null_is_a_group_when_joining_on_groups(spark):
     left = frame(spark, "a string, b int, x int", [(None, 1, 10), ("", None, 20), ("z", 1, 30)])
     right = frame(spark, "a string, b int, y int", [(None, 1, 1), ("", None, 2), (None, None, 3)])
