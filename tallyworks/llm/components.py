@@ -1,0 +1,50 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+
+from itertools import cycle
+
+from pyspark.sql import DataFrame
+
+from tallyworks.frames import aggregate
+from tallyworks.operators.joins import hot_keys, salted_join
+from tallyworks.scratch import store
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For ``links`` between two columns of ids: each ``node`` that reaches a smaller id, with the smallest as ``root``.
+
+    Every step hangs some of a node's neighbours on its smallest one. That is an aggregation and a salted join,
+    so no task holds a neighbourhood, and the number of steps is polylogarithmic even for a long chain. Each step
+    is written to the shared folder. Nulls, loops and repeated links are ignored.
+    """
+    pairs = links.toDF("a", "b").where("a != b")
+    edges = store(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct(), "links")
+    for step in cycle((_large_star, _small_star)):
+        if _only_stars(edges):
+            return edges
+        edges = store(step(edges).distinct(), "links")
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, node, root, root, node) AS (centre, neighbour)")
+
+
+def _with_smallest(moving: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    smallest = aggregate(neighbourhoods, ["centre"], smallest="least(min(neighbour), centre)")
+    return salted_join(moving, smallest, "centre", hot_keys(moving, "centre"), spread_by="neighbour")
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    larger = edges.selectExpr("root AS centre", "node AS neighbour")
+    return _with_smallest(larger, _both_ways(edges)).selectExpr("neighbour AS node", "smallest AS root")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    smaller = edges.toDF("centre", "neighbour")
+    moved = "if(neighbour = smallest, centre, neighbour) AS node"
+    return _with_smallest(smaller, smaller).selectExpr(moved, "smallest AS root")
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other."""
+    nodes = aggregate(_both_ways(edges), ["centre"], degree="count(*)", smallest="min(neighbour)")
+    return nodes.where("smallest < centre AND degree > 1").isEmpty()
