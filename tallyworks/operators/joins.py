@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.frames import even_pieces, literal_rows, shuffle_partitions
+from tallyworks.frames import aggregate, even_pieces, literal_rows, shuffle_partitions
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,14 +40,16 @@ def hot_keys(rows: DataFrame, key: str, at_least: int = 500) -> HotKeys:
     """Find, in a scan now, the keys with more than one shuffle task's share of the rows, and ``at_least`` rows.
 
     Rows are counted exactly in hash buckets, sixteen for each piece, so the summary's size does not depend on
-    the data. A hot bucket is cut in proportion to its count; null is a key like any other.
+    the data. A hot bucket is cut in proportion to its count, up to the full number of pieces for a third of
+    the rows. Null is a key like any other.
     """
     pieces = even_pieces(rows)
     buckets = 16 * pieces
     counts = dict(rows.groupBy(_bucket(key, buckets)).count().collect())
     total = sum(counts.values())
     limit = max(total * min(1 / shuffle_partitions(rows), 0.05), at_least - 1)
-    return HotKeys(buckets, {bucket: math.ceil(n / total * pieces) for bucket, n in counts.items() if n > limit})
+    shares = {bucket: n / total for bucket, n in counts.items() if n > limit}
+    return HotKeys(buckets, {bucket: math.ceil(min(3 * share, 1) * pieces) for bucket, share in shares.items()})
 
 
 def salted_join(
@@ -76,16 +78,30 @@ def salted_join(
     return joined.drop("_lookup_key", "_salt", "_lookup_salt")
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str, bits: int = 24) -> DataFrame:
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, bits: int = 26) -> DataFrame:
     """Drop most ``rows`` whose ``key`` is not among those of ``wanted``, and none whose key is, without a shuffle.
 
     The wanted keys are hashed into a bitmap of ``2 ** bits`` bits, which is broadcast as at most ``2 ** bits / 64``
-    words however many keys there are. A fuller bitmap only lets more rows through, so an exact join must follow.
+    words however many keys there are. A fuller bitmap only lets more rows through, so an exact test must follow.
     ``key`` has the same type on both sides.
     """
-    word, bit = f"shiftrightunsigned(xxhash64({key}), {70 - bits})", f"shiftleft(1L, int(xxhash64({key}) & 63))"
-    bitmap = wanted.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND _bits & {bit} != 0"), "semi")
+    return within_bitmap(rows, key_bitmap(wanted, key, bits), key, bits)
+
+
+def key_bitmap(wanted: DataFrame, key: str, bits: int = 26) -> DataFrame:
+    """The first half of :func:`prefilter`, for a bitmap that is kept and used many times."""
+    word, bit = _word_and_bit(key, bits)
+    return aggregate(wanted, [F.expr(f"{word} AS _word")], _bits=f"bit_or({bit})")
+
+
+def within_bitmap(rows: DataFrame, bitmap: DataFrame, key: str, bits: int = 26, how: str = "semi") -> DataFrame:
+    """The second half of :func:`prefilter`; with ``how="anti"``, all the other rows."""
+    word, bit = _word_and_bit(key, bits)
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND _bits & {bit} != 0"), how)
+
+
+def _word_and_bit(key: str, bits: int) -> tuple[str, str]:
+    return f"shiftrightunsigned(xxhash64({key}), {70 - bits:d})", f"shiftleft(1L, int(xxhash64({key}) & 63))"
 
 
 def _bucket(key: str, buckets: int) -> Column:

@@ -1,6 +1,8 @@
 """The few questions about files that DataFrames cannot answer, on any storage that Spark can read."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -9,10 +11,8 @@ class Location:
     """A file or folder on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._hadoop.fs.Path(str(path))
-        self._files = self._path.getFileSystem(self._configuration)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
         """Whether anything is stored under the path."""
@@ -31,17 +31,31 @@ class Location:
 
     def has(self, relative_path: str) -> bool:
         """Whether the folder holds the given entry."""
-        return self._files.exists(self._path.suffix(f"/{relative_path}"))
-
-    def create_marker(self, relative_path: str) -> None:
-        """Create an empty file in the folder."""
-        self._files.create(self._path.suffix(f"/{relative_path}"), False).close()
-
-    def head(self, size: int) -> bytes:
-        """The first bytes of the file, decompressed if its suffix names a codec."""
-        codec = self._hadoop.io.compress.CompressionCodecFactory(self._configuration).getCodec(self._path)
-        stream = self._files.open(self._path)
-        try:
-            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
-        finally:
-            stream.close()
+        return self._files.exists(self._child(relative_path))
+
+    def create_marker(self, relative_path: str, text: str = "") -> None:
+        """Create a small file in the folder in one step: it is written aside and then given its name.
+
+        Raises ``FileExistsError`` if the name is taken.
+        """
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_note(draft, text)
+        if self.has(relative_path) or not self._files.rename(self._child(draft), self._child(relative_path)):
+            raise FileExistsError(f"{self._child(relative_path)} already exists")
+
+    def write_note(self, relative_path: str, text: str) -> None:
+        """Write a small file in place, where a reader may catch it half written."""
+        with closing(self._files.create(self._child(relative_path), True)) as stream:
+            stream.write(text.encode())
+
+    def read_note(self, relative_path: str) -> str:
+        """The text of a small file."""
+        with closing(self._files.open(self._child(relative_path))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def remove(self) -> None:
+        """Remove the folder. This is only for scratch folders that the running job made itself."""
+        self._files.delete(self._path, True)
+
+    def _child(self, relative_path: str):
+        return self._path.suffix(f"/{relative_path}")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, union_all
-from tallyworks.sources.publishing import Version, published_versions, publishing
+from tallyworks.sources.publishing import Version, live_versions, publishing
 
 
 class KeyedTable:
@@ -25,31 +25,42 @@ class KeyedTable:
 
     def last_version(self) -> int | None:
         """The number of the last upsert that finished, if any did."""
-        return next((version.number for version in published_versions(self.spark, self.path)), None)
+        return next((version.number for version in self.live_versions()), None)
 
     def live_versions(self) -> list[Version]:
         """The versions that make up the table, newest first. Any older folder can be expired."""
-        live = []
-        for version in published_versions(self.spark, self.path):
-            live.append(version)
-            if version.kind == "full":
-                break
-        return live
+        return live_versions(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The current row of every key. Filters on keys reach the files, which are sorted by them."""
-        live = self.live_versions()
-        if not live:
-            raise FileNotFoundError(f"Nothing has been written to {self.path}")
-        stored = self.spark.read.parquet(*(version.path for version in live))
-        return stored.drop("_version") if len(live) == 1 else self._newest(stored)
+        return self._read(self.live_versions())
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace ``rows``, at most one per key, in one step.
 
         Versions must rise. One that is already in the table is skipped, so a replayed batch changes nothing.
         """
-        live = self.live_versions()
+        self._upsert(rows, version, self.live_versions())
+
+    def add(self, increments: DataFrame, version: int, totals: Mapping[str, str], among: Column | None = None) -> None:
+        """Upsert, for each key in ``increments``, the SQL aggregates ``totals`` of those rows and its stored one.
+
+        In them, ``_changed`` is true for an increment and null for a stored row. ``among`` is a condition that all
+        those keys meet, and saves reading the rest of the table.
+        """
+        live, parts = self.live_versions(), [increments.withColumn("_changed", F.lit(True))]
+        if live:
+            parts.append(self._read(live) if among is None else self._read(live).where(among))
+        revised = aggregate(union_all(parts), self.keys, **totals, _changed="bool_or(_changed)")
+        self._upsert(revised.where("_changed").drop("_changed"), version, live)
+
+    def _read(self, live: Sequence[Version]) -> DataFrame:
+        if not live:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}")
+        stored = self.spark.read.parquet(*(version.path for version in live))
+        return stored.drop("_version") if len(live) == 1 else self._newest(stored)
+
+    def _upsert(self, rows: DataFrame, version: int, live: Sequence[Version]) -> None:
         if live and version <= live[0].number:
             return
         stamped = _stamped(rows, version)
@@ -60,17 +71,6 @@ class KeyedTable:
         with publishing(self.spark, self.path, version, "full" if compact or not live else "changes") as folder:
             stamped.sortWithinPartitions(*self.keys).write.parquet(folder)
 
-    def add(self, increments: DataFrame, version: int, totals: Mapping[str, str], among: Column | None = None) -> None:
-        """Upsert, for each key in ``increments``, the SQL aggregates ``totals`` of those rows and its stored one.
-
-        ``among`` is a condition that all those keys meet, and saves reading the rest of the table.
-        """
-        parts = [increments.withColumn("_changed", F.lit(True))]
-        if self.last_version() is not None:
-            parts.append(self.read() if among is None else self.read().where(among))
-        revised = aggregate(union_all(parts), self.keys, **totals, _changed="bool_or(_changed)")
-        self.upsert(revised.where("_changed").drop("_changed"), version)
-
     def _newest(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != "_version"]
         values = [F.max_by(name, "_version").alias(name) for name in columns if name not in self.keys]

@@ -1,17 +1,19 @@
 """Output that readers see whole or not at all.
 
-Each write goes to a new numbered folder and gets a marker once it is complete. Readers follow the newest
-marked folder, so a rerun replaces the earlier output in one step and a run that stops halfway changes
-nothing. Nothing is ever deleted here: expiring superseded versions is left to the owner of the storage.
+Each write goes to a new folder and, once it is complete, gets the next entry of a numbered log. Readers follow the
+last entry, so a rerun replaces the earlier output in one step and a run that stops halfway changes nothing. A hint
+says where the log ends, so finding the current output never lists the history. Nothing is ever deleted here:
+expiring superseded versions is left to the owner of the storage.
 """
 
+import json
 import logging
-import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.scratch import scratch_folder
@@ -20,33 +22,30 @@ from tallyworks.sources.filesystem import Location
 
 logger = logging.getLogger(__name__)
 
-_MARKER = "_PUBLISHED"
-_VERSION_NAME = re.compile(r"v(?P<number>\d{10})-(?P<kind>[a-z]+)-[0-9a-f]+")
+_ENTRY = "_log/{:010d}.json"
+_HINT = "_log/last"
 
 
 class Version(NamedTuple):
-    """One complete write: its number, what kind of content it holds, and its folder."""
+    """One complete write: its number, whether it is ``full`` or holds ``changes``, and its folder."""
 
     number: int
     kind: str
     path: str
 
 
-def published_versions(spark: SparkSession, output_dir: str) -> Iterator[Version]:
-    """The complete versions in ``output_dir``, newest first."""
-    folder = Location(spark, output_dir)
-    for name in sorted(folder.names(), reverse=True):
-        match = _VERSION_NAME.fullmatch(name)
-        if match and folder.has(f"{name}/{_MARKER}"):
-            yield Version(int(match["number"]), match["kind"], f"{output_dir}/{name}")
+def live_versions(spark: SparkSession, output_dir: str) -> list[Version]:
+    """The last full version in ``output_dir`` and all changes since, newest first."""
+    _, live = _last_entry(Location(spark, output_dir))
+    return [Version(number, kind, f"{output_dir}/{name}") for number, kind, name in live]
 
 
 def current_output(spark: SparkSession, output_dir: str) -> str:
     """The folder of the last run that finished."""
-    newest = next(published_versions(spark, output_dir), None)
-    if newest is None:
+    live = live_versions(spark, output_dir)
+    if not live:
         raise FileNotFoundError(f"Nothing has been published in {output_dir}")
-    return newest.path
+    return live[0].path
 
 
 @contextmanager
@@ -56,14 +55,18 @@ def publishing(
     """Yield an empty folder, and publish it if the block ends without an error.
 
     The version number defaults to the next one. Without ``output_dir`` the output goes to scratch space.
+    Raises ``FileExistsError`` if another writer has published in the meantime.
     """
     output_dir = output_dir or scratch_folder(spark, "output")
+    folder = Location(spark, output_dir)
+    entry, live = _last_entry(folder)
     if number is None:
-        newest = next(published_versions(spark, output_dir), None)
-        number = newest.number + 1 if newest else 1
+        number = live[0][0] + 1 if live else 1
     name = f"v{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
     yield f"{output_dir}/{name}"
-    Location(spark, output_dir).create_marker(f"{name}/{_MARKER}")
+    still_live = [] if kind == "full" else live
+    folder.create_marker(_ENTRY.format(entry + 1), json.dumps([(number, kind, name), *still_live]))
+    folder.write_note(_HINT, str(entry + 1))
     logger.info("Published %s/%s", output_dir, name)
 
 
@@ -83,3 +86,13 @@ def publish_json(spark: SparkSession, output_dir: str | None, parts: Mapping[str
     with publishing(spark, output_dir) as folder:
         map_concurrently(spark, lambda name: write_json(parts[name], f"{folder}/{name}"), parts)
     return folder
+
+
+def _last_entry(folder: Location) -> tuple[int, list]:
+    """The log's length and the live versions that its last entry lists. A stale or torn hint only costs steps."""
+    entry = 0
+    with suppress(Py4JJavaError, ValueError):
+        entry = int(folder.read_note(_HINT)) if folder.has(_HINT) else 0
+    while folder.has(_ENTRY.format(entry + 1)):
+        entry += 1
+    return entry, json.loads(folder.read_note(_ENTRY.format(entry))) if entry else []

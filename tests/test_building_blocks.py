@@ -56,7 +56,7 @@ def test_salted_join_spreads_a_hot_key_without_changing_the_result(spark, how):
     with configured(spark, SHUFFLE_EVERYTHING):
         hot = hot_keys(facts, "key")
         salted = salted_join(facts, lookup, "key", hot, "id", how).withColumn("task", F.spark_partition_id()).collect()
-    assert list(hot.pieces.values()) == [22, 22]
+    assert list(hot.pieces.values()) == [64, 64]
     assert_same_rows([row[:-1] for row in salted], tuples(facts.join(lookup, "key", how), "id", "key", "found"))
     assert max(Counter(row.task for row in salted).values()) < 0.2 * len(salted)
 
@@ -64,7 +64,7 @@ def test_salted_join_spreads_a_hot_key_without_changing_the_result(spark, how):
 def test_with_thousands_of_tasks_only_truly_hot_keys_are_cut_and_in_proportion(spark):
     facts = spark.range(2_000_000).selectExpr("CASE WHEN id < 200000 THEN -1 WHEN id < 200900 THEN -2 ELSE id END AS k")
     with configured(spark, {"spark.sql.shuffle.partitions": "8000"}):
-        assert sorted(hot_keys(facts, "k").pieces.values()) == [4, 801]
+        assert sorted(hot_keys(facts, "k").pieces.values()) == [11, 2401]
 
 
 @pytest.mark.parametrize(("bits", "at_most"), [(8, 20_000), (24, 1_010)])

@@ -6,9 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from tallyworks.plans import audience
-from tallyworks.scratch import materialize, scratch_folder, shared_folder
+from tallyworks.scratch import materialize, scratch_folder, shared_folder, store, stored_for_now
+from tallyworks.sources.filesystem import Location
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.publishing import current_output, publish_json, publishing, write_json
+from tallyworks.sources.run_log import Run, default_log, log_runs, read_runs
 from tests.support import frame, published_json, tuples
 
 
@@ -31,6 +33,46 @@ def test_readers_see_the_last_complete_run_and_nothing_is_deleted(spark, tmp_pat
     assert Path(first).is_dir() and (tmp_path / "notes.txt").exists()
 
 
+def test_finding_the_current_output_takes_the_same_few_steps_after_any_history(spark, tmp_path, monkeypatch):
+    steps, has = [], Location.has
+    monkeypatch.setattr(Location, "names", None)
+    monkeypatch.setattr(Location, "has", lambda location, name: steps.append(name) or has(location, name))
+    for history in (2, 40):
+        for _ in range(history):
+            with publishing(spark, str(tmp_path)) as folder:
+                pass
+        steps.clear()
+        assert current_output(spark, str(tmp_path)) == folder and len(steps) == 2
+
+
+@pytest.mark.parametrize("hint", ["1", ""], ids=["stale", "torn"])
+def test_a_wrong_hint_does_not_hide_the_newest_output(spark, tmp_path, hint):
+    for _ in range(3):
+        with publishing(spark, str(tmp_path)) as folder:
+            pass
+    Location(spark, str(tmp_path)).write_note("_log/last", hint)
+    assert current_output(spark, str(tmp_path)) == folder
+
+
+def test_of_two_overlapping_writers_the_slower_one_fails(spark, tmp_path):
+    with pytest.raises(FileExistsError), publishing(spark, str(tmp_path)), publishing(spark, str(tmp_path)) as faster:
+        pass
+    assert current_output(spark, str(tmp_path)) == faster
+
+
+def test_runs_without_a_named_log_can_be_compared(spark):
+    for f1 in (0.5, 0.75):
+        log_runs(spark, None, [Run("unnamed", metrics={"f1": f1})])
+    assert tuples(read_runs(spark, default_log(spark)).where("name = 'unnamed'"), "metrics.f1") == [(0.5,), (0.75,)]
+
+
+def test_a_table_stored_for_one_block_goes_and_what_was_derived_stays(spark):
+    with stored_for_now(spark.range(3), "bulky") as bulky:
+        derived = store(bulky, "derived")
+    assert tuples(derived) == [(0,), (1,), (2,)]
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/bulky-*"))
+
+
 def test_user_flags_can_be_read_by_other_jobs(spark, awkward_dir, tmp_path):
     flags = audience.user_flags(spark, awkward_dir, output_dir=str(tmp_path))
     assert tuples(spark.read.parquet(current_output(spark, str(tmp_path)))) == tuples(flags)
