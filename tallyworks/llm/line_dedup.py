@@ -5,12 +5,9 @@ similarity of at least ``t`` must share a word among their first few: their pref
 few lines share a prefix word. Those that do must also have similar sizes (length filter), enough words left from
 the shared one on (positional filter) and similar bitmaps before their words are compared. No filter loses a match.
 
-A line goes as soon as one earlier match is known, so the pairs within a group of copies are never listed:
-
-1. Equal sets are reduced to their first line.
-2. Semi-joins on the prefixes find the suspects, which have any partner that passes the filters.
-3. Suspects are compared with the earliest suspect under each of their prefix words; those that survive with the
-   earliest 32; and those that still survive with all earlier ones.
+A line goes as soon as one earlier match is known, so the pairs within a large group of copies are never listed.
+Equal sets are reduced to their first line. Under the prefix words of a crowd of similar sets, lines first meet only
+the earliest few, which settles nearly all; just the rest go on to meet every earlier line.
 """
 
 from dataclasses import dataclass
@@ -20,15 +17,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, union_all
-from tallyworks.operators.joins import hot_keys, prefilter, salted_join
-from tallyworks.scratch import store
+from tallyworks.operators.joins import (
+    HotKeys,
+    hot_keys,
+    join_on_groups,
+    key_bitmap,
+    prefilter,
+    salted_join,
+    within_bitmap,
+)
+from tallyworks.scratch import materialize, store, stored_for_now
+from tallyworks.session import configured
 
 _RARITY_BUCKETS = 1 << 18
-_REACHES = (1, 32, None)
-_PLACE = ("doc_id", "text_key", "line")
-_ENTRY = ("token", "set_id", "size", "remaining", "low_bits", "high_bits")
-_OTHER_SPACE = r"[\t\x0B\f\r]"
-_WORDS = rf"split(lower(if(content RLIKE r'{_OTHER_SPACE}', regexp_replace(content, r'\s', ' '), content)), ' ')"
+_CROWD_SIZE = 32
+_EARLIEST = 4
+_PLACE = "struct(doc_id, text_key, line) AS place"
+_OTHER_IS_SMALLER = "(other_size < size OR other_size = size AND other_set_id < set_id)"
+_HAS_OTHER_SPACE = " OR ".join(f"contains(content, char({code}))" for code in (9, 11, 12, 13))
+_WORDS = rf"split(lower(if({_HAS_OTHER_SPACE}, regexp_replace(content, r'\s', ' '), content)), ' ')"
+# The JVM's own lower-casing is several times faster than that of ICU.
+_FAST_CASE_MAPPING = {"spark.sql.icu.caseMappings.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -44,8 +53,8 @@ class _Bounds:
         return f"int(size - ({self.p}L * size + {self.q - 1}) DIV {self.q} + 1)"
 
     @property
-    def in_indexing_prefix(self) -> str:
-        """Whether an entry can be the first word shared with a match that is no smaller."""
+    def indexed(self) -> str:
+        """Whether an entry is in the shorter prefix that suffices for the smaller set of a pair."""
         return self.suffices("remaining", "size + size")
 
     @property
@@ -81,110 +90,134 @@ def remove_similar_lines(
     lines = docs.selectExpr("doc_id", "xxhash64(text) AS text_key", "text").selectExpr(
         "doc_id", "text_key", r"posexplode(split(text, '\n')) AS (line, content)"
     )
-    sets = store(_distinct_sets(lines, bounds), "line-sets")
-    suspects = _suspects(sets, bounds)
-    matched = _with_earlier_match(suspects, _words_of(suspects, lines), bounds)
+    hashes = f"array_remove(array_distinct(transform({_WORDS}, word -> xxhash64(word))), xxhash64('')) AS hashes"
+    with configured(docs.sparkSession, _FAST_CASE_MAPPING):
+        with stored_for_now(lines.selectExpr(_PLACE, hashes), "line-hashes") as hashed:
+            sets = store(_distinct_sets(hashed, bounds), "line-sets")
+        matched = _with_earlier_match(sets, lines, bounds)
     return _rewrite(docs, sets.join(matched, "set_id", "anti"), report, "inner" if drop_blank else "left")
 
 
-def _distinct_sets(lines: DataFrame, bounds: _Bounds) -> DataFrame:
+def _distinct_sets(hashed: DataFrame, bounds: _Bounds) -> DataFrame:
     """One row per word set: its first line, its size, a 128-bit parity bitmap and its prefix as 32-bit tokens."""
 
-    def parity(half: str) -> str:
-        return f"aggregate(hashes, 0L, (bits, h) -> bits ^ shiftleft({half} & 1, int(shiftrightunsigned(h, 58))))"
+    def parity(half: int) -> str:
+        masks = ", ".join(f"shiftleft(1L, {bit})" if bit // 64 == half else "0L" for bit in range(128))
+        return f"aggregate(hashes, 0L, (bits, h) -> bits ^ array({masks})[h & 127L])"
 
-    rank = f"shiftleft(get(frequencies, int(h & {_RARITY_BUCKETS - 1})), 32) | shiftrightunsigned(h, 32)"
-    hashes = f"array_remove(array_distinct(transform({_WORDS}, word -> xxhash64(word))), xxhash64(''))"
+    # An array that cannot hold nulls is sorted without boxing.
+    rank = f"coalesce(frequencies[h & {_RARITY_BUCKETS - 1}L] | shiftrightunsigned(h, 32), 0L)"
     described = (
-        # Exploding a single value keeps the optimizer from computing it again for the filter.
-        lines.selectExpr(*_PLACE, f"explode(array({hashes})) AS hashes")
-        .where("size(hashes) > 0")
-        .withColumn("frequencies", _word_frequencies(lines))
-        .selectExpr(*_PLACE, "hashes", "size(hashes) AS size", f"sort_array(transform(hashes, h -> {rank})) AS ranked")
+        hashed.where("size(hashes) > 0")
+        .withColumn("frequencies", _word_frequencies(hashed))
+        .selectExpr("place", "hashes", "size(hashes) AS size", f"sort_array(transform(hashes, h -> {rank})) AS ranked")
         .selectExpr(
-            f"struct({', '.join(_PLACE)}) AS place",
+            "place",
             "xxhash64(ranked) AS digest",
             "size",
-            f"{parity('h')} AS low_bits",
-            f"{parity('~h')} AS high_bits",
-            f"transform(slice(ranked, 1, {bounds.probing_prefix}), r -> int(shiftright(r << 32, 32))) AS prefix",
+            f"{parity(0)} AS low_bits",
+            f"{parity(1)} AS high_bits",
+            f"transform(slice(ranked, 1, {bounds.probing_prefix}), r -> hash(r)) AS prefix",
         )
     )
     first = aggregate(described, ["digest", "size", "low_bits", "high_bits", "prefix"], place="min(place)")
-    return first.selectExpr("monotonically_increasing_id() AS set_id", "place.*", "* EXCEPT (place, digest)")
+    return first.drop("digest").withColumn("set_id", F.monotonically_increasing_id())
 
 
-def _word_frequencies(lines: DataFrame) -> Column:
-    """An array of fixed size that counts all words by hash bucket.
+def _word_frequencies(hashed: DataFrame) -> Column:
+    """An array of fixed size with, in the upper half of each number, how many lines have a word of that hash bucket.
 
     Words that share a bucket seem commoner than they are, which costs some pruning but no match.
     """
-    bucket = F.expr(f"xxhash64(word) & {_RARITY_BUCKETS - 1} AS id")
-    seen = lines.selectExpr(f"explode({_WORDS}) AS word").select(bucket)
-    counts = aggregate(seen.union(lines.sparkSession.range(_RARITY_BUCKETS)), ["id"], n="least(count(*), 2147483647)")
-    return aggregate(counts, [], frequencies="sort_array(collect_list(struct(id, n))).n").scalar()
+    seen = hashed.selectExpr("explode(hashes) AS h").selectExpr(f"h & {_RARITY_BUCKETS - 1} AS id")
+    every_bucket = seen.union(hashed.sparkSession.range(_RARITY_BUCKETS, numPartitions=1))
+    counts = aggregate(every_bucket, ["id"], n="least(count(*), 2147483647)")
+    listed = "transform(sort_array(collect_list(shiftleft(id, 32) | n)), entry -> shiftleft(entry, 32))"
+    return aggregate(counts, [], frequencies=listed).scalar()
 
 
-def _suspects(sets: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The prefix entries that pass the filters with another one, and all those under very common prefix words."""
-    entries = sets.selectExpr("*", "posexplode(prefix) AS (position, token)").withColumn(
-        "remaining", F.expr("size - position")
+def _with_earlier_match(sets: DataFrame, lines: DataFrame, bounds: _Bounds) -> DataFrame:
+    """The ``set_id`` of each set that is verified to match an earlier one."""
+    entries = sets.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (position, token)").selectExpr(
+        "* EXCEPT (position)", "size - position AS remaining"
     )
-    crowded = hot_keys(entries.where(bounds.in_indexing_prefix), "token").include("token")
-    probes = entries.where(~crowded).select(*_ENTRY)
-    index, hot = probes.where(bounds.in_indexing_prefix), hot_keys(probes, "token")
-
-    def partner_is(side: str) -> Column:
-        ordered = f"(other_size {side} size OR other_size = size AND other_set_id {side} set_id)"
-        return F.expr(f"{ordered} AND {bounds.filters}")
-
-    larger = store(salted_join(probes, _other(index), "token", hot, "set_id", "semi", partner_is("<")), "line-probes")
-    under_same_word = _other(larger).withColumnRenamed("token", "other_token")
-    same_word = F.expr("token = other_token")
-    smaller = prefilter(index, larger, "token").join(under_same_word, same_word & partner_is(">"), "semi")
-    found = union_all([larger, smaller, entries.where(crowded).select(*_ENTRY)]).distinct()
-    return store(found.join(sets.select("set_id", F.struct(*_PLACE).alias("place")), "set_id"), "line-suspects")
-
-
-def _words_of(suspects: DataFrame, lines: DataFrame) -> DataFrame:
-    """The actual words of each suspect set, so that no removal of a different line rests on hashes."""
-    wanted = suspects.select("set_id", "place").distinct()
-    near = prefilter(lines.select(F.struct(*_PLACE).alias("place"), "content"), suspects, "place")
-    found = near.dropDuplicates(["place"]).join(wanted, "place")
-    return store(found.selectExpr("set_id", f"array_remove(array_distinct({_WORDS}), '') AS words"), "line-words")
-
-
-def _with_earlier_match(suspects: DataFrame, words: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The ``set_id`` of each suspect that is verified to match an earlier one."""
-    hot, pending, matched = hot_keys(suspects, "token"), suspects, []
-    plausible = F.expr(f"{bounds.filters} AND other_place < place")
+    crowd_tokens = materialize(key_bitmap(_crowd_tokens(sets), "token"))
+    sparse = within_bitmap(entries, crowd_tokens, "token", how="anti")
+    crowded = store(within_bitmap(entries, crowd_tokens, "token"), "line-crowds")
+    hot = hot_keys(crowded, "token")
+
+    earliest = crowded.withColumn("rank", F.expr("row_number() OVER (PARTITION BY token ORDER BY place)"))
+    earliest = _other(earliest.where(f"rank <= {_EARLIEST}"))
+    first_pairs = [
+        _meet(sparse, _other(sparse.where(bounds.indexed)), HotKeys(1, {}), _OTHER_IS_SMALLER, bounds),
+        _meet(crowded, earliest, hot, "other_place < place", bounds),
+    ]
+    pairs = store(union_all(first_pairs).distinct(), "line-pairs")
+    involved = pairs.selectExpr("explode(array(set_id, other_set_id)) AS set_id").union(crowded.select("set_id"))
+    words = _words_at(sets.join(involved.distinct(), "set_id").select("set_id", "place"), lines)
+    matched = _later_of_matches(pairs, words, bounds)
+
+    # Under any one token, whichever side is hot is the one to be dealt out.
+    pending, last_pairs = materialize(crowded.join(matched, "set_id", "anti")), []
+    busy = hot_keys(pending, "token")
+    for waiting, earlier, sizes in (
+        (pending, crowded.where(bounds.indexed), _OTHER_IS_SMALLER),
+        (pending.where(bounds.indexed), crowded, f"NOT {_OTHER_IS_SMALLER}"),
+    ):
+        where = f"{sizes} AND other_place < place"
+        last_pairs.append(_meet(_other(earlier), waiting.where(~busy.include("token")), hot, where, bounds))
+        last_pairs.append(_meet(waiting.where(busy.include("token")), _other(earlier), busy, where, bounds))
+    return matched.union(_later_of_matches(store(union_all(last_pairs).distinct(), "line-pairs"), words, bounds))
+
+
+def _meet(dealt: DataFrame, replicated: DataFrame, hot: HotKeys, where: str, bounds: _Bounds) -> DataFrame:
+    """The pairs of entries that share a token, meet a condition and pass all filters."""
+    own_id = "set_id" if "set_id" in dealt.columns else "other_set_id"
+    met = salted_join(dealt, replicated, "token", hot, own_id, condition=F.expr(f"{where} AND {bounds.filters}"))
+    return met.select("set_id", "other_set_id")
+
+
+def _crowd_tokens(sets: DataFrame) -> DataFrame:
+    """The prefix tokens of sets that agree with many others in size and last prefix token, as near copies do."""
+    keyed = sets.selectExpr("prefix", "xxhash64(size, element_at(prefix, -1)) AS look")
+    crowds = keyed.groupBy("look").count().where(f"count >= {_CROWD_SIZE}")
+    return prefilter(keyed, crowds, "look").selectExpr("explode(prefix) AS token")
+
+
+def _words_at(wanted: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the actual ``words`` at each ``place``, so that no removal of a different set rests on hashes."""
+    wanted = materialize(wanted)
+    near = prefilter(lines, wanted.select("place.text_key"), "text_key").selectExpr(_PLACE, "content")
+    found = prefilter(near, wanted, "place").distinct().join(wanted, "place")
+    return materialize(found.selectExpr("set_id", "place", f"array_remove(array_distinct({_WORDS}), '') AS words"))
+
+
+def _later_of_matches(pairs: DataFrame, words: DataFrame, bounds: _Bounds) -> DataFrame:
+    one_side = salted_join(pairs, words, "set_id", hot_keys(pairs, "set_id"), "other_set_id")
+    both = salted_join(one_side, _other(words), "other_set_id", hot_keys(pairs, "other_set_id"), "set_id")
     similar = bounds.suffices("size(array_intersect(words, other_words))", "size(words) + size(other_words)")
-    ranked = suspects.withColumn("rank", F.expr("row_number() OVER (PARTITION BY token ORDER BY place)"))
-    for reach in _REACHES:
-        if reach:
-            earliest = _other(ranked.where(f"rank <= {reach}"))
-            met = salted_join(pending, earliest, "token", hot, "set_id", condition=plausible)
-        else:
-            met = salted_join(_other(suspects), pending, "token", hot, "other_set_id", condition=plausible)
-        pairs = store(met.select("set_id", "other_set_id").distinct(), "line-pairs")
-        popular = hot_keys(pairs, "other_set_id")
-        compared = salted_join(pairs.join(words, "set_id"), _other(words), "other_set_id", popular, "set_id")
-        matched.append(store(compared.where(similar).select("set_id").distinct(), "line-matches"))
-        pending = pending.join(matched[-1], "set_id", "anti")
-    return union_all(matched)
+    later = both.where(similar).selectExpr("if(other_place < place, set_id, other_set_id) AS set_id")
+    return store(later.distinct(), "line-matches")
 
 
 def _rewrite(docs: DataFrame, staying: DataFrame, report: str | None, how: str) -> DataFrame:
-    kept = aggregate(staying, [F.struct("doc_id", "text_key").alias("document")], kept="collect_list(line)")
-    rows = docs.selectExpr("struct(*) AS row", "struct(doc_id, xxhash64(text) AS text_key) AS document")
+    """The lines that stay reach their document as one bit each."""
+    document = ["doc_id", "text_key"]
+    stretches = aggregate(
+        staying.select("place.*"), [*document, F.expr("line >> 6 AS stretch")], bits="bit_or(shiftleft(1L, line))"
+    )
+    kept = aggregate(stretches, document, kept="map_from_entries(collect_list(struct(stretch, bits)))")
+    rows = docs.selectExpr("struct(*) AS row", "doc_id", "xxhash64(text) AS text_key")
+    goes = r"coalesce(kept[n >> 6] >> n & 1, 0) = 0 AND lines[n] RLIKE r'\S'"
     decided = (
-        rows.join(kept, "document", how)
-        .selectExpr("row", "coalesce(kept, array()) AS kept", r"split(row.text, '\n') AS lines")
+        join_on_groups(rows, kept, document, how)
+        .selectExpr("row", "kept", r"split(row.text, '\n') AS lines")
         .selectExpr("*", "sequence(0, size(lines) - 1) AS numbers")
-        .selectExpr("*", r"filter(array_except(numbers, kept), n -> lines[n] RLIKE r'\S') AS removed")
+        .selectExpr("*", f"filter(numbers, n -> {goes}) AS removed")
     )
-    text = F.expr(r"array_join(transform(array_except(numbers, removed), n -> lines[n]), '\n')")
-    columns = {name: F.col("row")[name] for name in docs.columns} | {"text": text}
+    rejoined = r"array_join(transform(array_except(numbers, removed), n -> lines[n]), '\n')"
+    columns = {name: F.col("row")[name] for name in docs.columns}
+    columns["text"] = F.expr(f"if(size(removed) > 0, {rejoined}, row.text)")
     if report:
         columns[report] = F.expr("coalesce(removed, array())")
     return decided.select(*(value.alias(name) for name, value in columns.items()))
