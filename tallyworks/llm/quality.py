@@ -61,8 +61,12 @@ def _repeats(words: Words) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Ranker:
-    """Strength is ``(features - centre) @ weights``."""
+    """Strength is ``(features - centre) @ weights``.
 
+    Features are first held to the ``limits`` seen in training, so that no unheard-of extreme passes for a virtue.
+    """
+
+    limits: np.ndarray
     centre: np.ndarray
     weights: np.ndarray
 
@@ -70,7 +74,7 @@ class Ranker:
     def fit(cls, better: np.ndarray, worse: np.ndarray, penalty: float = 1e-3) -> "Ranker":
         """Minimize the mean logistic loss on the pairs' feature differences, with a ridge, by Newton's method."""
         if not len(better):
-            return cls(np.zeros(FEATURES), np.zeros(FEATURES))
+            return cls(np.zeros((2, FEATURES)), np.zeros(FEATURES), np.zeros(FEATURES))
         scale = np.sqrt(((better - worse) ** 2).mean(axis=0)) + 0.01
         gaps, weights = (better - worse) / scale, np.zeros(better.shape[1])
         for _ in range(100):
@@ -80,13 +84,14 @@ class Ranker:
             weights += step
             if np.abs(step).max() < 1e-9:
                 break
-        return cls((better.mean(axis=0) + worse.mean(axis=0)) / 2, weights / scale)
+        seen = np.concatenate([better, worse])
+        return cls(np.stack([seen.min(axis=0), seen.max(axis=0)]), seen.mean(axis=0), weights / scale)
 
     def strength(self, text: Column | str) -> Column:
         """The strength of a whole text. Null reads as empty, and equal texts tie."""
 
         def strengths(texts: pa.Array) -> pa.Array:
-            unbounded = ((text_features(texts) - self.centre) * self.weights).sum(axis=1)
+            unbounded = ((text_features(texts).clip(*self.limits) - self.centre) * self.weights).sum(axis=1)
             return pa.array(unbounded.clip(-_STRENGTH_LIMIT, _STRENGTH_LIMIT))
 
         return map_texts(text, strengths, "double")
