@@ -182,7 +182,8 @@ def _train(encoded: DataFrame, vocabulary: _Vocabulary, settings: ModelSettings)
     replicas = math.ceil(vocabulary.tokens / settings.replica_tokens)
     if not replicas:
         return network
-    dealt = encoded.selectExpr("symbols", "xxhash64(doc_id, symbols) AS draw", f"int(pmod(draw, {replicas})) AS replica")
+    draw = "xxhash64(doc_id, symbols) AS draw"
+    dealt = encoded.selectExpr("symbols", draw, f"int(pmod(draw, {replicas})) AS replica")
     ends = sorted({replicas, *np.geomspace(1, replicas, settings.waves).astype(int).tolist()})
     for first, end in zip([0, *ends], ends):
         wave = dealt.where(F.col("replica").between(first, end - 1))

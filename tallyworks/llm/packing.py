@@ -65,7 +65,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 16_384, excha
     def deal(items: DataFrame, count: int, by: str, exchange: int) -> DataFrame:
         partition = F.pmod(F.xxhash64(by), F.lit(math.ceil(count / partition_pieces) or 1))
         dealt = items.withColumn("partition", partition).groupBy("partition")
-        return store(dealt.applyInArrow(lambda table: _pack_partition(table, capacity, exchange), _PLACED), "placements")
+        return store(dealt.applyInArrow(lambda table: _pack_partition(table, capacity, exchange), _PLACED), "places")
 
     settled, placed, before = [], deal(unplaced, waiting, "tie", 0), math.inf
     for exchange in range(1, exchanges + 1):

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.frames import spread
-from tallyworks.llm import language_id, language_model, line_dedup, packing, quality, simhash, streaming_bpe, token_store
+from tallyworks.llm import language_id, language_model, line_dedup, packing, quality, simhash, streaming_bpe
 from tallyworks.llm.projection_forest import nearest_neighbours
 from tallyworks.llm.threshold_search import top_inner_products
+from tallyworks.llm.token_store import read_documents, write_token_store
 from tallyworks.scratch import scratch_folder
 from tallyworks.sources.warehouse import read_table
 
@@ -35,8 +36,8 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def stored_token_checksums(spark: SparkSession, corpus_dir: str, store_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store, and report the place, length and checksum of each as read back."""
     store_dir = store_dir or scratch_folder(spark, "token-store")
-    token_store.write_token_store(read_table(spark, corpus_dir, "documents"), store_dir, STORE_END_ID)
-    stored = token_store.read_documents(spark, store_dir)
+    write_token_store(read_table(spark, corpus_dir, "documents"), store_dir, STORE_END_ID)
+    stored = read_documents(spark, store_dir)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
