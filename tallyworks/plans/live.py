@@ -28,7 +28,8 @@ def stream_weekly_retention(
     spark: SparkSession, setup: StreamSetup, warehouse_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Keep the retention of the warehouse's connection cohorts current as weekly activity arrives."""
-    return jobs.weekly_retention(read_table(spark, warehouse_dir, "connections"), settings).run(spark, setup)
+    connections = read_table(spark, warehouse_dir, "connections")
+    return jobs.weekly_retention(connections, setup.state_dir, settings).run(spark, setup)
 
 
 def stream_revenue_kpis(spark: SparkSession, setup: StreamSetup, target_order: Decimal = Decimal(70)) -> DataFrame:

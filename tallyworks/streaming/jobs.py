@@ -6,15 +6,17 @@ is recognised however long ago the first copy came. Their state is partitioned b
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate
 from tallyworks.operators import channels, retention
+from tallyworks.operators.joins import key_bitmap, within_bitmap
 from tallyworks.operators.kpis import ALERT_BELOW
 from tallyworks.operators.population import Population, product_use
 from tallyworks.scratch import materialize
 from tallyworks.settings import DEFAULT_SETTINGS, ReportSettings
+from tallyworks.sources.publishing import current_output, live_versions, publishing
 from tallyworks.streaming.runner import StreamJob, first_arrivals
 
 
@@ -38,34 +40,35 @@ def first_sends(settings: ReportSettings = DEFAULT_SETTINGS) -> StreamJob:
     return StreamJob("message_sends", ("user_id", "product"), summarize, compact_every=10)
 
 
-def weekly_retention(
-    connections: DataFrame, settings: ReportSettings = DEFAULT_SETTINGS, broadcast_rows: int = 2_000_000
-) -> StreamJob:
-    """Active users per cohort and week offset, for the cohorts of a fixed table of ``connections``.
+def weekly_retention(connections: DataFrame, state_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> StreamJob:
+    """Active users per cohort and week offset, for the cohorts that ``connections`` has at the first start.
 
-    The cohorts are computed now. Only the weeks in which some cohort is measured enter the state, so it stops
-    growing once the last of them has passed. While the members are few enough to broadcast, other users' rows
-    are kept out of it too.
+    The cohorts are pinned in the stream's ``state_dir``, because the state only makes sense for them; to follow
+    other cohorts, start afresh. Only measured weeks enter the state, and a fixed-size bitmap keeps most other
+    users out of it. A batch reads the members of only the weeks that it brings.
     """
-    cohort = ["channel", "cohort_week"]
-    members = materialize(retention.cohort_members(Population({"connections": connections}, settings)).dropna())
-    measured = retention.with_measured_weeks(members, settings.retention_weeks)
-    one_row_per_cohort = materialize(aggregate(members, cohort, cohort_size="count(*)"))
-    rows_per_week = dict(measured.groupBy("week").count().collect())
+    spark, pinned, cohort = connections.sparkSession, f"{state_dir}/cohorts", ["channel", "cohort_week"]
+    members = retention.cohort_members(Population({"connections": connections}, settings)).dropna()
+    one_row_per_cohort = F.broadcast(aggregate(members, cohort, cohort_size="count(*)"))
+    wanted = retention.with_measured_weeks(members.join(one_row_per_cohort, cohort), settings.retention_weeks)
+    wanted = wanted.withColumn("user_id", F.col("user_id").cast("bigint"))
+    if not live_versions(spark, pinned):
+        with publishing(spark, pinned) as folder:
+            wanted.hint("rebalance", "week").write.partitionBy("week").parquet(folder)
+    measured = spark.read.schema(wanted.schema).parquet(current_output(spark, pinned))
+    is_measured, bitmap = _in_weeks_of(measured), materialize(key_bitmap(measured, "user_id"))
 
     def summarize(weeks: DataFrame) -> DataFrame:
-        active = weeks.where(F.col("wau") & F.col("week").isin(list(rows_per_week))).select("user_id", "week")
-        if sum(rows_per_week.values()) <= broadcast_rows:
-            active = active.join(F.broadcast(measured), ["user_id", "week"], "left_semi")
-        return (
-            first_arrivals(active)
-            .join(measured, ["user_id", "week"])
-            .join(F.broadcast(one_row_per_cohort), cohort)
-            .selectExpr(*cohort, "week_offset", "cohort_size", "1L AS active_users")
-        )
+        active = weeks.where(F.col("wau") & is_measured).select("user_id", "week")
+        return first_arrivals(within_bitmap(active, bitmap, "user_id"))
+
+    def count_members(active: DataFrame) -> DataFrame:
+        active = materialize(active)
+        due = active.join(measured.where(_in_weeks_of(active)), ["user_id", "week"])
+        return due.selectExpr(*cohort, "week_offset", "cohort_size", "1L AS active_users")
 
     totals = {"cohort_size": "max(cohort_size)", "active_users": "sum(active_users)"}
-    return StreamJob("user_week", (*cohort, "week_offset"), summarize, totals)
+    return StreamJob("user_week", (*cohort, "week_offset"), summarize, totals, per_batch=count_members)
 
 
 def revenue_kpis(target_order: Decimal = Decimal(70), threshold: Decimal = ALERT_BELOW) -> StreamJob:
@@ -92,3 +95,7 @@ def revenue_kpis(target_order: Decimal = Decimal(70), threshold: Decimal = ALERT
         "_priced_orders": "sum(_priced_orders)",
     }
     return StreamJob("purchases", ("day",), summarize, totals)
+
+
+def _in_weeks_of(rows: DataFrame) -> Column:
+    return F.col("week").isin([row.week for row in rows.select("week").distinct().collect()])

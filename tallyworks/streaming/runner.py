@@ -48,7 +48,8 @@ class StreamJob:
     The rows that ``summarize`` gives in a batch replace the stored ones. With ``totals`` they are added to them
     instead, by those SQL aggregates; a total whose name starts with an underscore is kept but not shown.
     Each batch publishes the whole table, which suits one as small as a calendar. For a large one, raise
-    ``compact_every``: the batches in between then write only the rows that they changed.
+    ``compact_every``: the batches in between then write only the rows that they changed. ``per_batch`` takes each
+    batch's rows through a last step that a streaming plan cannot express.
     """
 
     source: str
@@ -56,6 +57,7 @@ class StreamJob:
     summarize: Callable[[DataFrame], DataFrame]
     totals: Mapping[str, str] | None = None
     compact_every: int = 1
+    per_batch: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def start(self, spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
@@ -92,9 +94,9 @@ class StreamJob:
             # The rows are there already, but Spark commits a batch's state only once it has been computed.
             rows.write.format("noop").mode("append").save()
         elif self.totals:
-            table.add(rows, batch, self.totals)
+            table.add(self.per_batch(rows), batch, self.totals)
         else:
-            table.upsert(rows, batch)
+            table.upsert(self.per_batch(rows), batch)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

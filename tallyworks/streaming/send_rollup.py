@@ -1,67 +1,95 @@
 """Weekly email totals per user, brought up to date load by load instead of by rescanning all sends."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate
 from tallyworks.functions.periods import week_start
+from tallyworks.functions.quoting import literal
 from tallyworks.scratch import materialize, scratch_folder
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.warehouse import read_table
 
 # The week comes first so that files are sorted by it, and a load can skip the weeks it does not touch.
 _KEYS = ["week", "user_id"]
-_MERGED_TOTALS = {"batches": "sum(batches)", "delivered": "sum(delivered)", "last_loaded_on": "max(last_loaded_on)"}
-_VERSION_FORMAT = "%Y%m%d"
+_SUMMED = {"batches": "1L", "delivered": "coalesce(sends.delivered, 0)"}
+_SHOWN = ("user_id", "week", *_SUMMED, "last_loaded_on")
+# A version number is the day merged through, as an ordinal, times this, plus the number of earlier merges through it.
+_MERGES_PER_DAY = 1_000_000
 
 
-def weekly_email_totals(sends: DataFrame) -> DataFrame:
-    """Email batches and deliveries per user and week of sending."""
+def weekly_email_totals(sends: DataFrame, **more: str) -> DataFrame:
+    """Email batches and deliveries per user and week of sending, and ``more`` SQL aggregates."""
     return aggregate(
         sends.where("product = 'email' AND user_id IS NOT NULL AND send_date IS NOT NULL"),
         ["user_id", week_start("send_date").alias("week")],
-        batches="count(*)",
-        delivered="coalesce(sum(sends.delivered), 0)",
+        **{name: f"sum({value})" for name, value in _SUMMED.items()},
         last_loaded_on="max(loaded_on)",
+        **more,
     )
 
 
+def unmerged_sends(sends: DataFrame, table_dir: str) -> DataFrame:
+    """What the next merge has to read: the rows loaded on or after the last day merged."""
+    open_day = _day_of(KeyedTable(sends.sparkSession, table_dir, _KEYS).last_version())
+    return sends.where(F.col("loaded_on") >= open_day) if open_day else sends
+
+
 def merge_new_loads(sends: DataFrame, table_dir: str, through: date) -> None:
-    """Add the rows loaded since the last merge, up to and including the completed load day ``through``.
+    """Add the rows loaded since the last merge, up to and including the day ``through``.
 
-    The day merged through is the table's version number, so the totals and the mark of how far they reach are
-    published in one step. Repeating a merge, or retrying one that stopped, counts nothing twice.
+    That day may still be loading. Each row remembers what it owes to it, and the next merge takes this back and
+    reads the day again. The day is part of the table's version number, so the totals and the mark of how far they
+    reach are published in one step. Repeating a merge, or retrying one that stopped, counts nothing twice.
     """
     table = KeyedTable(sends.sparkSession, table_dir, _KEYS)
-    version, last_version = int(through.strftime(_VERSION_FORMAT)), table.last_version()
-    if last_version is not None:
-        if version <= last_version:
-            return
-        sends = sends.where(F.col("loaded_on") > datetime.strptime(f"{last_version:08d}", _VERSION_FORMAT).date())
-    added = materialize(weekly_email_totals(sends.where(F.col("loaded_on") <= through)))
+    last_version = table.last_version()
+    open_day = _day_of(last_version)
+    if open_day and through < open_day:
+        return
+    owed = {f"_open_{name}": f"sum(if(loaded_on = {literal(through)}, {value}, 0))" for name, value in _SUMMED.items()}
+    loaded = sends.where(F.col("loaded_on").between(open_day, through) if open_day else F.col("loaded_on") <= through)
+    added = materialize(weekly_email_totals(loaded, **owed))
+
+    reread = f"_changed IS NULL AND last_loaded_on = {literal(open_day)}"
+    totals = {name: f"sum({name} - if({reread}, _open_{name}, 0))" for name in _SUMMED}
+    totals |= {"last_loaded_on": "max(last_loaded_on)"} | {name: f"max(if(_changed, {name}, NULL))" for name in owed}
     touched_weeks = [row.week for row in added.select("week").distinct().collect()]
-    table.add(added, version, _MERGED_TOTALS, among=F.col("week").isin(touched_weeks))
+    version = last_version + 1 if through == open_day else through.toordinal() * _MERGES_PER_DAY
+    table.add(added, version, totals, among=F.col("week").isin(touched_weeks))
 
 
 def backfill_send_rollup(
-    spark: SparkSession, warehouse_dir: str, loads: int = 3, output_dir: str | None = None
+    spark: SparkSession,
+    warehouse_dir: str,
+    loads: int = 3,
+    output_dir: str | None = None,
+    through: date | None = None,
 ) -> DataFrame:
-    """Bring the rollup up to date with all sends, in ``loads`` steps so that a stop loses at most one of them.
+    """Bring the rollup up to date with the new sends, in up to ``loads`` steps so that a stop loses at most one.
 
-    The newest load day is taken as complete, so run this after a day's load has finished.
+    It reaches to the newest load day, or at most to ``through``. Rows that arrive later for that day are
+    counted by the next run.
     """
     table_dir = output_dir or scratch_folder(spark, "send-rollup")
-    sends = read_table(spark, warehouse_dir, "message_sends")
+    sends = unmerged_sends(read_table(spark, warehouse_dir, "message_sends"), table_dir)
+    if through:
+        sends = sends.where(F.col("loaded_on") <= through)
     first, last = sends.agg(F.min("loaded_on"), F.max("loaded_on")).first()
-    if first is None:
+    if first:
+        for day in sorted({first + (last - first) * load // loads for load in range(1, loads + 1)}):
+            merge_new_loads(sends, table_dir, day)
+    elif KeyedTable(spark, table_dir, _KEYS).last_version() is None:
         return weekly_email_totals(sends)
-    for load in range(1, loads + 1):
-        merge_new_loads(sends, table_dir, first + (last - first) * load // loads)
     return read_send_rollup(spark, table_dir)
 
 
 def read_send_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored totals as of the last merge."""
-    return KeyedTable(spark, table_dir, _KEYS).read().select("user_id", "week", *_MERGED_TOTALS)
+    return KeyedTable(spark, table_dir, _KEYS).read().select(*_SHOWN)
+
+
+def _day_of(version: int | None) -> date | None:
+    return None if version is None else date.fromordinal(version // _MERGES_PER_DAY)

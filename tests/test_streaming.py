@@ -15,7 +15,7 @@ from tallyworks.sources.publishing import current_output
 from tallyworks.sources.warehouse import read_table
 from tallyworks.streaming import jobs, send_rollup, send_rollup_sql
 from tallyworks.streaming.runner import StreamSetup
-from tests.support import assert_matches_sql, most_rows_shuffled_to_a_task, table, tuples
+from tests.support import assert_matches_sql, executed_plan, most_rows_shuffled_to_a_task, table, tuples
 
 
 @pytest.fixture
@@ -37,9 +37,9 @@ def failing(monkeypatch, after_publishing: bool):
     """Make publishing fail just before or just after its marker is written."""
     create_marker = Location.create_marker
 
-    def fail(location, name):
+    def fail(location, *marker):
         if after_publishing:
-            create_marker(location, name)
+            create_marker(location, *marker)
         raise OSError("simulated outage")
 
     monkeypatch.setattr(Location, "create_marker", fail)
@@ -70,7 +70,7 @@ def test_a_late_send_moves_the_first_use_back(spark, setup):
     ]
 
 
-def test_repeated_and_contradicting_weeks_do_not_change_retention(spark, setup, tmp_path):
+def test_repeated_weeks_and_later_connections_do_not_change_the_pinned_retention(spark, setup, tmp_path):
     def week(user, day, wau=True):
         return {"user_id": user, "week": date(2026, 1, day), "wau": wau}
 
@@ -80,9 +80,10 @@ def test_repeated_and_contradicting_weeks_do_not_change_retention(spark, setup,
     deliver(spark, setup, "user_week", week(1, 11), week(1, 11), week(2, 12), week(2, 25), week(9, 11))
     live.stream_weekly_retention(spark, setup, str(tmp_path))
     deliver(spark, setup, "user_week", week(1, 11), week(1, 11, wau=False), week(2, 11), week(3, 4))
-    as_if_large = jobs.weekly_retention(read_table(spark, str(tmp_path), "connections"), broadcast_rows=0)
+    deliver(spark, setup, "user_week", week(9, 11), week(9, 4))
+    with_newcomer = table(spark, "connections", [*joined, connection | {"user_id": 9}])
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        resumed = as_if_large.run(spark, setup)
+        resumed = jobs.weekly_retention(with_newcomer, setup.state_dir).run(spark, setup)
     assert tuples(resumed) == [
         ("alpha", date(2026, 1, 4), 0, 3, 1),
         ("alpha", date(2026, 1, 4), 1, 3, 2),
@@ -172,3 +173,21 @@ def test_a_load_rewrites_only_the_weeks_it_revises(spark, tmp_path):
     rewritten = spark.read.parquet(newest.path)
     assert tuples(rewritten, "user_id", "week", "batches", "delivered") == [(1, date(2026, 1, 4), 2, 10)]
     assert send_rollup.read_send_rollup(spark, str(tmp_path)).count() == 3
+
+
+def test_rows_that_arrive_later_on_the_last_merged_day_are_counted_once(spark, tmp_path):
+    def load(*rows):
+        sends = [
+            {"user_id": user, "product": "email", "send_date": date(2026, 1, 5), "loaded_on": date(2026, 1, day)}
+            for user, day in rows
+        ]
+        table(spark, "message_sends", sends).write.mode("append").parquet(f"{tmp_path}/message_sends.parquet")
+        return tuples(send_rollup.backfill_send_rollup(spark, str(tmp_path), 1, folder), "user_id", "batches")
+
+    folder = f"{tmp_path}/rollup"
+    assert load((1, 5), (1, 9)) == [(1, 2)]
+    assert load((1, 9), (2, 9)) == load() == [(1, 3), (2, 1)]
+    assert load((2, 9), (1, 10)) == [(1, 4), (2, 2)]
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        rerun = executed_plan(send_rollup.unmerged_sends(read_table(spark, str(tmp_path), "message_sends"), folder))
+    assert "GreaterThanOrEqual(loaded_on,2026-01-10)" in rerun
