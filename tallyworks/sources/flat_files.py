@@ -5,48 +5,70 @@ A path names one file or a folder of files that share a format, a layout and the
 """
 
 import csv
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import PurePosixPath
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate
 from tallyworks.functions.quoting import identifier
+from tallyworks.scratch import store
 from tallyworks.sources.filesystem import Location
 
 _FORMATS = {".csv": "csv", ".json": "json", ".jsonl": "json", ".ndjson": "json"}
 _COMPRESSIONS = (".gz", ".bz2", ".deflate", ".snappy", ".lz4")
 _NO_SEPARATOR = "\x01"
-# What may stand before the first JSON value: a byte order mark and white space.
-_JSON_LEAD_IN = b"\xef\xbb\xbf \t\r\n"
+# A quote is escaped by doubling it. Unless it is also its own escape's escape, NUL characters get lost.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_QUOTED = '"(?:[^"]++|"")*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
+_OPENS_ARRAY = r"\A[﻿\s]*+\["
+# Put after a record to find out where a parser takes it to end. No file holds this text.
+_END_MARK = uuid.uuid4().hex
 
 
-def read_records(spark: SparkSession, path: str, multiline_csv: bool = True) -> DataFrame:
-    """Read CSV or JSON, told apart by suffix, with every cell as a string.
+def read_records(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+    """Parse CSV or JSON, told apart by suffix, once and now into a scratch table with every cell as a string.
 
-    Raises ``FileNotFoundError`` if there is nothing to read, and ``ValueError`` for any other type of file.
+    Raises ``FileNotFoundError`` if there is nothing to read, and ``ValueError`` for any other type of file and
+    for one that cannot be read whole. ``splittable`` is explained at :func:`read_csv`.
     """
     name = PurePosixPath(_first_file(spark, path).lower())
     suffix = name.with_suffix("").suffix if name.suffix in _COMPRESSIONS else name.suffix
     if suffix not in _FORMATS:
         raise ValueError(f"{path} is neither CSV nor JSON")
-    return read_csv(spark, path, multiline_csv) if _FORMATS[suffix] == "csv" else read_json(spark, path)
+    return read_csv(spark, path, splittable) if _FORMATS[suffix] == "csv" else store(read_json(spark, path), "records")
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read CSV with a header. Cells keep their white space, and an empty one is the empty string, never null.
+def read_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
+    """Read CSV with a header. Cells keep their white space, and an empty or missing one is the empty string.
 
-    Line breaks inside quotes mean that a file cannot be split among tasks. Turn ``multiline`` off to split
-    very large files that have none. Cells beyond the last named column are ignored.
+    Line breaks inside quotes mean that a file cannot be split among tasks. Declare files that have none
+    ``splittable`` to have many tasks share each. Raises ``ValueError`` rather than lose anything: for a filled
+    cell beyond the last column, a quote that is never closed, or a line break in quotes in a splittable file.
     """
     _first_file(spark, path)
-    # A quote is escaped by doubling it. Unless it is also its own escape's escape, NUL characters get lost.
-    quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-    table = spark.read.csv(path, header=True, multiLine=multiline, enforceSchema=False, **quoting)
-    if not table.columns:
+    options = _QUOTING | {"header": True, "multiLine": not splittable, "enforceSchema": False}
+    names = [identifier(name) for name in spark.read.options(**options).csv(path).columns]
+    if not names:
         raise ValueError(f"{path} has no header")
-    return table.selectExpr(*(f"coalesce({name}, '') AS {name}" for name in map(identifier, table.columns)))
+    if unclosed := _files_with_open_quotes(spark, path, splittable).first():
+        raise ValueError(f"{unclosed.file} has a quote that is not closed" + " on its line" * splittable)
+
+    raw = f"raw_{_END_MARK}"
+    reader = spark.read.options(**options, columnNameOfCorruptRecord=raw, unescapedQuoteHandling="RAISE_ERROR")
+    parsed = reader.csv(path, schema=", ".join(f"{name} string" for name in (*names, raw)))
+    cells = (F.expr(f"coalesce({name}, '') AS {name}") for name in names)
+    with _rejecting(f"{path} has a quote that is not closed at the end of its cell", "Unescaped quote"):
+        table = store(parsed.select(*cells, _has_surplus(raw, len(names)).alias(raw)), "records")
+    if too_long := table.where(raw).count():
+        raise ValueError(f"{path} has more cells than columns in {too_long} of its records")
+    return table.drop(raw)
 
 
 def read_count_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
@@ -61,38 +83,38 @@ def read_count_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFra
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read JSON objects, laid out as one array per file or as one object per line. Only lines can be split.
+    """Read JSON objects, as an object or array on each line or else as one array per file. Only lines can be split.
 
     Without a ``schema`` the columns are all keys that occur, and every value, even a nested one, is its text.
-    Malformed input raises an error rather than being skipped.
+    Spark would ignore whatever follows a line's or file's first value, so the executors first check the layout
+    of all files. Anything else, and malformed input, raises an error rather than being skipped.
     """
-    reader = spark.read.options(multiLine=holds_json_array(spark, path), mode="FAILFAST")
+    _first_file(spark, path)
+    complaint = f"{path} holds something other than JSON objects on lines of their own or in one array per file"
+    lines, text = _lines(spark, path).where(r"value RLIKE r'\S'"), F.col("value")
+    flat_object = text.rlike(r"\A\{[^}]*+\}\z")
+    in_arrays = lines.where(~(flat_object | _is_one_value(text))).count() > 0
+    if in_arrays:
+        # Looking at lines first saves loading a huge file of lines as a whole.
+        files = lines.groupBy("file").agg(F.bool_or(text.rlike(_OPENS_ARRAY)).alias("has_array"))
+        if files.where("NOT has_array").first() or read_json_lists(spark, path).where("items IS NULL").first():
+            raise ValueError(complaint)
+    reader = spark.read.options(multiLine=in_arrays, mode="FAILFAST")
     if schema is None:
-        try:
+        with _rejecting(complaint, "MALFORMED_RECORD", "INVALID_JSON", "Malformed records"):
             columns = reader.json(path, primitivesAsString=True).columns
-        except (Py4JJavaError, PySparkException) as error:
-            if not any(kind in str(error) for kind in ("MALFORMED_RECORD", "INVALID_JSON", "Malformed records")):
-                raise
-            raise ValueError(f"{path} holds something other than JSON objects") from error
         if not columns:
             raise ValueError(f"{path} holds no records")
         schema = ", ".join(f"{identifier(name)} string" for name in columns)
     return reader.json(path, schema=schema)
 
 
-def holds_json_array(spark: SparkSession, path: str) -> bool:
-    """Whether the JSON at ``path`` opens with an array.
-
-    Spark would take only the first object of a JSON Lines file that lies among arrays, so a folder that starts
-    with an array must hold nothing else.
-    """
-    heads = (Location(spark, file).head(4096).lstrip(_JSON_LEAD_IN) for file in _files(spark, path))
-    are_arrays = (head.startswith(b"[") for head in heads if head)
-    if not next(are_arrays, False):
-        return False
-    if not all(are_arrays):
-        raise ValueError(f"{path} mixes JSON arrays with other files")
-    return True
+def read_json_lists(spark: SparkSession, path: str) -> DataFrame:
+    """For each file that is not blank, its list's ``items`` as text, or null unless it holds exactly one list."""
+    _first_file(spark, path)
+    text = F.btrim("value", F.lit("﻿"))
+    items = F.when(text.rlike(_OPENS_ARRAY) & _is_one_value(text), F.from_json(text, "array<string>"))
+    return spark.read.text(path, wholetext=True).where(text.rlike(r"\S")).select(items.alias("items"))
 
 
 def write_csv(records: DataFrame, path: str) -> None:
@@ -102,6 +124,55 @@ def write_csv(records: DataFrame, path: str) -> None:
     )
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``value``, its ``file`` and a ``place`` that rises through the file."""
+    place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
+    return spark.read.text(path).selectExpr("_metadata.file_path AS file", place, "value")
+
+
+def _files_with_open_quotes(spark: SparkSession, path: str, within_lines: bool) -> DataFrame:
+    """The CSV files that end inside quotes, or of which any line does.
+
+    A line either keeps the state in which it starts, flips it, or settles it whatever it was. So a file's last
+    state is that of its last settling line, flipped by those that follow.
+    """
+    effects = _lines(spark, path).where(F.col("value").contains('"')).select(
+        "file",
+        "place",
+        F.col("value").rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
+        F.concat(F.lit('"'), "value").rlike(_ENDS_INSIDE_QUOTES).alias("stays_open"),
+    )
+    if within_lines:
+        return effects.where("opens").select("file").distinct()
+    last_settled = "max(if(opens = stays_open, place, NULL)) OVER (PARTITION BY file) AS settled"
+    deciding = effects.where("opens OR NOT stays_open").selectExpr("*", last_settled)
+    flips = aggregate(deciding.where("settled IS NULL OR place >= settled"), ["file"], flips="count_if(opens)")
+    return flips.where("flips % 2 = 1")
+
+
+def _has_surplus(raw: str, width: int) -> Column:
+    """Whether a record, whose ``raw`` text Spark keeps if it has too few or too many cells, has filled extra ones."""
+    marked = F.concat(F.rtrim(raw, F.lit(",\r\n")), F.lit(f",{_END_MARK}"))
+    cells = F.from_csv(marked, ", ".join(f"c{index} string" for index in range(width + 1)), _QUOTING)
+    return F.col(raw).isNotNull() & ~cells.cast("string").contains(_END_MARK)
+
+
+def _is_one_value(text: Column) -> Column:
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<string>")
+    return F.get(listed, 1).eqNullSafe(_END_MARK)
+
+
+@contextmanager
+def _rejecting(complaint: str, *signs: str) -> Iterator[None]:
+    """Turn a parser's failure that shows one of the ``signs`` into a ``ValueError``."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if not any(sign in str(error) for sign in signs):
+            raise
+        raise ValueError(complaint) from error
+
+
 def _files(spark: SparkSession, path: str) -> Iterator[str]:
     location = Location(spark, path)
     if not location.exists():

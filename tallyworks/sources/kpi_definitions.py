@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.sources.flat_files import holds_json_array
+from tallyworks.sources.flat_files import read_json_lists
 
 _SETTINGS = {"target": "double", "warning_pct": "double", "critical_pct": "double", "higher_is_better": "boolean"}
 _FIELDS = ("kpi_id", "name", "column", "column_name", "aggregation", *_SETTINGS)
@@ -33,11 +33,7 @@ def read_kpi_definitions(spark: SparkSession, path: str) -> DataFrame:
 
 def _list_items(spark: SparkSession, path: str) -> DataFrame:
     """Each item of a JSON list as text, so that one of the wrong shape cannot spoil the others."""
-    if holds_json_array(spark, path):
-        without_byte_order_mark = "btrim(value, '\ufeff')"
-        lists = spark.read.text(path, wholetext=True).selectExpr(
-            f"from_json({without_byte_order_mark}, 'array<string>') AS items"
-        )
-        if lists.where("items IS NULL").isEmpty():
-            return lists.selectExpr("posexplode(items) AS (index, item)")
-    raise ValueError(f"The KPI definitions in {path} must be a JSON list")
+    lists = read_json_lists(spark, path)
+    if not lists.selectExpr("bool_and(items IS NOT NULL)").first()[0]:
+        raise ValueError(f"The KPI definitions in {path} must be a JSON list")
+    return lists.selectExpr("posexplode(items) AS (index, item)")

@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from tallyworks.session import configured
 from tallyworks.sources.flat_files import read_csv, read_records, write_csv
+from tallyworks.sources.kpi_definitions import read_kpi_definitions
 from tallyworks.sources.publishing import write_json
 from tests.support import frame, tuples
 
@@ -55,10 +57,10 @@ def test_json_layouts_give_the_same_text_cells(spark, tmp_path, name, content):
     assert [tags and json.loads(tags) for _, tags in tuples(records, "name", "tags")] == [["a"], None]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_from_a_spreadsheet(spark, tmp_path, multiline):
+@pytest.mark.parametrize("splittable", [True, False])
+def test_csv_from_a_spreadsheet(spark, tmp_path, splittable):
     (tmp_path / "sheet.csv").write_bytes(b"\xef\xbb\xbfid,net.amount\r\n007, 1.50\r\n8\r\n")
-    records = read_csv(spark, str(tmp_path / "sheet.csv"), multiline)
+    records = read_csv(spark, str(tmp_path / "sheet.csv"), splittable)
     assert records.columns == ["id", "net.amount"]
     assert tuples(records) == [("007", " 1.50"), ("8", "")]
 
@@ -73,6 +75,10 @@ def test_csv_from_a_spreadsheet(spark, tmp_path, multiline):
         ("numbers.json", "[1, 2]", "other than JSON objects"),
         ("scalar.json", "42", "other than JSON objects"),
         ("cut.json", '{"a": 1}\n{"a": ', "other than JSON objects"),
+        ("joined.json", '{"a": 1}{"a": 2}', "other than JSON objects"),
+        ("listed.json", '{"a": {"b": 1}}, {"a": 2}', "other than JSON objects"),
+        ("two.json", '[\n{"a": 1}\n]\n[\n{"a": 2}\n]', "other than JSON objects"),
+        ("trailing.json", '[{"a": 1}]] {"a": 2}', "other than JSON objects"),
     ],
 )
 def test_unusable_files_are_rejected(spark, tmp_path, name, content, complaint):
@@ -95,3 +101,43 @@ def test_missing_files_and_empty_folders_are_rejected(spark, tmp_path):
     for path in (tmp_path, tmp_path / "absent.csv"):
         with pytest.raises(FileNotFoundError):
             read_records(spark, str(path))
+
+
+def test_arrays_on_lines_and_any_amount_of_leading_space_are_read_whole(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"a":1},{"a":2}]\n[{"a":3},{"a":4}]')
+    (tmp_path / "b.json").write_text("\n" * 5000 + '{"a":5}\n{"a":6, "b": "}{"}')
+    assert tuples(read_records(spark, str(tmp_path)), "a") == list(zip("123456"))
+    (tmp_path / "kpis.json").write_text(" " * 5000 + '[\n{"column": "a"}]')
+    assert tuples(read_kpi_definitions(spark, f"{tmp_path}/kpis.json"), "column_name") == [("a",)]
+
+
+# Made-up damage that a lenient parser would read without complaint, but not whole.
+@pytest.mark.parametrize("splittable", [True, False])
+@pytest.mark.parametrize(
+    ("records", "complaint"),
+    [
+        ("1,2\n1,250,7\n1,,7\n3\n", "more cells than columns in 2 of"),
+        ('1,"open\n2,x\n3,y\n', "quote that is not closed"),
+        ('1,"open\n2,"closed"\n', "quote that is not closed"),
+        ('"a\nb",1\n2,"c\nd"\n3,"open ""still\n', "quote that is not closed"),
+    ],
+)
+def test_csv_that_would_lose_cells_or_records_is_rejected(spark, tmp_path, records, complaint, splittable):
+    (tmp_path / "data.csv").write_text(f"a,b\n{records}")
+    with pytest.raises(ValueError, match=complaint):
+        read_records(spark, str(tmp_path), splittable)
+
+
+def test_bare_quotes_and_empty_surplus_cells_lose_nothing(spark, tmp_path):
+    (tmp_path / "data.csv").write_text('a,b\n5" disk,1,,\n"x\ny"\n')
+    assert tuples(read_records(spark, str(tmp_path))) == [('5" disk', "1"), ("x\ny", "")]
+    with pytest.raises(ValueError, match="not closed on its line"):
+        read_records(spark, str(tmp_path), splittable=True)
+
+
+def test_one_splittable_file_is_parsed_once_and_by_several_tasks(spark, tmp_path):
+    (tmp_path / "data.csv").write_text("a,b\n" + "".join(f'{n},"x,{n}"\n' for n in range(5000)))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        records = read_records(spark, str(tmp_path), splittable=True)
+    assert len(records.inputFiles()) > 3 and all(name.endswith(".parquet") for name in records.inputFiles())
+    assert tuples(records) == sorted((str(n), f"x,{n}") for n in range(5000))
