@@ -1,5 +1,6 @@
 """K-means segments on standardised measures."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,12 +14,13 @@ from tallyworks.functions.quoting import literal
 from tallyworks.models.examples import with_vector
 from tallyworks.session import map_concurrently
 
+logger = logging.getLogger(__name__)
+
 # Distances in standard deviations: where Spark's own iterations stop, and below which points are the same.
 _SETTLED = 0.01
 _SAME_POINT = 1e-9
 # The share of points that may still lie nearer to another cluster's mean than to their own.
 _MISPLACED = 0.01
-_MAX_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
@@ -26,12 +28,14 @@ class Clustering:
     """Points with their ``cluster``, the sum of their squared distances to the centres, and the silhouette.
 
     The silhouette runs from -1 to 1 and is higher the better the number of clusters suits the data.
+    ``converged`` is false if the iterations ran out while points were still changing clusters.
     """
 
     points: DataFrame
     sizes: list[int]
     squared_error: float
     silhouette: float | None
+    converged: bool
 
 
 def standardize(examples: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -44,32 +48,40 @@ def standardize(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     return examples.selectExpr(*(name for name in examples.columns if name not in features), *scaled)
 
 
-def cluster(points: DataFrame, features: Sequence[str], k: int, restarts: int = 3, seed: int = 42) -> Clustering:
+def cluster(
+    points: DataFrame, features: Sequence[str], k: int, restarts: int = 3, iterations: int = 100, seed: int = 42
+) -> Clustering:
     """The best of several k-means runs. All ``k`` clusters are used if there are that many distinct points."""
     differences = " OR ".join(f"min({x}) < max({x})" for x in features)
     n, varied = aggregate(points, [], n="count(*)", varied=differences).first()
     if not varied:
-        return Clustering(points.selectExpr("*", "0 AS cluster"), [n] if n else [], 0.0, None)
+        return Clustering(points.selectExpr("*", "0 AS cluster"), [n] if n else [], 0.0, None, True)
     vectors = with_vector(points, features)
     # The default solver fails when there are fewer distinct points than clusters.
     starts = [
-        KMeans(k=k, seed=seed + start, maxIter=_MAX_ITERATIONS, tol=_SETTLED, solver="row") for start in range(restarts)
+        KMeans(k=k, seed=seed + start, maxIter=iterations, tol=_SETTLED, solver="row") for start in range(restarts)
     ]
     models = map_concurrently(points.sparkSession, lambda start: start.fit(vectors), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
-    assigned, clusters = _settle(points, features, k, sorted(centre.tolist() for centre in best.clusterCenters()))
+    centres = sorted(centre.tolist() for centre in best.clusterCenters())
+    assigned, clusters, converged = _settle(points, features, k, centres, iterations)
+    if not converged:
+        logger.warning("The %d clusters had not settled after %d further iterations", k, iterations)
     evaluator = ClusteringEvaluator(predictionCol="cluster")
     return Clustering(
         points=assigned.select(*points.columns, "cluster"),
         sizes=[found.size for found in clusters],
         squared_error=sum(found.squared_error for found in clusters),
         silhouette=evaluator.evaluate(with_vector(assigned, features)) if len(clusters) > 1 else None,
+        converged=converged,
     )
 
 
-def _settle(points: DataFrame, features: Sequence[str], k: int, centres: list) -> tuple[DataFrame, list[Row]]:
+def _settle(
+    points: DataFrame, features: Sequence[str], k: int, centres: list, iterations: int
+) -> tuple[DataFrame, list[Row], bool]:
     """Check Spark's result, which usually passes at once, and go on until no cluster is missing or unsettled."""
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(iterations):
         assigned = points.withColumn("distances", _squared_distances(features, centres)).selectExpr(
             *points.columns,
             "array_min(distances) AS squared_distance",
@@ -80,14 +92,14 @@ def _settle(points: DataFrame, features: Sequence[str], k: int, centres: list) -
         if len(clusters) < k:
             widest = max(clusters, key=lambda found: found.reach)
             if widest.reach <= _SAME_POINT:
-                break
+                return assigned, clusters, True
             centres.append(widest.farthest)
             continue
         to_means = assigned.withColumn("distances", _squared_distances(features, centres))
         misplaced = to_means.where("distances[cluster] > array_min(distances)").count()
         if misplaced <= _MISPLACED * sum(found.size for found in clusters):
-            break
-    return assigned, clusters
+            return assigned, clusters, True
+    return assigned, clusters, False
 
 
 def _squared_distances(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:

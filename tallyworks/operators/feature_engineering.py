@@ -40,16 +40,6 @@ def with_time_features(rows: DataFrame, column: str, prefix: str = "") -> DataFr
     )
 
 
-def one_hot_expressions(rows: DataFrame, column: str, width: int) -> dict[str, str]:
-    """SQL indicators ``<column>_<index>`` for the ``width`` commonest values of a column, found in a scan now.
-
-    Any other value, and null, has zeros in all of them. The expressions can be kept and applied to new rows.
-    """
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-    commonest = counts.orderBy(F.desc("count"), column).take(width)
-    return {f"{column}_{index}": f"double({column} <=> {literal(row[0])})" for index, row in enumerate(commonest)}
-
-
 def with_category_statistics(
     rows: DataFrame, column: str, label: str, row_id: str, smoothing: float = 20.0
 ) -> DataFrame:

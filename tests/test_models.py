@@ -17,6 +17,8 @@ from tallyworks.sources.run_log import read_runs
 from tests.support import frame, tuples
 
 ACCOUNTS = 600
+SMALL_SEARCH = training.ModelSearch(folds=3, trees=30, boosting_rounds=15)
+TINY_SEARCH = training.ModelSearch(folds=2, trees=20, boosting_rounds=3)
 
 
 class Export:
@@ -51,11 +53,11 @@ def design(x):
     return np.column_stack([np.ones(len(x)), (x - x.mean(axis=0)) / np.where(x.std(axis=0) > 0, x.std(axis=0), 1)])
 
 
-def logistic_fit(x, y):
+def logistic_fit(x, y, counts=1):
     weights = np.zeros(x.shape[1])
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ weights))
-        weights += np.linalg.lstsq(x.T * (p * (1 - p)) @ x, x.T @ (y - p))[0]
+        weights += np.linalg.lstsq(x.T * (counts * p * (1 - p)) @ x, x.T @ (counts * (y - p)))[0]
     return weights
 
 
@@ -130,14 +132,14 @@ def test_the_forest_finds_the_feature_that_drives_churn(spark, export):
 
 def test_the_logistic_model_is_kept_where_the_truth_is_linear(spark, export, tmp_path):
     out, log = f"{tmp_path}/out", f"{tmp_path}/log"
-    comparison = training.model_selection(spark, export.folder, output_dir=out, log_dir=log)
+    comparison = training.model_selection(spark, export.folder, SMALL_SEARCH, output_dir=out, log_dir=log)
     assert tuples(comparison, "complexity", "model", "n", "selected") == [
-        (1, "logistic", ACCOUNTS, True),
-        (2, "forest", ACCOUNTS, False),
-        (3, "boosted", ACCOUNTS, False),
+        (1, "logistic", ACCOUNTS + 2, True),
+        (2, "forest", ACCOUNTS + 2, False),
+        (3, "boosted", ACCOUNTS + 2, False),
     ]
     assert all(auc > 0.75 for (auc,) in tuples(comparison, "auc"))
-    assert read_runs(spark, log).select("parameters.model", "parameters.fold").distinct().count() == 9
+    assert read_runs(spark, log).select("parameters.model", "parameters.fold").dropna().distinct().count() == 9
 
     schema = ", ".join([*(f"{name} double" for name in MEASURES), "plan_tier string", "region string"])
     newcomers = frame(spark, schema, [(1000, 1000, logins, *[1000] * 6, "unheard of", None) for logins in (985, 1015)])
@@ -145,6 +147,73 @@ def test_the_logistic_model_is_kept_where_the_truth_is_linear(spark, export, tmp
     assert tuples(saved.transform(newcomers), "logins_30d", "prediction") == [(985, 1), (1015, 0)]
 
 
+def write_accounts(folder, measures, churned, **more):
+    """An export of made-up accounts from a matrix of measures, their outcomes and further columns."""
+    blank = [None] * len(churned)
+    columns = dict(zip(MEASURES, measures.T)) | {"churned": churned, "plan_tier": blank, "region": blank} | more
+    cells = {name: [None if value is None else str(value) for value in values] for name, values in columns.items()}
+    arrays = {name: pa.array(values, pa.string()) for name, values in cells.items()}
+    Path(folder).mkdir(exist_ok=True)
+    pq.write_table(pa.table({"row_id": range(len(churned))} | arrays), f"{folder}/account_export.parquet")
+    return str(folder)
+
+
+def test_a_tree_model_wins_where_the_truth_is_not_linear(spark, tmp_path):
+    x = np.random.default_rng(3).normal(size=(800, 9)) + 100
+    folder = write_accounts(tmp_path, x, (np.abs(x[:, 0] - 100) > 0.7).astype(int))
+    assert training.model_selection(spark, folder, TINY_SEARCH).where("selected").first().model != "logistic"
+
+
+def test_a_saved_model_has_learned_a_rare_category_and_scores_any_account(spark, tmp_path):
+    regions = ["rare" if index < 16 else f"r{index % 14}" for index in range(800)]
+    x = np.random.default_rng(4).normal(size=(800, 9))
+    folder = write_accounts(tmp_path, x, [*(int(region == "rare") for region in regions[:-1]), "n/a"], region=regions)
+    scores = training.churn_scoring(spark, folder, TINY_SEARCH, f"{tmp_path}/out", f"{tmp_path}/log")
+    assert tuples(scores, "label", "prediction") == [(None, 0), *[(0, 0)] * 783, *[(1, 1)] * 16]
+    assert read_runs(spark, f"{tmp_path}/log").where("name = 'churn_model'").first().metrics["auc"] > 0.99
+
+    newcomers = write_accounts(tmp_path / "new", np.full((2, 9), None), [None] * 2, region=["rare", "unheard of"])
+    scores = training.score_accounts(spark, newcomers, f"{tmp_path}/out/model")
+    assert tuples(scores, "row_id", "prediction", "unlabelled") == [(0, 1, True), (1, 0, True)]
+
+
+def test_the_forests_ranking_does_not_depend_on_how_the_input_is_laid_out(spark, export, tmp_path):
+    accounts = spark.read.parquet(f"{export.folder}/account_export.parquet")
+    accounts.repartition(23).write.parquet(f"{tmp_path}/account_export.parquet")
+    rankings = [tuples(training.forest_importance(spark, folder, trees=10)) for folder in (export.folder, tmp_path)]
+    assert rankings[0] == rankings[1]
+
+
+def test_class_weights_give_the_weighted_likelihoods_maximum_and_more_recall(spark, tmp_path):
+    dice = np.random.default_rng(6)
+    x, train = dice.normal(size=(1000, 10)), np.arange(1000) % 5 > 0
+    y = (x[:, 0] - 2.5 > dice.logistic(size=1000)).astype(int)
+    folder = write_accounts(tmp_path, x[:, 1:], y, lead_score=x[:, 0], converted=y)
+    found = training.weighted_conversion_model(spark, folder, f"{tmp_path}/log")
+    _, held_out, _, weights, probabilities, _ = np.array(tuples(found), float).T
+
+    expected = (800 / 2 / np.bincount(y[train]))[y[train]]
+    assert np.array_equal(held_out, np.isnan(weights)) and weights[train] == pytest.approx(expected)
+    fit = logistic_fit(design(x)[train], y[train], expected)
+    assert probabilities == pytest.approx(1 / (1 + np.exp(-design(x) @ fit)), abs=1e-3)
+    metrics = read_runs(spark, f"{tmp_path}/log").first().metrics
+    assert metrics["held_out_recall"] > metrics["unweighted_held_out_recall"]
+    assert metrics["positive_share"] == pytest.approx(y[train].mean())
+
+
+def test_shuffling_the_feature_that_drives_churn_costs_what_it_does_in_memory(spark, export):
+    x, held_out, dice = design(export.x), export.ids % 5 == 0, np.random.default_rng(7)
+    weights, labels = logistic_fit(x[~held_out], export.churned[~held_out]), export.churned[held_out]
+    scores, logins = x[held_out] @ weights, x[held_out, 3] * weights[3]
+    shuffled = np.mean([roc_area(labels, scores - logins + dice.permutation(logins)) for _ in range(200)])
+
+    found = {row.feature: row for row in training.permutation_importance(spark, export.folder).collect()}
+    first = found["logins_30d"]
+    assert (first.rank, first.n_held_out, found["tickets"].importance) == (1, 120, pytest.approx(0))
+    assert first.baseline_auc == pytest.approx(roc_area(labels, scores), abs=0.002)
+    assert first.baseline_auc - first.importance == pytest.approx(shuffled, abs=0.07)
+
+
 def test_a_more_complex_model_is_kept_only_if_it_is_clearly_better(spark):
     others = [name for name in (*classification.METRICS, "baseline_accuracy", "train_auc", "gap_auc") if name != "auc"]
     areas = frame(spark, "model string, auc double", [("simple", 0.7), ("middle", 0.895), ("complex", 0.9)])
@@ -186,7 +255,14 @@ def test_the_silhouette_peaks_at_the_true_number_of_groups(spark, tmp_path):
     pq.write_table(pa.table({"row_id": range(120)} | cells), tmp_path / "account_export.parquet")
     scores = training.cluster_count_scores(spark, str(tmp_path), largest_k=5)
     best = max(scores.collect(), key=lambda row: row.silhouette)
-    assert (best.k, best.smallest) == (3, 40)
+    assert (best.k, best.smallest, best.is_best, best.best_at_edge, best.converged) == (3, 40, True, False, True)
+    cut_short = training.cluster_count_scores(spark, str(tmp_path), largest_k=2, restarts=1)
+    assert tuples(cut_short, "k", "best_at_edge") == [(2, True)]
+
+
+def test_clusters_that_have_not_settled_say_so(spark):
+    points = frame(spark, "x double", zip(np.random.default_rng(2).exponential(size=2000).tolist()))
+    assert not clustering.cluster(points, ["x"], k=8, restarts=1, iterations=1).converged
 
 
 @pytest.mark.parametrize("size", [0, 1])
@@ -197,3 +273,5 @@ def test_too_few_accounts_give_plain_results_rather_than_errors(spark, tmp_path,
     assert tuples(training.forest_importance(spark, folder), "importance", "n_train") == [(0, size)] * 9
     assert tuples(training.feature_elimination(spark, folder), "rank", "feature") == list(enumerate(MEASURES[::-1], 1))
     assert training.model_selection(spark, folder).where("adequate").isEmpty()
+    assert tuples(training.churn_scoring(spark, folder), "probability", "prediction") == [(None, None)] * (size + 2)
+    assert tuples(training.permutation_importance(spark, folder), "importance", "baseline_auc") == [(None, None)] * 9
