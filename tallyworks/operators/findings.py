@@ -1,12 +1,16 @@
 """Threshold rules that turn a table of figures into a prioritised list of things to act on."""
 
 import operator
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.impact import impact_summary
+from tallyworks.operators.population import Population
+from tallyworks.scratch import materialize
+
 PRIORITIES = ("critical", "high", "medium")
 
 
@@ -17,7 +21,7 @@ class Rule:
     category: str
     priority: str
     metric: str
-    fires: Callable[[Column, float], Column]
+    fires: Callable[[Column, Column], Column]
     threshold: float
     finding: str
     recommendation: str
@@ -72,23 +76,54 @@ STANDARD_RULES = (
 )
 
 
+def with_thresholds(thresholds: Mapping[str, float], rules: Sequence[Rule] = STANDARD_RULES) -> list[Rule]:
+    """The rules with other thresholds for some categories. An unknown category raises ``ValueError``."""
+    if unknown := set(thresholds) - {rule.category for rule in rules}:
+        raise ValueError(f"There are no rules for {', '.join(sorted(unknown))}")
+    return [replace(rule, threshold=thresholds.get(rule.category, rule.threshold)) for rule in rules]
+
+
 def apply_rules(figures: DataFrame, by: Sequence[str] = (), rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """One row per row of ``figures`` and rule that fires on it, ranked by priority and then as listed.
 
     A metric that is null or absent reads as 0, so a rule about too little of something fires without data.
+    That suits one overall row. Figures of segments should bring two more columns: ``<metric>_basis``, the users
+    behind the metric, is shown as ``basis``, and no rule fires on a basis of 0; ``<metric>_scale`` multiplies
+    the threshold of a metric that grows with the size of the segment.
     """
+
+    def column(name: str, default: float | None) -> Column:
+        return F.col(name) if name in figures.columns else F.lit(default)
+
     hits = []
     for rule in sorted(rules, key=lambda rule: PRIORITIES.index(rule.priority)):
-        value = F.zeroifnull(rule.metric).cast("double") if rule.metric in figures.columns else F.lit(0.0)
+        value = F.zeroifnull(column(rule.metric, 0)).cast("double")
+        threshold = column(f"{rule.metric}_scale", 1) * float(rule.threshold)
+        basis = column(f"{rule.metric}_basis", None).cast("bigint")
         hit = F.struct(
             F.lit(rule.priority).alias("priority"),
             F.lit(rule.category).alias("category"),
             F.lit(rule.metric).alias("metric"),
             value.alias("value"),
-            F.lit(float(rule.threshold)).alias("threshold"),
+            threshold.alias("threshold"),
+            basis.alias("basis"),
             F.format_string(rule.finding, value).alias("finding"),
             F.lit(rule.recommendation).alias("recommendation"),
         )
-        hits.append(F.when(rule.fires(value, rule.threshold), hit))
+        hits.append(F.when(rule.fires(value, threshold) & ~basis.eqNullSafe(0), hit))
     fired = figures.select(*by, F.posexplode(F.array_compact(F.array(*hits))).alias("position", "hit"))
-    return fired.selectExpr(*by, "position + 1 AS rank", "hit.*")
+    findings = fired.selectExpr(*by, "position + 1 AS rank", "hit.*")
+    return findings if any(name.endswith("_basis") for name in figures.columns) else findings.drop("basis")
+
+
+def segment_findings(population: Population, segment: str, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """The rules applied to each value of a snapshot column, leaving out those that would rest on an empty cohort.
+
+    The threshold on ``daily_adds`` is meant for a whole channel. A segment's ``connections_per_day`` are held
+    against its share, by members, of that threshold over all channels.
+    """
+    figures = materialize(impact_summary(population, segment, with_email=False, with_bases=True))
+    share = F.try_divide("members", figures.agg(F.sum("members")).scalar())
+    scaled = figures.withColumn("connections_per_day_scale", share * len(population.settings.channels))
+    own = [replace(rule, metric="connections_per_day") if rule.metric == "daily_adds" else rule for rule in rules]
+    return apply_rules(scaled, [segment, "members"], own)

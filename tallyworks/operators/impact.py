@@ -145,13 +145,23 @@ _HEADLINE_TRAITS = (
     "segmented_lately",
     "segmented_earlier",
 )
+# The rates from which each figure that a rule can fire on is made.
+_FIGURE_RATES = {
+    "segment_lift": ("segment_treated", "segment_untreated"),
+    "disconnect_reduction": ("disconnect_segmenters", "disconnect_others"),
+    "upgrade_multiplier": ("upgrade_segmenters", "upgrade_others"),
+    "member_conversion": ("member_conversion",),
+}
 
 
-def impact_summary(population: Population, segment: str | None = None, with_email: bool = True) -> DataFrame:
+def impact_summary(
+    population: Population, segment: str | None = None, with_email: bool = True, with_bases: bool = False
+) -> DataFrame:
     """The headline figures of all the comparisons above, in one row or one per value of a snapshot column.
 
-    An empty cohort has a rate of 0. ``daily_adds`` is the users' mean number of new connections over the
-    last seven days. ``with_email=False`` leaves out ``email_lift`` and saves the scan of all sends.
+    An empty cohort has a rate of 0. ``connections_per_day`` is the users' mean number of new connections to all
+    channels over the last seven days. ``with_email=False`` leaves out ``email_lift`` and saves the scan of all
+    sends. ``with_bases`` adds ``<figure>_basis``, the size of the smallest cohort that a figure rests on.
     """
     if with_email:
         users = population.users(*_HEADLINE_TRAITS, "tried_email")
@@ -160,20 +170,25 @@ def impact_summary(population: Population, segment: str | None = None, with_emai
     by = [segment] if segment else []
     if segment:
         users = population.with_snapshot(users.where("member OR free OR could_upgrade"), segment)
+    cohorts = {figure: [_HEADLINE_RATES[name][1] for name in names] for figure, names in _FIGURE_RATES.items()}
+    cohorts = cohorts | {"connections_per_day": ["member"]} if with_bases else {}
+    bases = {f"{figure}_basis": F.array(*(F.count_if(F.expr(one)) for one in cohorts[figure])) for figure in cohorts}
     rates = users.groupBy(*by).agg(
         F.expr("count_if(member) AS members"),
-        F.expr("sum(connections_7d) / 7 AS daily_adds"),
+        F.expr("sum(connections_7d) / 7 AS connections_per_day"),
+        *(F.array_min(sizes).alias(name) for name, sizes in bases.items()),
         *(_share(*definition).alias(name) for name, definition in _HEADLINE_RATES.items()),
     )
-    summary = rates.fillna(0.0, ["daily_adds", *_HEADLINE_RATES]).select(
+    summary = rates.fillna(0.0, ["connections_per_day", *_HEADLINE_RATES]).select(
         *by,
         "members",
-        "daily_adds",
+        "connections_per_day",
         lift("segment_treated", "segment_untreated").alias("segment_lift"),
         lift("email_treated", "email_untreated").alias("email_lift"),
         reduction("disconnect_others", "disconnect_segmenters").alias("disconnect_reduction"),
         lift("upgrade_segmenters", "upgrade_others").alias("upgrade_multiplier"),
         "member_conversion",
         "treated_conversion",
+        *bases,
     )
     return summary if with_email else summary.drop("email_lift")

@@ -1,6 +1,6 @@
 """Who the users are and what they did: the per-user facts behind every cohort analysis.
 
-Facts from any number of tables are gathered without a join. Each table is filtered and cut down to the
+Facts from any number of tables are gathered in one shuffle. Each table is filtered and cut down to the
 needed values, the results are stacked, and one aggregation reduces them to a row per user. That aggregation
 starts before the shuffle, so a user with a third of all rows sends one row from each task.
 """
@@ -10,14 +10,18 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, union_all
 from tallyworks.functions.quoting import literal
+from tallyworks.operators.joins import prefilter
 from tallyworks.settings import DEFAULT_SETTINGS, ReportSettings
 
 # Traits that say whether a user has adopted a feature, and whether they use an add-on product.
 FEATURES = ("segment", "email", "automation", "sms")
 PRODUCTS = ("automation", "sms", "txn", "chat")
+# The largest tables, where it pays to drop other users' rows before the shuffle.
+_ACTIVITY_TABLES = ("feature_actions", "message_sends")
 
 
 @dataclass(frozen=True)
@@ -34,8 +38,19 @@ class Trait:
     reduce: str = "max"
 
 
-def user_traits(tables: Mapping[str, DataFrame], traits: Mapping[str, Trait]) -> DataFrame:
-    """One row per user who has a row for any of the traits, with one column per trait."""
+def probable_users(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of all ``users`` and of a few others, picked without a shuffle by a bitmap of fixed size."""
+    rows, users = (side.withColumn("_user", F.col("user_id").try_cast("bigint")) for side in (rows, users))
+    return prefilter(rows, users, "_user").drop("_user")
+
+
+def user_traits(
+    tables: Mapping[str, DataFrame], traits: Mapping[str, Trait], among: DataFrame | None = None
+) -> DataFrame:
+    """One row per user who has a row for any of the traits, with one column per trait.
+
+    Given ``among``, most users who are not in it are dropped before the shuffle.
+    """
     evidence = []
     for table in dict.fromkeys(trait.table for trait in traits.values()):
         own = {name: trait for name, trait in traits.items() if trait.table == table}
@@ -46,7 +61,8 @@ def user_traits(tables: Mapping[str, DataFrame], traits: Mapping[str, Trait]) ->
         name: f"{trait.reduce}({name})" if trait.value else f"coalesce(bool_or({name}), false)"
         for name, trait in traits.items()
     }
-    return aggregate(union_all(evidence), ["user_id"], **reduced)
+    stacked = union_all(evidence)
+    return aggregate(stacked if among is None else probable_users(stacked, among), ["user_id"], **reduced)
 
 
 def is_connection_to(channels: Iterable[str], settings: ReportSettings) -> str:
@@ -169,15 +185,16 @@ class Population:
         """Every tracked connection row, repeated, deleted and userless ones too."""
         return tracked_connections(self.tables["connections"], self.settings)
 
-    def users(self, *traits: str) -> DataFrame:
-        """One row per user with these traits. Users who have none of them may be absent."""
+    def users(self, *traits: str, among: DataFrame | None = None) -> DataFrame:
+        """One row per user with these traits. Users who have none of them, or are not ``among``, may be absent."""
         if self._stored is not None:
             return self._stored.select("user_id", *dict.fromkeys(traits))
-        return user_traits(self.tables, {name: self.traits[name] for name in traits})
+        return user_traits(self.tables, {name: self.traits[name] for name in traits}, among)
 
     def members(self, *traits: str) -> DataFrame:
         """One row per user who ever connected to a tracked channel."""
-        return self.users("member", *traits).where("member")
+        reads_activity = any(self.traits[name].table in _ACTIVITY_TABLES for name in traits)
+        return self.users("member", *traits, among=self.connections() if reads_activity else None).where("member")
 
     def channel_members(self, *traits: str) -> DataFrame:
         """One row per member and ``channel``, with the day on which they ``last_connected`` to it."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.frames import aggregate
 from tallyworks.functions.periods import week_start
 from tallyworks.functions.ratios import rate
-from tallyworks.operators.population import Population
+from tallyworks.operators.population import Population, probable_users
 
 # Bands of a connection's lifetime in days. The first also takes deletions dated before the connection.
 LIFETIME_BANDS = {
@@ -36,9 +36,15 @@ def with_measured_weeks(members: DataFrame, offsets: Sequence[int]) -> DataFrame
 
 
 def weekly_retention(population: Population) -> DataFrame:
-    """The size of each weekly cohort and how many of its users were active exactly so many weeks later."""
-    offsets = population.settings.retention_weeks
-    active = population.tables["user_week"].where("wau").select("user_id", "week").distinct()
+    """The size of each weekly cohort and how many of its users were active exactly so many weeks later.
+
+    The first and last cohort are looked up now, so that the scan of all activity can skip the other weeks.
+    """
+    offsets, connections = population.settings.retention_weeks, population.connections()
+    cohort_week = week_start("connected_on")
+    first, last = connections.agg(F.min(cohort_week) + 7 * offsets[0], F.max(cohort_week) + 7 * offsets[-1]).first()
+    active = population.tables["user_week"].where(F.col("wau") & F.col("week").between(first, last))
+    active = probable_users(active.select("user_id", "week"), connections).distinct()
     measured = with_measured_weeks(cohort_members(population), offsets)
     return aggregate(
         measured.join(active.withColumn("wau", F.lit(True)), ["user_id", "week"], "left"),

@@ -1,9 +1,10 @@
 """The effect of the feature under study, and what to do about it."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators import impact
-from tallyworks.operators.findings import apply_rules
+from tallyworks.operators import findings, impact
 from tallyworks.plans.inputs import load_population
 from tallyworks.settings import DEFAULT_SETTINGS, ReportSettings
 
@@ -58,18 +59,22 @@ def treatment_significance(
 
 
 def rule_findings(
-    spark: SparkSession, warehouse_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    warehouse_dir: str,
+    settings: ReportSettings = DEFAULT_SETTINGS,
+    thresholds: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Prioritised findings for each industry, from threshold rules on its headline figures.
 
-    The number of ``members`` stands beside each finding, because the figures of a small industry are noisy.
+    Each finding shows its ``basis``, the smallest cohort behind it, because figures of a few users are noisy.
+    ``thresholds`` replaces those of the rules for adoption, growth, conversion, upsell or retention.
     """
     population = load_population(spark, warehouse_dir, settings)
-    return apply_rules(impact.impact_summary(population, "industry", with_email=False), ["industry", "members"])
+    return findings.segment_findings(population, "industry", findings.with_thresholds(thresholds or {}))
 
 
 def impact_summary(
     spark: SparkSession, warehouse_dir: str, settings: ReportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The headline figures of the weekly report for each country, to show where the feature works."""
+    """The weekly report's impact figures and the pace of new connections, for each country."""
     return impact.impact_summary(load_population(spark, warehouse_dir, settings), "country")

@@ -110,7 +110,7 @@ HEADLINE_FIGURES = f"""
 
 IMPACT_SUMMARY = f"""
 WITH {STUDIED_USERS}
-SELECT country, {count_if("member")} AS members, sum(adds) / 7 AS daily_adds, {HEADLINE_FIGURES},
+SELECT country, {count_if("member")} AS members, sum(adds) / 7 AS connections_per_day, {HEADLINE_FIGURES},
        coalesce({share("converted", "free AND treated AND NOT member", 2)}, 0) AS treated_conversion
 FROM studied LEFT JOIN (SELECT DISTINCT user_id, country FROM snapshot) USING (user_id) GROUP BY 1"""
 
@@ -118,12 +118,20 @@ FROM studied LEFT JOIN (SELECT DISTINCT user_id, country FROM snapshot) USING (u
 FIRED_RULES = f"""
 WITH {STUDIED_USERS},
 figures AS (
-    SELECT industry, sum(adds) / 7 AS daily_adds, {HEADLINE_FIGURES}
+    SELECT industry, sum(adds) / 7 AS connections_per_day, {HEADLINE_FIGURES}, {count_if("member")} AS members,
+           {count_if("member AND free")} AS free_members, least({count_if(_TREATED)}, {count_if(_UNTREATED)}) AS arm,
+           least({count_if("could_upgrade AND segmented_earlier")},
+                 {count_if("could_upgrade AND NOT segmented_earlier")}) AS upgraders,
+           least({count_if("member AND paying AND segmented_lately")},
+                 {count_if("member AND paying AND NOT segmented_lately")}) AS payers
     FROM studied LEFT JOIN (SELECT DISTINCT user_id, industry FROM snapshot) USING (user_id) GROUP BY 1),
-rules(place, metric, priority, below, threshold) AS (VALUES
-    (1, 'member_conversion', 'critical', true, 5), (2, 'segment_lift', 'high', false, 2),
-    (3, 'daily_adds', 'high', true, 30), (4, 'upgrade_multiplier', 'medium', false, 2),
-    (5, 'disconnect_reduction', 'medium', false, 20))
-SELECT industry, row_number() OVER (PARTITION BY industry ORDER BY place) AS rank, priority, metric, value
-FROM figures UNPIVOT (value FOR metric IN (COLUMNS(* EXCLUDE (industry)))) JOIN rules USING (metric)
-WHERE below = (value < threshold)"""
+rules(industry, place, metric, value, basis, priority, below, threshold) AS (
+    SELECT industry, 1, 'member_conversion', member_conversion, free_members, 'critical', true, 5 FROM figures
+    UNION ALL SELECT industry, 2, 'segment_lift', segment_lift, arm, 'high', false, 2 FROM figures
+    UNION ALL SELECT industry, 3, 'connections_per_day', connections_per_day, members, 'high', true,
+                     members / sum(members) OVER () * 2 * 30 FROM figures
+    UNION ALL SELECT industry, 4, 'upgrade_multiplier', upgrade_multiplier, upgraders, 'medium', false, 2 FROM figures
+    UNION ALL SELECT industry, 5, 'disconnect_reduction', disconnect_reduction, payers, 'medium', false, 20
+              FROM figures)
+SELECT industry, row_number() OVER (PARTITION BY industry ORDER BY place) AS rank, priority, metric, value, basis
+FROM rules WHERE basis > 0 AND below = (value < threshold)"""

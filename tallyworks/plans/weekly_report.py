@@ -1,5 +1,6 @@
 """The weekly channel report: every section, the checks on them, the headline figures and the findings."""
 
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyworks.frames import union_all
 from tallyworks.operators import audience, channels, checks, funnels, impact, retention
 from tallyworks.operators.findings import apply_rules
-from tallyworks.operators.population import Population
+from tallyworks.operators.population import Population, is_connection_to
 from tallyworks.plans.inputs import SOURCE_TABLES, load_population
 from tallyworks.scratch import scratch_folder
 from tallyworks.session import map_concurrently
@@ -100,20 +101,29 @@ def read_section(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
 
 
 def _stored_population(population: Population) -> Population:
-    """Reduce the large tables once to the traits of the users that any section looks at.
+    """Reduce the large tables once to what the sections look at: users' traits, connections and this snapshot.
 
     Most sections want only the members, so those are stored together and the rest can be skipped.
     """
+    settings, spark = population.settings, population.spark
     relevant = population.users(*population.traits).where("member OR free OR could_upgrade")
-    stored = write_table(relevant.sortWithinPartitions("member"), scratch_folder(population.spark, "traits"))
-    return Population(population.tables, population.settings, stored)
+    compared = is_connection_to((*settings.channels, *settings.comparison_channels), settings)
+    parts = {
+        "traits": relevant.sortWithinPartitions("member"),
+        "connections": population.tables["connections"].where(compared),
+        "user_month": population.snapshot().distinct(),
+    }
+    written = map_concurrently(spark, lambda name: write_table(parts[name], scratch_folder(spark, name)), parts)
+    stored = dict(zip(parts, written))
+    return Population(ChainMap(stored, population.tables), settings, stored["traits"])
 
 
 def _headline(population: Population) -> DataFrame:
     """The impact figures, with the seven-day mean of the slowest-growing channel as ``daily_adds``."""
     velocity = channels.growth_velocity(population).where(F.col("day") == population.settings.report_date)
     slowest = velocity.agg(F.when(F.count("*") == len(population.settings.channels), F.min("avg_7d")).otherwise(0.0))
-    return impact.impact_summary(population).withColumn("daily_adds", slowest.scalar())
+    figures = impact.impact_summary(population).drop("connections_per_day")
+    return figures.select("members", slowest.scalar().alias("daily_adds"), *figures.drop("members").columns)
 
 
 def _validate(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -69,6 +69,19 @@ def test_a_rerun_replaces_the_report_and_a_stopped_run_leaves_it_alone(spark, aw
     assert report["check_summary"] == {"checks": 2, "failures": 0, "warnings": 1, "passed": True}
 
 
+def test_the_sections_share_one_reduced_copy_of_connections_and_snapshots(spark, awkward_dir, monkeypatch):
+    def compute(population):
+        for section in SECTIONS.values():
+            read.update(Path(name).stem for name in section.compute(population).inputFiles() if awkward_dir in name)
+        raise InterruptedError
+
+    read = set()
+    monkeypatch.setattr(weekly_report, "SECTIONS", {"all": Section(compute)})
+    with pytest.raises(InterruptedError):
+        weekly_channel_report(spark, awkward_dir)
+    assert read == {"users", "purchases", "user_week"}
+
+
 def test_a_missing_column_is_an_error_rather_than_a_column_of_nulls(spark, tmp_path):
     folder = write_awkward_warehouse(tmp_path, seed=1, size=2)
     pq.write_table(pq.read_table(tmp_path / "user_week.parquet").drop_columns("wau"), tmp_path / "user_week.parquet")
