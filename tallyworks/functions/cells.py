@@ -54,3 +54,9 @@ def to_outcome(name: str) -> Column:
     """The cell as the integer 0 or 1 if it is one of those numbers, however spelt, else null."""
     position = F.array_position(F.expr("array(0D, 1D)"), to_number(name))
     return F.get(F.expr("array(NULL, 0, 1)"), position.cast("int"))
+
+
+def to_date(name: str) -> Column:
+    """The cell as a date if it is a real one, written exactly as yyyy-mm-dd, else null."""
+    cell = F.col(identifier(name)).cast("string")
+    return F.when(cell.rlike(r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), cell.try_cast("date"))

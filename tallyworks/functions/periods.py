@@ -15,6 +15,14 @@ _PERIOD_STARTS = {
     "yearly": "trunc(date({0}), 'year')",
 }
 GRAINS = tuple(_PERIOD_STARTS)
+# The length of each period that is made of whole days.
+PERIOD_LENGTHS = {
+    "daily": "1 day",
+    "weekly": "7 days",
+    "monthly": "1 month",
+    "quarterly": "3 months",
+    "yearly": "1 year",
+}
 
 
 def period_start(name: str, grain: str) -> Column:

@@ -1,5 +1,6 @@
-"""Distinct users per day, week and month."""
+"""Distinct users per day, week and month, and how they move through an ordered funnel."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from tallyworks.frames import aggregate
 from tallyworks.functions.periods import month_start
 from tallyworks.functions.sketches import distinct_estimate, distinct_sketch
+from tallyworks.operators.joins import hot_keys, salted_join
+from tallyworks.operators.ordering import exact_quantiles
+from tallyworks.scratch import materialize
 
 TRAILING_DAYS = {"dau": 1, "wau": 7, "mau": 30}
 
@@ -23,6 +27,36 @@ def visitor_conversion(events: DataFrame, goal: str = "purchase") -> DataFrame:
     return days.selectExpr("*", "converted / visitors AS conversion_rate")
 
 
+def ordered_funnel(events: DataFrame, steps: Mapping[str, str], hours: int = 24) -> DataFrame:
+    """Per day, how many users take each of the ``steps`` (a column name and an ``event_type``) in turn.
+
+    A user enters once a day, at that day's first event of the first step. Each later step is their earliest such
+    event strictly after the step before, at most ``hours`` after the entry. ``median_seconds`` is the exact median
+    time from the entry to the last step. An event is only matched with the entries of the few days that it can
+    serve, in a salted join, so a very busy user's events are neither paired with each other nor gathered.
+    """
+    known = events.dropna(subset=["user_id", "ts"])
+    (entry, entry_type), *later = steps.items()
+    visit = F.expr("struct(user_id, date(ts) AS day) AS visit")
+    reached, before = aggregate(known.where(F.col("event_type") == entry_type), [visit], **{entry: "min(ts)"}), entry
+    days_back = F.explode(F.sequence(F.lit(0), F.lit(math.ceil(hours / 24)))).alias("back")
+    candidates = known.where(F.col("event_type").isin([kind for _, kind in later])).select("*", days_back)
+    candidates = candidates.selectExpr("struct(user_id, date(ts) - back AS day) AS visit", "event_type", "ts")
+    hot = hot_keys(candidates, "visit")
+    for name, kind in later:
+        reached = materialize(reached)
+        in_time = F.expr(f"ts > {before} AND ts <= {entry} + INTERVAL {hours:d} HOURS")
+        moments = candidates.where(F.col("event_type") == kind).distinct()
+        matches = salted_join(moments, reached, "visit", hot, "ts", "semi", in_time)
+        reached, before = reached.join(aggregate(matches, ["visit"], **{name: "min(ts)"}), "visit", "left"), name
+
+    seconds = f"timestampdiff(MICROSECOND, {entry}, {before}) / 1e6 AS number"
+    counted = {name: f"count({name})" for name in steps}
+    durations = materialize(aggregate(reached, [F.col("visit.day"), F.expr(seconds)], **counted))
+    medians = exact_quantiles(durations.withColumn("occurrences", F.col(before)), ["day"], {"median_seconds": 0.5})
+    return aggregate(durations, ["day"], **{name: f"sum({name})" for name in steps}).join(medians, "day", "left")
+
+
 def stickiness(activity: DataFrame) -> DataFrame:
     """Exact daily active users over the active users of that calendar month, from rows of ``user_id, day``.
 

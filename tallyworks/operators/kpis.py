@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, fill_gaps
 from tallyworks.functions.cells import to_number
-from tallyworks.functions.periods import GRAINS, period_start
+from tallyworks.functions.periods import GRAINS, PERIOD_LENGTHS, period_start
 from tallyworks.functions.ratios import rate
 from tallyworks.operators.cell_types import long_cells
 from tallyworks.operators.joins import join_on_groups
-from tallyworks.operators.ordering import exact_quantiles
+from tallyworks.operators.ordering import exact_quantiles, quantiles_of_slices, with_slice
 from tallyworks.scratch import materialize
 
 # Each aggregation that a definition may name, and the column statistic that answers it.
@@ -100,6 +100,22 @@ def track_kpis(definitions: DataFrame, records: DataFrame, by: Mapping[str, Colu
     )
 
 
+def kpi_trends(definitions: DataFrame, records: DataFrame, day: Column, period: str = "monthly") -> DataFrame:
+    """:func:`track_kpis` for each ``period_start`` that has records, leaving out those whose ``day`` is null.
+
+    ``change`` is the difference from the calendar period just before, and null if that has no value.
+    """
+    if period not in PERIOD_LENGTHS:
+        raise ValueError(f"Unknown period {period!r}; choose from {', '.join(PERIOD_LENGTHS)}")
+    dated = records.withColumn("_day", day).where("_day IS NOT NULL")
+    tracked = track_kpis(definitions, dated, {"period_start": period_start("_day", period)})
+    before = F.lag(F.struct("period_start", "actual")).over(Window.partitionBy("kpi_id").orderBy("period_start"))
+    adjacent = f"_before.period_start + INTERVAL {PERIOD_LENGTHS[period]} = period_start"
+    return tracked.withColumn("_before", before).selectExpr(
+        "* EXCEPT (_before)", f"if({adjacent}, actual - _before.actual, NULL) AS change"
+    )
+
+
 def kpi_health(kpis: DataFrame) -> DataFrame:
     """One row with the count of each status. ``health_score`` is the percentage of all KPIs that are green."""
     statuses = {status.lower(): f"count_if(status = '{status}')" for status in STATUSES}
@@ -133,8 +149,8 @@ def kpis_by_period(
         entities="sum(newcomers[grain])",
     )
     hourly_counts = aggregate(measured, [*dimensions, "_hour", "number"], occurrences="count(*)")
-    counts = aggregate(_in_every_grain(hourly_counts, grains), [*keys, "number"], occurrences="sum(occurrences)")
-    return join_on_groups(totals, exact_quantiles(materialize(counts), keys, {"median": 0.5}), keys)
+    sliced = _in_every_grain(with_slice(materialize(hourly_counts), "number"), grains)
+    return join_on_groups(totals, quantiles_of_slices(sliced, keys, {"median": 0.5}), keys)
 
 
 def shortfall_alerts(daily: DataFrame, measure: str, window: int = 28, threshold: Decimal = ALERT_BELOW) -> DataFrame:

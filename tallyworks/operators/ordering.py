@@ -38,8 +38,13 @@ def exact_quantiles(counts: DataFrame, by: Sequence[str], fractions: Mapping[str
         by: Grouping columns.
         fractions: The name of each result column and its fraction, from 0 to 1.
     """
-    known = counts.where("number IS NOT NULL").select(F.struct(*by).alias("group"), "number", "occurrences")
-    sliced = with_slice(known, "number")
+    known = counts.where("number IS NOT NULL").select(*by, "number", "occurrences")
+    return quantiles_of_slices(with_slice(known, "number"), by, fractions)
+
+
+def quantiles_of_slices(counts: DataFrame, by: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+    """:func:`exact_quantiles` for counts without null numbers that :func:`with_slice` has already cut."""
+    sliced = counts.select(F.struct(*by).alias("group"), "number", "occurrences", "slice")
     positions = {name: f"((n - 1) * {literal(fraction)})" for name, fraction in fractions.items()}
 
     needed_slices = (

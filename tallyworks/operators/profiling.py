@@ -5,16 +5,25 @@ a third of the table is a single row after the first shuffle.
 """
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.frames import aggregate
+from tallyworks.frames import aggregate, literal_rows
 from tallyworks.functions.binning import left_closed_bin
+from tallyworks.functions.cells import cell_array_sql, number_sql
 from tallyworks.functions.quoting import identifier
 from tallyworks.functions.ratios import rate
 from tallyworks.functions.sketches import distinct_estimate, distinct_sketch
-from tallyworks.operators.cell_types import IS_NUMERIC, column_labels, data_columns, long_cells, with_meaning
+from tallyworks.operators.cell_types import (
+    IS_NUMERIC,
+    column_labels,
+    data_columns,
+    long_cells,
+    numeric_columns,
+    with_meaning,
+)
 from tallyworks.operators.ordering import exact_quantiles
 from tallyworks.scratch import materialize
 
@@ -57,7 +66,7 @@ def numeric_totals(counts: DataFrame) -> DataFrame:
 
 
 def numeric_distribution(counts: DataFrame) -> DataFrame:
-    """Range, mean, sample deviation, exact quartiles and outlier count of each numeric column.
+    """Range, mean, sample deviation, exact quartiles, outlier count and skewness of each numeric column.
 
     An outlier lies more than 1.5 interquartile ranges outside the quartiles as printed, at four decimals.
     """
@@ -73,12 +82,50 @@ def numeric_distribution(counts: DataFrame) -> DataFrame:
         ["column_name", "n", "minimum", "maximum", "mean", *QUARTILES],
         std_dev="sqrt(sum(occurrences * pow(number - mean, 2)) / greatest(n - 1, 1))",
         outlier_count="sum(if(number < lower_fence OR number > upper_fence, occurrences, 0))",
-    ).select("column_name", "n", "minimum", "maximum", "mean", "std_dev", *QUARTILES, "outlier_count")
+        skewness=_skewness(),
+    ).select("column_name", "n", "minimum", "maximum", "mean", "std_dev", *QUARTILES, "outlier_count", "skewness")
 
 
 def numeric_profile(records: DataFrame) -> DataFrame:
-    """The :func:`numeric_distribution` of every numeric column of a table."""
-    return numeric_distribution(number_counts(records, records.columns))
+    """The :func:`numeric_distribution` of every numeric column of a table, without its skewness."""
+    return numeric_distribution(number_counts(records, records.columns)).drop("skewness")
+
+
+def column_skewness(records: DataFrame) -> DataFrame:
+    """The third standardised moment of every numeric column; null for under three numbers or equal ones."""
+    counts = number_counts(records, records.columns)
+    centred = counts.where("number IS NOT NULL").join(F.broadcast(numeric_totals(counts)), "column_name")
+    measured = aggregate(centred, ["column_name", "n", "minimum", "maximum"], skewness=_skewness())
+    return measured.select("column_name", "n", "skewness")
+
+
+def correlation_matrix(records: DataFrame) -> DataFrame:
+    """Pearson's correlation of every two numeric columns, over the ``n`` records that have a number in both.
+
+    It is null for five records or fewer, and 0 if either column is constant over them. Each task reduces its
+    records to a few sums per pair of columns before the shuffle.
+    """
+    names = sorted(numeric_columns(records, records.columns))
+    listed = (
+        {"a": a, "b": b, "column_a": names[a], "column_b": names[b]} for a, b in combinations(range(len(names)), 2)
+    )
+    pairs = literal_rows(records.sparkSession, listed, "a int, b int, column_a string, column_b string")
+    numbers = f"transform({cell_array_sql(names)}, cell -> {number_sql('string(cell)')}) AS numbers"
+    values = (
+        records.selectExpr(numbers)
+        .selectExpr("numbers", "posexplode_outer(numbers) AS (a, x)")
+        .where("x IS NOT NULL")
+        .selectExpr("a", "x", "posexplode_outer(numbers) AS (b, y)")
+        .where("a < b AND y IS NOT NULL")
+    )
+    measured = aggregate(
+        values,
+        ["a", "b"],
+        n="count(*)",
+        correlation="""CASE WHEN count(*) <= 5 THEN NULL WHEN min(x) = max(x) OR min(y) = max(y) THEN 0
+                            ELSE try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) END""",
+    )
+    return pairs.join(measured, ["a", "b"], "left").drop("a", "b").fillna(0, ["n"])
 
 
 def cell_counts(records: DataFrame, position: str | None = None) -> DataFrame:
@@ -104,7 +151,7 @@ def text_profile(records: DataFrame, position: str | None = None, top: int = 5)
 def profile_columns(records: DataFrame, position: str | None = None, top: int = 5) -> DataFrame:
     """The full profile: one row per column, with a ``numeric`` or a ``text`` section and a list of ``flags``."""
     counts = cell_counts(records, position)
-    statistics = ", ".join(f"bround({name}, 4) AS {name}" for name in ("mean", "std_dev", *QUARTILES))
+    statistics = ", ".join(f"bround({name}, 4) AS {name}" for name in ("mean", "std_dev", *QUARTILES, "skewness"))
     numeric = numeric_distribution(counts).select(
         "column_name",
         rate("outlier_count", "n", 2).alias("outlier_pct"),
@@ -180,6 +227,14 @@ def equal_width_bins(records: DataFrame, bins: int = 10) -> DataFrame:
     return aggregate(placed, ["column_name", "bin", "lower_edge"], records="sum(occurrences)")
 
 
+def _skewness() -> str:
+    """Deviations are scaled by the range, so no cube overflows, and their own mean corrects that of the numbers."""
+    deviation = "try_divide(number - mean, maximum - minimum)"
+    m1, m2, m3 = (f"(sum(occurrences * pow({deviation}, {power})) / n)" for power in (1, 2, 3))
+    third, second = f"{m3} - 3 * {m1} * {m2} + 2 * pow({m1}, 3)", f"{m2} - pow({m1}, 2)"
+    return f"if(n < 3, NULL, try_divide({third}, pow({second}, 1.5)))"
+
+
 def _completeness(counts: DataFrame) -> DataFrame:
     return aggregate(
         counts.selectExpr("*", "if(filled, length(cell), NULL) AS length"),

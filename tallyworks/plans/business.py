@@ -6,11 +6,16 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.frames import spread
+from tallyworks.frames import aggregate, spread
 from tallyworks.functions.cells import blank_to_null
-from tallyworks.operators import activity, kpis, revenue
+from tallyworks.functions.periods import period_start
+from tallyworks.functions.quoting import literal
+from tallyworks.operators import activity, kpis, period_comparison, revenue
 from tallyworks.operators.joins import hot_keys, salted_join
 from tallyworks.plans.inputs import ROW_ID, load_export
+from tallyworks.scratch import materialize
+from tallyworks.settings import DEFAULT_SETTINGS
+from tallyworks.sources.publishing import publish_json
 from tallyworks.sources.warehouse import Warehouse, read_table
 
 
@@ -57,6 +62,55 @@ def kpi_alert_factors(spark: SparkSession, warehouse_dir: str, top: int = 3) ->
     return kpis.shortfall_factors(daily, "revenue", "signup_source", top)
 
 
+def executive_revenue_report(
+    spark: SparkSession,
+    warehouse_dir: str,
+    report_date: date = DEFAULT_SETTINGS.report_date,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Revenue and customers of every month, quarter and year, against the period before and a year earlier.
+
+    Publishes a JSON report: the ``headline`` for the year, quarter and month to date and, for the last twelve
+    months, the monthly ``trend``, the revenue by sign-up source as ``sources``, and the ten ``top_accounts``.
+    """
+    tables, today = Warehouse(spark, warehouse_dir), literal(report_date)
+    placed = tables["purchases"].where(f"ordered_at < CAST({today} + 1 AS TIMESTAMP_NTZ)")
+    days = materialize(period_comparison.buyer_days(placed))
+    periods = materialize(period_comparison.compare_periods(days, report_date))
+
+    def current(grain: str, figure: str) -> str:
+        return f"max_by({figure}, if(grain = '{grain}', period_start, NULL))"
+
+    headline = aggregate(
+        periods,
+        [],
+        report_date=today,
+        revenue_this_year=current("yearly", "revenue"),
+        yearly_change_pct=current("yearly", "yoy_pct"),
+        revenue_this_quarter=current("quarterly", "revenue"),
+        quarterly_change_pct=current("quarterly", "growth_pct"),
+        customers_this_year=current("yearly", "customers"),
+        new_customers_this_month=current("monthly", "new_customers"),
+    )
+    since = F.expr(f"add_months(trunc({today}, 'month'), -11)")
+    recent = days.withColumn("since", since).where("day >= since")
+    months = periods.where((F.col("grain") == "monthly") & (F.col("period_start") >= since))
+    parts = {
+        "headline": headline,
+        "trend": months.drop("grain").orderBy("period_start"),
+        "sources": period_comparison.revenue_by(recent, tables["users"], "signup_source"),
+        "top_accounts": period_comparison.top_accounts(recent, "since"),
+    }
+    publish_json(spark, output_dir, parts)
+    return periods
+
+
+def top_accounts(spark: SparkSession, warehouse_dir: str, top: int = 10) -> DataFrame:
+    """The accounts with the highest revenue in every quarter, with their share of it."""
+    days = period_comparison.buyer_days(read_table(spark, warehouse_dir, "purchases"))
+    return period_comparison.top_accounts(days.withColumn("quarter", period_start("day", "quarterly")), "quarter", top)
+
+
 def monthly_growth(spark: SparkSession, warehouse_dir: str, since: date = date(2024, 1, 1)) -> DataFrame:
     """Orders, customers and revenue per month, with the growth of revenue."""
     return revenue.monthly_growth(read_table(spark, warehouse_dir, "purchases"), since)
@@ -99,6 +153,14 @@ def visitor_conversion(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return activity.visitor_conversion(read_table(spark, warehouse_dir, "events"))
 
 
+def event_funnel(spark: SparkSession, warehouse_dir: str, hours: int = 24) -> DataFrame:
+    """Of each day's viewers, how many go on to click and then to buy within ``hours``, and how soon."""
+    steps = {"viewed": "view", "clicked": "click", "purchased": "purchase"}
+    funnel = activity.ordered_funnel(read_table(spark, warehouse_dir, "events"), steps, hours)
+    rates = ("clicked / viewed AS click_rate", "try_divide(purchased, clicked) AS purchase_rate")
+    return funnel.selectExpr("day", *steps, *rates, "median_seconds")
+
+
 def stickiness(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Daily over monthly active users, where any feature action or send makes a user active."""
     tables = Warehouse(spark, warehouse_dir)

@@ -160,3 +160,55 @@ days AS (SELECT product, day, sum(n)::BIGINT AS batches FROM sending GROUP BY AL
 SELECT d.product, d.day, batches, count(DISTINCT user_id) FILTER (s.day = d.day) AS dau,
        count(DISTINCT user_id) FILTER (s.day > d.day - 7) AS wau, count(DISTINCT user_id) AS mau
 FROM days d JOIN sending s ON s.product = d.product AND s.day BETWEEN d.day - 29 AND d.day GROUP BY 1, 2, 3"""
+
+EXECUTIVE_REVENUE_REPORT = """
+WITH dated AS (SELECT DISTINCT *, ordered_at::DATE AS day FROM purchases WHERE ordered_at < DATE '2026-04-29'),
+grains(grain, unit, months, previous_end) AS (VALUES
+    ('monthly', 'month', 1, DATE '2026-03-28'), ('quarterly', 'quarter', 3, DATE '2026-01-28'),
+    ('yearly', 'year', 12, DATE '2025-04-28')),
+placed AS (
+    SELECT *, date_trunc(unit, day)::DATE AS start, min(day) OVER (PARTITION BY user_id) = day AS is_first
+    FROM dated, grains),
+calendar AS (
+    SELECT grain, months, previous_end, min(start) AS earliest,
+           unnest(generate_series(min(start), DATE '2026-04-28', to_months(months)))::DATE AS period_start
+    FROM placed GROUP BY 1, 2, 3),
+periods AS (SELECT *, period_start - to_months(months) AS before, period_start - INTERVAL 1 YEAR AS ago FROM calendar),
+figures AS (
+    SELECT p.grain, period_start, coalesce(sum(amount) FILTER (start = period_start), 0) AS total,
+           count(DISTINCT user_id) FILTER (start = period_start) AS customers,
+           count(DISTINCT user_id) FILTER (start = period_start AND is_first) AS new_customers,
+           if(before < earliest, NULL, coalesce(sum(amount) FILTER (start = before AND day <= p.previous_end), 0)) AS a,
+           if(ago < earliest, NULL, coalesce(sum(amount) FILTER (start = ago AND day <= DATE '2025-04-28'), 0)) AS b
+    FROM periods p JOIN placed USING (grain) GROUP BY p.grain, period_start, before, ago, earliest)
+SELECT grain, period_start, total::DOUBLE AS revenue, customers, new_customers, a::DOUBLE AS previous_revenue,
+       b::DOUBLE AS year_ago_revenue, (total - a) / nullif(a, 0) * 100 AS growth_pct,
+       (total - b) / nullif(b, 0) * 100 AS yoy_pct
+FROM figures"""
+
+TOP_ACCOUNTS = f"""
+WITH {ORDERS},
+accounts AS (
+    SELECT date_trunc('quarter', ordered_at)::DATE AS quarter, user_id, count(*) AS orders, sum(amount) AS total,
+           sum(sum(amount)) OVER (PARTITION BY quarter) AS whole
+    FROM placed WHERE ordered_at IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2)
+SELECT quarter, (row_number() OVER (PARTITION BY quarter ORDER BY total DESC, user_id))::INT AS rank, user_id, orders,
+       total::DOUBLE AS revenue, CASE WHEN whole > 0 THEN total / whole * 100 END AS share_pct
+FROM accounts WHERE user_id IS NOT NULL QUALIFY rank <= 10"""
+
+EVENT_FUNNEL = """
+WITH entries AS (
+    SELECT user_id, ts::DATE AS day, min(ts) AS entered
+    FROM events WHERE event_type = 'view' AND user_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2),
+clicks AS (
+    SELECT *, (SELECT min(ts) FROM events WHERE user_id = e.user_id AND event_type = 'click'
+               AND ts > entered AND ts <= entered + INTERVAL 24 HOURS) AS clicked_at
+    FROM entries e),
+buys AS (
+    SELECT *, (SELECT min(ts) FROM events WHERE user_id = c.user_id AND event_type = 'purchase'
+               AND ts > clicked_at AND ts <= entered + INTERVAL 24 HOURS) AS bought_at
+    FROM clicks c)
+SELECT day, count(*) AS viewed, count(clicked_at) AS clicked, count(bought_at) AS purchased,
+       clicked / viewed AS click_rate, purchased / nullif(clicked, 0) AS purchase_rate,
+       median((epoch_us(bought_at) - epoch_us(entered)) / 1e6) AS median_seconds
+FROM buys GROUP BY 1"""

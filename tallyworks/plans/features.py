@@ -38,7 +38,15 @@ def classifier_metrics(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         to_outcome("converted").alias("label"),
         to_number("lead_score").alias("score"),
     )
-    return evaluation.classifier_metrics(evaluation.with_overall_group(scored, "plan_tier"), ["plan_tier"])
+    graded = evaluation.classifier_metrics(evaluation.with_overall_group(scored, "plan_tier"), ["plan_tier"])
+    return evaluation.with_overall_row(graded, "plan_tier", ["accuracy", "precision", "recall", "f1"])
+
+
+def precision_recall_curve(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Precision and recall of the lead score at every threshold, with its average precision and best F1."""
+    export = load_export(spark, warehouse_dir)
+    scored = export.select(to_outcome("converted").alias("label"), to_number("lead_score").alias("score"))
+    return evaluation.precision_recall_curve(scored)
 
 
 def regression_metrics(spark: SparkSession, warehouse_dir: str) -> DataFrame:
@@ -49,4 +57,4 @@ def regression_metrics(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         to_number("spend_estimate").alias("predicted"),
     )
     graded = evaluation.regression_metrics(evaluation.with_overall_group(forecasts, "plan_tier"), ["plan_tier"])
-    return graded.drop("mape")
+    return evaluation.with_overall_row(graded.drop("mape"), "plan_tier", [])

@@ -46,7 +46,21 @@ SELECT plan_tier, count(*) AS n, avg((truth = predicted)::INT) AS accuracy,
        coalesce(avg(predicted) FILTER (truth = 1), 0) AS recall,
        coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1,
        (sum(place * truth) - sum(truth) * (sum(truth) + 1) / 2) / nullif(sum(truth) * sum(1 - truth), 0) AS auc
-FROM ranked GROUP BY 1"""
+FROM ranked GROUP BY 1
+UNION ALL SELECT NULL, 0, 0, 0, 0, 0, NULL WHERE NOT EXISTS (FROM graded)"""
+
+PRECISION_RECALL_CURVE = f"""
+WITH pairs AS (SELECT {outcome("converted")} AS truth, {number("lead_score")} + 0 AS threshold FROM account_export),
+points AS (
+    SELECT DISTINCT threshold, sum(truth) OVER above AS tp, sum(1 - truth) OVER above AS fp, sum(truth) OVER () AS p
+    FROM pairs WHERE truth + threshold IS NOT NULL WINDOW above AS (ORDER BY threshold DESC)),
+curve AS (
+    SELECT threshold, tp::BIGINT AS true_positives, fp::BIGINT AS false_positives, tp / (tp + fp) AS "precision",
+           if(p = 0, 0, tp / p) AS recall, 2 * tp / (tp + fp + p) AS f1
+    FROM points)
+SELECT * EXCLUDE (gain), row_number() OVER (ORDER BY f1 DESC, threshold DESC) = 1 AS is_best,
+       sum("precision" * gain) OVER () AS average_precision
+FROM (SELECT *, recall - lag(recall, 1, 0) OVER (ORDER BY threshold DESC) AS gain FROM curve)"""
 
 REGRESSION_METRICS = f"""
 WITH pairs AS (
@@ -55,4 +69,5 @@ WITH pairs AS (
 SELECT plan_tier, count(*) AS n, avg(abs(truth - guess)) AS mae, sqrt(avg((truth - guess) ** 2)) AS rmse,
        CASE WHEN n < 2 THEN NULL WHEN count(DISTINCT truth) = 1 THEN (mae = 0)::INT
             ELSE 1 - avg((truth - guess) ** 2) / var_pop(truth) END AS r2
-FROM graded GROUP BY 1"""
+FROM graded GROUP BY 1
+UNION ALL SELECT NULL, 0, NULL, NULL, NULL WHERE NOT EXISTS (FROM graded)"""

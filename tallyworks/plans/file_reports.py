@@ -1,7 +1,8 @@
 """From an analyst's CSV or JSON files to a JSON report.
 
 Each job publishes its report in ``output_dir``, or in scratch space if none is given, and returns its main
-table. A path may name one file or a folder of many, which are then read in parallel.
+table. A path may name one file or a folder of many, which are then read in parallel. Declare CSV
+files without line breaks in quotes ``splittable`` to have many tasks share each of them.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, spread
-from tallyworks.functions.cells import is_filled, to_number
+from tallyworks.functions.cells import is_filled, to_date, to_number
 from tallyworks.functions.quoting import identifier, literal
 from tallyworks.operators import contingency, feature_scoring, hypothesis, kpis, profiling, runs, summaries
 from tallyworks.scratch import materialize
@@ -20,12 +21,14 @@ from tallyworks.sources.publishing import publish_json
 from tallyworks.sources.run_log import read_runs
 
 
-def profile_file(spark: SparkSession, path: str, top: int = 5, output_dir: str | None = None) -> DataFrame:
+def profile_file(
+    spark: SparkSession, path: str, top: int = 5, output_dir: str | None = None, splittable: bool = False
+) -> DataFrame:
     """Profile every column: completeness, cardinality, type, distribution or commonest values, and flags.
 
     Publishes ``columns`` and a ``summary`` with the counts of rows, columns and flagged columns.
     """
-    profile = materialize(profiling.profile_columns(spread(read_records(spark, path)), top=top))
+    profile = materialize(profiling.profile_columns(spread(read_records(spark, path, splittable)), top=top))
     publish_json(spark, output_dir, {"columns": profile, "summary": profiling.summarize_profile(profile)})
     return profile
 
@@ -36,13 +39,14 @@ def summarize_file(
     title: str = "Data summary",
     group_by: str | None = None,
     output_dir: str | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """Total every numeric column and point out those with outsized values.
 
     Publishes the ``report`` at two decimals and, given ``group_by``, a breakdown as ``groups``. The result
     is unrounded. Raises ``ValueError`` if the file has no records.
     """
-    records = spread(read_records(spark, path))
+    records = spread(read_records(spark, path, splittable))
     counts = profiling.number_counts(records, records.columns)
     cells = counts.agg(F.sum("occurrences")).first()[0]
     if not cells:
@@ -72,14 +76,16 @@ def summarize_file(
     return summary.selectExpr("*", *(f"{value} AS {name}" for name, value in shape.items()))
 
 
-def track_file_kpis(spark: SparkSession, path: str, definitions_path: str, output_dir: str | None = None) -> DataFrame:
+def track_file_kpis(
+    spark: SparkSession, path: str, definitions_path: str, output_dir: str | None = None, splittable: bool = False
+) -> DataFrame:
     """Evaluate a list of KPI definitions: value, variance against target, traffic light and overall health.
 
     Publishes the ``kpis`` at two decimals and a ``summary`` with the count of each colour. Raises
     ``ValueError`` if the definitions are not a list or the file has no records.
     """
     definitions = read_kpi_definitions(spark, definitions_path)
-    records = read_records(spark, path)
+    records = read_records(spark, path, splittable)
     if records.isEmpty():
         raise ValueError(f"{path} holds no records")
     tracked = materialize(kpis.track_kpis(definitions, spread(records)))
@@ -89,6 +95,29 @@ def track_file_kpis(spark: SparkSession, path: str, definitions_path: str, outpu
     return tracked.withColumn("health_score", health.select("health_score").scalar())
 
 
+def trend_file_kpis(
+    spark: SparkSession,
+    path: str,
+    definitions_path: str,
+    date_column: str,
+    period: str = "monthly",
+    output_dir: str | None = None,
+    splittable: bool = False,
+) -> DataFrame:
+    """Track every KPI from daily to yearly periods: its value, its traffic light and its change.
+
+    Publishes the ``trends`` at two decimals and a ``summary`` that counts the records, and those left out because
+    their ``date_column`` is not a date written as yyyy-mm-dd.
+    """
+    definitions = read_kpi_definitions(spark, definitions_path)
+    records, day = _with_columns(spark, path, splittable, date_column), to_date(date_column)
+    trends = materialize(kpis.kpi_trends(definitions, spread(records), day, period))
+    summary = records.agg(F.count("*").alias("records"), F.count_if(day.isNull()).alias("undated_records"))
+    printed = _two_decimals(trends, "actual", "variance", "variance_pct", "change")
+    publish_json(spark, output_dir, {"trends": printed, "summary": summary})
+    return trends
+
+
 def rank_file_features(
     spark: SparkSession,
     path: str,
@@ -96,12 +125,14 @@ def rank_file_features(
     method: str = "all",
     top: int | None = None,
     output_dir: str | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """Rank every column as a predictor of ``target``, and publish that as ``ranking``.
 
     ``method`` is ``all``, or ``correlation`` or ``information`` to use only that measure of association.
     """
-    ranking = materialize(feature_scoring.rank_features(spread(read_records(spark, path)), target, method, top))
+    records = spread(read_records(spark, path, splittable))
+    ranking = materialize(feature_scoring.rank_features(records, target, method, top))
     publish_json(spark, output_dir, {"ranking": ranking})
     return ranking
 
@@ -115,12 +146,13 @@ def compare_file_arms(
     alpha: float = 0.05,
     exact: bool = False,
     output_dir: str | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """Welch's t-test of a measure between control and treatment in every experiment, published as ``tests``.
 
     An experiment with too little data is reported as not ``testable``, with the reason.
     """
-    enrolled = _with_columns(spark, path, measure, experiment, arm).where(is_filled(experiment))
+    enrolled = _with_columns(spark, path, splittable, measure, experiment, arm).where(is_filled(experiment))
     by = [identifier(experiment)]
     samples = hypothesis.split_by_arm(enrolled, to_number(measure), by, arm)
     return _publish_tests(hypothesis.welch_ttest(samples, by, alpha, exact), output_dir)
@@ -135,9 +167,10 @@ def compare_file_columns(
     alpha: float = 0.05,
     exact: bool = False,
     output_dir: str | None = None,
+    splittable: bool = False,
 ) -> DataFrame:
     """A t-test between two columns, Welch's or ``paired`` by record, published as ``tests``."""
-    records = _with_columns(spark, path, column_a, column_b)
+    records = _with_columns(spark, path, splittable, column_a, column_b)
     samples = records.select(to_number(column_a).alias("a"), to_number(column_b).alias("b"))
     ttest = hypothesis.paired_ttest if paired else hypothesis.welch_ttest
     return _publish_tests(ttest(samples, [], alpha, exact), output_dir)
@@ -174,8 +207,8 @@ def compare_logged_runs(
     return comparison
 
 
-def _with_columns(spark: SparkSession, path: str, *required: str) -> DataFrame:
-    records = read_records(spark, path)
+def _with_columns(spark: SparkSession, path: str, splittable: bool, *required: str) -> DataFrame:
+    records = read_records(spark, path, splittable)
     if missing := [name for name in required if name not in records.columns]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     return records

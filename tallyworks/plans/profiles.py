@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.frames import spread
+from tallyworks.frames import aggregate, spread
 from tallyworks.functions.cells import to_number
-from tallyworks.operators import cell_types, feature_scoring, profiling, summaries
+from tallyworks.operators import cell_types, duplicates, feature_scoring, profiling, summaries
 from tallyworks.plans.inputs import ROW_ID, load_export
-from tallyworks.sources.publishing import publishing, write_table
+from tallyworks.scratch import materialize
+from tallyworks.sources.publishing import publish_json, publishing, write_table
 
 _SHOWN_MEASURES = ("seats", "contacts", "balance", "spend_after")
 
@@ -26,6 +27,28 @@ def numeric_profile(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return profiling.numeric_profile(_cells(spark, warehouse_dir))
 
 
+def column_skewness(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The skewness of every numeric column, to show lopsided distributions before they are analysed."""
+    return profiling.column_skewness(_cells(spark, warehouse_dir))
+
+
+def correlation_matrix(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """The correlation of every two numeric columns, to show related and redundant measures."""
+    return profiling.correlation_matrix(_cells(spark, warehouse_dir))
+
+
+def duplicate_records(spark: SparkSession, warehouse_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every account that was entered more than once, also under a new reference.
+
+    Publishes a ``summary`` with the counts of records, of groups of duplicates and of surplus records.
+    """
+    records = load_export(spark, warehouse_dir)
+    found = materialize(duplicates.duplicate_records(spread(records), ROW_ID, ["account_ref"]))
+    counts = {"duplicate_groups": "count_if(NOT is_surplus)", "surplus_records": "count_if(is_surplus)"}
+    publish_json(spark, output_dir, {"summary": aggregate(found, [], records=f"{records.count()}L", **counts)})
+    return found
+
+
 def text_profile(spark: SparkSession, warehouse_dir: str, top: int = 5) -> DataFrame:
     """The lengths and commonest values of every text column; the value seen first wins a tie."""
     return profiling.text_profile(spread(load_export(spark, warehouse_dir)), ROW_ID, top)

@@ -74,3 +74,29 @@ WITH {CELLS}
 SELECT column_name, count(*) FILTER (filled) AS non_blank, count(DISTINCT cell) FILTER (filled) AS unique_values,
        coalesce(list(x ORDER BY x) FILTER (x IS NOT NULL), []) AS numbers
 FROM cells GROUP BY 1"""
+
+COLUMN_SKEWNESS = f"""
+WITH {CELLS}
+SELECT column_name, count(*) AS n, CASE WHEN n >= 3 AND min(x) < max(x) THEN avg(d ** 3) / avg(d ** 2) ** 1.5 END
+       AS skewness
+FROM (SELECT column_name, x, x - avg(x) OVER (PARTITION BY column_name) AS d
+      FROM cells JOIN numeric_columns USING (column_name) WHERE x IS NOT NULL)
+GROUP BY 1"""
+
+CORRELATION_MATRIX = f"""
+WITH {CELLS}, numbers AS (SELECT row_id, column_name, x FROM cells JOIN numeric_columns USING (column_name))
+SELECT a.column_name AS column_a, b.column_name AS column_b, count(a.x + b.x) AS n,
+       CASE WHEN n <= 5 THEN NULL
+            WHEN 1 IN (count(DISTINCT a.x) FILTER (b.x IS NOT NULL), count(DISTINCT b.x) FILTER (a.x IS NOT NULL))
+                THEN 0
+            ELSE corr(a.x, b.x) END AS correlation
+FROM numbers a JOIN numbers b ON a.row_id = b.row_id AND a.column_name < b.column_name GROUP BY 1, 2"""
+
+DUPLICATE_RECORDS = f"""
+WITH {CELLS},
+contents AS (
+    SELECT row_id, list(coalesce(cell, '') ORDER BY column_name) AS content
+    FROM cells WHERE column_name <> 'account_ref' GROUP BY 1)
+SELECT row_id, account_ref, min(row_id) OVER same AS first_row_id, count(*) OVER same AS copies,
+       row_id <> first_row_id AS is_surplus
+FROM contents JOIN account_export USING (row_id) WINDOW same AS (PARTITION BY content) QUALIFY copies > 1"""

@@ -27,7 +27,7 @@ _NO_SEPARATOR = "\x01"
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _QUOTED = '"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
-_OPENS_ARRAY = r"\A[﻿\s]*+\["
+_OPENS_ARRAY = r"\A[\ufeff\s]*+\["
 # Put after a record to find out where a parser takes it to end. No file holds this text.
 _END_MARK = uuid.uuid4().hex
 
@@ -112,7 +112,7 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
 def read_json_lists(spark: SparkSession, path: str) -> DataFrame:
     """For each file that is not blank, its list's ``items`` as text, or null unless it holds exactly one list."""
     _first_file(spark, path)
-    text = F.btrim("value", F.lit("﻿"))
+    text = F.btrim("value", F.lit("\ufeff"))
     items = F.when(text.rlike(_OPENS_ARRAY) & _is_one_value(text), F.from_json(text, "array<string>"))
     return spark.read.text(path, wholetext=True).where(text.rlike(r"\S")).select(items.alias("items"))
 

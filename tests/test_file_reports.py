@@ -55,7 +55,7 @@ def test_profile_has_statistics_top_values_and_flags(spark, csv_file, out):
         "blank": ("text", ["HIGH_NULL_RATE"]),
         "fine": ("numeric", []),
     }
-    assert list(profile["net.amount"]["numeric"].values()) == [4, 1, 10, 4, 4.0825, 1.75, 2.5, 4.75, 1]
+    assert list(profile["net.amount"]["numeric"].values()) == [4, 1, 10, 4, 4.0825, 1.75, 2.5, 4.75, 1.0182, 1]
     assert profile["a `b`"]["text"] == {
         "min_length": 1,
         "max_length": 4,
@@ -252,3 +252,16 @@ def test_the_typed_table_has_doubles_for_numbers_and_the_rest_unchanged(spark, a
     assert typed.columns == [*original.columns, "parsed_cells", "dropped_cells"]
     assert ("seats", "double") in typed.dtypes and {"postal_code", "fax", "notes"} <= set(text)
     assert tuples(typed, "row_id", *text) == tuples(original, "row_id", *text)
+
+
+def test_kpi_trends_compare_only_adjacent_periods_and_count_undated_records(spark, csv_file, json_file, out):
+    days = ["2026-01-31", "2026-01-01", "2026-02-01", "2026-04-30", "2026-02-30", "2026-2-1", ""]
+    definitions = json_file("kpis", [{"name": "Sales", "column": "x", "target": 10}, {"column": "absent"}])
+    path = csv_file({"day": days, "x": [4, 6, 9, 1, 50, 50, 50]})
+    trends = file_reports.trend_file_kpis(spark, path, definitions, "day", output_dir=out)
+    shown = trends.selectExpr("kpi_id", "month(period_start)", "actual", "status", "change")
+    assert tuples(shown)[:3] == [(1, 1, 10, "GREEN", None), (1, 2, 9, "YELLOW", -1), (1, 4, 1, "RED", None)]
+    assert published_json(spark, out, "summary") == [{"records": 7, "undated_records": 3}]
+    assert sum("no numbers" in (row["error"] or "") for row in published_json(spark, out, "trends")) == 3
+    with pytest.raises(ValueError, match="Unknown period"):
+        file_reports.trend_file_kpis(spark, path, definitions, "day", "hourly")

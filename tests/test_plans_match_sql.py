@@ -74,6 +74,9 @@ EXPECTED = {
     business.kpi_by_segment: business_sql.KPI_BY_SEGMENT,
     business.kpi_alerts: business_sql.KPI_ALERTS,
     business.kpi_alert_factors: business_sql.KPI_ALERT_FACTORS,
+    business.executive_revenue_report: business_sql.EXECUTIVE_REVENUE_REPORT,
+    business.top_accounts: business_sql.TOP_ACCOUNTS,
+    business.event_funnel: business_sql.EVENT_FUNNEL,
     business.monthly_growth: business_sql.MONTHLY_GROWTH,
     business.monthly_cohorts: business_sql.MONTHLY_COHORTS,
     business.running_totals: business_sql.RUNNING_TOTALS,
@@ -85,6 +88,9 @@ EXPECTED = {
     business.stickiness: business_sql.STICKINESS,
     profiles.numeric_coercion: profiles_sql.NUMERIC_COERCION,
     profiles.numeric_profile: profiles_sql.NUMERIC_PROFILE,
+    profiles.column_skewness: profiles_sql.COLUMN_SKEWNESS,
+    profiles.correlation_matrix: profiles_sql.CORRELATION_MATRIX,
+    profiles.duplicate_records: profiles_sql.DUPLICATE_RECORDS,
     profiles.text_profile: profiles_sql.TEXT_PROFILE,
     profiles.equal_width_bins: profiles_sql.EQUAL_WIDTH_BINS,
     profiles.group_summary: profiles_sql.GROUP_SUMMARY,
@@ -100,6 +106,7 @@ EXPECTED = {
     features.time_features: features_sql.TIME_FEATURES,
     features.category_features: features_sql.CATEGORY_FEATURES,
     features.classifier_metrics: features_sql.CLASSIFIER_METRICS,
+    features.precision_recall_curve: features_sql.PRECISION_RECALL_CURVE,
     features.regression_metrics: features_sql.REGRESSION_METRICS,
     logs.best_run_per_metric: logs_sql.BEST_RUN_PER_METRIC,
     logs.run_comparison: logs_sql.RUN_COMPARISON,
@@ -127,5 +134,6 @@ def test_plan_matches_its_sql(comparisons, plan):
 
 
 def test_rules_fire_on_each_industrys_own_figures(spark, warehouse_dir):
-    findings = impact.rule_findings(spark, warehouse_dir).select("industry", "rank", "priority", "metric", "value")
+    columns = ("industry", "rank", "priority", "metric", "value", "basis")
+    findings = impact.rule_findings(spark, warehouse_dir).select(*columns)
     assert_matches_sql(findings, warehouse_dir, impact_sql.FIRED_RULES)

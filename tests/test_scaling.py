@@ -30,6 +30,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.enabled": "false",
 }
 COPIES = 20
+NOON = "timestamp_ntz '2024-01-05 12:00:00'"
 # For each table: its id, if it has one, and the values that a third of its rows are given.
 HOT_VALUES = {
     "connections": (None, {"user_id": "1", "name": "'alpha'", "type": "'oauth2'"}),
@@ -41,6 +42,7 @@ HOT_VALUES = {
     "users": (None, {}),
     "purchases": ("order_id", {"user_id": "1", "ordered_at": "timestamp_ntz '2026-01-05 10:00:00'"}),
     "account_export": (ROW_ID, {"plan_tier": "'free'", "postal_code": "'10115'"}),
+    "events": ("event_id", {"user_id": "1", "ts": f"timestampadd(MILLISECOND, event_id * 20 + copy, {NOON})"}),
     "experiment_runs": ("run_id", {"name": "'sweep'"}),
 }
 # Each plan beside the large table whose hot group it has to get through.
@@ -54,12 +56,16 @@ SKEWED_INPUT = {
     business.kpi_by_period: "purchases",
     business.kpi_alert_factors: "purchases",
     business.running_totals: "purchases",
+    business.executive_revenue_report: "purchases",
+    business.top_accounts: "purchases",
+    business.event_funnel: "events",
     business.monthly_cohorts: "purchases",
     business.period_churn: "user_month",
     business.stickiness: "message_sends",
     experiments.chi_square: "user_month",
     features.classifier_metrics: "account_export",
     features.category_features: "account_export",
+    features.precision_recall_curve: "account_export",
     profiles.numeric_profile: "account_export",
     profiles.text_profile: "account_export",
     logs.run_comparison: "experiment_runs",
@@ -107,10 +113,17 @@ def test_only_the_needed_rows_and_nested_fields_are_read(spark, sample_dir):
     assert scans["message_sends"].endswith("product:string,sends:struct<delivered:bigint>>")
 
 
-def test_traits_from_five_tables_take_one_shuffle_by_user_and_no_join(spark, sample_dir):
+def test_traits_from_five_tables_take_one_shuffle_by_user_after_a_bitmap_of_members(spark, sample_dir):
     final_plan = executed_plan(lifecycle.feature_conversion(spark, sample_dir)).split("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 5
-    assert final_plan.count("Exchange hashpartitioning") == 1 and "Join" not in final_plan
+    assert final_plan.count("FileScan") == 5 + 1
+    assert final_plan.count("Exchange hashpartitioning(user_id") == 1
+    assert all("LeftSemi" in line and "Broadcast" in line for line in final_plan.splitlines() if "Join" in line)
+
+
+def test_retention_reads_only_the_measured_weeks(spark, sample_dir):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        physical_plan = executed_plan(lifecycle.weekly_retention(spark, sample_dir))
+    assert "GreaterThanOrEqual(week," in physical_plan and "LessThanOrEqual(week," in physical_plan
 
 
 def test_running_totals_scan_the_orders_once_for_both_branches(spark, sample_dir):
