@@ -17,11 +17,14 @@ from tallyworks.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS
 from tallyworks.scratch import store
 from tallyworks.sources.warehouse import read_table
 
+# Profiles of unrelated texts have cosines around 0, with a deviation of about 0.02.
+MIN_LANGUAGE_SCORE = 0.05
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop texts that are null, have no letters or resemble none."""
     docs = spread(docs)
-    return language_id.keep_identified(docs, language_id.learn_languages(docs))
+    return language_id.keep_identified(docs, language_id.learn_languages(docs), MIN_LANGUAGE_SCORE)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
