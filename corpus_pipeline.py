@@ -33,12 +33,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, corpus_dir: str) ->
     Unless both good and bad documents are labelled, all stay.
     """
     labels = read_table(spark, corpus_dir, "labels")
-    return quality.cut_by_labels(docs, quality.rank_from_labels(docs, labels), labels).keep(docs)
+    ranker = quality.rank_from_labels(docs, labels)
+    return docs.where(quality.cut_by_labels(ranker.rate(docs), labels).accepts(ranker.strength("text")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat an earlier one, and drop the documents that have no words left."""
-    return line_dedup.remove_similar_lines(docs, threshold=0.8, drop_blank=True)
+    """Remove lines that nearly repeat an earlier one, and drop the documents that have no words left.
+
+    A column ``n_chars`` is brought up to date.
+    """
+    cleaned = line_dedup.remove_similar_lines(docs, threshold=0.8, drop_blank=True)
+    return cleaned.withColumns({name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:

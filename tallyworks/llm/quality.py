@@ -96,23 +96,26 @@ class Ranker:
 
         return map_texts(text, strengths, "double")
 
+    def rate(self, docs: DataFrame) -> DataFrame:
+        """The ``doc_id`` and the ``strength`` of the ``text`` of every row."""
+        return docs.select("doc_id", self.strength("text").alias("strength"))
+
 
 @dataclass(frozen=True)
-class QualityFilter:
-    """A ranker, and the strength ``cut`` below which the share ``quantile`` of a corpus lies."""
+class Cut:
+    """The lowest accepted ``strength``, below which the share ``quantile`` of a corpus lies."""
 
-    ranker: Ranker
-    cut: float
+    strength: float
     quantile: float
 
-    def score(self, text: Column | str) -> Column:
-        """From 0 to 1, rising with strength; at least ``ACCEPT_AT`` for the texts that reach the cut."""
-        log_odds = self.ranker.strength(text) - self.cut + math.log(ACCEPT_AT / (1 - ACCEPT_AT)) + 1e-12
+    def score(self, strength: Column) -> Column:
+        """From 0 to 1, rising with the strength; at least ``ACCEPT_AT`` from the cut on."""
+        log_odds = strength - self.strength + math.log(ACCEPT_AT / (1 - ACCEPT_AT)) + 1e-12
         return 1 / (1 + F.exp(-log_odds))
 
-    def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows, unchanged, whose ``text`` reaches the cut."""
-        return docs.where(self.score("text") >= ACCEPT_AT)
+    def accepts(self, strength: Column) -> Column:
+        """Whether a strength reaches the cut."""
+        return self.score(strength) >= ACCEPT_AT
 
 
 def rank_from_preferences(preferences: DataFrame, max_pairs: int = 100_000) -> Ranker:
@@ -142,24 +145,22 @@ def rank_from_labels(docs: DataFrame, labels: DataFrame, max_examples: int = 10_
     return Ranker.fit(*(side[random.permutation(pairs) % max(len(side), 1)] for side in sides))
 
 
-def cut_at_quantile(docs: DataFrame, ranker: Ranker, quantile: float) -> QualityFilter:
-    """Reject the weakest share ``quantile`` of all ``docs``. Documents tied on the cut are all accepted."""
-    cuts, below, _ = _candidate_cuts(docs.select(ranker.strength("text").alias("strength"), F.expr("-1 AS quality")))
+def cut_at_quantile(rated: DataFrame, quantile: float) -> Cut:
+    """Reject the share ``quantile`` of all rows with the lowest ``strength``. Rows tied on the cut are all accepted."""
+    cuts, below, _ = _candidate_cuts(rated.selectExpr("strength", "int(NULL) AS quality"))
     chosen = np.searchsorted(below, quantile, "right") - 1
-    return QualityFilter(ranker, float(cuts[chosen]), float(below[chosen]))
+    return Cut(float(cuts[chosen]), float(below[chosen]))
 
 
-def cut_by_labels(docs: DataFrame, ranker: Ranker, labels: DataFrame) -> QualityFilter:
-    """Cut at the quantile of all ``docs`` that contradicts the fewest of all ``labels``; of several, the middle one.
+def cut_by_labels(rated: DataFrame, labels: DataFrame) -> Cut:
+    """Cut at the quantile of all rows (``doc_id``, ``strength``) that contradicts the fewest of all ``labels``.
 
-    Unless both marks occur, nothing is rejected.
+    Of several, the one in the middle of their range is taken. Unless both marks occur, nothing is rejected.
     """
-    strengths = docs.select("doc_id", ranker.strength("text").alias("strength"))
-    cuts, below, errors = _candidate_cuts(strengths.join(_marks(labels), "doc_id", "left"))
-    best = cuts[errors == errors.min()]
-    chosen = np.abs(cuts - (best[0] + best[-1]) / 2) + 4 * _STRENGTH_LIMIT * (errors - errors.min())
-    chosen = chosen.argmin() if errors[0] and errors[-1] else 0
-    return QualityFilter(ranker, float(cuts[chosen]), float(below[chosen]))
+    cuts, below, errors = _candidate_cuts(rated.select("doc_id", "strength").join(_marks(labels), "doc_id", "left"))
+    best = np.flatnonzero(errors == errors.min())
+    chosen = best[np.abs(cuts[best] - cuts[best[[0, -1]]].mean()).argmin()] if errors[0] and errors[-1] else 0
+    return Cut(float(cuts[chosen]), float(below[chosen]))
 
 
 def _candidate_cuts(rated: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

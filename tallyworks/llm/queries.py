@@ -12,7 +12,7 @@ from tallyworks.llm import language_id, language_model, line_dedup, packing, qua
 from tallyworks.llm.projection_forest import nearest_neighbours
 from tallyworks.llm.threshold_search import top_inner_products
 from tallyworks.llm.token_store import read_documents, write_token_store
-from tallyworks.scratch import scratch_folder
+from tallyworks.scratch import scratch_folder, store
 from tallyworks.sources.warehouse import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -45,10 +45,15 @@ def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The quality score of every document and whether it is accepted, learned from four fifths of the labels."""
     docs, held_out = _documents(spark, corpus_dir), in_fold(0, 5)
     labels = read_table(spark, corpus_dir, "labels").where(~held_out)
-    model = quality.cut_by_labels(docs, quality.rank_from_labels(docs, labels), labels)
-    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
-    accepted = F.col("score") >= quality.ACCEPT_AT
-    return scored.withColumns({"predicted": accepted.cast("int"), "cut_quantile": F.lit(model.quantile)})
+    rated = store(quality.rank_from_labels(docs, labels).rate(docs), "strengths")
+    cut = quality.cut_by_labels(rated, labels)
+    return rated.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        cut.score(F.col("strength")).alias("score"),
+        cut.accepts(F.col("strength")).cast("int").alias("predicted"),
+        F.lit(cut.quantile).alias("cut_quantile"),
+    )
 
 
 def exact_neighbours(spark: SparkSession, corpus_dir: str) -> DataFrame:

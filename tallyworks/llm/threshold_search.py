@@ -45,7 +45,7 @@ def top_inner_products(
 
         def search(asked: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             query_ids, matrix = asked["vec_id"].to_numpy(), as_matrix(asked["embedding"], width, np.int64)
-            found, scores, _ = zip(*(lists.top(query, k, ids == own) for own, query in zip(query_ids, matrix)))
+            found, scores, _ = zip(*(lists.best(query, k, ids == own) for own, query in zip(query_ids, matrix)))
             return np.repeat(query_ids, list(map(len, found))), ids[np.concatenate(found)], np.concatenate(scores)
 
         return search
@@ -61,7 +61,7 @@ class SortedLists:
         ascending = np.argsort(rows.T, axis=1).astype(np.int32)
         self._lists = np.concatenate([ascending[:, ::-1], ascending])
 
-    def top(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    def best(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ``k`` rows that are not ``excluded`` (the earlier on ties), their scores, and the depth read.
 
         The lists are read in stretches that double in length. The bound must be beaten, not only reached,

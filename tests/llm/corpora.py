@@ -25,10 +25,10 @@ ODD_TEXTS = [
     "12 ?! 3.4",
     "x",
     "Two words",
-    "It's J̌ é ́ ΟΔΟΣ İİ ß ǅ we'll!!'s",
-    "no\xa0break em\x85next\x1cfile​zero\0nul",
+    "It's J\u030c e\u0301 \u0301 ΟΔΟΣ İİ ß ǅ we'll!!'s",
+    "no\xa0break\u2003em\x85next\x1cfile\u200bzero\0nul",
     "<|endoftext|>a<|ENDOFTEXT|> <|startoftext|><|endoftext",
-    "漢字かな 한한 🙂👩‍👩‍👧 �\U0010ffff",
+    "漢字かな 한\u1112\u1161\u11ab 🙂👩\u200d👩\u200d👧 \ufffd\U0010ffff",
     "kalomi" * 3000,
 ]
 # Names that the operators use for their own columns.

@@ -37,7 +37,7 @@ def test_a_profile_is_the_weighted_sum_of_products_of_rotated_letter_vectors():
         round(4 * count**0.5) * np.prod([vector(letter, at) for at, letter in enumerate(trigram)], axis=0)
         for trigram, count in trigrams.items()
     )
-    assert np.array_equal(space.bundle(*space.count_ngrams(["other", "Abab, 7 AB é", "text"]), 3)[1], expected)
+    assert np.array_equal(space.bundle(*space.count_ngrams(["other", "Abab, 7 AB e\u0301", "text"]), 3)[1], expected)
 
 
 def test_unseen_texts_get_their_language(spark, profiles):

@@ -30,10 +30,18 @@ def labels(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def model(spark, docs):
+def marks(spark):
     unusable = [(None, 1), (150, None), (151, 7), (153, 0), (153, 1), (999, 0)]
-    marks = labels(spark, [(n, int(n % 4 > 0)) for n in range(100)] * 2 + unusable)
-    return quality.cut_by_labels(docs, quality.rank_from_labels(docs, marks, max_examples=20), marks)
+    return labels(spark, [(n, int(n % 4 > 0)) for n in range(100)] * 2 + unusable)
+
+
+@pytest.fixture(scope="module")
+def ranker(docs, marks):
+    return quality.rank_from_labels(docs, marks, max_examples=20)
+
+
+def accepted(docs, ranker, cut):
+    return tuples(docs.where(cut.accepts(ranker.strength("text"))))
 
 
 def test_the_fit_recovers_the_strengths_behind_noisy_preferences():
@@ -44,21 +52,22 @@ def test_the_fit_recovers_the_strengths_behind_noisy_preferences():
     assert ranker.weights == pytest.approx(truth, abs=0.06)
 
 
-def test_unlabelled_junk_goes_and_clean_rows_stay_whole(docs, model):
-    assert tuples(model.keep(docs)) == tuples(docs.where("doc_id % 4 > 0"))
-    assert model.quantile == 0.25
+def test_unlabelled_junk_goes_and_clean_rows_stay_whole(docs, ranker, marks):
+    cut = quality.cut_by_labels(ranker.rate(docs), marks)
+    assert accepted(docs, ranker, cut) == tuples(docs.where("doc_id % 4 > 0"))
+    assert cut.quantile == 0.25
 
 
 @pytest.mark.parametrize("quantile", [0, 0.1, 0.5, 1])
-def test_a_given_quantile_of_all_documents_is_rejected(docs, model, quantile):
-    chosen = quality.cut_at_quantile(docs, model.ranker, quantile)
-    assert chosen.keep(docs).count() == round(200 * (1 - chosen.quantile))
-    assert quantile - 0.02 <= chosen.quantile <= quantile
+def test_a_given_quantile_of_all_documents_is_rejected(docs, ranker, quantile):
+    cut = quality.cut_at_quantile(ranker.rate(docs), quantile)
+    assert len(accepted(docs, ranker, cut)) == round(200 * (1 - cut.quantile))
+    assert quantile - 0.02 <= cut.quantile <= quantile
 
 
-def test_documents_tied_on_the_cut_all_stay(spark, model):
+def test_documents_tied_on_the_cut_all_stay(spark, ranker):
     copies = documents(spark, [(1, "the same text")] * 6)
-    assert quality.cut_at_quantile(copies, model.ranker, 0.5).keep(copies).count() == 6
+    assert len(accepted(copies, ranker, quality.cut_at_quantile(ranker.rate(copies), 0.5))) == 6
 
 
 def test_explicit_preferences_teach_their_own_order(spark):
@@ -70,14 +79,15 @@ def test_explicit_preferences_teach_their_own_order(spark):
     assert short < long
 
 
-def test_every_odd_row_gets_a_score_and_null_that_of_the_empty_text(spark, model):
-    scores = documents(spark, odd_rows()).select("text", model.score("text")).collect()
+def test_every_odd_row_gets_a_score_and_null_that_of_the_empty_text(spark, ranker):
+    scores = documents(spark, odd_rows()).select("text", quality.Cut(0, 0.5).score(ranker.strength("text"))).collect()
     assert len(scores) == len(odd_rows()) and all(0 <= score <= 1 for _, score in scores)
     assert dict(scores)[None] == dict(scores)[""]
 
 
-@pytest.mark.parametrize("marks", [[], [(1, 1)], [(4, 0)]])
-def test_nothing_is_rejected_unless_both_marks_occur(spark, docs, marks):
+@pytest.mark.parametrize("rows", [[], [(1, 1)], [(4, 0)]])
+def test_nothing_is_rejected_unless_both_marks_occur(spark, docs, rows):
     for corpus in (docs, documents(spark, [])):
-        ranker = quality.rank_from_labels(corpus, labels(spark, marks))
-        assert quality.cut_by_labels(corpus, ranker, labels(spark, marks)).keep(corpus).count() == corpus.count()
+        ranker = quality.rank_from_labels(corpus, labels(spark, rows))
+        cut = quality.cut_by_labels(ranker.rate(corpus), labels(spark, rows))
+        assert accepted(corpus, ranker, cut) == tuples(corpus)

@@ -16,7 +16,7 @@ from tests.llm.corpora import ODD_TEXTS, as_ids, documents, library_ids, library
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 # Made-up fragments that meet at the boundaries of normalizing, splitting and special tokens.
-FRAGMENTS = [*"aeJZÉÿßİΣ'.!<1 \n\t\xa0̸̣́̌하漢🙂", "'ll", "re", "  ", "thing" * 3]
+FRAGMENTS = [*"aeJZÉÿßİΣ'.!<1 \n\t\xa0\u0301\u030c\u0323\u0338\u1112\u1161漢🙂", "'ll", "re", "  ", "thing" * 3]
 FRAGMENTS += ["<|endoftext|>", "<|end", "oftext|>", "!!!!!!"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=20)
 
@@ -118,7 +118,7 @@ def test_merges_out_of_order_are_refused():
 def test_decoding_holds_back_part_of_a_character_and_replaces_broken_ones():
     ids = library_ids("🙂", FILES[1])
     assert list(codec(FILES[1]).decode_stream(chunks(ids, 1))) == [""] * (len(ids) - 1) + ["🙂", ""]
-    assert "".join(codec(FILES[1]).decode_stream([ids[:-1], [10**9]])) == "�"
+    assert "".join(codec(FILES[1]).decode_stream([ids[:-1], [10**9]])) == "\ufffd"
     assert "".join(codec(FILES[0], readable=True).decode_stream([library_ids("Café  OPEN")])) == "café open "
 
 
@@ -137,4 +137,4 @@ def test_other_tokenizers_and_invalid_bytes(spark):
     # A made-up text whose second byte is not valid UTF-8.
     docs = documents(spark, list(enumerate(ODD_TEXTS))).select("text").union(spark.sql("SELECT string(x'61ff')"))
     found = [as_ids(ids) for (ids,) in docs.select(token_ids("text", tokenizer_file(FILES[1]))).collect()]
-    assert sorted(found) == sorted(library_ids(text, FILES[1]) for text in [*ODD_TEXTS, "a�"])
+    assert sorted(found) == sorted(library_ids(text, FILES[1]) for text in [*ODD_TEXTS, "a\ufffd"])

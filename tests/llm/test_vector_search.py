@@ -41,7 +41,7 @@ def test_the_threshold_algorithm_is_exact(spark, block_rows):
 
 def test_it_stops_long_before_the_end_of_the_lists_when_the_bound_allows():
     rows = np.random.default_rng(2).integers(-1000, 1000, (20_000, 3))
-    found, scores, depth = SortedLists(rows).top(np.array([5, -3, 0]), 10, np.zeros(len(rows), bool))
+    found, scores, depth = SortedLists(rows).best(np.array([5, -3, 0]), 10, np.zeros(len(rows), bool))
     assert found.tolist() == np.argsort(-(rows @ [5, -3, 0]), kind="stable")[:10].tolist()
     assert scores.tolist() == (rows[found] @ [5, -3, 0]).tolist() and depth < 2000
 
