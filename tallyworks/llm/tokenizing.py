@@ -10,9 +10,9 @@ import re
 import struct
 from collections.abc import Sequence
 from functools import cached_property
-from itertools import islice
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
@@ -37,9 +37,9 @@ _WORD_SPLITTERS = [
 # That preparation only lower-cases these letters, and parts them from these marks.
 _MARKS = '!"#$%&()*,.:;?'
 _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
-_PREPARED_PIECE = re.compile("[a-zß-öø-ÿ]+")
-_REMEMBERED_WORDS = 300_000
-_REMEMBERED_LENGTH = 32
+_PREPARED_PIECE = "^[a-zß-öø-ÿ]+$"
+_REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 48
 
 
 def _byte_alphabet() -> str:
@@ -78,7 +78,7 @@ class TextEncoder:
 
     def __init__(self, definition: str) -> None:
         self.definition = definition
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = [pa.array([], pa.string()), pa.array([], pa.binary())]
         settings = json.loads(definition)
         self._by_word = (
             (settings["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
@@ -119,19 +119,30 @@ class TextEncoder:
         stems = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
         marks = pc.if_else(plain, pc.utf8_ltrim(words, "".join(filter(str.isalpha, map(chr, range(0x100))))), "")
         parts = pa.concat_arrays([stems, marks]).dictionary_encode()
-        ids = self._look_up(parts.dictionary.to_numpy(zero_copy_only=False).tolist()).take(parts.indices)
+        ids = self._look_up(parts.dictionary).take(parts.indices)
         return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
 
-    def _look_up(self, words: list[str]) -> pa.Array:
-        """Encode distinct words, remembering the most recently used short ones."""
-        remembered, results = self._remembered, []
-        for word in words:
-            ids = remembered.pop(word, None)
-            if ids is None:
-                ids = id_bytes(self.encode_piece(word) if _PREPARED_PIECE.fullmatch(word) else self.encode(word))
-            if len(word) <= _REMEMBERED_LENGTH:
-                remembered[word] = ids
-            results.append(ids)
-        for word in list(islice(remembered, max(len(remembered) - _REMEMBERED_WORDS, 0))):
-            del remembered[word]
-        return pa.array(results, pa.binary())
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Encode distinct words, remembering the most recently used short ones. Only new words pass through Python."""
+        known_words, known_ids = self._remembered
+        places = pc.index_in(known_words, words)
+        used, known_places = places.is_valid(), places.drop_null().to_numpy()
+        new_places = np.delete(np.arange(len(words)), known_places)
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([known_places, new_places])] = np.arange(len(words))
+        ids = pa.concat_arrays([known_ids.filter(used), self._encode_new(words.take(new_places))]).take(order)
+
+        short, unused = pc.less_equal(pc.binary_length(words), _REMEMBERED_BYTES), pc.invert(used)
+        self._remembered = [
+            pa.concat_arrays([recent.filter(short), older.filter(unused)])[:_REMEMBERED_WORDS]
+            for recent, older in ((words, known_words), (ids, known_ids))
+        ]
+        return ids
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        prepared = pc.match_substring_regex(words, _PREPARED_PIECE)
+        ids, offsets = [], [0]
+        for word, is_prepared in zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in (words, prepared))):
+            ids += self.encode_piece(word) if is_prepared else self.encode(word)
+            offsets.append(len(ids))
+        return binary_array(np.array(ids, ID_TYPE), np.array(offsets))
