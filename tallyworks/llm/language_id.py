@@ -26,6 +26,7 @@ from tallyworks.llm.tasks import clean_text, map_texts, runs, share, ship_librar
 
 UNDETERMINED = "und"
 _SPACE = ord(" ")
+_LETTERS_AT_ONCE = 1 << 20
 _NGRAMS_AT_ONCE = 1024
 _TEXTS_AT_ONCE = 256
 _GUESS = "struct<lang: string, score: double>"
@@ -49,6 +50,14 @@ class ProfileSpace:
         letters = _folded_letters()[np.frombuffer("".join([margin, *padded]).encode("utf-32-le"), np.uint32)]
         owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(text) for text in padded])
         windows = np.lib.stride_tricks.sliding_window_view(letters, self.order)
+        stretches = (slice(at, at + _LETTERS_AT_ONCE) for at in range(0, len(windows), _LETTERS_AT_ONCE))
+        tallies = [self._tally(windows[stretch], owners[stretch], len(texts)) for stretch in stretches]
+        if len(tallies) == 1:
+            return tallies[0]
+        ngrams, owners, counts = map(np.concatenate, zip(*((found[which], *rest) for found, which, *rest in tallies)))
+        return self._tally(ngrams, owners, len(texts), counts)
+
+    def _tally(self, windows: np.ndarray, owners: np.ndarray, size: int, counts: np.ndarray | None = None):
         places = np.flatnonzero(windows[:, self.order // 2] != _SPACE)
         keys = np.zeros(len(windows), np.uint64)
         for column in windows.T:
@@ -58,8 +67,11 @@ class ProfileSpace:
         codes = numbered.indices.to_numpy()
         examples = np.empty(len(numbered.dictionary), np.int64)
         examples[codes] = places
-        cells, counts = np.unique(codes.astype(np.int64) * len(texts) + owners[places], return_counts=True)
-        return windows[examples], *np.divmod(cells, len(texts)), counts
+        cells = codes.astype(np.int64) * size + owners[places]
+        distinct, totals = np.unique(cells, return_counts=True)
+        if counts is not None:
+            totals = np.bincount(np.searchsorted(distinct, cells), counts).astype(np.int64)
+        return windows[examples], *np.divmod(distinct, size), totals
 
     def bundle(self, ngrams: np.ndarray, which: np.ndarray, owners: np.ndarray, counts: np.ndarray, size: int):
         """``size`` profiles: each owner's weighted sum of the vectors of ``ngrams[which]``; ``which`` ascends."""

@@ -40,6 +40,12 @@ def test_a_profile_is_the_weighted_sum_of_products_of_rotated_letter_vectors():
     assert np.array_equal(space.bundle(*space.count_ngrams(["other", "Abab, 7 AB e\u0301", "text"]), 3)[1], expected)
 
 
+def test_a_text_longer_than_one_stretch_is_counted_whole():
+    ngrams, which, owners, counts = ProfileSpace().count_ngrams(["x", "abcd " * 300_000, "." * 2_000_000, "x"])
+    found = {("".join(map(chr, ngrams[at])), owner): count for at, owner, count in zip(which, owners, counts)}
+    assert found == {(" x ", 0): 1, (" x ", 3): 1} | {(ngram, 1): 300_000 for ngram in (" ab", "abc", "bcd", "cd ")}
+
+
 def test_unseen_texts_get_their_language(spark, profiles):
     dice = random.Random(2)
     truth = {prose(dice, words, lang): lang for lang in SYLLABLES for words in (3, 5, 20, 500) for _ in range(10)}
