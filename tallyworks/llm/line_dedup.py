@@ -13,20 +13,13 @@ the earliest few, which settles nearly all; just the rest go on to meet every ea
 from dataclasses import dataclass
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, union_all
-from tallyworks.operators.joins import (
-    HotKeys,
-    hot_keys,
-    join_on_groups,
-    key_bitmap,
-    prefilter,
-    salted_join,
-    within_bitmap,
-)
-from tallyworks.scratch import materialize, store, stored_for_now
+from tallyworks.operators.joins import HotKeys, hot_keys, key_bitmap, prefilter, salted_join, within_bitmap
+from tallyworks.scratch import materialize, store
 from tallyworks.session import configured
 
 _RARITY_BUCKETS = 1 << 18
@@ -36,8 +29,12 @@ _PLACE = "struct(doc_id, text_key, line) AS place"
 _OTHER_IS_SMALLER = "(other_size < size OR other_size = size AND other_set_id < set_id)"
 _HAS_OTHER_SPACE = " OR ".join(f"contains(content, char({code}))" for code in (9, 11, 12, 13))
 _WORDS = rf"split(lower(if({_HAS_OTHER_SPACE}, regexp_replace(content, r'\s', ' '), content)), ' ')"
-# The JVM's own lower-casing is several times faster than that of ICU.
-_FAST_CASE_MAPPING = {"spark.sql.icu.caseMappings.enabled": "false"}
+_TUNING = {
+    # The JVM's own lower-casing is several times faster than that of ICU.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # All word buckets fit the fast first level of the hash aggregation.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+}
 
 
 @dataclass(frozen=True)
@@ -59,12 +56,12 @@ class _Bounds:
 
     @property
     def filters(self) -> str:
-        """The length, positional and bitmap filters. A bit in which two bitmaps differ proves an unshared word."""
+        """The bitmap, length and positional filters. A bit in which two bitmaps differ proves an unshared word."""
         both = "size + other_size"
         differing = "bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)"
-        return f"""{self.q}L * least(size, other_size) >= {self.p}L * greatest(size, other_size)
-            AND {self.suffices("least(remaining, other_remaining)", both)}
-            AND {self.p + self.q}L * ({differing}) <= {self.q - self.p}L * ({both})"""
+        return f"""{self.p + self.q}L * ({differing}) <= {self.q - self.p}L * ({both})
+            AND {self.q}L * least(size, other_size) >= {self.p}L * greatest(size, other_size)
+            AND {self.suffices("least(remaining, other_remaining)", both)}"""
 
     def suffices(self, overlap: str, summed_sizes: str) -> str:
         """Whether so many shared words reach the similarity."""
@@ -91,11 +88,15 @@ def remove_similar_lines(
         "doc_id", "text_key", r"posexplode(split(text, '\n')) AS (line, content)"
     )
     hashes = f"array_remove(array_distinct(transform({_WORDS}, word -> xxhash64(word))), xxhash64('')) AS hashes"
-    with configured(docs.sparkSession, _FAST_CASE_MAPPING):
-        with stored_for_now(lines.selectExpr(_PLACE, hashes), "line-hashes") as hashed:
+    with configured(docs.sparkSession, _TUNING):
+        # Unlike a checkpoint, a cache keeps its lineage, so a lost part is simply computed again.
+        hashed = lines.selectExpr(_PLACE, hashes).persist(StorageLevel.DISK_ONLY)
+        try:
             sets = store(_distinct_sets(hashed, bounds), "line-sets")
+        finally:
+            hashed.unpersist(blocking=True)
         matched = _with_earlier_match(sets, lines, bounds)
-    return _rewrite(docs, sets.join(matched, "set_id", "anti"), report, "inner" if drop_blank else "left")
+    return _rewrite(docs, sets, matched, report, "inner" if drop_blank else "left")
 
 
 def _distinct_sets(hashed: DataFrame, bounds: _Bounds) -> DataFrame:
@@ -137,7 +138,7 @@ def _word_frequencies(hashed: DataFrame) -> Column:
 
 
 def _with_earlier_match(sets: DataFrame, lines: DataFrame, bounds: _Bounds) -> DataFrame:
-    """The ``set_id`` of each set that is verified to match an earlier one."""
+    """The ``set_id`` and ``place`` of each set that is verified to match an earlier one, once."""
     entries = sets.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (position, token)").selectExpr(
         "* EXCEPT (position)", "size - position AS remaining"
     )
@@ -153,8 +154,8 @@ def _with_earlier_match(sets: DataFrame, lines: DataFrame, bounds: _Bounds) -> D
         _meet(crowded, earliest, hot, "other_place < place", bounds),
     ]
     pairs = store(union_all(first_pairs).distinct(), "line-pairs")
-    involved = pairs.selectExpr("explode(array(set_id, other_set_id)) AS set_id").union(crowded.select("set_id"))
-    words = _words_at(sets.join(involved.distinct(), "set_id").select("set_id", "place"), lines)
+    involved = _members(pairs).union(crowded.select("set_id"))
+    words = _words_at(prefilter(sets, involved, "set_id").select("set_id", "place"), lines)
     matched = _later_of_matches(pairs, words, bounds)
 
     # Under any one token, whichever side is hot is the one to be dealt out.
@@ -167,13 +168,15 @@ def _with_earlier_match(sets: DataFrame, lines: DataFrame, bounds: _Bounds) -> D
         where = f"{sizes} AND other_place < place"
         last_pairs.append(_meet(_other(earlier), waiting.where(~busy.include("token")), hot, where, bounds))
         last_pairs.append(_meet(waiting.where(busy.include("token")), _other(earlier), busy, where, bounds))
-    return matched.union(_later_of_matches(store(union_all(last_pairs).distinct(), "line-pairs"), words, bounds))
+    pairs = store(union_all(last_pairs).distinct(), "line-pairs")
+    return matched.union(_later_of_matches(pairs, prefilter(words, _members(pairs), "set_id"), bounds))
 
 
 def _meet(dealt: DataFrame, replicated: DataFrame, hot: HotKeys, where: str, bounds: _Bounds) -> DataFrame:
-    """The pairs of entries that share a token, meet a condition and pass all filters."""
+    """The pairs of entries that share a token, pass all filters and meet a condition."""
     own_id = "set_id" if "set_id" in dealt.columns else "other_set_id"
-    met = salted_join(dealt, replicated, "token", hot, own_id, condition=F.expr(f"{where} AND {bounds.filters}"))
+    plausible = F.expr(f"{bounds.filters} AND {where}")
+    met = salted_join(dealt, replicated, "token", hot, own_id, "inner", plausible)
     return met.select("set_id", "other_set_id")
 
 
@@ -186,7 +189,7 @@ def _crowd_tokens(sets: DataFrame) -> DataFrame:
 
 def _words_at(wanted: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the actual ``words`` at each ``place``, so that no removal of a different set rests on hashes."""
-    wanted = materialize(wanted)
+    wanted = store(wanted, "line-places")
     near = prefilter(lines, wanted.select("place.text_key"), "text_key").selectExpr(_PLACE, "content")
     found = prefilter(near, wanted, "place").distinct().join(wanted, "place")
     return materialize(found.selectExpr("set_id", "place", f"array_remove(array_distinct({_WORDS}), '') AS words"))
@@ -196,21 +199,21 @@ def _later_of_matches(pairs: DataFrame, words: DataFrame, bounds: _Bounds) -> Da
     one_side = salted_join(pairs, words, "set_id", hot_keys(pairs, "set_id"), "other_set_id")
     both = salted_join(one_side, _other(words), "other_set_id", hot_keys(pairs, "other_set_id"), "set_id")
     similar = bounds.suffices("size(array_intersect(words, other_words))", "size(words) + size(other_words)")
-    later = both.where(similar).selectExpr("if(other_place < place, set_id, other_set_id) AS set_id")
-    return store(later.distinct(), "line-matches")
-
-
-def _rewrite(docs: DataFrame, staying: DataFrame, report: str | None, how: str) -> DataFrame:
-    """The lines that stay reach their document as one bit each."""
-    document = ["doc_id", "text_key"]
-    stretches = aggregate(
-        staying.select("place.*"), [*document, F.expr("line >> 6 AS stretch")], bits="bit_or(shiftleft(1L, line))"
-    )
-    kept = aggregate(stretches, document, kept="map_from_entries(collect_list(struct(stretch, bits)))")
-    rows = docs.selectExpr("struct(*) AS row", "doc_id", "xxhash64(text) AS text_key")
+    later = ("if(other_place < place, set_id, other_set_id) AS set_id", "greatest(place, other_place) AS place")
+    return store(both.where(similar).selectExpr(*later).distinct(), "line-matches")
+
+
+def _rewrite(docs: DataFrame, sets: DataFrame, matched: DataFrame, report: str | None, how: str) -> DataFrame:
+    """Each first line of a set switches on one bit for its document, and a match switches it off again."""
+    places = sets.select("place.*").union(matched.select("place.*"))
+    switches = places.selectExpr("struct(doc_id, text_key) AS document", "line").repartition("document")
+    stretches = aggregate(switches, ["document", F.expr("line >> 6 AS stretch")], bits="bit_xor(shiftleft(1L, line))")
+    kept = aggregate(stretches, ["document"], kept="map_from_entries(collect_list(struct(stretch, bits)))")
+    kept = kept.where("exists(map_values(kept), bits -> bits != 0)")
+    rows = docs.selectExpr("struct(*) AS row", "struct(doc_id, xxhash64(text) AS text_key) AS document")
     goes = r"coalesce(kept[n >> 6] >> n & 1, 0) = 0 AND lines[n] RLIKE r'\S'"
     decided = (
-        join_on_groups(rows, kept, document, how)
+        rows.join(kept, "document", how)
         .selectExpr("row", "kept", r"split(row.text, '\n') AS lines")
         .selectExpr("*", "sequence(0, size(lines) - 1) AS numbers")
         .selectExpr("*", f"filter(numbers, n -> {goes}) AS removed")
@@ -223,5 +226,9 @@ def _rewrite(docs: DataFrame, staying: DataFrame, report: str | None, how: str)
     return decided.select(*(value.alias(name) for name, value in columns.items()))
 
 
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(set_id, other_set_id)) AS set_id")
+
+
 def _other(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(name if name == "token" else f"other_{name}" for name in rows.columns))
