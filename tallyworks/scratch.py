@@ -4,14 +4,11 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.session import configured
-from tallyworks.sources.filesystem import Location
 
 _SETTING = "spark.checkpoint.dir"
 _setup_lock = threading.Lock()
@@ -49,22 +46,9 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`materialize` for a large result: a Parquet table, so it is compact and readers can prune it.
 
     Nothing depends on the shuffles behind the table once it is written, so Spark is told to free them at once.
+    Intermediate columns are mostly hashes, ids and texts, on which trying dictionaries only costs time.
     """
-    return _write(rows, scratch_folder(rows.sparkSession, label))
-
-
-@contextmanager
-def stored_for_now(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """:func:`store` a bulky table for one block, which must store whatever it derives. Then its folder is removed."""
-    path = scratch_folder(rows.sparkSession, label)
-    try:
-        yield _write(rows, path)
-    finally:
-        Location(rows.sparkSession, path).remove()
-
-
-def _write(rows: DataFrame, path: str) -> DataFrame:
-    """Intermediate columns are mostly hashes and ids, on which trying dictionaries only costs time."""
-    with configured(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, label)
+    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.option("parquet.enable.dictionary", False).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -53,9 +53,5 @@ class Location:
         with closing(self._files.open(self._child(relative_path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def remove(self) -> None:
-        """Remove the folder. This is only for scratch folders that the running job made itself."""
-        self._files.delete(self._path, True)
-
     def _child(self, relative_path: str):
         return self._path.suffix(f"/{relative_path}")

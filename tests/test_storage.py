@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyworks.plans import audience
-from tallyworks.scratch import materialize, scratch_folder, shared_folder, store, stored_for_now
+from tallyworks.scratch import materialize, scratch_folder, shared_folder, store
 from tallyworks.sources.filesystem import Location
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.publishing import current_output, publish_json, publishing, write_json
@@ -66,11 +66,10 @@ def test_runs_without_a_named_log_can_be_compared(spark):
     assert tuples(read_runs(spark, default_log(spark)).where("name = 'unnamed'"), "metrics.f1") == [(0.5,), (0.75,)]
 
 
-def test_a_table_stored_for_one_block_goes_and_what_was_derived_stays(spark):
-    with stored_for_now(spark.range(3), "bulky") as bulky:
-        derived = store(bulky, "derived")
-    assert tuples(derived) == [(0,), (1,), (2,)]
-    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/bulky-*"))
+def test_a_stored_table_lies_in_the_shared_folder_and_outlives_its_shuffle(spark):
+    stored = store(spark.range(3).repartition(2), "numbers")
+    assert tuples(stored) == [(0,), (1,), (2,)]
+    assert all(spark.conf.get("spark.checkpoint.dir") in name for name in stored.inputFiles())
 
 
 def test_user_flags_can_be_read_by_other_jobs(spark, awkward_dir, tmp_path):
