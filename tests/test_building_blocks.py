@@ -64,7 +64,8 @@ def test_salted_join_spreads_a_hot_key_without_changing_the_result(spark, how):
 def test_with_thousands_of_tasks_only_truly_hot_keys_are_cut_and_in_proportion(spark):
     facts = spark.range(2_000_000).selectExpr("CASE WHEN id < 200000 THEN -1 WHEN id < 200900 THEN -2 ELSE id END AS k")
     with configured(spark, {"spark.sql.shuffle.partitions": "8000"}):
-        assert sorted(hot_keys(facts, "k").pieces.values()) == [11, 2401]
+        # A bucket's count includes the dozen or so other keys that share it.
+        assert sorted(hot_keys(facts, "k").pieces.values()) == [12, 2401]
 
 
 @pytest.mark.parametrize(("bits", "at_most"), [(8, 20_000), (24, 1_010)])
