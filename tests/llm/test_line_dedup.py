@@ -7,6 +7,7 @@ from fractions import Fraction
 import pytest
 
 from tallyworks.llm.line_dedup import remove_similar_lines
+from tallyworks.session import configured
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose
 from tests.support import executed_plan, tuples
 
@@ -51,6 +52,19 @@ def test_a_crowd_of_near_copies_with_lookalikes_that_must_stay(spark):
     assert cleaned(spark, rows) == brute_force(rows, 0.8)
 
 
+def test_borderline_pairs_of_every_size_under_the_default_partitions(spark):
+    dice, rows = random.Random(9), []
+    for size in range(30, 100):
+        for dropped in (size // 5, size // 5 + 1):
+            words = [f"w{size}-{dropped}-{index}" for index in range(size)]
+            rows += enumerate(dice.sample([" ".join(words), " ".join(words[dropped:])], 2), len(rows))
+    with configured(spark, {"spark.sql.shuffle.partitions": "200"}):
+        found = cleaned(spark, rows)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    assert found == brute_force(rows, 0.8)
+    assert sum(len(removed) for _, _, removed in found) == 70
+
+
 def test_odd_texts_boundary_similarities_and_a_very_long_line(spark):
     long_line = " ".join(f"w{index}" for index in range(20_000))
     texts = [*ODD_TEXTS, *ODD_TEXTS, "a b c d\r\n\nD  C B A e\na b c x\n", long_line, f"{long_line} more\nown line"]
