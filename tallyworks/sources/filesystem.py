@@ -14,6 +14,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored under the path."""
         return self._files.exists(self._path)
@@ -48,8 +52,8 @@ class Location:
         with closing(self._files.create(self._child(relative_path), True)) as stream:
             stream.write(text.encode())
 
-    def read_note(self, relative_path: str) -> str:
-        """The text of a small file."""
+    def read_note(self, relative_path: str = "") -> str:
+        """The text of a small file in the folder, or of the file itself."""
         with closing(self._files.open(self._child(relative_path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
