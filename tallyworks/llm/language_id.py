@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.tasks import clean_text, map_texts, runs, share, ship_library, slices
+from tallyworks.llm.tasks import clean_text, map_texts, runs, slices
+from tallyworks.shipping import share, ship_library
 
 UNDETERMINED = "und"
 _SPACE = ord(" ")

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, shuffle_partitions
 from tallyworks.llm.gru import Network
-from tallyworks.llm.tasks import Words, binary_array, binary_parts, clean_text, share, ship_library, slices
+from tallyworks.llm.tasks import Words, binary_array, binary_parts, clean_text, slices
 from tallyworks.operators.joins import hot_keys, salted_join
 from tallyworks.scratch import store
+from tallyworks.shipping import share, ship_library
 
 _SYMBOL = np.dtype("<u2")
 _LONGEST_COMMON_WORD = 64

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, union_all
-from tallyworks.llm.tasks import ship_library
 from tallyworks.llm.tokenizing import token_ids
 from tallyworks.scratch import store
+from tallyworks.shipping import ship_library
 
 _PLACED = "row long, tie long, length long, sequence_id long, offset long, padding long, gap long"
 _REOPENED = "gap > 0 AND padding > 0"

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, literal_rows
 from tallyworks.llm.sampling import lowest_hashes
-from tallyworks.llm.tasks import offsets_of, runs, share
+from tallyworks.llm.tasks import offsets_of, runs
 from tallyworks.llm.vectors import Search, as_matrix, best_per_query, search_blocks, usable_vectors
 from tallyworks.scratch import store
+from tallyworks.shipping import share
 
 _SCORES_AT_ONCE = 1 << 20
 

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole ``documents`` or ``embeddings`` table of a folder.
+"""Each corpus operator applied to the whole ``documents``, ``embeddings`` or ``pages`` table of a folder.
 
 Learned operators hold out a fixed fold of the documents, so their results show how well they generalize.
 Token ids are reported as checksums; call the operators themselves for the ids.
@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.frames import spread
-from tallyworks.llm import language_id, language_model, line_dedup, packing, quality, simhash, streaming_bpe
+from tallyworks.llm import language_id, language_model, line_dedup, packing, quality, simhash, streaming_bpe, warc
+from tallyworks.llm.periodic_runs import longest_run, periodic_runs
 from tallyworks.llm.projection_forest import nearest_neighbours
+from tallyworks.llm.spelling import count_words, group_variants
 from tallyworks.llm.threshold_search import top_inner_products
 from tallyworks.llm.token_store import read_documents, write_token_store
 from tallyworks.scratch import scratch_folder, store
@@ -103,5 +105,31 @@ def packed_pieces(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return packing.pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), SEQUENCE_TOKENS)
 
 
+def archive_round_trip(spark: SparkSession, corpus_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Write all pages as web archives, and report the payload and kind of each record as read back."""
+    archive_dir = archive_dir or scratch_folder(spark, "archives")
+    warc.archive_pages(spread(read_table(spark, corpus_dir, "pages")), archive_dir, revisit_bytes=1000)
+    return warc.archived_pages(warc.read_chunks(spark, archive_dir)).drop("url")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Every document's number of runs of twelve words or more, the longest, and digests of all and of what is left."""
+    found = docs.select("doc_id", periodic_runs("text", min_length=12).alias("found"))
+    listed = r"transform(found.runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    return found.withColumn("longest", longest_run("found.runs")).selectExpr(
+        "doc_id",
+        "bigint(size(found.runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({listed}, ''), 256) AS runs_sha256",
+        "sha2(found.collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def spelling_report(occurrences: DataFrame) -> DataFrame:
+    """The form and root of every ``word`` of five code points or more that occurs at least three times."""
+    return group_variants(count_words(occurrences, min_length=5, min_count=3), dominance=2)
+
+
 def _documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return spread(read_table(spark, corpus_dir, "documents"))

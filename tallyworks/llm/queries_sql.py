@@ -9,3 +9,12 @@ scored AS (
     FROM quantized q JOIN quantized c ON q.vec_id <> c.vec_id WHERE q.vec_id % 100 = 0)
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 10"""
+
+ARCHIVE_ROUND_TRIP = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+compared AS (
+    SELECT *, if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS original
+    FROM payloads)
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+       if(original IS NULL, 'response', 'revisit') AS record_type, original AS refers_to
+FROM compared"""

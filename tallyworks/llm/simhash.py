@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyworks.frames import aggregate
-from tallyworks.llm.components import connected_components
 from tallyworks.llm.tasks import map_texts
+from tallyworks.operators.components import connected_components
 from tallyworks.operators.joins import hot_keys, salted_join
 from tallyworks.scratch import store
 

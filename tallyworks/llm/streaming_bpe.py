@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.tasks import binary_parts, map_texts, share, slices
+from tallyworks.llm.tasks import binary_parts, map_texts, slices
 from tallyworks.llm.tokenizing import BYTE_ALPHABET, ID_TYPE, TextEncoder, read_tokenizer
+from tallyworks.shipping import share
 
 _NO_MERGE = sys.maxsize
 _CHUNK = 4096

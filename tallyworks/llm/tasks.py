@@ -1,46 +1,18 @@
 """Running NumPy and Arrow code in Spark tasks, on slices of bounded size."""
 
-import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from pathlib import Path
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, SparkContext, SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-Value = TypeVar("Value")
+from tallyworks.shipping import ship_library
 
 SLICE_BYTES = 4 << 20
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, unless it already came to them as an archive."""
-    context = spark.sparkContext
-    if context in _supplied or not _PACKAGE.is_dir():
-        return
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{_PACKAGE.name}-{uuid.uuid4().hex}.zip")
-    archive.parent.mkdir(exist_ok=True)
-    with zipfile.ZipFile(archive, "w") as bundle:
-        for source in _PACKAGE.rglob("*.py"):
-            bundle.write(source, source.relative_to(_PACKAGE.parent))
-    context.addPyFile(str(archive))
-    _supplied.add(context)
-
-
-def share(spark: SparkSession, value: Value) -> "Broadcast[Value]":
-    """Send a model of bounded size to each executor once."""
-    ship_library(spark)
-    return spark.sparkContext.broadcast(value)
 
 
 def clean_text(text: Column | str) -> Column:
@@ -48,13 +20,15 @@ def clean_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column with one result of ``compute`` per text. It gets whole texts, a few megabytes at a time."""
+def map_texts(
+    text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """A column with one result of ``compute`` per text. It gets whole texts, about ``slice_bytes`` at a time."""
     ship_library(SparkSession.active())
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, slice_bytes):
                 yield compute(batch[part])
 
     return F.arrow_udf(over_slices, result_type)(clean_text(text))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate
 from tallyworks.llm.grammar import Grammar
-from tallyworks.llm.tasks import binary_array, clean_text, offsets_of, share, ship_library, slices
+from tallyworks.llm.tasks import binary_array, clean_text, offsets_of, slices
 from tallyworks.llm.tokenizing import ID_TYPE, TextEncoder, read_tokenizer
+from tallyworks.shipping import share, ship_library
 
 _SHARDS = """
     part int, offset long, n_tokens long, doc_ids array<long>, doc_lengths array<long>,

@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from tallyworks.llm.tasks import Words, binary_array, binary_parts, map_texts, share
+from tallyworks.llm.tasks import Words, binary_array, binary_parts, map_texts
+from tallyworks.shipping import share
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = "<u4"

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, shuffle_partitions, union_all
-from tallyworks.llm.tasks import runs, ship_library
+from tallyworks.llm.tasks import runs
+from tallyworks.shipping import ship_library
 
 # Takes a batch of queries, and gives the query id, row id and score of each hit.
 Search = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]

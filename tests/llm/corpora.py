@@ -67,6 +67,22 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
 
 
+def plain_runs(text: str | None, min_length: int = 12) -> tuple[list[tuple], str]:
+    """The runs of a text as ``(start, length, period)`` and what is left of it, by trying every period."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    numbering = {word: number for number, word in enumerate(words)}
+    codes, smallest = np.array([numbering[word] for word in words]), {}
+    for period in range(1, len(words) // 2 + 1):
+        edges = np.flatnonzero(np.diff(codes[period:] == codes[:-period], prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2] + period
+        long = ends - starts >= max(min_length, 2 * period)
+        for stretch in zip(starts[long].tolist(), ends[long].tolist()):
+            smallest.setdefault(stretch, period)
+    runs = sorted(((a, b - a, period) for (a, b), period in smallest.items()), key=lambda run: (run[0], run[2]))
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return runs, " ".join(word for place, word in enumerate(words) if place not in dropped)
+
+
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 

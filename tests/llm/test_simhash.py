@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tallyworks.llm import simhash
-from tallyworks.llm.components import connected_components
+from tallyworks.operators.components import connected_components
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 from tests.support import frame, tuples
 
