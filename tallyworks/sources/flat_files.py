@@ -1,7 +1,7 @@
 """CSV and JSON files as tables of text cells.
 
 Nothing is inferred about the cells here: the operators decide what is a number, by one rule for all formats.
-A path names one file or a folder of files that share a format, a layout and their columns.
+A path names one file, or a folder whose files, in subfolders too, share a format, a layout and their columns.
 """
 
 import csv
@@ -12,7 +12,7 @@ from pathlib import PurePosixPath
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate
@@ -28,6 +28,7 @@ _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 _QUOTED = '"(?:[^"]++|"")*+'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 _OPENS_ARRAY = r"\A[\ufeff\s]*+\["
+_MALFORMED_JSON = ("MALFORMED_RECORD", "INVALID_JSON", "Malformed records")
 # Put after a record to find out where a parser takes it to end. No file holds this text.
 _END_MARK = uuid.uuid4().hex
 
@@ -42,7 +43,10 @@ def read_records(spark: SparkSession, path: str, splittable: bool = False) -> Da
     suffix = name.with_suffix("").suffix if name.suffix in _COMPRESSIONS else name.suffix
     if suffix not in _FORMATS:
         raise ValueError(f"{path} is neither CSV nor JSON")
-    return read_csv(spark, path, splittable) if _FORMATS[suffix] == "csv" else store(read_json(spark, path), "records")
+    if _FORMATS[suffix] == "csv":
+        return read_csv(spark, path, splittable)
+    with _rejecting(f"{path} holds something other than JSON objects", *_MALFORMED_JSON):
+        return store(read_json(spark, path), "records")
 
 
 def read_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
@@ -54,17 +58,20 @@ def read_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFr
     """
     _first_file(spark, path)
     options = _QUOTING | {"header": True, "multiLine": not splittable, "enforceSchema": False}
-    names = [identifier(name) for name in spark.read.options(**options).csv(path).columns]
+    names = [identifier(name) for name in _reader(spark).options(**options).csv(path).columns]
     if not names:
         raise ValueError(f"{path} has no header")
     if unclosed := _files_with_open_quotes(spark, path, splittable).first():
         raise ValueError(f"{unclosed.file} has a quote that is not closed" + " on its line" * splittable)
 
     raw = f"raw_{_END_MARK}"
-    reader = spark.read.options(**options, columnNameOfCorruptRecord=raw, unescapedQuoteHandling="RAISE_ERROR")
+    reader = _reader(spark).options(**options, columnNameOfCorruptRecord=raw, unescapedQuoteHandling="RAISE_ERROR")
     parsed = reader.csv(path, schema=", ".join(f"{name} string" for name in (*names, raw)))
     cells = (F.expr(f"coalesce({name}, '') AS {name}") for name in names)
-    with _rejecting(f"{path} has a quote that is not closed at the end of its cell", "Unescaped quote"):
+    with (
+        _rejecting(f"{path} has a quote that is not closed at the end of its cell", "Unescaped quote"),
+        _rejecting(f"The files in {path} have different headers", "CSV header"),
+    ):
         table = store(parsed.select(*cells, _has_surplus(raw, len(names)).alias(raw)), "records")
     if too_long := table.where(raw).count():
         raise ValueError(f"{path} has more cells than columns in {too_long} of its records")
@@ -74,7 +81,7 @@ def read_csv(spark: SparkSession, path: str, splittable: bool = False) -> DataFr
 def read_count_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
     """Read a CSV table of counts as its header and one array of ``cells`` per line, however long the line is."""
     _first_file(spark, path)
-    whole_lines = spark.read.csv(path, header=True, sep=_NO_SEPARATOR, quote="")
+    whole_lines = _reader(spark).csv(path, header=True, sep=_NO_SEPARATOR, quote="")
     if not whole_lines.columns:
         raise ValueError(f"{path} has no header")
     unquoted = """regexp_replace(cell, '^"(.*)"$', '$1')"""
@@ -99,9 +106,9 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
         files = lines.groupBy("file").agg(F.bool_or(text.rlike(_OPENS_ARRAY)).alias("has_array"))
         if files.where("NOT has_array").first() or read_json_lists(spark, path).where("items IS NULL").first():
             raise ValueError(complaint)
-    reader = spark.read.options(multiLine=in_arrays, mode="FAILFAST")
+    reader = _reader(spark).options(multiLine=in_arrays, mode="FAILFAST")
     if schema is None:
-        with _rejecting(complaint, "MALFORMED_RECORD", "INVALID_JSON", "Malformed records"):
+        with _rejecting(complaint, *_MALFORMED_JSON):
             columns = reader.json(path, primitivesAsString=True).columns
         if not columns:
             raise ValueError(f"{path} holds no records")
@@ -114,7 +121,7 @@ def read_json_lists(spark: SparkSession, path: str) -> DataFrame:
     _first_file(spark, path)
     text = F.btrim("value", F.lit("\ufeff"))
     items = F.when(text.rlike(_OPENS_ARRAY) & _is_one_value(text), F.from_json(text, "array<string>"))
-    return spark.read.text(path, wholetext=True).where(text.rlike(r"\S")).select(items.alias("items"))
+    return _reader(spark).text(path, wholetext=True).where(text.rlike(r"\S")).select(items.alias("items"))
 
 
 def write_csv(records: DataFrame, path: str) -> None:
@@ -124,10 +131,15 @@ def write_csv(records: DataFrame, path: str) -> None:
     )
 
 
+def _reader(spark: SparkSession) -> DataFrameReader:
+    """By default Spark passes over subfolders without a word, or turns their names into columns."""
+    return spark.read.option("recursiveFileLookup", True)
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line's ``value``, its ``file`` and a ``place`` that rises through the file."""
     place = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place"
-    return spark.read.text(path).selectExpr("_metadata.file_path AS file", place, "value")
+    return _reader(spark).text(path).selectExpr("_metadata.file_path AS file", place, "value")
 
 
 def _files_with_open_quotes(spark: SparkSession, path: str, within_lines: bool) -> DataFrame:

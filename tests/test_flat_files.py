@@ -141,3 +141,28 @@ def test_one_splittable_file_is_parsed_once_and_by_several_tasks(spark, tmp_path
         records = read_records(spark, str(tmp_path), splittable=True)
     assert len(records.inputFiles()) > 3 and all(name.endswith(".parquet") for name in records.inputFiles())
     assert tuples(records) == sorted((str(n), f"x,{n}") for n in range(5000))
+
+
+@pytest.mark.parametrize(
+    ("suffix", "layout"), [("csv", "n\n{}\n{}\n"), ("json", '[\n{{"n": {}}},\n{{"n": {}}}\n]'), ("jsonl", '{{"n": {}}}\n{{"n": {}}}')]
+)
+def test_files_in_subfolders_are_read(spark, tmp_path, suffix, layout):
+    for index, folder in enumerate([".", "sub", "sub/deeper", "day=1"]):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        (tmp_path / folder / f"part.{suffix}").write_text(layout.format(2 * index, 2 * index + 1))
+    assert tuples(read_records(spark, str(tmp_path))) == [(str(number),) for number in range(8)]
+
+
+def test_a_file_with_other_columns_in_a_subfolder_is_rejected(spark, tmp_path):
+    (tmp_path / "sub").mkdir()
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "sub" / "b.csv").write_text("a,c\n1,2\n")
+    with pytest.raises(ValueError, match="different headers"):
+        read_records(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("text", ['[\n{"a": 1},\nnull\n]', '[{"a": 1}, null]', '{"a": 1}\nnull\n'])
+def test_a_null_among_the_records_is_rejected(spark, tmp_path, text):
+    (tmp_path / "records.json").write_text(text)
+    with pytest.raises(ValueError, match="other than JSON objects"):
+        read_records(spark, str(tmp_path / "records.json"))
