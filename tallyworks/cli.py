@@ -22,11 +22,13 @@ from tallyworks.plans import (
     features,
     file_reports,
     impact,
+    journeys,
     lifecycle,
     live,
     logs,
     profiles,
     quality,
+    snapshots,
     training,
     weekly_report,
 )
@@ -41,6 +43,8 @@ _PLAN_MODULES = (
     lifecycle,
     quality,
     business,
+    journeys,
+    snapshots,
     profiles,
     experiments,
     features,

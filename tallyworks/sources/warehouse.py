@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyworks.sources.filesystem import Location
 
@@ -47,6 +48,14 @@ def read_table(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
     return reader.parquet(_path(warehouse_dir, name))
 
 
+def read_whole_rows(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, with any stored columns beyond the declared ones, for telling copies from lookalikes."""
+    declared, path = read_table(spark, warehouse_dir, name).schema, _path(warehouse_dir, name)
+    known = {column.lower() for column in declared.names}
+    further = [field for field in spark.read.parquet(path).schema if field.name.lower() not in known]
+    return spark.read.schema(StructType([*declared, *further])).parquet(path)
+
+
 def stored_tables(spark: SparkSession, warehouse_dir: str) -> list[str]:
     """The names of the tables in the folder."""
     names = Location(spark, warehouse_dir).names()

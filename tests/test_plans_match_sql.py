@@ -18,6 +18,8 @@ from tallyworks.plans import (
     features_sql,
     impact,
     impact_sql,
+    journeys,
+    journeys_sql,
     lifecycle,
     lifecycle_sql,
     logs,
@@ -26,6 +28,8 @@ from tallyworks.plans import (
     profiles_sql,
     quality,
     quality_sql,
+    snapshots,
+    snapshots_sql,
     weekly_report,
     weekly_report_sql,
 )
@@ -86,6 +90,13 @@ EXPECTED = {
     business.period_churn: business_sql.PERIOD_CHURN,
     business.visitor_conversion: business_sql.VISITOR_CONVERSION,
     business.stickiness: business_sql.STICKINESS,
+    journeys.order_last_touch: journeys_sql.ORDER_LAST_TOUCH,
+    journeys.revenue_by_last_touch: journeys_sql.REVENUE_BY_LAST_TOUCH,
+    journeys.first_send_after_connecting: journeys_sql.FIRST_SEND_AFTER_CONNECTING,
+    journeys.event_sessions: journeys_sql.EVENT_SESSIONS,
+    journeys.connection_usage: journeys_sql.CONNECTION_USAGE,
+    snapshots.segment_cube: snapshots_sql.SEGMENT_CUBE,
+    snapshots.snapshot_changes: snapshots_sql.SNAPSHOT_CHANGES,
     profiles.numeric_coercion: profiles_sql.NUMERIC_COERCION,
     profiles.numeric_profile: profiles_sql.NUMERIC_PROFILE,
     profiles.column_skewness: profiles_sql.COLUMN_SKEWNESS,

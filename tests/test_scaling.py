@@ -11,9 +11,11 @@ from tallyworks.plans import (
     experiments,
     features,
     impact,
+    journeys,
     lifecycle,
     logs,
     profiles,
+    snapshots,
     training,
 )
 from tallyworks.plans.inputs import ROW_ID
@@ -62,6 +64,11 @@ SKEWED_INPUT = {
     business.monthly_cohorts: "purchases",
     business.period_churn: "user_month",
     business.stickiness: "message_sends",
+    journeys.order_last_touch: "message_sends",
+    journeys.connection_usage: "message_sends",
+    journeys.event_sessions: "events",
+    snapshots.segment_cube: "user_month",
+    snapshots.snapshot_changes: "user_month",
     experiments.chi_square: "user_month",
     features.classifier_metrics: "account_export",
     features.category_features: "account_export",
