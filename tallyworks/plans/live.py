@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.settings import DEFAULT_SETTINGS, ReportSettings
 from tallyworks.sources.warehouse import read_table
 from tallyworks.streaming import jobs
+from tallyworks.streaming.connection_orders import ConnectionOrders
+from tallyworks.streaming.inactivity import InactivityAlerts
 from tallyworks.streaming.runner import StreamSetup
+from tallyworks.streaming.sliding_sends import SlidingSends
 
 
 def stream_daily_connections(
@@ -35,3 +38,32 @@ def stream_weekly_retention(
 def stream_revenue_kpis(spark: SparkSession, setup: StreamSetup, target_order: Decimal = Decimal(70)) -> DataFrame:
     """Keep daily revenue figures and their below-target alert current as orders arrive."""
     return jobs.revenue_kpis(target_order).run(spark, setup)
+
+
+def stream_sliding_sends(
+    spark: SparkSession, setup: StreamSetup, window_days: int = 7, lateness_days: int = 3
+) -> DataFrame:
+    """Keep each product's sliding seven-day send volumes current, setting late rows aside and reconciling them."""
+    job = SlidingSends(spark, setup, window_days, lateness_days)
+    job.run()
+    job.reconcile()
+    return job.result()
+
+
+def stream_inactivity_alerts(spark: SparkSession, setup: StreamSetup, quiet_days: int = 14) -> DataFrame:
+    """Raise an alert when a user has sent nothing for two weeks, and close it when they send again."""
+    job = InactivityAlerts(spark, setup, quiet_days)
+    job.run()
+    return job.result()
+
+
+def stream_connection_orders(
+    spark: SparkSession, setup: StreamSetup, settings: ReportSettings = DEFAULT_SETTINGS, days: int = 30
+) -> DataFrame:
+    """Match arriving connections with arriving orders, to find those that no purchase follows within thirty days.
+
+    The inbox has the subfolders connections and purchases.
+    """
+    job = ConnectionOrders(spark, setup, settings, days)
+    job.run()
+    return job.result()

@@ -42,6 +42,11 @@ class KeyedTable:
         """
         self._upsert(rows, version, self.live_versions())
 
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Like :meth:`upsert`, but keys that are not among ``rows`` leave the table."""
+        if (last := self.last_version()) is None or version > last:
+            self._upsert(rows, version, [])
+
     def add(self, increments: DataFrame, version: int, totals: Mapping[str, str], among: Column | None = None) -> None:
         """Upsert, for each key in ``increments``, the SQL aggregates ``totals`` of those rows and its stored one.
 
@@ -74,7 +79,7 @@ class KeyedTable:
     def _newest(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != "_version"]
         values = [F.max_by(name, "_version").alias(name) for name in columns if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*values).select(*columns)
+        return rows.groupBy(*self.keys).agg(F.max("_version"), *values).select(*columns)
 
 
 def _stamped(rows: DataFrame, version: int) -> DataFrame:

@@ -15,6 +15,10 @@ from tallyworks.sources.filesystem import Location
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.sources.warehouse import SCHEMAS
 
+# Takes the rows of a batch and its number.
+Store = Callable[[DataFrame, int], None]
+
+_COUNT_STATE = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 _starting = threading.Lock()
 
 
@@ -61,20 +65,9 @@ class StreamJob:
 
     def start(self, spark: SparkSession, setup: StreamSetup) -> StreamingQuery:
         """Start the stream, or resume it where it stopped."""
-        reader = spark.readStream.schema(SCHEMAS[self.source]).option("maxFilesPerTrigger", setup.files_per_batch)
         table = KeyedTable(spark, setup.output_dir, self.keys, self.compact_every)
-        pace = {"processingTime": setup.interval} if setup.interval else {"availableNow": True}
-        writer = (
-            self.summarize(reader.parquet(setup.inbox))
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", setup.state_dir)
-            .foreachBatch(partial(self._store, table))
-            .trigger(**pace)
-        )
-        sizing = {"spark.sql.shuffle.partitions": str(setup.state_partitions)} if setup.state_partitions else {}
-        # A stream copies the session's settings as it starts.
-        with _starting, configured(spark, sizing):
-            return writer.start()
+        store = once_per_batch(table, partial(self._store, table))
+        return start_stream(self.summarize(arrivals(spark, setup, self.source)), setup, store)
 
     def run(self, spark: SparkSession, setup: StreamSetup) -> DataFrame:
         """Start the stream, wait until it stops, and return its result."""
@@ -87,16 +80,46 @@ class StreamJob:
         return stored.drop(*(name for name in stored.columns if name.startswith("_")))
 
     def _store(self, table: KeyedTable, rows: DataFrame, batch: int) -> None:
-        """A batch is stored under its own number, so one that Spark replays after a stop is not stored again."""
+        if self.totals:
+            table.add(self.per_batch(rows), batch, self.totals)
+        else:
+            table.upsert(self.per_batch(rows), batch)
+
+
+def arrivals(spark: SparkSession, setup: StreamSetup, source: str) -> DataFrame:
+    """The files of the inbox as a stream with the declared schema of the warehouse table ``source``, oldest first."""
+    reader = spark.readStream.schema(SCHEMAS[source]).option("maxFilesPerTrigger", setup.files_per_batch)
+    return reader.parquet(setup.inbox)
+
+
+def start_stream(rows: DataFrame, setup: StreamSetup, store: Store, count_state: bool = False) -> StreamingQuery:
+    """Start handing each batch's new or revised ``rows`` to ``store``, or resume doing so.
+
+    ``count_state`` has Spark count the rows of its state, which costs a lookup for each one that is written.
+    """
+    pace = {"processingTime": setup.interval} if setup.interval else {"availableNow": True}
+    writer = rows.writeStream.outputMode("update").option("checkpointLocation", setup.state_dir).trigger(**pace)
+    settings = {"spark.sql.shuffle.partitions": str(setup.state_partitions)} if setup.state_partitions else {}
+    if count_state:
+        settings[_COUNT_STATE] = "true"
+    # A stream copies the session's settings as it starts.
+    with _starting, configured(rows.sparkSession, settings):
+        return writer.foreachBatch(store).start()
+
+
+def once_per_batch(table: KeyedTable, write: Store) -> Store:
+    """Skip a batch that Spark replays after a stop. As its last step, ``write`` must publish it in ``table``."""
+
+    def store(rows: DataFrame, batch: int) -> None:
         stored = table.last_version()
         _require_own_table(table, stored, batch)
         if stored == batch:
             # The rows are there already, but Spark commits a batch's state only once it has been computed.
             rows.write.format("noop").mode("append").save()
-        elif self.totals:
-            table.add(self.per_batch(rows), batch, self.totals)
         else:
-            table.upsert(self.per_batch(rows), batch)
+            write(rows, batch)
+
+    return store
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
