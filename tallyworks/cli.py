@@ -26,6 +26,8 @@ from tallyworks.plans import (
     lifecycle,
     live,
     logs,
+    monitoring,
+    neighbourhoods,
     profiles,
     quality,
     snapshots,
@@ -45,10 +47,12 @@ _PLAN_MODULES = (
     business,
     journeys,
     snapshots,
+    monitoring,
     profiles,
     experiments,
     features,
     training,
+    neighbourhoods,
     logs,
     file_reports,
     live,

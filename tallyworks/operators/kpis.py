@@ -3,15 +3,17 @@
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tallyworks.frames import aggregate, fill_gaps
-from tallyworks.functions.cells import to_number
+from tallyworks.frames import aggregate, fill_gaps, union_all
+from tallyworks.functions.cells import blank_to_null, to_number
 from tallyworks.functions.periods import GRAINS, PERIOD_LENGTHS, period_start
 from tallyworks.functions.ratios import rate
 from tallyworks.operators.cell_types import long_cells
+from tallyworks.operators.frequent_items import EXTRA_AGGREGATIONS
 from tallyworks.operators.joins import join_on_groups
+from tallyworks.operators.mergeable import Aggregation, apply_aggregation
 from tallyworks.operators.ordering import exact_quantiles, quantiles_of_slices, with_slice
 from tallyworks.scratch import materialize
 
@@ -26,14 +28,17 @@ AGGREGATIONS = {
     "max": "maximum",
     "median": "median",
 }
+DEFINITION_COLUMNS = """
+    kpi_id bigint, name string, column_name string, aggregation string, target double, warning_pct double,
+    critical_pct double, higher_is_better boolean"""
 STATUSES = ("GREEN", "YELLOW", "RED", "NO_TARGET", "ERROR")
 DEFAULTS = {"aggregation": "sum", "warning_pct": 0.9, "critical_pct": 0.8, "higher_is_better": True}
 # The fraction of its target below which a figure raises an alert.
 ALERT_BELOW = Decimal("0.9")
 # Stands in for every column that a KPI names but the records lack; all its cells are null.
 _ABSENT = "_absent"
-_FAULT = f"""
-    CASE WHEN aggregation NOT IN {tuple(AGGREGATIONS)} THEN concat('There is no aggregation called ', aggregation)
+_FAULT = """
+    CASE WHEN NOT _is_known THEN concat('There is no aggregation called ', aggregation)
          WHEN measured IS NULL THEN concat('There are no numbers in the column ', column_name)
          WHEN abs(measured) >= double('inf') THEN 'The numbers are too large to add up' END"""
 _MERGED_TOTALS = {"rows": "sum(rows)", "total": "sum(total)", "minimum": "min(minimum)", "maximum": "max(maximum)"}
@@ -59,7 +64,12 @@ def traffic_light(
     return F.when(on_target, "GREEN").when(tolerable, "YELLOW").otherwise("RED")
 
 
-def track_kpis(definitions: DataFrame, records: DataFrame, by: Mapping[str, Column] | None = None) -> DataFrame:
+def track_kpis(
+    definitions: DataFrame,
+    records: DataFrame,
+    by: Mapping[str, Column] | None = None,
+    custom: Mapping[str, Aggregation] = EXTRA_AGGREGATIONS,
+) -> DataFrame:
     """Evaluate every definition against the records, all in one scan of the columns they name.
 
     A faulty KPI gets the status ERROR and a message, and does not affect the others.
@@ -70,6 +80,8 @@ def track_kpis(definitions: DataFrame, records: DataFrame, by: Mapping[str, Colu
         records: The data, with cells of any type.
         by: Named expressions over the records, such as a period or a dimension. Each KPI is then evaluated
             for each combination of their values.
+        custom: Further aggregations that a definition may name. Each gets a column's filled cells as text, and takes
+            a scan of its own.
     """
     by = by or {}
     kpis = definitions.fillna(DEFAULTS).withColumn(
@@ -77,10 +89,15 @@ def track_kpis(definitions: DataFrame, records: DataFrame, by: Mapping[str, Colu
     )
     earlier_error = "error" if "error" in kpis.columns else "NULL"
     choices = " ".join(f"WHEN '{name}' THEN double({statistic})" for name, statistic in AGGREGATIONS.items())
-    statistics = _column_statistics(kpis, records, by).withColumnRenamed("column_name", "_source")
-    measured = kpis.join(statistics, "_source", "inner" if by else "left").selectExpr(
+    asked = kpis.select("_source", "aggregation").distinct().collect()
+    groups = {f"_by_{name}": value for name, value in by.items()}
+    prepared = records.withColumns(groups | {_ABSENT: F.lit(None)})
+    statistics = _column_statistics(asked, prepared, list(groups)).withColumnRenamed("column_name", "_source")
+    known = kpis.withColumn("_is_known", F.col("aggregation").isin(*AGGREGATIONS, *custom))
+    joined = known.join(statistics, "_source", "inner" if by else "left")
+    measured = _with_custom_values(joined, asked, prepared, list(groups), custom).selectExpr(
         "*",
-        f"CASE aggregation {choices} END AS measured",
+        f"CASE aggregation {choices} ELSE _custom END AS measured",
         f"coalesce({earlier_error}, {_FAULT}) AS fault",
         "if(fault IS NULL, measured, NULL) AS actual",
     )
@@ -236,22 +253,30 @@ def _start(grain: str) -> Column:
     return period_start("_hour", grain).cast("timestamp_ntz")
 
 
-def _column_statistics(kpis: DataFrame, records: DataFrame, by: Mapping[str, Column]) -> DataFrame:
-    """One row per group and column that a KPI names. Text is shuffled, and a median sought, only on request."""
-    one_row_per_column = aggregate(
-        kpis,
-        [F.col("_source").alias("name")],
-        wants_text="bool_or(aggregation = 'count_distinct')",
-        wants_median="bool_or(aggregation = 'median')",
-    ).collect()
-
-    def where(wish: str) -> Column:
-        return F.col("column_name").isin([column.name for column in one_row_per_column if column[wish]])
-
-    groups = {f"_by_{name}": value for name, value in by.items()}
-    prepared = records.withColumns(groups | {_ABSENT: F.lit(None)})
-    cells = long_cells(prepared, [column.name for column in one_row_per_column] or [_ABSENT], list(groups))
-    text = F.when(where("wants_text"), F.col("cell"))
+def _with_custom_values(
+    kpis: DataFrame, asked: Sequence[Row], records: DataFrame, groups: Sequence[str], custom: Mapping[str, Aggregation]
+) -> DataFrame:
+    """Add ``_custom``, the value of each KPI whose aggregation is one of ``custom``."""
+    results = []
+    for name, aggregation in custom.items():
+        if columns := [column for column, wanted in asked if wanted == name]:
+            cells = long_cells(records, columns, groups).withColumnRenamed("column_name", "_source")
+            values = apply_aggregation(cells, [*groups, "_source"], blank_to_null("cell"), aggregation)
+            labelled = values.withColumn("aggregation", F.lit(name))
+            results.append(labelled.selectExpr(*groups, "_source", "aggregation", "double(value) AS _custom"))
+    if not results:
+        return kpis.withColumn("_custom", F.lit(None))
+    return join_on_groups(kpis, union_all(results), [*groups, "_source", "aggregation"], "left")
+
+
+def _column_statistics(asked: Sequence[Row], records: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """One row per group and column that is ``asked`` for. Text is shuffled, and a median sought, only on request."""
+
+    def where(aggregation: str) -> Column:
+        return F.col("column_name").isin([column for column, wanted in asked if wanted == aggregation])
+
+    cells = long_cells(records, sorted({column for column, _ in asked}) or [_ABSENT], groups)
+    text = F.when(where("count_distinct"), F.col("cell"))
     values = cells.select(*groups, "column_name", to_number("cell").alias("number"), text.alias("text"))
     counts = materialize(aggregate(values, values.columns, occurrences="count(*)"))
     keys = [*groups, "column_name"]
@@ -264,5 +289,5 @@ def _column_statistics(kpis: DataFrame, records: DataFrame, by: Mapping[str, Col
         maximum="max(number)",
         distinct_cells="count(text)",
     )
-    medians = exact_quantiles(counts.where(where("wants_median")), keys, {"median": 0.5})
+    medians = exact_quantiles(counts.where(where("median")), keys, {"median": 0.5})
     return join_on_groups(statistics, medians, keys, "left")

@@ -52,8 +52,14 @@ class Location:
         with closing(self._files.create(self._child(relative_path), True)) as stream:
             stream.write(text.encode())
 
-    def read_note(self, relative_path: str = "") -> str:
-        """The text of a small file in the folder, or of the file itself."""
+    def read_text(self) -> str:
+        """The text of the small file at the path. Raises ``FileNotFoundError`` if there is none."""
+        if not self.exists() or self.is_folder():
+            raise FileNotFoundError(f"{self._path} is not a file")
+        return self.read_note("")
+
+    def read_note(self, relative_path: str) -> str:
+        """The text of a small file in the folder."""
         with closing(self._files.open(self._child(relative_path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 

@@ -24,6 +24,8 @@ from tallyworks.plans import (
     lifecycle_sql,
     logs,
     logs_sql,
+    monitoring,
+    monitoring_sql,
     profiles,
     profiles_sql,
     quality,
@@ -97,6 +99,8 @@ EXPECTED = {
     journeys.connection_usage: journeys_sql.CONNECTION_USAGE,
     snapshots.segment_cube: snapshots_sql.SEGMENT_CUBE,
     snapshots.snapshot_changes: snapshots_sql.SNAPSHOT_CHANGES,
+    monitoring.metric_layer_report: monitoring_sql.METRIC_LAYER_REPORT,
+    monitoring.seasonal_alerts: monitoring_sql.SEASONAL_ALERTS,
     profiles.numeric_coercion: profiles_sql.NUMERIC_COERCION,
     profiles.numeric_profile: profiles_sql.NUMERIC_PROFILE,
     profiles.column_skewness: profiles_sql.COLUMN_SKEWNESS,

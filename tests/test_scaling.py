@@ -14,6 +14,7 @@ from tallyworks.plans import (
     journeys,
     lifecycle,
     logs,
+    monitoring,
     profiles,
     snapshots,
     training,
@@ -69,6 +70,8 @@ SKEWED_INPUT = {
     journeys.event_sessions: "events",
     snapshots.segment_cube: "user_month",
     snapshots.snapshot_changes: "user_month",
+    monitoring.metric_layer_report: "purchases",
+    monitoring.seasonal_alerts: "message_sends",
     experiments.chi_square: "user_month",
     features.classifier_metrics: "account_export",
     features.category_features: "account_export",
