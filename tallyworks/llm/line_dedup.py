@@ -7,7 +7,8 @@ the shared one on (positional filter) and similar bitmaps before their words are
 
 A line goes as soon as one earlier match is known, so the pairs within a large group of copies are never listed.
 Equal sets are reduced to their first line. Under the prefix words of a crowd of similar sets, lines first meet only
-the earliest few, which settles nearly all; just the rest go on to meet every earlier line.
+the earliest few, which settles nearly all. The rest go on to meet the earlier lines with which they share two words of
+a prefix that is one word longer, and those are few even where no word is rare, as in logs and tables.
 """
 
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.frames import aggregate, union_all
+from tallyworks.frames import aggregate, spread, union_all
 from tallyworks.operators.joins import HotKeys, hot_keys, key_bitmap, prefilter, salted_join, within_bitmap
 from tallyworks.scratch import materialize, store
 from tallyworks.session import configured
@@ -25,6 +26,8 @@ from tallyworks.session import configured
 _RARITY_BUCKETS = 1 << 18
 _CROWD_SIZE = 32
 _EARLIEST = 4
+# Longer prefixes have too many pairs of words, and meet by single words throughout.
+_LONGEST_PAIRED_PREFIX = 12
 _PLACE = "struct(doc_id, text_key, line) AS place"
 _OTHER_IS_SMALLER = "(other_size < size OR other_size = size AND other_set_id < set_id)"
 _HAS_OTHER_SPACE = " OR ".join(f"contains(content, char({code}))" for code in (9, 11, 12, 13))
@@ -49,6 +52,16 @@ class _Bounds:
         """How many first words of a set must include one of any match."""
         return f"int(size - ({self.p}L * size + {self.q - 1}) DIV {self.q} + 1)"
 
+    @property
+    def paired(self) -> str:
+        """Whether a set is small enough to look for its matches by pairs of words."""
+        return f"{self.q - self.p}L * size < {_LONGEST_PAIRED_PREFIX * self.q}"
+
+    @property
+    def unpaired(self) -> str:
+        """Whether a set can match one that is not, or match through a single shared word."""
+        return f"({self.q - self.p}L * size >= {_LONGEST_PAIRED_PREFIX * self.p} OR {self.p}L * size <= {self.q})"
+
     @property
     def indexed(self) -> str:
         """Whether an entry is in the shorter prefix that suffices for the smaller set of a pair."""
@@ -100,7 +113,7 @@ def remove_similar_lines(
 
 
 def _distinct_sets(hashed: DataFrame, bounds: _Bounds) -> DataFrame:
-    """One row per word set: its first line, its size, a 128-bit parity bitmap and its prefix as 32-bit tokens."""
+    """One row per word set: its first line, its size, a 128-bit parity bitmap, and its first words as tokens."""
 
     def parity(half: int) -> str:
         masks = ", ".join(f"shiftleft(1L, {bit})" if bit // 64 == half else "0L" for bit in range(128))
@@ -118,7 +131,7 @@ def _distinct_sets(hashed: DataFrame, bounds: _Bounds) -> DataFrame:
             "size",
             f"{parity(0)} AS low_bits",
             f"{parity(1)} AS high_bits",
-            f"transform(slice(ranked, 1, {bounds.probing_prefix}), r -> hash(r)) AS prefix",
+            f"transform(slice(ranked, 1, {bounds.probing_prefix} + 1), r -> hash(r)) AS prefix",
         )
     )
     first = aggregate(described, ["digest", "size", "low_bits", "high_bits", "prefix"], place="min(place)")
@@ -139,12 +152,14 @@ def _word_frequencies(hashed: DataFrame) -> Column:
 
 def _with_earlier_match(sets: DataFrame, lines: DataFrame, bounds: _Bounds) -> DataFrame:
     """The ``set_id`` and ``place`` of each set that is verified to match an earlier one, once."""
-    entries = sets.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (position, token)").selectExpr(
-        "* EXCEPT (position)", "size - position AS remaining"
+    probing = f"slice(prefix, 1, {bounds.probing_prefix})"
+    entries = sets.selectExpr("*", f"posexplode({probing}) AS (position, token)").selectExpr(
+        "*", "size - position AS remaining"
     )
-    crowd_tokens = materialize(key_bitmap(_crowd_tokens(sets), "token"))
+    crowd_tokens = materialize(key_bitmap(_crowd_tokens(sets.selectExpr("size", f"{probing} AS prefix")), "token"))
     sparse = within_bitmap(entries, crowd_tokens, "token", how="anti")
-    crowded = store(within_bitmap(entries, crowd_tokens, "token"), "line-crowds")
+    following = f"if({bounds.paired}, slice(prefix, position + 2, {_LONGEST_PAIRED_PREFIX}), NULL) AS following"
+    crowded = store(within_bitmap(entries, crowd_tokens, "token").selectExpr("* EXCEPT (prefix)", following), "crowds")
     hot = hot_keys(crowded, "token")
 
     earliest = crowded.withColumn("rank", F.expr("row_number() OVER (PARTITION BY token ORDER BY place)"))
@@ -158,18 +173,33 @@ def _with_earlier_match(sets: DataFrame, lines: DataFrame, bounds: _Bounds) -> D
     words = _words_at(prefilter(sets, involved, "set_id").select("set_id", "place"), lines)
     matched = _later_of_matches(pairs, words, bounds)
 
-    # Under any one token, whichever side is hot is the one to be dealt out.
-    pending, last_pairs = materialize(crowded.join(matched, "set_id", "anti")), []
-    busy = hot_keys(pending, "token")
+    pairs = _unsettled_pairs(crowded, matched, bounds)
+    return matched.union(_later_of_matches(pairs, prefilter(words, _members(pairs), "set_id"), bounds))
+
+
+def _unsettled_pairs(crowded: DataFrame, matched: DataFrame, bounds: _Bounds) -> DataFrame:
+    """Each crowded set that has no match yet, with every earlier one that passes the filters."""
+    pending = store(_by_two_tokens(spread(materialize(crowded.join(matched, "set_id", "anti"))), bounds), "pending")
+    met = store(prefilter(_by_two_tokens(crowded, bounds), pending, "token"), "crowds")
+    hot, busy, pairs = hot_keys(met, "token"), hot_keys(pending, "token"), []
     for waiting, earlier, sizes in (
-        (pending, crowded.where(bounds.indexed), _OTHER_IS_SMALLER),
-        (pending.where(bounds.indexed), crowded, f"NOT {_OTHER_IS_SMALLER}"),
+        (pending, met.where(bounds.indexed), _OTHER_IS_SMALLER),
+        (pending.where(bounds.indexed), met, f"NOT {_OTHER_IS_SMALLER}"),
     ):
+        # Under any one token, whichever side is hot is the one to be dealt out.
         where = f"{sizes} AND other_place < place"
-        last_pairs.append(_meet(_other(earlier), waiting.where(~busy.include("token")), hot, where, bounds))
-        last_pairs.append(_meet(waiting.where(busy.include("token")), _other(earlier), busy, where, bounds))
-    pairs = store(union_all(last_pairs).distinct(), "line-pairs")
-    return matched.union(_later_of_matches(pairs, prefilter(words, _members(pairs), "set_id"), bounds))
+        pairs.append(_meet(_other(earlier), waiting.where(~busy.include("token")), hot, where, bounds))
+        pairs.append(_meet(waiting.where(busy.include("token")), _other(earlier), busy, where, bounds))
+    return store(union_all(pairs).distinct(), "line-pairs")
+
+
+def _by_two_tokens(entries: DataFrame, bounds: _Bounds) -> DataFrame:
+    """Entries whose token stands for the first two words that a match shares, beside the single ones still needed."""
+    described = ("set_id", "place", "size", "low_bits", "high_bits")
+    doubled = entries.selectExpr("*", "posexplode(following) AS (skipped, second)").selectExpr(
+        *described, "hash(token, second) AS token", "remaining - skipped AS remaining"
+    )
+    return doubled.union(entries.where(bounds.unpaired).select(*described, "token", "remaining"))
 
 
 def _meet(dealt: DataFrame, replicated: DataFrame, hot: HotKeys, where: str, bounds: _Bounds) -> DataFrame:
@@ -204,19 +234,17 @@ def _later_of_matches(pairs: DataFrame, words: DataFrame, bounds: _Bounds) -> Da
 
 
 def _rewrite(docs: DataFrame, sets: DataFrame, matched: DataFrame, report: str | None, how: str) -> DataFrame:
-    """Each first line of a set switches on one bit for its document, and a match switches it off again."""
-    places = sets.select("place.*").union(matched.select("place.*"))
-    switches = places.selectExpr("struct(doc_id, text_key) AS document", "line").repartition("document")
-    stretches = aggregate(switches, ["document", F.expr("line >> 6 AS stretch")], bits="bit_xor(shiftleft(1L, line))")
-    kept = aggregate(stretches, ["document"], kept="map_from_entries(collect_list(struct(stretch, bits)))")
-    kept = kept.where("exists(map_values(kept), bits -> bits != 0)")
+    """A line with words stays if it is the first of its set, and that set has no match."""
+    places = sets.selectExpr("place.*", "true AS is_first").union(matched.selectExpr("place.*", "false"))
+    marks = places.selectExpr("struct(doc_id, text_key) AS document", "line", "is_first").repartition("document")
+    staying = "array_except(collect_list(if(is_first, line, NULL)), collect_list(if(is_first, NULL, line)))"
+    kept = aggregate(marks, ["document"], kept=staying).where("size(kept) > 0")
     rows = docs.selectExpr("struct(*) AS row", "struct(doc_id, xxhash64(text) AS text_key) AS document")
-    goes = r"coalesce(kept[n >> 6] >> n & 1, 0) = 0 AND lines[n] RLIKE r'\S'"
     decided = (
         rows.join(kept, "document", how)
-        .selectExpr("row", "kept", r"split(row.text, '\n') AS lines")
+        .selectExpr("row", "coalesce(kept, array()) AS kept", r"split(row.text, '\n') AS lines")
         .selectExpr("*", "sequence(0, size(lines) - 1) AS numbers")
-        .selectExpr("*", f"filter(numbers, n -> {goes}) AS removed")
+        .selectExpr("*", r"filter(array_except(numbers, kept), n -> lines[n] RLIKE r'\S') AS removed")
     )
     rejoined = r"array_join(transform(array_except(numbers, removed), n -> lines[n]), '\n')"
     columns = {name: F.col("row")[name] for name in docs.columns}

@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from tallyworks.llm import line_dedup
 from tallyworks.llm.line_dedup import remove_similar_lines
 from tallyworks.session import configured
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose
@@ -88,3 +89,21 @@ def test_an_empty_table_and_an_impossible_threshold(spark):
     assert cleaned(spark, []) == []
     with pytest.raises(ValueError, match="threshold"):
         cleaned(spark, [], threshold=0)
+
+
+@pytest.mark.parametrize(("threshold", "sizes"), [(0.8, range(44, 66)), (0.3, range(1, 22))])
+def test_crowds_on_both_sides_of_the_limit_for_pairs_of_words(spark, monkeypatch, threshold, sizes):
+    monkeypatch.setattr(line_dedup, "_CROWD_SIZE", 1)
+    monkeypatch.setattr(line_dedup, "_EARLIEST", 0)
+    dice, texts = random.Random(10), []
+    for family in range(150):
+        words = [f"w{family}-{index}" for index in range(dice.choice(sizes))]
+        texts += [" ".join(dice.sample(words, dice.randint(int(threshold * len(words)), len(words)))) for _ in range(4)]
+    rows = list(enumerate(dice.sample(texts, len(texts))))
+    assert cleaned(spark, rows, threshold) == brute_force(rows, threshold)
+
+
+def test_a_document_of_very_many_lines(spark):
+    lines = [f"line {number}" for number in range(150_000)]
+    [(_, text, removed)] = cleaned(spark, [(1, "\n".join(lines + lines[:50_000]))])
+    assert text == "\n".join(lines) and removed == list(range(150_000, 200_000))
