@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyworks.frames import aggregate
 from tallyworks.llm.sampling import lowest_hashes
 from tallyworks.llm.tasks import Words, binary_parts, map_texts
+from tallyworks.scratch import store
 
 # The score of a document that lies exactly on the cut.
 ACCEPT_AT = 0.3
@@ -131,10 +132,10 @@ def rank_from_labels(docs: DataFrame, labels: DataFrame, max_examples: int = 10_
     """Learn from ``labels`` (``doc_id``, ``quality``) that a document marked 1 is preferred to one marked 0.
 
     At most ``max_examples`` documents of each mark are drawn, by the hash of their id, and each meets at least
-    ``rivals`` of the other mark. Null and other marks, and ids with both marks, are ignored. Unless both marks
-    occur, all strengths are 0.
+    ``rivals`` of the other mark. Null and other marks, ids with both marks, and labels of absent documents are
+    ignored. Unless both marks occur, all strengths are 0.
     """
-    marks = _marks(labels)
+    marks = store(_marks(labels).join(docs.select("doc_id").distinct(), "doc_id", "semi"), "marks")
     drawn = [lowest_hashes(marks.where(f"quality = {mark}"), F.xxhash64("doc_id"), max_examples) for mark in (0, 1)]
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     measured = examples.select("draw", "quality", _features("text").alias("features"))

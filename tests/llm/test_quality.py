@@ -91,3 +91,9 @@ def test_nothing_is_rejected_unless_both_marks_occur(spark, docs, rows):
         ranker = quality.rank_from_labels(corpus, labels(spark, rows))
         cut = quality.cut_by_labels(ranker.rate(corpus), labels(spark, rows))
         assert accepted(corpus, ranker, cut) == tuples(corpus)
+
+
+def test_labels_of_absent_documents_change_nothing(spark, docs, marks, ranker):
+    absent = spark.range(1000, 200_000).selectExpr("id AS doc_id", "int(id % 2) AS quality")
+    flooded = quality.rank_from_labels(docs, marks.select("doc_id", "quality").union(absent), max_examples=20)
+    assert np.array_equal(flooded.weights, ranker.weights) and ranker.weights.any()
