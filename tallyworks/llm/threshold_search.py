@@ -3,71 +3,98 @@
 Each block of rows keeps one sorted list per dimension. A query reads all lists from the end that it favours and
 scores each row when it first appears. No unseen row can beat the score of the values last read, so the search
 stops once its k-th result does. That happens early on skewed or low-dimensional vectors and late on diffuse ones.
+
+Blocks hold nearby rows, and share the bound. A query first searches one promising block. It takes its k-th score
+from there to the others, and is not even sent to those whose extremes in every dimension together stay below it.
 """
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.frames import aggregate, literal_rows
+from tallyworks.llm.tasks import offsets_of
 from tallyworks.llm.vectors import Search, as_matrix, best_per_query, search_blocks, usable_vectors
+from tallyworks.models.neighbours import fit_tree, leaf_of
+from tallyworks.scratch import store
+from tallyworks.shipping import share
 
-
-def quantize(vectors: DataFrame, scale: int) -> DataFrame:
-    """The usable vectors, with each component ``x`` as the integer ``floor(scale * x)``.
-
-    A vector so long that an inner product might not fit 64 bits takes no part.
-    """
-    scaled = f"{scale:d} * double(x)"
-    fits = f"aggregate(embedding, 0D, (total, x) -> total + pow(abs({scaled}) + 1, 2)) < 9.2e18"
-    integers = f"transform(embedding, x -> floor({scaled})) AS embedding"
-    return usable_vectors(vectors).where(fits).selectExpr("vec_id", integers)
+# Scores travel in a type with room for one more on either side of 64 bits, which stands for anything beyond.
+_SCORE = "decimal(20, 0)"
+_BELOW, _ABOVE = -(2**63) - 1, 2**63
+# Bounds the broadcast extremes at a few times this many numbers. On a larger table, regions have more blocks.
+_REGION_NUMBERS = 1 << 19
+_VISITS_AT_ONCE = 1 << 16
 
 
 def top_inner_products(
     vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, block_rows: int = 16_384
 ) -> DataFrame:
-    """For each of ``queries``, the ``k`` other ``vectors`` with the highest inner product after :func:`quantize`.
+    """For each of ``queries``, the ``k`` other ``vectors`` with the highest inner product of ``floor(scale * x)``.
 
     Returns ``query_id, rank, vec_id, score``; the smaller id wins ties, and a query has fewer rows only if there
-    are fewer candidates. A shorter vector counts as filled with zeros. Rows are dealt to blocks by id, so any
-    number of equal vectors spread evenly, and every query visits every block.
+    are fewer candidates. A shorter vector counts as filled with zeros. All that :func:`usable_vectors` keeps take
+    part, however long; the job fails only if a score in the result does not fit 64 bits. The rows of a region are
+    dealt to its blocks by id, so any number of equal vectors spread evenly.
     """
-    blocks = math.ceil(vectors.count() / block_rows) or 1
-    rows = quantize(vectors, scale).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
-    visits = quantize(queries, scale).withColumn("block", F.explode(F.expr(f"sequence(0L, {blocks - 1})")))
-
-    def index(block: pa.RecordBatch) -> Search:
-        width = max(block["embedding"].value_lengths().to_numpy().max(), 1)
-        ids, lists = block["vec_id"].to_numpy(), SortedLists(as_matrix(block["embedding"], width, np.int64))
-
-        def search(asked: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            query_ids, matrix = asked["vec_id"].to_numpy(), as_matrix(asked["embedding"], width, np.int64)
-            found, scores, _ = zip(*(lists.best(query, k, ids == own) for own, query in zip(query_ids, matrix)))
-            return np.repeat(query_ids, list(map(len, found))), ids[np.concatenate(found)], np.concatenate(scores)
-
-        return search
-
-    return best_per_query(search_blocks(rows, visits, blocks, index, "long"), k)
+    spark, usable = vectors.sparkSession, store(usable_vectors(vectors), "vectors")
+    total, width = aggregate(usable, [], total="count(*)", width="greatest(max(size(embedding)), 1)").first()
+    if not total:
+        return literal_rows(spark, [], "query_id long, rank int, vec_id long, score long")
+    rows, asked = _quantized(usable, scale, width), store(_quantized(usable_vectors(queries), scale, width), "queries")
+    tree = fit_tree(rows, total, max(block_rows, total * width // _REGION_NUMBERS))
+    rows = store(rows.withColumn("leaf", leaf_of(tree)), "vectors")
+    leaves, regions = _measure_regions(rows, width, block_rows)
+    shared, blocks = share(spark, regions), int(regions.first_block[-1])
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            homes = shared.value.block_of(np.searchsorted(leaves, batch["leaf"]), batch["spread"].to_numpy())
+            yield batch.select(["vec_id", "point"]).append_column("block", pa.array(homes))
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), step := max(_VISITS_AT_ONCE // blocks, 1)):
+                yield _visits(batch[start : start + step], shared.value)
+
+    def search(asking: DataFrame) -> DataFrame:
+        addressed = asking.mapInArrow(visit, asking.selectExpr("*", "0L AS block").schema)
+        return search_blocks(placed, addressed, blocks, partial(_index, width=width, k=k), _SCORE)
+
+    placed = rows.mapInArrow(place, "vec_id long, point array<double>, block long")
+    first = store(search(asked), "hits")
+    floors = aggregate(first, [F.col("query_id").alias("vec_id")], floor=f"if(count(*) = {k:d}, min(score), NULL)")
+    best = best_per_query(first.union(search(asked.join(floors, "vec_id", "left"))), k)
+    complaint = "raise_error(concat('The score of ', query_id, ' and ', vec_id, ' does not fit 64 bits'))"
+    return best.withColumn("score", F.expr(f"coalesce(try_cast(score AS bigint), {complaint})"))
 
 
 class SortedLists:
-    """Integer ``rows``, listed in descending and in ascending order of each dimension."""
+    """``rows`` of whole numbers, listed in descending and in ascending order of each dimension."""
 
     def __init__(self, rows: np.ndarray) -> None:
-        self.rows = rows
+        self._largest = max(int(np.abs(rows).max()), 1)
+        self.rows = _integers(rows, self._largest)
         ascending = np.argsort(rows.T, axis=1).astype(np.int32)
         self._lists = np.concatenate([ascending[:, ::-1], ascending])
 
-    def best(self, query: np.ndarray, k: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    def best(
+        self, query: np.ndarray, k: int, excluded: np.ndarray, floor: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray, int]:
         """The best ``k`` rows that are not ``excluded`` (the earlier on ties), their scores, and the depth read.
 
-        The lists are read in stretches that double in length. The bound must be beaten, not only reached,
-        because an unseen row could win a tie.
+        Rows that score below ``floor`` are of no interest. The lists are read in stretches that double in length.
+        The bound must be beaten, not only reached, because an unseen row could win a tie.
         """
         size, width = self.rows.shape
+        query = _integers(query, self._largest * sum(map(int, np.abs(query))))
         dimensions = np.flatnonzero(query) if query.any() else np.arange(1)
         lists, weights = dimensions + width * (query[dimensions] < 0), query[dimensions].tolist()
         seen, depth = excluded.copy(), 0
@@ -79,12 +106,85 @@ class SortedLists:
             new = np.flatnonzero(appearing & ~seen)
             seen |= appearing
             best, scores = np.append(best, new), np.append(scores, self.rows[new] @ query)
-            if len(best) > k:
-                contenders = scores >= np.partition(scores, -k)[-k]
-                best, scores = best[contenders], scores[contenders]
+            if len(best) >= k:
+                floor = max(floor, int(np.partition(scores, -k)[-k]))
+            best, scores = best[scores >= floor], scores[scores >= floor]
             order = np.lexsort((best, -scores))[:k]
             best, scores = best[order], scores[order]
             last_read = self.rows[self._lists[lists, depth - 1], dimensions].tolist()
-            if len(best) == k and int(scores[-1]) > sum(map(int.__mul__, last_read, weights)):
+            if floor > sum(map(int.__mul__, last_read, weights)):
                 break
         return best, scores, depth
+
+
+@dataclass(frozen=True)
+class Regions:
+    """The lowest and highest value of each dimension in each region, and where its blocks start among all."""
+
+    low: np.ndarray
+    high: np.ndarray
+    first_block: np.ndarray
+
+    def block_of(self, regions: np.ndarray, spread: np.ndarray) -> np.ndarray:
+        """One block of each given region, chosen by a hash."""
+        return self.first_block[regions] + spread % np.diff(self.first_block)[regions]
+
+    def reaching(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """Whether each region can hold a row that reaches each query's floor, with a margin for rounding."""
+        ceilings = np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
+        margins = 1e-9 * np.abs(queries) @ np.maximum(self.high, -self.low).T
+        return ~(ceilings + margins < floors[:, None])
+
+
+def _quantized(vectors: DataFrame, scale: int, width: int) -> DataFrame:
+    """Each ``point`` as whole numbers of one length. They stay doubles, which hold them exactly at any size."""
+    scaled = f"{scale:d} * double(x)"
+    whole = f"transform(slice(embedding, 1, {width:d}), x -> rint({scaled}) - double(rint({scaled}) > {scaled}))"
+    filled = f"concat({whole}, array_repeat(0D, {width:d} - size(embedding))) AS point"
+    return vectors.selectExpr("vec_id", filled, "xxhash64(vec_id) AS spread")
+
+
+def _measure_regions(rows: DataFrame, width: int, block_rows: int) -> tuple[np.ndarray, Regions]:
+    """The leaves that have rows, in ascending order, and their regions."""
+    components = rows.selectExpr("leaf", "posexplode(point) AS (dimension, x)")
+    measured = aggregate(components, ["leaf", "dimension"], low="min(x)", high="max(x)", rows="count(*)").toArrow()
+    measured = measured.sort_by([("leaf", "ascending"), ("dimension", "ascending")])
+    leaves, _, low, high, sizes = (column.to_numpy().reshape(-1, width) for column in measured.columns)
+    return leaves[:, 0].copy(), Regions(low, high, offsets_of(-(-sizes[:, 0] // block_rows)))
+
+
+def _visits(asked: pa.RecordBatch, regions: Regions) -> pa.RecordBatch:
+    """Address each query to a block of its most promising region or, once it has a ``floor``, to the other blocks."""
+    queries = as_matrix(asked["point"], regions.low.shape[1], np.float64)
+    promising = np.array([((regions.low + regions.high) * query).sum(axis=1).argmax() for query in queries], int)
+    homes = regions.block_of(promising, asked["spread"].to_numpy())
+    if "floor" not in asked.schema.names:
+        return asked.append_column("block", pa.array(homes))
+    reaching = regions.reaching(queries, np.array(_floors(asked), float)).repeat(np.diff(regions.first_block), axis=1)
+    reaching[np.arange(len(homes)), homes] = False
+    who, where = np.nonzero(reaching)
+    return asked.take(who).append_column("block", pa.array(where))
+
+
+def _index(block: pa.RecordBatch, width: int, k: int) -> Search:
+    ids, lists = block["vec_id"].to_numpy(), SortedLists(as_matrix(block["point"], width, np.float64))
+
+    def search(asked: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        query_ids, matrix = asked["vec_id"].to_numpy(), as_matrix(asked["point"], width, np.float64)
+        answers = (lists.best(query, k, ids == own, low) for own, query, low in zip(query_ids, matrix, _floors(asked)))
+        found, scores, _ = zip(*answers)
+        held = [Decimal(min(max(score, _BELOW), _ABOVE)) for some in scores for score in some.tolist()]
+        askers = np.repeat(query_ids, list(map(len, found)))
+        return askers, ids[np.concatenate(found)], pa.array(held, pa.decimal128(20, 0))
+
+    return search
+
+
+def _floors(asked: pa.RecordBatch) -> list[float]:
+    known = asked["floor"].to_pylist() if "floor" in asked.schema.names else [None] * len(asked)
+    return [-math.inf if floor in (None, _BELOW) else int(floor) for floor in known]
+
+
+def _integers(values: np.ndarray, largest_result: int) -> np.ndarray:
+    """Machine integers if all that will be computed from them fits, and otherwise Python's own."""
+    return values.astype(np.int64) if largest_result < _ABOVE else np.frompyfunc(int, 1, 1)(values)

@@ -4,9 +4,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyworks.llm.projection_forest import Forest, ForestSettings, nearest_neighbours
-from tallyworks.llm.threshold_search import SortedLists, top_inner_products
+from tallyworks.llm.threshold_search import Regions, SortedLists, top_inner_products
 from tests.llm.corpora import vectors
 from tests.support import tuples
 
@@ -34,7 +35,7 @@ def with_hot_vector(size, width, seed):
 def test_the_threshold_algorithm_is_exact(spark, block_rows):
     matrix = with_hot_vector(500, 6, seed=1)
     matrix[10] = 0
-    rows = vectors(spark, [*enumerate(matrix.tolist()), (20, matrix[20].tolist()), (-10, [1e30, 1.0]), *UNUSABLE])
+    rows = vectors(spark, [*enumerate(matrix.tolist()), (20, matrix[20].tolist()), *UNUSABLE])
     found = top_inner_products(rows, rows.where("vec_id % 10 = 0 OR vec_id < 0"), k=7, scale=2, block_rows=block_rows)
     assert tuples(found, *COLUMNS) == brute_force(np.floor(2 * matrix).astype(int), range(0, 500, 10), 7)
 
@@ -83,3 +84,30 @@ def test_without_candidates_or_queries_there_are_no_rows(spark, search):
     empty, alone = vectors(spark, []), vectors(spark, [(1, [1.0, 2.0]), *UNUSABLE])
     for rows, queries in ((empty, alone), (alone, empty), (alone, alone)):
         assert tuples(search(rows, queries), *COLUMNS) == []
+
+
+def test_long_vectors_take_part_and_only_a_reported_score_can_overflow(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [3e6, 0.0]), (100, [0.0, 3e6]), (101, [-1e30, -1e30])]
+    table = vectors(spark, rows)
+    assert tuples(top_inner_products(table, table.where("vec_id % 100 = 0"), k=3), *COLUMNS) == [
+        *((0, 1, 2, 3_000_000 << 20), (0, 2, 1, 1 << 19), (0, 3, 100, 0)),
+        *((100, 1, 0, 0), (100, 2, 1, 0), (100, 3, 2, 0)),
+    ]
+    cancelling = vectors(spark, [(0, [1e30, 1e30, 1.0]), (1, [1e30, -1e30, 2.0])])
+    assert tuples(top_inner_products(cancelling, cancelling, scale=1), "score") == [(2,), (2,)]
+    with pytest.raises(PySparkException, match="does not fit 64 bits"):
+        top_inner_products(table, table.where("vec_id = 0"), k=4).collect()
+
+
+def test_a_bound_from_elsewhere_ends_a_search_at_once_and_rules_out_regions():
+    rows = np.random.default_rng(6).integers(-1000, 1000, (20_000, 8))
+    found, _, depth = SortedLists(rows).best(np.ones(8, int), 10, np.zeros(len(rows), bool), floor=8000)
+    assert (len(found), depth) == (0, 10)
+    corners = np.array([[0.0, 0], [10, 0], [0, 10]])
+    regions = Regions(corners, corners + 1, np.arange(4))
+    assert regions.reaching(np.array([[1.0, -1]]), np.array([11.0])).tolist() == [[False, True, False]]
+
+
+def test_zero_vectors_take_no_part_in_the_forest(spark):
+    rows = vectors(spark, [(0, [0.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, -1.0])])
+    assert tuples(nearest_neighbours(rows, rows), *COLUMNS) == [(1, 1, 2, 0), (2, 1, 1, 0)]
