@@ -4,6 +4,7 @@ The next symbol's probability is that of its class times its own within the clas
 sorted by frequency, small for frequent ones, so a prediction costs about the square root of the vocabulary.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,22 +19,30 @@ _SCORING_WINDOW = 16_384
 class Network:
     """``weights`` by name, the first symbol of each class followed by their number, and the symbol that ends a text.
 
-    The end symbol is also the input before a text's first symbol, and resets the state.
+    The end symbol is also the input before a text's first symbol, and resets the state. There may be more symbols
+    than the network predicts: each has an embedding of its own, and is ``predicted_as`` one of the first.
     """
 
     weights: Weights
     class_starts: np.ndarray
     end: int
+    predicted_as: np.ndarray
 
     @classmethod
-    def untrained(cls, counts: np.ndarray, end: int, hidden: int, seed: int = 0) -> "Network":
-        """A network that predicts every symbol in proportion to its count, whatever came before."""
+    def untrained(
+        cls, counts: np.ndarray, end: int, hidden: int, further: Sequence[int] = (), seed: int = 0
+    ) -> "Network":
+        """A network that predicts every symbol in proportion to its count, whatever came before.
+
+        ``further`` says as which of those each additional symbol is predicted.
+        """
+        predicted_as = np.array([*range(len(counts)), *further], np.uint16)
         mass = offsets_of(np.ceil(np.sqrt(counts)).astype(int))
         classes = mass[:-1] * int(np.sqrt(len(counts) / 2) + 1) // mass[-1]
         starts = np.array([*(part.start for part in runs(classes)), len(counts)])
         random = np.random.default_rng(seed)
         weights = {
-            "embedding": random.normal(0, 0.1, (len(counts), hidden)),
+            "embedding": random.normal(0, 0.1, (len(predicted_as), hidden)),
             "input": random.normal(0, hidden**-0.5, (3, hidden, hidden)),
             "recurrent": random.normal(0, 0.5 * hidden**-0.5, (3, hidden, hidden)),
             # Units start with memories from one step to about fifty.
@@ -43,7 +52,7 @@ class Network:
             "symbol": np.zeros((len(counts), hidden)),
             "symbol_bias": np.log(counts / counts.sum()),
         }
-        return cls({name: values.astype(np.float32) for name, values in weights.items()}, starts, end)
+        return cls({name: values.astype(np.float32) for name, values in weights.items()}, starts, end, predicted_as)
 
     def flat(self) -> np.ndarray:
         """All weights in one vector."""
@@ -140,6 +149,7 @@ class Network:
 
     def _predict(self, states: np.ndarray, targets: np.ndarray, gradients: Weights | None = None):
         """The log probability of each target. With ``gradients`` to add to, also the gradient at the states."""
+        targets = self.predicted_as[targets]
         order = np.argsort(targets, kind="stable")
         states, targets = states.take(order, axis=0), targets[order]
         classes = np.searchsorted(self.class_starts, targets, "right") - 1

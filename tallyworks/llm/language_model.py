@@ -1,22 +1,25 @@
 """Scoring documents with a recurrent language model that is trained on the corpus itself.
 
-The network predicts the commonest words, the end of a text, or "a rarer word", whose probability is then shared
-out by the add-one counts of all other words. So the vocabulary is open and grows with the corpus, while the
-network has a fixed size.
+The commonest words have symbols of their own. Every other word, seen or not, is hashed to an input vector and to one
+of several classes. The network predicts the class, which is shared out by the add-one counts of its words. So all
+words act as context and depend on it, and the vocabulary grows with the corpus while the network keeps its size.
 
-Training reads every training token once. The texts are dealt to replicas of bounded size; in each of a few waves
-the replicas start from the same weights, train side by side, and are averaged.
+Training reads every training token once. The texts are dealt to replicas of bounded size; in each wave the replicas
+start from the same weights, train side by side, and are averaged. A larger corpus has more waves.
 """
 
 import math
+import typing
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tallyworks.frames import aggregate, shuffle_partitions
 from tallyworks.llm.gru import Network
@@ -29,6 +32,9 @@ _SYMBOL = np.dtype("<u2")
 _LONGEST_COMMON_WORD = 64
 # Weights are averaged as whole multiples of this, so the sum does not depend on its order.
 _WEIGHT_STEP = 2.0**-16
+_WEIGHTS_PER_ROW = 1 << 13
+# That of Spark's own ``xxhash64``.
+_HASH_SEED = 42
 
 
 @dataclass(frozen=True)
@@ -37,31 +43,44 @@ class ModelSettings:
 
     Attributes:
         hidden: The size of the state and of a word's embedding.
-        shortlist: How many words the network tells apart; at most 65,534.
+        shortlist: How many words have symbols of their own.
+        hashed_inputs: Among how many input vectors the other words are hashed; a power of two.
+        hashed_classes: Among how many predicted classes; a power of two, and no more than the input vectors.
         common_words: The most words whose counts are broadcast. The counts of the others are joined.
         replica_tokens: About how many tokens one replica trains on.
-        waves: How often replicas are averaged. The waves grow geometrically from a single replica.
+        wave_growth: How many times larger each wave is than the one before. The first is a single replica.
         rate: The learning rate with which a replica starts.
     """
 
     hidden: int = 24
     shortlist: int = 4094
+    hashed_inputs: int = 4096
+    hashed_classes: int = 64
     common_words: int = 1 << 18
     replica_tokens: int = 2_000_000
-    waves: int = 3
+    wave_growth: int = 3
     rate: float = 0.02
 
+    def __post_init__(self) -> None:
+        if 2**16 % self.hashed_inputs or self.hashed_inputs % self.hashed_classes:
+            raise ValueError("The hashed inputs and classes must be powers of two, with no more classes than inputs")
+        if self.shortlist + self.hashed_inputs + self.hashed_classes >= 2**16:
+            raise ValueError("There can be at most 65,535 symbols")
+
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The ``common`` words by falling ``counts``, the ``symbols`` of the first of them, and totals over all words."""
+    """The ``common`` words by falling ``counts`` with their ``symbols``, and totals over all words.
+
+    The symbols that are predicted have ``symbol_weights``. The hashed inputs follow them, each with its ``classes``.
+    """
 
     common: pa.Array
     counts: np.ndarray
     symbols: np.ndarray
     end: int
-    rare: int
     symbol_weights: np.ndarray
+    classes: np.ndarray
     texts: int
     tokens: int
     distinct: int
@@ -98,7 +117,7 @@ def score_documents(docs: DataFrame, held_out: Column, settings: ModelSettings =
     counted = salted_join(uses, counts, "word", hot_keys(uses, "word"), spread_by="row")
     uncommon = aggregate(counted, ["row"], more_known="count(*)", more_logs="sum(log10(n + 1))")
     predicted = encoded.withColumn("predicted", F.arrow_udf(likelihoods, "double")("symbols"))
-    base_mass, rare_mass = vocabulary.tokens + vocabulary.distinct + 1, vocabulary.symbol_weights[vocabulary.rare]
+    base_mass = vocabulary.tokens + vocabulary.distinct + 1
     return predicted.join(uncommon, "row", "left").selectExpr(
         "doc_id",
         "held_out",
@@ -106,7 +125,7 @@ def score_documents(docs: DataFrame, held_out: Column, settings: ModelSettings =
         f"n_common + coalesce(more_known, 0) + {min(vocabulary.texts, 1)} AS n_known",
         f"{vocabulary.tokens}L AS train_tokens",
         f"logs + coalesce(more_logs, 0) + log10({vocabulary.texts + 1}) - n_tokens * log10({base_mass}) AS base_score",
-        f"predicted + rare_logs + coalesce(more_logs, 0) - n_rare * log10({rare_mass}) AS score",
+        "predicted + share_logs + coalesce(more_logs, 0) AS score",
     )
 
 
@@ -120,27 +139,33 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _vocabulary(counts: DataFrame, texts: int, settings: ModelSettings) -> _Vocabulary:
     """Collect the words above the lowest frequency level that keeps their number within the bound."""
-    levelled = counts.withColumn("level", F.expr("floor(8 * log2(n))"))
-    levels = sorted(aggregate(levelled, ["level"], words="count(*)", tokens="sum(n)").collect(), reverse=True)
-    fitting = np.searchsorted(np.cumsum([level.words for level in levels]), settings.common_words, "right")
-    above = levels[fitting].level if fitting < len(levels) else -1
-    common = levelled.where(f"level > {above} AND octet_length(word) <= {_LONGEST_COMMON_WORD}").drop("level")
+    slot = f"pmod(xxhash64(word), {settings.hashed_inputs:d}) AS slot"
+    levelled = counts.selectExpr("*", "floor(8 * log2(n)) AS level", slot, f"slot % {settings.hashed_classes:d} AS kin")
+    cells = aggregate(levelled, ["level", "kin"], words="count(*)", tokens="sum(n)").toArrow()
+    level, kin, words, tokens = (column.to_numpy() for column in cells.columns)
+    from_level_up = np.cumsum(np.bincount(level, words)[::-1])[::-1]
+    fitting = f"level >= {np.sum(from_level_up > settings.common_words)}"
+    common = levelled.where(f"{fitting} AND octet_length(word) <= {_LONGEST_COMMON_WORD}").select("word", "n", "slot")
     common = common.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    words, tokens = sum(level.words for level in levels), sum(level.tokens for level in levels)
-    listed = common["n"].to_numpy()[: settings.shortlist] + 1
-    weights = np.append(listed, [texts + 1, tokens + words + 1 - listed.sum()])
+
+    slots, listed = common["slot"].to_numpy(), common["n"].to_numpy()[: settings.shortlist] + 1
+    # Each class keeps one count for the words that were never seen.
+    unlisted = np.ones(settings.hashed_classes, np.int64)
+    np.add.at(unlisted, kin, tokens + words)
+    np.subtract.at(unlisted, slots[: len(listed)] % settings.hashed_classes, listed)
+    weights = np.concatenate([listed, [texts + 1], unlisted])
     order = np.argsort(-weights, kind="stable")
-    *symbols, end, rare = np.argsort(order).tolist()
+    own, (end,), classes = np.split(np.argsort(order), [len(listed), len(listed) + 1])
     return _Vocabulary(
         common=common["word"].combine_chunks(),
         counts=common["n"].to_numpy(),
-        symbols=np.array(symbols, _SYMBOL),
-        end=end,
-        rare=rare,
+        symbols=np.append(own, len(weights) + slots[len(listed) :]).astype(_SYMBOL),
+        end=int(end),
         symbol_weights=weights[order],
+        classes=np.resize(classes, settings.hashed_inputs),
         texts=texts,
-        tokens=tokens + texts,
-        distinct=words + min(texts, 1),
+        tokens=int(tokens.sum()) + texts,
+        distinct=int(words.sum()) + min(texts, 1),
     )
 
 
@@ -150,15 +175,19 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        symbol_of = np.pad(known.symbols, (0, len(known.common) + 1 - len(known.symbols)), constant_values=known.rare)
+        symbol_of, first_hashed = np.pad(known.symbols, (0, 1)), len(known.symbol_weights)
+        log_mass_of = np.pad(np.log10(known.symbol_weights[known.classes]), (first_hashed, 0))
         log_count_of = np.log10(np.append(known.counts, 0) + 1)
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
             words = Words.of(pc.ascii_lower(rows["text"]))
-            ranks = pc.index_in(words.vocabulary, known.common).fill_null(len(known.common)).to_numpy()[words.codes]
-            symbols, logs, uncommon = symbol_of[ranks], log_count_of[ranks], np.flatnonzero(ranks == len(known.common))
+            ranks = pc.index_in(words.vocabulary, known.common).fill_null(len(known.common)).to_numpy()
+            symbols, logs, is_uncommon = symbol_of[ranks], log_count_of[ranks], ranks == len(known.common)
+            symbols[is_uncommon] = first_hashed + _hashes(words.vocabulary.filter(is_uncommon)) % len(known.classes)
+            shares = logs * (symbols >= first_hashed) - log_mass_of[symbols]
+            uncommon = np.flatnonzero(is_uncommon[words.codes])
             uncommon_offsets = np.searchsorted(uncommon, words.offsets)
             uncommon_words = words.vocabulary.take(words.codes[uncommon])
-            ended = np.insert(symbols, words.offsets[1:], known.end)
+            ended = np.insert(symbols[words.codes], words.offsets[1:], known.end)
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
@@ -166,29 +195,35 @@ def _encode(texts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
                     "symbols": binary_array(ended, words.offsets + np.arange(len(words.offsets))),
                     "n_tokens": words.counts + 1,
                     "n_common": words.counts - np.diff(uncommon_offsets),
-                    "n_rare": words.sums(symbols == known.rare),
-                    "logs": words.sums(logs),
-                    "rare_logs": words.sums(logs * (symbols == known.rare)),
+                    "logs": words.sums(logs[words.codes]),
+                    "share_logs": words.sums(shares[words.codes]),
                     "uncommon": pa.ListArray.from_arrays(uncommon_offsets, uncommon_words),
                 }
             )
 
-    schema = """doc_id long, held_out boolean, symbols binary, n_tokens long, n_common long, n_rare double,
-                logs double, rare_logs double, uncommon array<string>"""
+    schema = """doc_id long, held_out boolean, symbols binary, n_tokens long, n_common long, logs double,
+                share_logs double, uncommon array<string>"""
     return texts.mapInArrow(encode, schema)
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    spelled = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh64_intdigest, spelled, repeat(_HASH_SEED)), np.uint64, len(spelled))
+
+
 def _train(encoded: DataFrame, vocabulary: _Vocabulary, settings: ModelSettings) -> Network:
-    network = Network.untrained(vocabulary.symbol_weights, vocabulary.end, settings.hidden)
+    network = Network.untrained(vocabulary.symbol_weights, vocabulary.end, settings.hidden, vocabulary.classes)
     replicas = math.ceil(vocabulary.tokens / settings.replica_tokens)
     if not replicas:
         return network
     draw = "xxhash64(doc_id, symbols) AS draw"
     dealt = encoded.selectExpr("symbols", draw, f"int(pmod(draw, {replicas})) AS replica")
-    ends = sorted({replicas, *np.geomspace(1, replicas, settings.waves).astype(int).tolist()})
-    for first, end in zip([0, *ends], ends):
-        wave = dealt.where(F.col("replica").between(first, end - 1))
-        network = _average_of_replicas(network, wave, min(end - first, shuffle_partitions(wave)), settings.rate)
+    first, size = 0, 1
+    while first < replicas:
+        wave = dealt.where(F.col("replica").between(first, first + size - 1))
+        tasks = min(size, replicas - first, shuffle_partitions(wave))
+        network = _average_of_replicas(network, wave, tasks, settings.rate)
+        first, size = first + size, size * settings.wave_growth
     return network
 
 
@@ -198,9 +233,18 @@ def _average_of_replicas(network: Network, wave: DataFrame, tasks: int, rate: fl
     def train(texts: pa.Table) -> pa.Table:
         symbols = binary_parts(texts.sort_by("draw")["symbols"].combine_chunks())[0].view(_SYMBOL)
         steps = np.rint(start.value.trained(symbols, rate).flat() / _WEIGHT_STEP).astype(np.int64)
-        return pa.table({"position": np.arange(len(steps)), "steps": steps})
+        offsets = np.append(np.arange(0, len(steps), _WEIGHTS_PER_ROW), len(steps))
+        return pa.table({"position": offsets[:-1], "steps": binary_array(steps, offsets)})
+
+    # Spark streams a group in batches only to a function that is annotated with this very type.
+    def average(batches: typing.Iterator[pa.RecordBatch]) -> typing.Iterator[pa.RecordBatch]:
+        total, count = 0, 0
+        for batch in batches:
+            total = total + binary_parts(batch["steps"])[0].view(np.int64).reshape(len(batch), -1).sum(axis=0)
+            count, position = count + len(batch), batch["position"][:1]
+        yield pa.record_batch({"position": position, "mean": [total / count * _WEIGHT_STEP]})
 
     replicas = wave.repartitionById(tasks, F.col("replica")).groupBy("replica")
-    trained = replicas.applyInArrow(train, "position long, steps long")
-    mean = aggregate(trained, ["position"], steps="sum(steps) / count(*)").toArrow().sort_by("position")
-    return network.with_flat((mean["steps"].to_numpy() * _WEIGHT_STEP).astype(np.float32)) if len(mean) else network
+    trained = replicas.applyInArrow(train, "position long, steps binary").groupBy("position")
+    means = trained.applyInArrow(average, "position long, mean array<double>").toArrow().sort_by("position")
+    return network.with_flat(pc.list_flatten(means["mean"]).to_numpy().astype(np.float32)) if len(means) else network

@@ -80,10 +80,11 @@ def test_averaged_replicas_learn_word_order_whatever_the_partitioning(spark):
     assert np.array(first) == pytest.approx(np.array(second), rel=1e-5)
 
 
-def test_rare_words_share_their_probability_by_count(spark):
+def test_rare_words_of_one_class_share_their_probability_by_count(spark):
     training = [(n, "common " * 9) for n in range(9)] + [(9, "twice twice once")]
     docs = documents(spark, [*training, (-3, "twice"), (-2, "once"), (-1, "never")])
-    scored = score_documents(docs, F.col("doc_id") < 0, ModelSettings(shortlist=1, common_words=2))
+    one_class = ModelSettings(shortlist=1, common_words=2, hashed_inputs=1, hashed_classes=1)
+    scored = score_documents(docs, F.col("doc_id") < 0, one_class)
     twice, once, never = (10**score for _, score in tuples(scored.where("held_out"), "doc_id", "score"))
     assert (twice / never, once / never) == pytest.approx((3, 2), rel=1e-4)
 
@@ -92,3 +93,38 @@ def test_rare_words_share_their_probability_by_count(spark):
 def test_without_training_rows(spark, rows):
     found = score_documents(documents(spark, rows), F.lit(True))
     assert_same_rows(tuples(found.where("score < 0"), *COUNTED), counted(rows, lambda _: True))
+
+
+def test_rare_words_act_as_context_and_depend_on_it(spark):
+    training = [(n, "red apple blue ocean " * 10) for n in range(300)]
+    probes = ["red apple", "red ocean", "red apple blue apple", "red apple blue ocean"]
+    docs, none_listed = documents(spark, [*training, *enumerate(probes, -4)]), ModelSettings(shortlist=0, common_words=0)
+    scored = tuples(score_documents(docs, F.col("doc_id") < 0, none_listed).where("held_out"), "doc_id", "score")
+    red_apple, red_ocean, blue_apple, blue_ocean = (score for _, score in scored)
+    assert red_apple > red_ocean + 1 and blue_ocean > blue_apple + 1
+
+
+def test_a_model_that_has_not_learned_predicts_by_counts_through_every_class(spark):
+    dice, frozen = random.Random(15), ModelSettings(shortlist=5, common_words=50, rate=0)
+    rows = [(n, prose(dice, 40)) for n in range(40)]
+    distinct = len({word for doc_id, text in rows if doc_id >= 5 for word in words_of(text)}) + 1
+    for row in score_documents(documents(spark, rows), F.col("doc_id") < 5, frozen).collect():
+        seen = row.train_tokens + distinct
+        expected = row.base_score + row.n_tokens * math.log10((seen + 1) / (seen + frozen.hashed_classes))
+        assert row.score == pytest.approx(expected, rel=1e-5)
+
+
+def test_a_likelihood_equals_the_textbook_recurrence(network):
+    def softmax(scores):
+        return np.exp(scores) / np.exp(scores).sum()
+
+    text, w, state, expected = [5, 0, 11, 11, 7, END], network.weights, np.zeros(4), 0
+    for before, symbol in zip([END, *text], text):
+        driven = [w["embedding"][before] @ w["input"][gate] + w["gate_bias"][gate, 0] for gate in range(3)]
+        update, reset = (1 / (1 + np.exp(-driven[gate] - state @ w["recurrent"][gate])) for gate in range(2))
+        state = (1 - update) * state + update * np.tanh(driven[2] + reset * (state @ w["recurrent"][2]))
+        kin = sum(start <= symbol for start in network.class_starts) - 1
+        first, end = network.class_starts[kin : kin + 2]
+        within = softmax((w["symbol"] @ state + w["symbol_bias"])[first:end])[symbol - first]
+        expected += math.log(softmax(w["class"] @ state + w["class_bias"])[kin] * within)
+    assert network.log_likelihoods(np.array(text), np.array([0, len(text)])) == pytest.approx([expected])
