@@ -2,10 +2,12 @@
 
 Each stage takes the documents that the one before it kept. All but the last return rows with the same columns.
 ``corpus_dir`` holds the Parquet tables ``documents`` and ``labels``. The operators in ``tallyworks.llm`` state what
-becomes of nulls, ties and repeated rows; a stage without input rows has no output rows.
+becomes of nulls, ties and repeated rows. Texts of any length are taken whole, and a stage without input rows has no
+output rows. Further columns may have any names: the filters pass them on unchanged, and packing ignores them.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +19,22 @@ from tallyworks.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS
 from tallyworks.scratch import store
 from tallyworks.sources.warehouse import read_table
 
+logger = logging.getLogger(__name__)
+
 # Profiles of unrelated texts have cosines around 0, with a deviation of about 0.02.
 MIN_LANGUAGE_SCORE = 0.05
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop texts that are null, have no letters or resemble none."""
+    """Learn the languages that ``lang`` names, and drop texts that are null, have no letters or resemble none.
+
+    If there is nothing to learn from, because ``lang`` is missing or null throughout, all rows stay with a warning.
+    """
     docs = spread(docs)
-    return language_id.keep_identified(docs, language_id.learn_languages(docs), MIN_LANGUAGE_SCORE)
+    if "lang" in docs.columns and (profiles := language_id.learn_languages(docs)).languages:
+        return language_id.keep_identified(docs, profiles, MIN_LANGUAGE_SCORE)
+    logger.warning("No document with letters has a lang, so none is dropped for its language")
+    return docs
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -47,7 +57,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, corpus_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id. Rows with a null id go."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
