@@ -83,3 +83,20 @@ def test_without_examples_nothing_is_identified(spark, profiles):
 def test_the_filter_keeps_whole_rows_of_known_languages(spark, profiles):
     docs = documents(spark, [(1, "kalomi tura neka"), (2, "αβγ δεζ ηθι κλμ νξο"), (3, None), (4, "123")])
     assert keep_identified(docs, profiles, min_score=0.1).collect() == docs.where("doc_id = 1").collect()
+
+
+def test_prototypes_and_guesses_equal_plain_sums_and_cosines(spark, examples, profiles):
+    def plain_profile(texts):
+        trigrams = Counter(f" {text} "[at : at + 3] for text in texts for at in range(len(text)))
+        bound = profiles.space.bind(np.array([list(map(ord, trigram)) for trigram in trigrams if trigram[1] != " "]))
+        weights = [round(4 * count**0.5) for trigram, count in trigrams.items() if trigram[1] != " "]
+        return np.array(weights) @ (1 - 2 * bound.astype(int))
+
+    rows, dice = examples.collect(), random.Random(3)
+    prototypes = np.array([plain_profile([row.text for row in rows if row.lang == lang]) for lang in SYLLABLES])
+    assert np.array_equal(profiles.prototypes, prototypes)
+    mixed = [f"{prose(dice, 9, 'aa')} {prose(dice, words, 'bb')}" for words in range(1, 20)]
+    for text, lang, score in guesses(documents(spark, list(enumerate(mixed))), profiles):
+        profile = plain_profile([text])
+        cosines = prototypes @ profile / np.linalg.norm(prototypes, axis=1) / np.linalg.norm(profile)
+        assert (lang, score) == (list(SYLLABLES)[cosines.argmax()], pytest.approx(cosines.max()))

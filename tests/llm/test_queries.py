@@ -6,12 +6,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyworks.llm import queries, queries_sql
 from tallyworks.llm.tokenizing import id_bytes
-from tests.llm.corpora import documents, library_ids, library_tokenizer, odd_rows, prose
-from tests.support import assert_matches_sql, frame, run_sql, tuples
+from tests.llm.corpora import documents, library_ids, library_tokenizer, odd_rows, prose, words_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, run_sql, tuples
 
 
 def remainder(doc_id, folds):
@@ -74,3 +75,46 @@ def test_every_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, stage,
     kept = {row.doc_id for row in result.collect()}
     assert kept <= {doc_id for doc_id, _ in rows} and bool(kept) == bool(rows)
     assert result.columns == docs.columns or name == corpus_pipeline.STAGES[-1][0]
+
+
+def test_exactly_which_odd_rows_each_stage_keeps(spark, corpus_dir):
+    rows = odd_rows()
+    docs, (repeated, same_id, nameless) = documents(spark, [(*row, "aa") for row in rows], "lang"), rows[-3:]
+
+    def kept(stage, table=docs):
+        return stage(spark, table, corpus_dir).select("doc_id", "text").collect()
+
+    assert_same_rows(kept(corpus_pipeline.keep_good_quality), rows)
+    assert_same_rows(kept(corpus_pipeline.remove_repeated_lines), [row for row in rows if words_of(row[1])])
+    assert_same_rows(kept(corpus_pipeline.keep_one_of_each_group), [rows[0], *rows[3:-4], min(repeated, same_id)])
+    unlettered_or_prose = docs.where("doc_id IS NULL OR doc_id NOT BETWEEN 1 AND 7")
+    assert_same_rows(kept(corpus_pipeline.keep_known_languages, unlettered_or_prose), [*rows[-5:-1], nameless])
+    packed = corpus_pipeline.pack_sequences(spark, docs, corpus_dir).agg(F.sum("length"))
+    assert tuples(packed) == [(sum(len(library_ids(text)) + 1 for _, text in rows),)]
+
+
+def test_without_any_lang_no_document_is_dropped_for_its_language(spark, corpus_dir, caplog):
+    missing = documents(spark, odd_rows())
+    for docs in (missing, missing.withColumn("lang", F.lit(None).cast("string"))):
+        assert tuples(corpus_pipeline.keep_known_languages(spark, docs, corpus_dir)) == tuples(docs)
+    assert caplog.text.count("none is dropped") == 2
+
+
+def test_every_fiftieth_vector_gets_its_five_nearest(spark, sample_dir):
+    ids, embeddings = map(np.array, zip(*run_sql(sample_dir, "SELECT vec_id, embedding FROM embeddings")[1]))
+    units = embeddings / np.linalg.norm(embeddings, axis=1, keepdims=True)
+    cosines = units @ units.T - 3 * np.eye(len(ids))
+    truth = {(ids[at], other) for at in np.flatnonzero(ids % 50 == 0) for other in ids[np.argsort(-cosines[at])[:5]]}
+    found = tuples(queries.approximate_neighbours(spark, sample_dir), "query_id", "vec_id")
+    assert [query for query, _ in found] == sorted(query for query, _ in truth)
+    assert len(truth & set(found)) >= 0.9 * len(truth)
+
+
+def test_the_fold_of_the_language_model_and_the_threshold_for_lines(spark, tmp_path):
+    rows = [(doc_id, f"a b c d\na b c d e\na b c x{doc_id}") for doc_id in range(30)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    held_out = [remainder(doc_id, 7) == 2 for doc_id, _ in rows]
+    scored = tuples(queries.document_likelihoods(spark, str(tmp_path)), "doc_id", "held_out", "train_tokens")
+    assert scored == [(doc_id, held, 14 * held_out.count(False)) for doc_id, held in enumerate(held_out)]
+    removed = tuples(queries.deduplicated_lines(spark, str(tmp_path)), "doc_id", "removed_lines")
+    assert removed == [(0, [1]), *((doc_id, [0, 1]) for doc_id in range(1, 30))]
