@@ -23,7 +23,9 @@ from tallyworks.operators.joins import HotKeys, hot_keys, key_bitmap, prefilter,
 from tallyworks.scratch import materialize, store
 from tallyworks.session import configured
 
-_RARITY_BUCKETS = 1 << 18
+_RARITY_BITS = 18
+# A bitmap of 64 bits tells sets up to this size apart well enough.
+_SMALL_SET = 64
 _CROWD_SIZE = 32
 _EARLIEST = 4
 # Longer prefixes have too many pairs of words, and meet by single words throughout.
@@ -31,7 +33,7 @@ _LONGEST_PAIRED_PREFIX = 12
 _PLACE = "struct(doc_id, text_key, line) AS place"
 _OTHER_IS_SMALLER = "(other_size < size OR other_size = size AND other_set_id < set_id)"
 _HAS_OTHER_SPACE = " OR ".join(f"contains(content, char({code}))" for code in (9, 11, 12, 13))
-_WORDS = rf"split(lower(if({_HAS_OTHER_SPACE}, regexp_replace(content, r'\s', ' '), content)), ' ')"
+_SPACED = rf"lower(if({_HAS_OTHER_SPACE}, regexp_replace(content, r'\s', ' '), content))"
 _TUNING = {
     # The JVM's own lower-casing is several times faster than that of ICU.
     "spark.sql.icu.caseMappings.enabled": "false",
@@ -71,7 +73,8 @@ class _Bounds:
     def filters(self) -> str:
         """The bitmap, length and positional filters. A bit in which two bitmaps differ proves an unshared word."""
         both = "size + other_size"
-        differing = "bit_count(low_bits ^ other_low_bits) + bit_count(high_bits ^ other_high_bits)"
+        in_half = "coalesce(half_bits ^ other_half_bits, 0L)"
+        differing = f"bit_count({in_half}) + bit_count(bits ^ other_bits ^ {in_half})"
         return f"""{self.p + self.q}L * ({differing}) <= {self.q - self.p}L * ({both})
             AND {self.q}L * least(size, other_size) >= {self.p}L * greatest(size, other_size)
             AND {self.suffices("least(remaining, other_remaining)", both)}"""
@@ -100,7 +103,8 @@ def remove_similar_lines(
     lines = docs.selectExpr("doc_id", "xxhash64(text) AS text_key", "text").selectExpr(
         "doc_id", "text_key", r"posexplode(split(text, '\n')) AS (line, content)"
     )
-    hashes = f"array_remove(array_distinct(transform({_WORDS}, word -> xxhash64(word))), xxhash64('')) AS hashes"
+    every_word = f"transform(split({_SPACED}, ' '), word -> xxhash64(word))"
+    hashes = f"array_except({every_word}, array(xxhash64(''))) AS hashes"
     with configured(docs.sparkSession, _TUNING):
         # Unlike a checkpoint, a cache keeps its lineage, so a lost part is simply computed again.
         hashed = lines.selectExpr(_PLACE, hashes).persist(StorageLevel.DISK_ONLY)
@@ -113,14 +117,17 @@ def remove_similar_lines(
 
 
 def _distinct_sets(hashed: DataFrame, bounds: _Bounds) -> DataFrame:
-    """One row per word set: its first line, its size, a 128-bit parity bitmap, and its first words as tokens."""
+    """One row per word set: its first line, its size, its first words as tokens, and parity bitmaps.
 
-    def parity(half: int) -> str:
-        masks = ", ".join(f"shiftleft(1L, {bit})" if bit // 64 == half else "0L" for bit in range(128))
-        return f"aggregate(hashes, 0L, (bits, h) -> bits ^ array({masks})[h & 127L])"
+    ``bits`` covers all words. A large set also has the ``half_bits`` of half of them, which makes 128 bits in effect.
+    """
+
+    def parity(cells: int) -> str:
+        masks = ", ".join(f"shiftleft(1L, {bit})" if bit < 64 else "0L" for bit in range(cells))
+        return f"aggregate(hashes, 0L, (bits, h) -> bits ^ array({masks})[h & {cells - 1}L])"
 
     # An array that cannot hold nulls is sorted without boxing.
-    rank = f"coalesce(frequencies[h & {_RARITY_BUCKETS - 1}L] | shiftrightunsigned(h, 32), 0L)"
+    rank = f"coalesce(frequencies[shiftrightunsigned(h, {64 - _RARITY_BITS})] ^ h, 0L)"
     described = (
         hashed.where("size(hashes) > 0")
         .withColumn("frequencies", _word_frequencies(hashed))
@@ -129,48 +136,58 @@ def _distinct_sets(hashed: DataFrame, bounds: _Bounds) -> DataFrame:
             "place",
             "xxhash64(ranked) AS digest",
             "size",
-            f"{parity(0)} AS low_bits",
-            f"{parity(1)} AS high_bits",
+            f"{parity(64)} AS bits",
+            f"if(size > {_SMALL_SET}, {parity(128)}, NULL) AS half_bits",
             f"transform(slice(ranked, 1, {bounds.probing_prefix} + 1), r -> hash(r)) AS prefix",
         )
     )
-    first = aggregate(described, ["digest", "size", "low_bits", "high_bits", "prefix"], place="min(place)")
+    first = aggregate(described, ["digest", "size", "bits", "half_bits", "prefix"], place="min(place)")
     return first.drop("digest").withColumn("set_id", F.monotonically_increasing_id())
 
 
 def _word_frequencies(hashed: DataFrame) -> Column:
-    """An array of fixed size with, in the upper half of each number, how many lines have a word of that hash bucket.
+    """For each bucket of hashes with the same top bits, the mask that turns those into the bucket's frequency.
 
-    Words that share a bucket seem commoner than they are, which costs some pruning but no match.
+    That is the logarithm of how many lines have a word of the bucket. Words that share one seem commoner than they
+    are, which costs some pruning but no match.
     """
-    seen = hashed.selectExpr("explode(hashes) AS h").selectExpr(f"h & {_RARITY_BUCKETS - 1} AS id")
-    every_bucket = seen.union(hashed.sparkSession.range(_RARITY_BUCKETS, numPartitions=1))
-    counts = aggregate(every_bucket, ["id"], n="least(count(*), 2147483647)")
-    listed = "transform(sort_array(collect_list(shiftleft(id, 32) | n)), entry -> shiftleft(entry, 32))"
+    rest = 64 - _RARITY_BITS
+    seen = hashed.selectExpr("explode(hashes) AS h").selectExpr(f"shiftrightunsigned(h, {rest}) AS id")
+    every_bucket = seen.union(hashed.sparkSession.range(1 << _RARITY_BITS, numPartitions=1))
+    counts = aggregate(every_bucket, ["id"], level=f"floor(log2(count(*)) * {1 << _RARITY_BITS - 7})")
+    listed = f"transform(sort_array(collect_list(shiftleft(id, 32) | (level ^ id))), entry -> shiftleft(entry, {rest}))"
     return aggregate(counts, [], frequencies=listed).scalar()
 
 
 def _with_earlier_match(sets: DataFrame, lines: DataFrame, bounds: _Bounds) -> DataFrame:
     """The ``set_id`` and ``place`` of each set that is verified to match an earlier one, once."""
     probing = f"slice(prefix, 1, {bounds.probing_prefix})"
-    entries = sets.selectExpr("*", f"posexplode({probing}) AS (position, token)").selectExpr(
-        "*", "size - position AS remaining"
-    )
     crowd_tokens = materialize(key_bitmap(_crowd_tokens(sets.selectExpr("size", f"{probing} AS prefix")), "token"))
-    sparse = within_bitmap(entries, crowd_tokens, "token", how="anti")
+
+    def entries(rows: DataFrame, how: str) -> DataFrame:
+        listed = rows.selectExpr("*", f"posexplode({probing}) AS (position, token)")
+        return within_bitmap(listed, crowd_tokens, "token", how=how).selectExpr("*", "size - position AS remaining")
+
+    def sparse(smallest_match: str) -> DataFrame:
+        """Entries under a token of their own for each power of two that the size of a smaller match can reach."""
+        bands = f"explode(sequence(int(log2({smallest_match} + 0.5D)), int(log2(size + 0.5D)))) AS band"
+        banded = entries(sets.selectExpr("*", bands), "anti").withColumn("token", F.expr("token ^ band"))
+        return banded.where(bounds.suffices("remaining", "size + shiftleft(1, band)"))
+
     following = f"if({bounds.paired}, slice(prefix, position + 2, {_LONGEST_PAIRED_PREFIX}), NULL) AS following"
-    crowded = store(within_bitmap(entries, crowd_tokens, "token").selectExpr("* EXCEPT (prefix)", following), "crowds")
+    crowded = store(entries(sets, "semi").selectExpr("* EXCEPT (prefix)", following), "crowds")
     hot = hot_keys(crowded, "token")
 
     earliest = crowded.withColumn("rank", F.expr("row_number() OVER (PARTITION BY token ORDER BY place)"))
     earliest = _other(earliest.where(f"rank <= {_EARLIEST}"))
+    probes, index = sparse(f"size + 1 - {bounds.probing_prefix}"), sparse("size").where(bounds.indexed)
     first_pairs = [
-        _meet(sparse, _other(sparse.where(bounds.indexed)), HotKeys(1, {}), _OTHER_IS_SMALLER, bounds),
+        _meet(probes, _other(index), HotKeys(1, {}), _OTHER_IS_SMALLER, bounds),
         _meet(crowded, earliest, hot, "other_place < place", bounds),
     ]
     pairs = store(union_all(first_pairs).distinct(), "line-pairs")
     involved = _members(pairs).union(crowded.select("set_id"))
-    words = _words_at(prefilter(sets, involved, "set_id").select("set_id", "place"), lines)
+    words = _words_at(prefilter(sets, involved, "set_id").select("set_id", "place", "size"), lines)
     matched = _later_of_matches(pairs, words, bounds)
 
     pairs = _unsettled_pairs(crowded, matched, bounds)
@@ -195,7 +212,7 @@ def _unsettled_pairs(crowded: DataFrame, matched: DataFrame, bounds: _Bounds) ->
 
 def _by_two_tokens(entries: DataFrame, bounds: _Bounds) -> DataFrame:
     """Entries whose token stands for the first two words that a match shares, beside the single ones still needed."""
-    described = ("set_id", "place", "size", "low_bits", "high_bits")
+    described = ("set_id", "place", "size", "bits", "half_bits")
     doubled = entries.selectExpr("*", "posexplode(following) AS (skipped, second)").selectExpr(
         *described, "hash(token, second) AS token", "remaining - skipped AS remaining"
     )
@@ -218,17 +235,18 @@ def _crowd_tokens(sets: DataFrame) -> DataFrame:
 
 
 def _words_at(wanted: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the actual ``words`` at each ``place``, so that no removal of a different set rests on hashes."""
+    """Add the actual ``words`` at each ``place`` as one text, so that no removal of a different set rests on hashes."""
     wanted = store(wanted, "line-places")
     near = prefilter(lines, wanted.select("place.text_key"), "text_key").selectExpr(_PLACE, "content")
-    found = prefilter(near, wanted, "place").distinct().join(wanted, "place")
-    return materialize(found.selectExpr("set_id", "place", f"array_remove(array_distinct({_WORDS}), '') AS words"))
+    found = prefilter(near, wanted, "place").dropDuplicates(["place"]).join(wanted, "place")
+    return store(found.selectExpr("set_id", "place", "size", f"{_SPACED} AS words"), "line-words")
 
 
 def _later_of_matches(pairs: DataFrame, words: DataFrame, bounds: _Bounds) -> DataFrame:
     one_side = salted_join(pairs, words, "set_id", hot_keys(pairs, "set_id"), "other_set_id")
     both = salted_join(one_side, _other(words), "other_set_id", hot_keys(pairs, "other_set_id"), "set_id")
-    similar = bounds.suffices("size(array_intersect(words, other_words))", "size(words) + size(other_words)")
+    shared = "array_remove(array_intersect(split(words, ' '), split(other_words, ' ')), '')"
+    similar = bounds.suffices(f"size({shared})", "size + other_size")
     later = ("if(other_place < place, set_id, other_set_id) AS set_id", "greatest(place, other_place) AS place")
     return store(both.where(similar).selectExpr(*later).distinct(), "line-matches")
 
