@@ -7,8 +7,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 
 from tallyworks.models import classification, clustering
+from tallyworks.models.examples import fit_preparation
 from tallyworks.models.least_squares import Moments, eliminate_features
 from tallyworks.plans import training
 from tallyworks.plans.training import MEASURES
@@ -275,3 +277,13 @@ def test_too_few_accounts_give_plain_results_rather_than_errors(spark, tmp_path,
     assert training.model_selection(spark, folder).where("adequate").isEmpty()
     assert tuples(training.churn_scoring(spark, folder), "probability", "prediction") == [(None, None)] * (size + 2)
     assert tuples(training.permutation_importance(spark, folder), "importance", "baseline_auc") == [(None, None)] * 9
+
+
+def test_gaps_are_filled_from_the_training_folds_alone(spark):
+    rows = [(0, 0, 1.0, "a"), (0, 1, None, "a"), (1, 0, 10.0, "a"), (1, 1, 30.0, "b")]
+    examples = frame(spark, "fold int, label int, x double, kind string", rows)
+    validation = classification.cross_validate(
+        examples, {"logistic": LogisticRegression(maxIter=1)}, 2, prepare=lambda t: fit_preparation(t, ["x"], ["kind"])
+    )
+    with_gap = validation.scores.where("fold = 0 AND label = 1").collect()
+    assert {row.test_fold: row.features[0] for row in with_gap} == {0: 20, 1: 1}
