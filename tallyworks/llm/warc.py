@@ -170,7 +170,8 @@ def _page_chunks(pages: DataFrame, captured_at: datetime, chunk_bytes: int) -> D
             "WARC-Refers-To-Date": moment,
         }
     named = F.create_map(*chain.from_iterable((F.lit(name), value.cast("string")) for name, value in headers.items()))
-    last_chunk, is_first = ((F.greatest(F.length(payload), F.lit(1)) - 1) / chunk_bytes).cast("int"), F.col("chunk") == 0
+    last_chunk = ((F.greatest(F.length(payload), F.lit(1)) - 1) / chunk_bytes).cast("int")
+    is_first = F.col("chunk") == 0
     return pages.withColumn("chunk", F.explode(F.sequence(F.lit(0), last_chunk))).select(
         _urn("identity").alias("record_id"),
         "chunk",
@@ -298,7 +299,8 @@ def _require_digest(headers: Mapping[str, str], actual: bytes) -> None:
     """Compare a declared SHA-1, in base 16 or 32, unless it describes a payload that the record does not hold whole."""
     algorithm, _, declared = headers.get("warc-payload-digest", "").lower().partition(":")
     elsewhere = headers.get("warc-type") == "revisit" or {"warc-segment-number", "warc-truncated"} & headers.keys()
-    if algorithm == "sha1" and not elsewhere and declared not in (actual.hex(), base64.b32encode(actual).decode().lower()):
+    spellings = (actual.hex(), base64.b32encode(actual).decode().lower())
+    if algorithm == "sha1" and not elsewhere and declared not in spellings:
         raise ValueError(f"The chunks of {headers.get('warc-record-id')} do not have its digest")
 
 

@@ -98,7 +98,8 @@ def test_without_training_rows(spark, rows):
 def test_rare_words_act_as_context_and_depend_on_it(spark):
     training = [(n, "red apple blue ocean " * 10) for n in range(300)]
     probes = ["red apple", "red ocean", "red apple blue apple", "red apple blue ocean"]
-    docs, none_listed = documents(spark, [*training, *enumerate(probes, -4)]), ModelSettings(shortlist=0, common_words=0)
+    docs = documents(spark, [*training, *enumerate(probes, -4)])
+    none_listed = ModelSettings(shortlist=0, common_words=0)
     scored = tuples(score_documents(docs, F.col("doc_id") < 0, none_listed).where("held_out"), "doc_id", "score")
     red_apple, red_ocean, blue_apple, blue_ocean = (score for _, score in scored)
     assert red_apple > red_ocean + 1 and blue_ocean > blue_apple + 1

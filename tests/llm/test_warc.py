@@ -39,13 +39,15 @@ def payloads(chunks):
     for row in sorted(chunks.collect(), key=lambda row: row.chunk):
         record = (row.record_id, row.archive, row.position)
         joined[record] += row.data
-        assert (row.payload_bytes, row.payload_digest) == (len(joined[record]), hashlib.sha1(joined[record]).hexdigest())
+        assert row.payload_bytes == len(joined[record])
+        assert row.payload_digest == hashlib.sha1(joined[record]).hexdigest()
     return {record_id: payload for (record_id, *_), payload in joined.items()}
 
 
 def resource(payload, length=None):
     head = "WARC/1.0\r\nWARC-Type: resource\r\nwarc-record-id: <urn:x>\r\nNote: a\r\n  b\r\nNote: c\r\n"
-    return f"{head}Content-Length: {len(payload) if length is None else length}\r\n\r\n".encode() + payload + b"\r\n\r\n"
+    head += f"Content-Length: {len(payload) if length is None else length}\r\n\r\n"
+    return head.encode() + payload + b"\r\n\r\n"
 
 
 @pytest.fixture(scope="module")
