@@ -90,7 +90,14 @@ class TimeSlices:
 
     def with_bounds(self, rows: DataFrame, start: str = "_tick", end: str = "_tick") -> DataFrame:
         """Add the ``_first_slice`` that can hold the tick ``start`` and the ``_last_slice`` that can hold ``end``."""
-        return self._count_cuts(self._count_cuts(rows, "_first_slice", f"< {start}"), "_last_slice", f"<= {end}")
+        hot, others = (f"from_json('{list(cuts)}', 'array<bigint>')" for cuts in (self.hot_cuts, self.other_cuts))
+        tests = {"_first_slice": f"< {start}", "_last_slice": f"<= {end}"}
+        rows = rows.withColumns(dict.fromkeys(tests, F.lit(0)) | {"_is_hot": self.is_hot})
+        # Binary searches for the number of cuts that pass each test, spelt out so that they stay in generated code.
+        for level in reversed(range(max(len(self.hot_cuts), len(self.other_cuts)).bit_length())):
+            stepped = f"{{0}} + if(get(if(_is_hot, {hot}, {others}), {{0}} + {2**level - 1}) {{1}}, {2**level}, 0)"
+            rows = rows.withColumns({name: F.expr(stepped.format(name, test)) for name, test in tests.items()})
+        return rows.drop("_is_hot")
 
     def with_slice(self, rows: DataFrame, spread_by: Column) -> DataFrame:
         """Add ``_slice``, which never falls as a key's ticks rise.
@@ -103,15 +110,6 @@ class TimeSlices:
         sliced = self.with_bounds(rows).withColumn("_slice", first + F.coalesce(dealt, F.lit(0)))
         return sliced.drop("_first_slice", "_last_slice")
 
-    def _count_cuts(self, rows: DataFrame, name: str, test: str) -> DataFrame:
-        """Count the cuts that pass a test by a binary search, spelt out so that it stays in generated code."""
-        hot, others = (f"from_json('{list(cuts)}', 'array<bigint>')" for cuts in (self.hot_cuts, self.other_cuts))
-        rows = rows.withColumns({name: F.lit(0), "_is_hot": self.is_hot})
-        for level in reversed(range(max(len(self.hot_cuts), len(self.other_cuts)).bit_length())):
-            cut = f"get(if(_is_hot, {hot}, {others}), {name} + {2**level - 1})"
-            rows = rows.withColumn(name, F.expr(f"{name} + if({cut} {test}, {2**level}, 0)"))
-        return rows.drop("_is_hot")
-
 
 def _quantiles(rows: DataFrame, parts: int) -> list[int]:
     if parts < 2:

@@ -98,9 +98,9 @@ def connection_usage(spark: SparkSession, warehouse_dir: str, settings: ReportSe
 
 
 def _touched_orders(tables: Warehouse, lookback_days: int | None) -> DataFrame:
-    orders = store(distinct_orders(tables["purchases"], "user_id", "amount", "date(ordered_at) AS ordered_on"), "orders")
+    orders = distinct_orders(tables["purchases"], "user_id", "amount", "date(ordered_at) AS ordered_on")
     touched = asof_join(
-        orders,
+        store(orders, "orders"),
         tables["message_sends"].select("user_id", "send_date", "product", "campaign_id"),
         ["user_id"],
         "ordered_on",

@@ -144,7 +144,8 @@ def test_one_splittable_file_is_parsed_once_and_by_several_tasks(spark, tmp_path
 
 
 @pytest.mark.parametrize(
-    ("suffix", "layout"), [("csv", "n\n{}\n{}\n"), ("json", '[\n{{"n": {}}},\n{{"n": {}}}\n]'), ("jsonl", '{{"n": {}}}\n{{"n": {}}}')]
+    ("suffix", "layout"),
+    [("csv", "n\n{}\n{}\n"), ("json", '[\n{{"n": {}}},\n{{"n": {}}}\n]'), ("jsonl", '{{"n": {}}}\n{{"n": {}}}')],
 )
 def test_files_in_subfolders_are_read(spark, tmp_path, suffix, layout):
     for index, folder in enumerate([".", "sub", "sub/deeper", "day=1"]):

@@ -34,13 +34,19 @@ def test_slices_keep_time_order_and_split_even_a_single_crowded_moment(spark):
 
 @pytest.mark.parametrize(
     ("size", "direction", "strict", "tolerance"),
-    [(200, "backward", False, None), (2000, "backward", True, None), (2000, "forward", False, 2), (200, "forward", True, 40)],
+    [
+        (200, "backward", False, None),
+        (2000, "backward", True, None),
+        (2000, "forward", False, 2),
+        (200, "forward", True, 40),
+    ],
 )
 def test_the_asof_join_equals_a_search_of_all_candidates(spark, size, direction, strict, tolerance):
     left, right, sign = history(1, size), history(2, size // 4), 1 if direction == "backward" else -1
 
     def match(who, at):
-        near = [(sign * (at - then), -tag, then) for key, then, tag in right if None not in (who, at, then) and key == who]
+        own = [(then, tag) for key, then, tag in right if None not in (who, at, then) and key == who]
+        near = [(sign * (at - then), -tag, then) for then, tag in own]
         best = min((row for row in near if strict <= row[0] <= (tolerance or 10**6)), default=None)
         return (best[2], -best[1]) if best else (None, None)
 
@@ -91,7 +97,9 @@ def test_a_pause_is_measured_to_the_microsecond(spark, kind):
         assert tuples(sessions(events, ["who"], "at", gap), "session_number", "events") == [(1, 3), (2, 1)]
 
 
-@pytest.mark.parametrize(("size", "by", "include_end"), [(200, ["who"], True), (2000, ["who"], False), (1000, [], True)])
+@pytest.mark.parametrize(
+    ("size", "by", "include_end"), [(200, ["who"], True), (2000, ["who"], False), (1000, [], True)]
+)
 def test_each_point_meets_each_covering_interval_once(spark, size, by, include_end):
     dice, points = random.Random(4), history(5, size)
     spans = [(who, at, dice.choice([None, 77, (at or 0) + dice.randint(-5, 60)])) for who, at, _ in history(6, 40)]
