@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyworks.frames import aggregate
 from tallyworks.llm.sampling import lowest_hashes
 from tallyworks.llm.tasks import Words, binary_parts, map_texts
+from tallyworks.operators.joins import key_bitmap, within_bitmap
 from tallyworks.scratch import store
 
 # The score of a document that lies exactly on the cut.
@@ -164,6 +165,21 @@ def cut_by_labels(rated: DataFrame, labels: DataFrame) -> Cut:
     return Cut(float(cuts[chosen]), float(below[chosen]))
 
 
+def keep_accepted(docs: DataFrame, ranker: Ranker, labels: DataFrame) -> DataFrame:
+    """The rows, unchanged, that reach the cut of :func:`cut_by_labels`.
+
+    Every text is rated once. Only those in a fixed-size bitmap of the rejected ones are rated again to filter them.
+    """
+    rows = docs.selectExpr("struct(*) AS row", "xxhash64(text) AS text_key")
+    rated = store(rows.select("row.doc_id", "text_key", ranker.strength("row.text").alias("strength")), "strengths")
+    cut = cut_by_labels(rated, labels)
+    rejected = key_bitmap(rated.where(~cut.accepts(F.col("strength"))), "text_key")
+    # Stored first, or Spark would rate all texts again before it looks at the bitmap.
+    doubtful = store(within_bitmap(rows, rejected, "text_key"), "doubtful")
+    cleared = doubtful.where(cut.accepts(ranker.strength("row.text")))
+    return within_bitmap(rows, rejected, "text_key", how="anti").union(cleared).select("row.*")
+
+
 def _candidate_cuts(rated: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A cut in each gap between occupied grid cells, the share of rows below it, and the marks it contradicts."""
     cell = F.floor(F.col("strength") / _STEP).alias("cell")

@@ -97,3 +97,13 @@ def test_labels_of_absent_documents_change_nothing(spark, docs, marks, ranker):
     absent = spark.range(1000, 200_000).selectExpr("id AS doc_id", "int(id % 2) AS quality")
     flooded = quality.rank_from_labels(docs, marks.select("doc_id", "quality").union(absent), max_examples=20)
     assert np.array_equal(flooded.weights, ranker.weights) and ranker.weights.any()
+
+
+def test_the_filter_keeps_what_the_best_of_all_cuts_keeps(docs, ranker, spark):
+    noisy = {n: int(n % 4 > 0) ^ (n % 17 == 0) for n in range(200)}
+    strengths = dict(ranker.rate(docs).collect())
+    fewest = min(sum((strengths[n] >= cut) != mark for n, mark in noisy.items()) for cut in strengths.values())
+    kept = quality.keep_accepted(docs, ranker, labels(spark, noisy.items()))
+    ids = [doc_id for doc_id, *_ in tuples(kept)]
+    assert tuples(kept) == tuples(docs.where(docs.doc_id.isin(ids)))
+    assert sum((n in ids) != mark for n, mark in noisy.items()) == fewest
