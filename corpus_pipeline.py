@@ -43,8 +43,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, corpus_dir: str) ->
     Unless both good and bad documents are labelled, all stay.
     """
     labels = read_table(spark, corpus_dir, "labels")
-    ranker = quality.rank_from_labels(docs, labels)
-    return docs.where(quality.cut_by_labels(ranker.rate(docs), labels).accepts(ranker.strength("text")))
+    return quality.keep_accepted(docs, quality.rank_from_labels(docs, labels), labels)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
