@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 from tallyworks.frames import aggregate
 from tallyworks.llm.tasks import map_texts
 from tallyworks.operators.components import connected_components
-from tallyworks.operators.joins import hot_keys, salted_join
+from tallyworks.operators.joins import hot_keys, key_bitmap, salted_join, within_bitmap
 from tallyworks.scratch import store
 
 HASH_SEED = 42
@@ -75,12 +75,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """One row, unchanged, of each group: that with the smallest id, and of several that with the smallest text.
 
-    Rows with a null id cannot be told apart and are left out.
+    Rows with a null id cannot be told apart and are left out. Only the texts in a fixed-size bitmap of the ids that
+    lose or repeat are shuffled.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    rows = docs.selectExpr("doc_id", "struct(*) AS row").join(groups.where("doc_id = component_id"), "doc_id", "semi")
-    numbered = rows.withColumn("copy", F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY row.text)"))
-    return numbered.where("copy = 1").select("row.*")
+    groups = store(near_duplicate_groups(docs, shingle_words, max_distance).dropna(), "groups")
+    is_alone = aggregate(groups, ["doc_id"], stays="count(*) = 1 AND max(component_id) = doc_id")
+    contested = key_bitmap(is_alone.where("NOT stays"), "doc_id")
+    rows = docs.selectExpr("doc_id", "struct(*) AS row").where("doc_id IS NOT NULL")
+    winners = within_bitmap(rows, contested, "doc_id").join(groups.where("doc_id = component_id"), "doc_id", "semi")
+    numbered = winners.withColumn("copy", F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY row.text)"))
+    uncontested = within_bitmap(rows, contested, "doc_id", how="anti")
+    return uncontested.union(numbered.where("copy = 1").drop("copy")).select("row.*")
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
