@@ -1,124 +1,34 @@
 """Approximate nearest neighbours by cosine, with a forest of random-projection trees.
 
-Each node halves its points at the median of their projection on the line through two random ones. A query walks
-all trees through one priority queue, always entering the branch that it missed most narrowly, and the rows of the
-leaves that it reaches are ranked by their exact cosine.
+A query walks all trees through one priority queue, always entering the branch that it missed most narrowly, and the
+rows of the leaves that it reaches are ranked by their exact cosine. The queue gives out leaves in order of cost, so
+where it stops is a budget. Below the broadcast levels the query carries what is left of that budget to each subtree,
+and reaches the very leaves that one queue over the whole depth would have given.
 
-The trees are fitted on a bounded sample and hold no rows. Every row is sent to its leaf in each tree, and a query
-only to the leaves that it probes. How many probes the wanted recall takes depends on the data, so it is measured
-against brute force on a sample of the queries.
+Every row is sent to its leaf in each tree, and a query only to the leaves that it probes. How many probes the wanted
+recall takes depends on the data, so it is measured against brute force on a sample of the queries.
 """
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, literal_rows
+from tallyworks.llm.projection_trees import FARTHEST, OWN_BLOCK, Forest, ForestSettings, at_root, grow, to_own_leaves
 from tallyworks.llm.sampling import lowest_hashes
 from tallyworks.llm.tasks import offsets_of, runs
-from tallyworks.llm.vectors import Search, as_matrix, best_per_query, search_blocks, usable_vectors
+from tallyworks.llm.vectors import Search, best_per_query, search_blocks, unit_vectors, usable_vectors
 from tallyworks.scratch import store
-from tallyworks.shipping import share
 
 _SCORES_AT_ONCE = 1 << 20
 
 
-@dataclass(frozen=True)
-class ForestSettings:
-    """The shape of the index, and the bounds on what is collected to fit it.
-
-    Attributes:
-        trees: More trees need fewer probes, but every row is shuffled once per tree.
-        leaf_rows: Trees grow until a leaf has about this many rows, or until ``max_depth``.
-        max_depth: Bounds the broadcast forest at ``trees * 2 ** max_depth`` vectors.
-        sample_rows: The most vectors that the trees are fitted on.
-        block_rows: About how many rows a task holds. Neighbouring leaves share a block; fuller ones are cut.
-        recall: The share of true neighbours that the sample of queries must find.
-        sample_queries: The size of that sample.
-        seed: Fixes the random choices.
-    """
-
-    trees: int = 8
-    leaf_rows: int = 128
-    max_depth: int = 12
-    sample_rows: int = 65_536
-    block_rows: int = 8192
-    recall: float = 0.97
-    sample_queries: int = 200
-    seed: int = 0
-
-
-class Forest:
-    """Complete binary trees over the unit vectors of a ``sample`` that stands for ``total`` rows.
-
-    Node ``n`` has the children ``2n`` and ``2n + 1``. Leaves are numbered through all trees.
-    """
-
-    def __init__(self, sample: np.ndarray, total: int, settings: ForestSettings) -> None:
-        self.width = sample.shape[1]
-        self.depth = min(max(math.ceil(math.log2(total / settings.leaf_rows)), 0), settings.max_depth)
-        self.normals = np.zeros((settings.trees, 1 << self.depth, self.width))
-        self.medians = np.zeros((settings.trees, 1 << self.depth))
-        random = np.random.default_rng(settings.seed)
-        for normals, medians in zip(self.normals, self.medians):
-            waiting = {1: sample}
-            for node in range(1, 1 << self.depth):
-                points = waiting.pop(node)
-                line = np.subtract(*random.choice(points, 2, replace=False)) if len(points) > 1 else 0
-                line = line if np.any(line) else random.normal(size=self.width)
-                normals[node] = line / np.linalg.norm(line)
-                projections = (points * normals[node]).sum(axis=1)
-                medians[node] = np.median(projections) if len(points) else 0
-                is_right = projections > medians[node]
-                waiting[2 * node], waiting[2 * node + 1] = points[~is_right], points[is_right]
-
-        self.sampled = np.bincount(self.leaves_of(sample).ravel(), minlength=self.medians.size)
-        self.leaves_per_cell = 1 << int(np.clip(math.log2(settings.block_rows / total) + self.depth, 0, self.depth))
-        expected_rows = self.sampled.reshape(-1, self.leaves_per_cell).sum(axis=1) * (total / len(sample))
-        self.first_block = offsets_of(np.maximum(np.ceil(expected_rows / settings.block_rows), 1).astype(int))
-
-    def leaves_of(self, units: np.ndarray) -> np.ndarray:
-        """Each vector's leaf in each tree."""
-        leaves = np.empty((len(units), len(self.normals)), np.int32)
-        for tree, (normals, medians) in enumerate(zip(self.normals, self.medians)):
-            nodes = np.ones(len(units), int)
-            for _ in range(self.depth):
-                nodes = 2 * nodes + ((units * normals[nodes]).sum(axis=1) > medians[nodes])
-            leaves[:, tree] = nodes + ((tree - 1) << self.depth)
-        return leaves
-
-    def walk(self, unit: np.ndarray) -> Iterator[int]:
-        """All leaves, by the summed squared distance of a vector from the splits that it must cross to them."""
-        queue, first_leaf = [(0.0, tree, 1) for tree in range(len(self.normals))], 1 << self.depth
-        while queue:
-            cost, tree, node = heapq.heappop(queue)
-            while node < first_leaf:
-                margin = float(self.normals[tree, node].dot(unit) - self.medians[tree, node])
-                node = 2 * node + (margin > 0)
-                heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
-            yield node + (tree - 1) * first_leaf
-
-    def probe(self, unit: np.ndarray, probes: int, min_rows: int) -> dict[int, list[int]]:
-        """The first leaves of the walk by block; more than ``probes`` if those might hold under ``min_rows`` rows."""
-        by_cell, rows_by_tree, enough = defaultdict(list), defaultdict(int), False
-        for taken, leaf in enumerate(self.walk(unit), 1):
-            by_cell[leaf // self.leaves_per_cell].append(leaf)
-            if not enough:
-                rows_by_tree[leaf >> self.depth] += self.sampled[leaf]
-                enough = rows_by_tree[leaf >> self.depth] >= min_rows
-            if enough and taken >= probes:
-                break
-        return {block: by_cell[cell] for cell in by_cell for block in range(*self.first_block[cell : cell + 2])}
-
-
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 5, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
@@ -130,67 +40,122 @@ def nearest_neighbours(
     """
     spark, nonzero = vectors.sparkSession, "exists(embedding, x -> x != 0)"
     rows, asked = (store(usable_vectors(side).where(nonzero), "vectors") for side in (vectors, queries))
-    total, width = aggregate(rows, [], total="count(*)", width="max(size(embedding))").first()
-    trials = _sample(asked, settings.sample_queries)
-    if not total or not len(trials):
+    if rows.isEmpty() or asked.isEmpty():
         return literal_rows(spark, [], "query_id long, rank int, vec_id long, score double, sample_recall double")
-    sample = _units(_sample(rows, settings.sample_rows)["embedding"].combine_chunks(), width)
-    forest = share(spark, Forest(sample, total, settings))
-    probes, recall = _calibrate(forest, rows, trials, k, settings.recall)
-
-    def to_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for leaves in forest.value.leaves_of(_units(batch["embedding"], width)).T:
-                cells = leaves // forest.value.leaves_per_cell
-                first, end = forest.value.first_block[cells], forest.value.first_block[cells + 1]
-                blocks = first + batch["spread"].to_numpy() % (end - first)
-                yield _addressed(batch, blocks, pa.ListArray.from_arrays(np.arange(len(batch) + 1), leaves))
-
-    def to_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, unit in enumerate(_units(batch["embedding"], width)):
-                visits = forest.value.probe(unit, probes, k + 1)
-                yield _addressed(batch.take([at] * len(visits)), list(visits), list(visits.values()))
-
-    schema = rows.selectExpr("vec_id", "embedding", "0L AS block", "array(int(NULL)) AS leaves").schema
-    placed = rows.withColumn("spread", F.xxhash64("vec_id")).mapInArrow(to_leaves, schema)
-    blocks = int(forest.value.first_block[-1])
-    hits = search_blocks(placed, asked.mapInArrow(to_probes, schema), blocks, lambda b: _index(b, width, k), "double")
-    return best_per_query(hits.distinct(), k).withColumn("sample_recall", F.lit(recall))
-
-
-def _calibrate(forest: "Broadcast[Forest]", rows: DataFrame, trials: pa.Table, k: int, recall: float):
-    """The fewest probes with which the trial queries reach the recall, and the recall that they then have."""
-    width, trial_ids = forest.value.width, trials["vec_id"].to_numpy()
-    trial_units = _units(trials["embedding"].combine_chunks(), width)
-
-    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, units = batch["vec_id"].to_numpy(), _units(batch["embedding"], width)
-            asking, found, scores = _best_pairs(trial_units, trial_ids, units, ids, k)
-            leaves = pa.array(list(forest.value.leaves_of(units[found])), pa.list_(pa.int32()))
-            yield pa.record_batch({"query_id": asking, "vec_id": ids[found], "score": scores, "leaves": leaves})
-
-    truth = rows.mapInArrow(brute_force, "query_id long, vec_id long, score double, leaves array<int>")
-    needed = []
-    for trial, neighbours in aggregate(best_per_query(truth, k), ["query_id"], all="collect_list(leaves)").collect():
-        missing, walk = list(map(set, neighbours)), enumerate(forest.value.walk(trial_units[trial]), 1)
-        while missing:
-            taken, leaf = next(walk)
-            needed += [taken for leaves in missing if leaf in leaves]
-            missing = [leaves for leaves in missing if leaf not in leaves]
-    probes = max(int(np.quantile(needed or [0], recall, method="higher")), len(forest.value.normals))
-    return probes, float(np.mean(np.array(needed or [0]) <= probes))
+    index = ForestIndex(rows, settings)
+    probes, recall = index.calibrate(asked, k)
+    return index.rerank(index.visits(asked, probes, k), k).withColumn("sample_recall", F.lit(recall))
+
+
+class ForestIndex:
+    """A forest over ``rows``: at least one finite vector that is not zero, each with a ``vec_id`` of its own.
+
+    ``entries`` has every row once per tree, with its ``block`` and its one leaf in ``leaves``.
+    """
+
+    def __init__(self, rows: DataFrame, settings: ForestSettings) -> None:
+        rows = rows.select("vec_id", "embedding")
+        total, width = aggregate(rows, [], total="count(*)", width="max(size(embedding))").first()
+        sample = unit_vectors(_sample(rows, settings.sample_rows)["embedding"].combine_chunks(), width)
+        self._rows, self._settings, self._top = rows, settings, Forest(sample, total, settings)
+        self._tiers, placed = grow(rows, total, self._top, settings)
+        self.entries = placed.selectExpr("vec_id", "embedding", OWN_BLOCK, "array(leaf) AS leaves")
+
+    def calibrate(self, queries: DataFrame, k: int) -> tuple[float, float]:
+        """The fewest probes with which a sample of ``queries`` reaches the recall, and the recall that it then has."""
+        width, trials = self._top.width, _sample(queries, self._settings.sample_queries)
+        trial_ids, trial_units = trials["vec_id"].to_numpy(), unit_vectors(trials["embedding"].combine_chunks(), width)
+
+        def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids, units = batch["vec_id"].to_numpy(), unit_vectors(batch["embedding"], width)
+                asking, found, scores = _best_pairs(trial_units, trial_ids, units, ids, k)
+                yield batch.take(found).append_column("query_id", asking).append_column("score", scores)
+
+        def with_detours(tree: Forest, pairs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            """Follow each true neighbour, and add up what it costs its query to do the same."""
+            leaves = tree.leaves_of(unit_vectors(pairs["embedding"], width))[:, 0]
+            walks = map(tree.walk, trial_units[pairs["vec_id"].to_numpy() // k])
+            detours = [next(cost for cost, at in walk if at == leaf) for walk, leaf in zip(walks, leaves)]
+            yield tree.arrivals(pairs, leaves, pairs["cost"].to_numpy() + detours)
+
+        scored = self._rows.selectExpr("*", "0L AS query_id", "0D AS score").schema
+        truth = best_per_query(self._rows.mapInArrow(brute_force, scored), k)
+        pairs = at_root(truth.selectExpr(f"query_id * {k:d} + rank - 1 AS vec_id", "embedding"))
+        for level, tier in enumerate(self._tiers):
+            pairs = tier(pairs, with_detours if level else to_own_leaves, pairs.schema)
+        top_leaf = f"shiftright(leaf, {self._top.levels_below:d})"
+        ways = aggregate(pairs, ["vec_id"], detours=f"map_from_entries(collect_list(struct({top_leaf}, cost)))")
+        by_trial = aggregate(ways, [F.expr(f"vec_id DIV {k:d}")], neighbours="collect_list(detours)").collect()
+        needed = [n for trial, own in by_trial for n in _probes_needed(self._top, trial_units[trial], own)] or [0]
+        probes = max(float(np.quantile(needed, self._settings.recall, method="higher")), self._settings.trees)
+        return probes, float(np.mean(np.array(needed) <= probes))
+
+    def visits(self, queries: DataFrame, probes: float, k: int) -> DataFrame:
+        """One row for each query and ``block``, with the ``leaves`` that it probes there."""
+        travellers = at_root(queries)
+        addressed = queries.selectExpr("vec_id", "embedding", "0L AS block", "array(bigint(NULL)) AS leaves").schema
+        for level, tier in enumerate(self._tiers, 1):
+            is_last = level == len(self._tiers)
+            move = partial(_to_probed_leaves, probes=probes if level == 1 else 0, min_rows=k + 1, is_last=is_last)
+            travellers = tier(travellers, move, addressed if is_last else travellers.schema)
+        return travellers
+
+    def rerank(self, visits: DataFrame, k: int) -> DataFrame:
+        """Each query's ``k`` best rows of the leaves that it visits."""
+        blocks, index = math.ceil(self._top.bounds[-1]), partial(_index, width=self._top.width, k=k)
+        return best_per_query(search_blocks(self.entries, visits, blocks, index, "double").distinct(), k)
+
+
+def _to_probed_leaves(
+    trees: Forest, queries: pa.RecordBatch, probes: float, min_rows: int, is_last: bool
+) -> Iterator[pa.RecordBatch]:
+    """The move of a query, whose ``cost`` is the budget that it has left."""
+    budgets = queries["cost"].to_pylist()
+    for at, unit in enumerate(unit_vectors(queries["embedding"], trees.width)):
+        left = trees.probe(unit, min_rows, budgets[at], probes)
+        arrivals = trees.arrivals(queries.take([at] * len(left)), np.array(list(left)), np.array(list(left.values())))
+        yield _by_block(arrivals) if is_last else arrivals
+
+
+def _by_block(arrivals: pa.RecordBatch) -> pa.RecordBatch:
+    """Address one query to every block of its leaves, once."""
+    first, end = (arrivals[bound].to_numpy().astype(np.int64) for bound in ("low", "high"))
+    counts = np.maximum(end - first, 1)
+    blocks = np.repeat(first - offsets_of(counts)[:-1], counts) + np.arange(counts.sum())
+    order = np.argsort(blocks)
+    blocks, starts = np.unique(blocks[order], return_index=True)
+    leaves = np.repeat(arrivals["leaf"].to_numpy(), counts)[order]
+    query = arrivals.select(["vec_id", "embedding"]).take(np.zeros(len(blocks), int)).append_column("block", blocks)
+    return query.append_column("leaves", pa.ListArray.from_arrays(np.append(starts, len(leaves)), leaves))
+
+
+def _probes_needed(top: Forest, unit: np.ndarray, neighbours: list[dict[int, float]]) -> Iterator[float]:
+    """With how many probes a query finds each neighbour, given its top leaves and the further cost below each."""
+    missing, before = [(detours, math.inf) for detours in neighbours], 0.0
+    for taken, (cost, leaf) in enumerate(chain(top.walk(unit), [(FARTHEST, None)])):
+        waiting, missing = missing, []
+        for detours, cheapest in waiting:
+            if cheapest < cost:
+                yield taken + (cheapest - before) / (cost - before)
+            elif detours.get(leaf) == 0:
+                yield taken + 1
+            else:
+                missing.append((detours, min(cheapest, cost + detours.get(leaf, math.inf))))
+        if not missing:
+            return
+        before = cost
 
 
 def _index(block: pa.RecordBatch, width: int, k: int) -> Search:
     """Rank the rows of each probed leaf exactly, and keep each query's best of the block."""
     block = block.take(np.argsort(block["leaves"].flatten().to_numpy(), kind="stable"))
-    ids, units, leaves = block["vec_id"].to_numpy(), _units(block["embedding"], width), block["leaves"].flatten()
+    ids, leaves = block["vec_id"].to_numpy(), block["leaves"].flatten()
+    units = unit_vectors(block["embedding"], width)
     members = {leaves[part.start].as_py(): part for part in runs(leaves.to_numpy())}
 
     def search(asked: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        query_ids, query_units = asked["vec_id"].to_numpy(), _units(asked["embedding"], width)
+        query_ids, query_units = asked["vec_id"].to_numpy(), unit_vectors(asked["embedding"], width)
         probed, askers = asked["leaves"].flatten().to_numpy(), asked["leaves"].value_parent_indices().to_numpy()
         order, hits = np.argsort(probed), []
         for part in runs(probed[order]):
@@ -225,21 +190,12 @@ def _best_pairs(queries: np.ndarray, query_ids: np.ndarray, units: np.ndarray, i
 
 
 def _first_per_query(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of each query's ``k`` best hits. A row that several trees led to counts once."""
     order = np.lexsort((ids, -scores, queries))
+    order = np.delete(order, 1 + np.flatnonzero((np.diff(queries[order]) == 0) & (np.diff(ids[order]) == 0)))
     return order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
 
 
-def _units(embeddings: pa.Array, width: int) -> np.ndarray:
-    """Vectors of length 1, scaled by a power of two first so that no square overflows or vanishes."""
-    matrix = as_matrix(embeddings, max(width, embeddings.value_lengths().to_numpy().max(initial=0)), np.float64)
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return (matrix / np.sqrt(np.cumsum(matrix * matrix, axis=1)[:, -1:]))[:, :width]
-
-
 def _sample(vectors: DataFrame, limit: int) -> pa.Table:
-    return lowest_hashes(vectors, F.xxhash64("vec_id", F.lit("sample")), limit).toArrow().sort_by("draw")
-
-
-def _addressed(vectors: pa.RecordBatch, blocks, leaves) -> pa.RecordBatch:
-    address = {"block": pa.array(blocks, pa.int64()), "leaves": pa.array(leaves, pa.list_(pa.int32()))}
-    return pa.record_batch({name: vectors[name] for name in ("vec_id", "embedding")} | address)
+    drawn = lowest_hashes(vectors.select("vec_id", "embedding"), F.xxhash64("vec_id", F.lit("sample")), limit)
+    return drawn.toArrow().sort_by("draw")

@@ -32,6 +32,13 @@ def as_matrix(embeddings: pa.Array, width: int, dtype: type) -> np.ndarray:
     return matrix[:, :width]
 
 
+def unit_vectors(embeddings: pa.Array, width: int) -> np.ndarray:
+    """Vectors of length 1, scaled by a power of two first so that no square overflows or vanishes."""
+    matrix = as_matrix(embeddings, max(width, embeddings.value_lengths().to_numpy().max(initial=0)), np.float64)
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return (matrix / np.sqrt(np.cumsum(matrix * matrix, axis=1)[:, -1:]))[:, :width]
+
+
 def search_blocks(
     rows: DataFrame, queries: DataFrame, blocks: int, index: Callable[[pa.RecordBatch], Search], score_type: str
 ) -> DataFrame:

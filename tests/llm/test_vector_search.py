@@ -1,12 +1,14 @@
 """Exact and approximate vector search against brute force."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyworks.llm.projection_forest import Forest, ForestSettings, nearest_neighbours
+from tallyworks.llm.projection_forest import ForestIndex, nearest_neighbours
+from tallyworks.llm.projection_trees import Forest, ForestSettings
 from tallyworks.llm.threshold_search import Regions, SortedLists, top_inner_products
 from tests.llm.corpora import vectors
 from tests.support import tuples
@@ -47,10 +49,11 @@ def test_it_stops_long_before_the_end_of_the_lists_when_the_bound_allows():
     assert scores.tolist() == (rows[found] @ [5, -3, 0]).tolist() and depth < 2000
 
 
-def test_the_forest_reaches_its_recall_on_queries_outside_the_sample(spark):
+@pytest.mark.parametrize("top_depth", [12, 1])
+def test_the_forest_reaches_its_recall_on_queries_outside_the_sample(spark, top_depth):
     matrix = with_hot_vector(6000, 16, seed=3)
     rows = vectors(spark, [*enumerate(matrix.tolist()), *UNUSABLE])
-    small = ForestSettings(leaf_rows=32, block_rows=500, sample_rows=2000, sample_queries=100)
+    small = ForestSettings(leaf_rows=32, top_depth=top_depth, block_rows=500, sample_rows=2000, sample_queries=100)
     found = tuples(nearest_neighbours(rows, rows.where("vec_id % 10 = 0"), 5, small), *COLUMNS)
     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     truth = brute_force(units, range(0, 6000, 10), 5)
@@ -66,8 +69,8 @@ def test_one_queue_visits_the_own_leaf_of_every_tree_first_and_each_leaf_once():
     sample = np.random.default_rng(4).normal(size=(512, 8))
     forest = Forest(sample, 512, ForestSettings(trees=3, leaf_rows=16))
     query = np.random.default_rng(5).normal(size=8)
-    walk = list(forest.walk(query))
-    assert walk[:3] == forest.leaves_of(query[None])[0].tolist()
+    costs, walk = map(list, zip(*forest.walk(query)))
+    assert costs == sorted(costs) and walk[:3] == forest.leaves_of(query[None])[0].tolist()
     assert sorted(walk) == list(range(3 * 32)) and set(forest.sampled) == {16}
 
 
@@ -111,3 +114,36 @@ def test_a_bound_from_elsewhere_ends_a_search_at_once_and_rules_out_regions():
 def test_zero_vectors_take_no_part_in_the_forest(spark):
     rows = vectors(spark, [(0, [0.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, -1.0])])
     assert tuples(nearest_neighbours(rows, rows), *COLUMNS) == [(1, 1, 2, 0), (2, 1, 1, 0)]
+
+
+def test_leaves_stay_small_and_the_share_of_rows_scored_falls_as_the_table_grows(spark):
+    settings, shares = ForestSettings(trees=4, leaf_rows=16, top_depth=4, block_rows=400, sample_rows=1000), []
+    for size in (1000, 16_000):
+        dice = np.random.default_rng(7)
+        matrix = dice.normal(size=(size // 20, 16)).repeat(20, axis=0) + dice.normal(0, 0.2, (size, 16))
+        rows, step = vectors(spark, list(enumerate(matrix.tolist()))), size // 200
+        index = ForestIndex(rows, settings)
+        probes, _ = index.calibrate(rows.where(f"vec_id % {step} = 1"), 5)
+        visits = index.visits(rows.where(f"vec_id % {step} = 0"), probes, 5)
+
+        in_leaf = Counter(leaf for row in index.entries.select("leaves").collect() for leaf in row.leaves)
+        assert in_leaf.total() == 4 * size and max(in_leaf.values()) <= 3 * 16
+        shares.append(sum(in_leaf[leaf] for row in visits.collect() for leaf in row.leaves) / 200 / size)
+        truth = brute_force(matrix / np.linalg.norm(matrix, axis=1, keepdims=True), range(0, size, step), 5)
+        found = set(tuples(index.rerank(visits, 5), "query_id", "vec_id"))
+        assert len(found & {(query, row) for query, _, row, _ in truth}) >= 0.9 * len(truth)
+    assert shares[1] < shares[0] / 4
+
+
+def test_equal_vectors_are_dealt_to_many_blocks_below_the_broadcast_levels(spark):
+    rows = vectors(spark, list(enumerate(with_hot_vector(6000, 8, seed=8).tolist())))
+    entries = ForestIndex(rows, ForestSettings(trees=2, leaf_rows=16, top_depth=2, block_rows=200)).entries
+    in_block = Counter(row.block for row in entries.select("block").collect())
+    assert in_block.total() == 2 * 6000 and max(in_block.values()) <= 3 * 200
+
+
+def test_few_candidates_are_all_returned_from_subtrees(spark):
+    rows = vectors(spark, [(1, [1.0]), (2, [3.0, 4.0]), (3, [-2.0, 0.0, 0.0])])
+    all_in_tables = ForestSettings(leaf_rows=1, trees=1, top_depth=0, recall=0)
+    found = nearest_neighbours(rows, rows.where("vec_id = 1"), 5, all_in_tables)
+    assert tuples(found, *COLUMNS) == [(1, 1, 2, 0.6), (1, 2, 3, -1)]
