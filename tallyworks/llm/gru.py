@@ -2,8 +2,12 @@
 
 The next symbol's probability is that of its class times its own within the class. Classes are ranges of symbols
 sorted by frequency, small for frequent ones, so a prediction costs about the square root of the vocabulary.
+
+Within a step, arrays have one row per unit and one column per text, so that each gate is a contiguous block. All
+work is done in pieces that stay in the processor's cache.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -12,7 +16,13 @@ import numpy as np
 from tallyworks.llm.tasks import offsets_of, runs
 
 Weights = dict[str, np.ndarray]
-_SCORING_WINDOW = 16_384
+_SCORING_WINDOW = 32_768
+_TEXTS_SIDE_BY_SIDE = 1024
+_ODDS_AT_ONCE = 32_768
+# Adding this to a single-precision number rounds it to a whole one, which is left in the lowest bits.
+_ROUNDER = 1.5 * 2**23
+# For f within a half of 0, 2 ** f is in proportion to f / ((f - A) * f + B) + C, to within one part in a million.
+_POWER_A, _POWER_B, _POWER_C = 8.677822, 25.039058, 0.05761814
 
 
 @dataclass(frozen=True)
@@ -81,97 +91,166 @@ class Network:
             _, gradients, state = network.gradients(inputs[window], targets[window], state)
             gradient = np.concatenate([gradients[name].ravel() for name in self.weights])
             power += max(0.02, 1 / update) * (gradient * gradient - power)
-            flat -= rate * (1 - start / len(inputs)) * gradient / (np.sqrt(power) + 0.05)
+            gradient *= rate * (1 - start / len(inputs))
+            gradient /= np.sqrt(power) + 0.05
+            flat -= gradient
         return network
 
     def gradients(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, Weights, np.ndarray]:
         """For a window of steps by streams: the negative log-likelihood, its gradient, and the last state."""
-        weights, hidden = self.weights, state.shape[1]
-        gradients = {name: np.zeros_like(values) for name, values in weights.items()}
-        continuing, embedded = (inputs != self.end)[:, :, None], weights["embedding"][inputs]
-        trace, states = [], np.empty_like(embedded)
-        for step in range(len(inputs)):
+        (steps, streams), hidden, dtype = inputs.shape, state.shape[1], state.dtype
+        driving, recurrent = self._gate_matrices()
+        continuing = (inputs != self.end).astype(dtype)
+        embedded = _with_ones(self.weights["embedding"]).take(inputs, axis=0)
+        state, trace, states = np.ascontiguousarray(state.T), [], np.ones_like(embedded)
+        for step in range(steps):
             before = state * continuing[step]
-            state, gates = self._step(embedded[step] @ weights["input"] + weights["gate_bias"], before)
-            states[step] = state
-            trace.append((before, *gates))
-        log_probabilities, from_output = self._predict(states.reshape(-1, hidden), targets.ravel(), gradients)
-
-        from_later, from_embedded = 0, np.empty_like(embedded)
-        for step in reversed(range(len(inputs))):
-            before, update, reset, candidate, recalled = trace[step]
-            error = from_output.reshape(states.shape)[step] + from_later
-            at_candidate = error * update * (1 - candidate * candidate)
-            at_update = error * (candidate - before) * update * (1 - update)
-            at_gates = np.stack([at_update, at_candidate * recalled * reset * (1 - reset), at_candidate])
-            gradients["input"] += embedded[step].T @ at_gates
-            gradients["gate_bias"] += np.ones((1, len(error)), error.dtype) @ at_gates
-            from_embedded[step] = (at_gates @ weights["input"].mT).sum(axis=0)
-            at_gates[2] *= reset
-            gradients["recurrent"] += before.T @ at_gates
-            from_later = (error * (1 - update) + (at_gates @ weights["recurrent"].mT).sum(axis=0)) * continuing[step]
-        cells = inputs[:, :, None].astype(np.int64) * hidden + np.arange(hidden)
-        summed = np.bincount(cells.ravel(), from_embedded.ravel(), gradients["embedding"].size)
-        gradients["embedding"][:] = summed.reshape(-1, hidden)
-        return -float(log_probabilities.sum()), gradients, state
+            state, parts = _step(recurrent, driving @ embedded[step].T, before)
+            states[step, :, :hidden] = state.T
+            trace.append((before, *parts))
+        log_probabilities, gradients, from_output = self._predict(states.reshape(-1, hidden + 1), targets.ravel(), True)
+
+        from_output, from_later = from_output.reshape(steps, streams, hidden), np.zeros_like(state)
+        from_embedded, at_gates = np.empty((steps, hidden, streams), dtype), np.empty((3 * hidden, streams), dtype)
+        at_update, at_reset, at_candidate = at_gates.reshape(3, hidden, streams)
+        at_driving, at_recurrent = np.zeros_like(driving), np.zeros_like(recurrent)
+        for step in reversed(range(steps)):
+            before, update, reset, candidate, recalled, change = trace.pop()
+            from_later += from_output[step].T
+            admitted = from_later * update
+            from_later -= admitted
+            np.multiply(from_later, change, out=at_update)
+            np.multiply(admitted, 1 - candidate * candidate, out=at_candidate)
+            at_recalled = at_candidate * reset
+            np.multiply(at_recalled * recalled, 1 - reset, out=at_reset)
+            at_driving += at_gates @ embedded[step]
+            np.matmul(driving[:, :hidden].T, at_gates, out=from_embedded[step])
+            at_candidate[:] = at_recalled
+            at_recurrent += at_gates @ before.T
+            from_later += recurrent.T @ at_gates
+            from_later *= continuing[step]
+        cells = inputs[:, None, :].astype(np.int64, order="C") * hidden + np.arange(hidden)[:, None]
+        summed = np.bincount(cells.ravel(), from_embedded.ravel(), self.weights["embedding"].size)
+        gradients["embedding"] = summed.astype(dtype).reshape(-1, hidden)
+        gradients["input"], gradients["gate_bias"] = np.split(at_driving.reshape(3, hidden, -1).mT, [hidden], axis=1)
+        gradients["recurrent"] = at_recurrent.reshape(3, hidden, hidden).mT
+        return -float(log_probabilities.sum()), {name: gradients[name] for name in self.weights}, state.T
 
     def log_likelihoods(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each whole text ``symbols[offsets[i]:offsets[i + 1]]``.
 
-        Texts advance side by side, the longest first. States are turned into predictions one window at a time and
+        Texts of similar length advance side by side. States are turned into predictions one window at a time and
         carried on into the next, so memory does not depend on a text's length.
         """
-        order = np.argsort(-np.diff(offsets), kind="stable")
-        starts, lengths = offsets[order], np.diff(offsets)[order]
-        driven = self.weights["embedding"] @ self.weights["input"] + self.weights["gate_bias"]
-        state, previous = np.zeros((len(order), driven.shape[2]), driven.dtype), np.full(len(order), self.end)
-        totals, window, filled, active = np.zeros(len(order)), [], 0, len(order)
-        for step in range(lengths.max(initial=0)):
-            while lengths[active - 1] <= step:
-                active -= 1
-            state, _ = self._step(driven.take(previous[:active], axis=1), state[:active])
-            previous = symbols[starts[:active] + step]
-            window.append((state, previous, order[:active]))
-            filled += active
-            if filled >= _SCORING_WINDOW or step + 1 == lengths[0]:
-                states, targets, owners = map(np.concatenate, zip(*window))
-                totals += np.bincount(owners, self._predict(states, targets)[0], len(order))
-                window, filled = [], 0
+        driving, recurrent = self._gate_matrices()
+        driven, hidden = _with_ones(self.weights["embedding"]) @ driving.T, recurrent.shape[1]
+        by_length, totals = np.argsort(-np.diff(offsets), kind="stable"), np.zeros(len(offsets) - 1)
+        states, window, filled = np.ones((_SCORING_WINDOW + _TEXTS_SIDE_BY_SIDE, hidden + 1), driven.dtype), [], 0
+        for first in range(0, len(by_length), _TEXTS_SIDE_BY_SIDE):
+            texts = by_length[first : first + _TEXTS_SIDE_BY_SIDE]
+            starts, lengths, active = offsets[texts], (offsets[texts + 1] - offsets[texts]).tolist(), len(texts)
+            state, previous = np.zeros((hidden, active), driven.dtype), np.full(active, self.end)
+            for step in range(lengths[0]):
+                while lengths[active - 1] <= step:
+                    active -= 1
+                state, _ = _step(recurrent, driven.take(previous[:active], axis=0).T, state[:, :active])
+                previous = symbols[step:].take(starts[:active])
+                states[filled : filled + active, :hidden] = state.T
+                window.append((previous, texts[:active]))
+                filled += active
+                if filled >= _SCORING_WINDOW or step + 1 == lengths[0]:
+                    targets, owners = map(np.concatenate, zip(*window))
+                    totals += np.bincount(owners, self._predict(states[:filled], targets, False)[0], len(totals))
+                    window, filled = [], 0
         return totals
 
-    def _step(self, driven: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, tuple]:
-        recalled = before @ self.weights["recurrent"]
-        update, reset = 1 / (1 + np.exp(np.minimum(-driven[:2] - recalled[:2], 60)))
-        candidate = np.tanh(driven[2] + reset * recalled[2])
-        return before + update * (candidate - before), (update, reset, candidate, recalled[2])
+    def _gate_matrices(self) -> tuple[np.ndarray, np.ndarray]:
+        """With a row for each unit of the three gates: the weights of the input and the bias, and of the state."""
+        driving = np.concatenate([self.weights["input"], self.weights["gate_bias"]], axis=1)
+        return np.concatenate(driving.mT), np.concatenate(self.weights["recurrent"].mT)
 
-    def _predict(self, states: np.ndarray, targets: np.ndarray, gradients: Weights | None = None):
-        """The log probability of each target. With ``gradients`` to add to, also the gradient at the states."""
-        targets = self.predicted_as[targets]
+    def _predict(self, states: np.ndarray, targets: np.ndarray, differentiate: bool):
+        """The log probability of each target, from states that end in a 1.
+
+        With ``differentiate``, also the gradients of the output weights and at the states.
+        """
+        targets = self.predicted_as.take(targets)
         order = np.argsort(targets, kind="stable")
-        states, targets = states.take(order, axis=0), targets[order]
-        classes = np.searchsorted(self.class_starts, targets, "right") - 1
-        choices = [("class", slice(None), slice(None), classes)]
-        for rows in runs(classes):
-            members = slice(*self.class_starts[classes[rows.start] :][:2])
-            if members.stop - members.start > 1:
-                choices.append(("symbol", members, rows, targets[rows] - members.start))
-        log_probabilities, errors = np.zeros(len(targets)), np.zeros_like(states)
-        for layer, options, rows, chosen in choices:
-            matrix, picked = self.weights[layer][options], (chosen, np.arange(len(chosen)))
-            odds = matrix @ states[rows].T
-            odds += self.weights[f"{layer}_bias"][options, None]
-            odds -= odds.max(axis=0)
-            log_odds, total = odds[picked], np.exp(odds, out=odds).sum(axis=0)
-            log_probabilities[rows] += log_odds - np.log(total)
-            if gradients is not None:
-                odds /= total
-                odds[picked] -= 1
-                gradients[layer][options] += odds @ states[rows]
-                gradients[f"{layer}_bias"][options] += odds.sum(axis=1)
-                errors[rows] += odds.T @ matrix
+        states, targets = states.take(order, axis=0), targets.take(order).astype(np.intp)
+        starts, firsts = self.class_starts.tolist(), np.searchsorted(targets, self.class_starts).tolist()
+        classes = np.repeat(np.arange(len(starts) - 1), np.diff(firsts))
+        chosen = {"class": classes, "symbol": targets - self.class_starts.take(classes)}
+        choices = [("class", 0, len(starts) - 1, 0, len(targets))]
+        choices += [("symbol", *starts[kin : kin + 2], *firsts[kin : kin + 2]) for kin in range(len(starts) - 1)]
+
+        natural = {layer: np.column_stack([self.weights[layer], self.weights[f"{layer}_bias"]]) for layer in chosen}
+        binary = {layer: matrix / math.log(2) for layer, matrix in natural.items()}
+        # No unit of a state exceeds 1, so the weights bound every exponent.
+        is_tame = states.dtype == np.float32 and all(np.abs(m).sum(axis=1).max() < 60 for m in binary.values())
+        shares = {layer: np.ones(len(targets), states.dtype if is_tame else float) for layer in chosen}
+        at_weights = {layer: np.zeros_like(matrix) for layer, matrix in natural.items()}
+        errors = np.zeros((len(states) if differentiate else 0, states.shape[1] - 1), states.dtype)
+        for layer, low, high, first, end in choices:
+            at_once = max(_ODDS_AT_ONCE // (high - low), 1)
+            for start in range(first, end, at_once):
+                rows = slice(start, min(start + at_once, end))
+                odds = binary[layer][low:high] @ states[rows].T
+                odds = _scaled_powers(odds) if is_tame else np.exp2(odds - odds.max(axis=0), dtype=float)
+                picked, total = chosen[layer][rows] * odds.shape[1] + np.arange(odds.shape[1]), odds.sum(axis=0)
+                shares[layer][rows] = odds.take(picked) / total
+                if differentiate:
+                    odds *= 1 / total
+                    odds.put(picked, shares[layer][rows] - 1)
+                    at_weights[layer][low:high] += odds @ states[rows]
+                    errors[rows] += odds.T @ self.weights[layer][low:high]
         restore = np.empty_like(order)
         restore[order] = np.arange(len(order))
-        return log_probabilities[restore], None if gradients is None else errors.take(restore, axis=0)
+        log_probabilities = (np.log(shares["class"]) + np.log(shares["symbol"])).take(restore)
+        if not differentiate:
+            return log_probabilities, None, None
+        gradients = {layer: matrix[:, :-1] for layer, matrix in at_weights.items()}
+        gradients |= {f"{layer}_bias": matrix[:, -1] for layer, matrix in at_weights.items()}
+        return log_probabilities, gradients, errors.take(restore, axis=0)
+
+
+def _step(recurrent: np.ndarray, driven: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """The next state, and the parts that its gradient needs. The logistic function is ``(1 + tanh(x / 2)) / 2``."""
+    hidden, product = len(before), recurrent @ before
+    gates, recalled = product[: 2 * hidden], product[2 * hidden :]
+    gates += driven[: 2 * hidden]
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates += 1
+    gates *= 0.5
+    update, reset = gates[:hidden], gates[hidden:]
+    candidate = reset * recalled
+    candidate += driven[2 * hidden :]
+    np.tanh(candidate, out=candidate)
+    change = candidate - before
+    change *= update
+    return before + change, (update, reset, candidate, recalled, change)
+
+
+def _scaled_powers(exponents: np.ndarray) -> np.ndarray:
+    """Overwrite single-precision ``exponents`` between -60 and 60 with a fixed multiple of 2 to their power.
+
+    NumPy's own ``exp`` takes one value at a time on many processors; these steps are vectorized on all of them.
+    """
+    whole = exponents + _ROUNDER
+    divisor = whole - _ROUNDER
+    exponents -= divisor
+    np.subtract(exponents, _POWER_A, out=divisor)
+    divisor *= exponents
+    divisor += _POWER_B
+    exponents /= divisor
+    exponents += _POWER_C
+    bits, doublings = exponents.view(np.int32), whole.view(np.int32)
+    doublings <<= 23
+    bits += doublings
+    return exponents
+
+
+def _with_ones(rows: np.ndarray) -> np.ndarray:
+    return np.column_stack([rows, np.ones(len(rows), rows.dtype)])

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -129,3 +130,15 @@ def test_a_likelihood_equals_the_textbook_recurrence(network):
         within = softmax((w["symbol"] @ state + w["symbol_bias"])[first:end])[symbol - first]
         expected += math.log(softmax(w["class"] @ state + w["class_bias"])[kin] * within)
     assert network.log_likelihoods(np.array(text), np.array([0, len(text)])) == pytest.approx([expected])
+
+
+@pytest.mark.parametrize("scale", [1, 40], ids=["usual", "extreme"])
+def test_single_precision_agrees_with_double_whatever_the_output_weights(network, scale):
+    exact = replace(network, weights=network.weights | {"symbol": network.weights["symbol"] * scale})
+    single, dice = exact.with_flat(exact.flat().astype(np.float32)), np.random.default_rng(3)
+    offsets = offsets_of(dice.integers(0, 6, 3000))
+    texts = (dice.integers(SYMBOLS, size=offsets[-1]), offsets)
+    assert single.log_likelihoods(*texts) == pytest.approx(exact.log_likelihoods(*texts), rel=1e-5, abs=1e-5 * scale)
+    window = dice.integers(SYMBOLS, size=(2, 6, 5))
+    found, expected = (own.gradients(*window, np.zeros((5, 4), own.flat().dtype))[1] for own in (single, exact))
+    assert all(found[name] == pytest.approx(expected[name], abs=1e-4 * scale) for name in expected)
