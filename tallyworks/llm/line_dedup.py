@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyworks.frames import aggregate, spread, union_all
 from tallyworks.operators.joins import HotKeys, hot_keys, key_bitmap, prefilter, salted_join, within_bitmap
 from tallyworks.scratch import materialize, store
-from tallyworks.session import configured
+from tallyworks.session import moved_to, side_session
 
 _RARITY_BITS = 18
 # A bitmap of 64 bits tells sets up to this size apart well enough.
@@ -105,14 +105,14 @@ def remove_similar_lines(
     )
     every_word = f"transform(split({_SPACED}, ' '), word -> xxhash64(word))"
     hashes = f"array_except({every_word}, array(xxhash64(''))) AS hashes"
-    with configured(docs.sparkSession, _TUNING):
-        # Unlike a checkpoint, a cache keeps its lineage, so a lost part is simply computed again.
-        hashed = lines.selectExpr(_PLACE, hashes).persist(StorageLevel.DISK_ONLY)
-        try:
-            sets = store(_distinct_sets(hashed, bounds), "line-sets")
-        finally:
-            hashed.unpersist(blocking=True)
-        matched = _with_earlier_match(sets, lines, bounds)
+    lines = moved_to(side_session(docs.sparkSession, _TUNING), lines)
+    # Unlike a checkpoint, a cache keeps its lineage, so a lost part is simply computed again.
+    hashed = lines.selectExpr(_PLACE, hashes).persist(StorageLevel.DISK_ONLY)
+    try:
+        sets = store(_distinct_sets(hashed, bounds), "line-sets")
+    finally:
+        hashed.unpersist(blocking=True)
+    sets, matched = (moved_to(docs.sparkSession, rows) for rows in (sets, _with_earlier_match(sets, lines, bounds)))
     return _rewrite(docs, sets, matched, report, "inner" if drop_blank else "left")
 
 

@@ -107,3 +107,15 @@ def test_a_document_of_very_many_lines(spark):
     lines = [f"line {number}" for number in range(150_000)]
     [(_, text, removed)] = cleaned(spark, [(1, "\n".join(lines + lines[:50_000]))])
     assert text == "\n".join(lines) and removed == list(range(150_000, 200_000))
+
+
+def test_queries_running_beside_it_keep_their_case_mapping(spark, monkeypatch):
+    setting, store, seen = "spark.sql.icu.caseMappings.enabled", line_dedup.store, set()
+
+    def watched(rows, label):
+        seen.add((spark.conf.get(setting), rows.sparkSession.conf.get(setting)))
+        return store(rows, label)
+
+    monkeypatch.setattr(line_dedup, "store", watched)
+    assert cleaned(spark, [(1, "Été CHAUD\nété chaud")]) == [(1, "Été CHAUD", [1])]
+    assert seen == {("true", "false")}
