@@ -1,18 +1,33 @@
-"""Joining points in time to the intervals that cover them, as an equi-join on key and time bin.
+"""Joining intervals to the points they cover and to each other, as equi-joins on key and time bin.
 
 Bins hold about equal numbers of rows, so neither a stray date nor an open end makes many. A point lies in one bin,
 and an interval is listed under each that it touches, so every pair meets exactly once. Hot keys get much finer bins,
-which spread them over all tasks.
+which spread them over all tasks. Where pairs would be too many, intervals can be merged first, and sums over them
+can be taken from running totals.
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate, union_all
 from tallyworks.functions.quoting import identifier
-from tallyworks.operators.timeline import FIRST_TICK, LAST_TICK, TimeSlices, has_key, key_of, require_one_clock, ticks
+from tallyworks.operators.timeline import (
+    FIRST_TICK,
+    LAST_TICK,
+    TimeSlices,
+    has_key,
+    in_ticks,
+    key_of,
+    require_one_clock,
+    ticks,
+)
+from tallyworks.scratch import store
+
+_SAME_BIN = "_key = _owner AND _slice = _bin"
+_IN_ORDER = "PARTITION BY _key, _slice ORDER BY _tick"
 
 
 def interval_join(
@@ -39,9 +54,7 @@ def interval_join(
         keep_uncovered: Whether a point that no interval covers stays, with nulls beside it.
         bins: Into how many bins the keys that are not hot are cut. Raise it where a key has many short intervals.
     """
-    brought = [name for name in intervals.columns if name not in by]
-    if clashes := set(brought) & set(points.columns):
-        raise ValueError(f"Both tables have the columns {', '.join(sorted(clashes))}")
+    brought = _brought(points, intervals, by)
     require_one_clock((points, time), (intervals, start), (intervals, end))
 
     key, known = key_of(by, points), has_key(by) & F.col(identifier(time)).isNotNull()
@@ -49,21 +62,113 @@ def interval_join(
     located = (points if keep_uncovered else points.where(known)).select(
         key, tick.alias("_tick"), known.alias("_known"), F.struct("*").alias("_point")
     )
-    spans = intervals.where(has_key(by)).select(
-        key,
-        F.coalesce(ticks(intervals, start), F.lit(FIRST_TICK)).alias("_start"),
-        F.coalesce(ticks(intervals, end) - int(not include_end), F.lit(LAST_TICK)).alias("_end"),
-        F.struct(*map(identifier, brought)).alias("_interval"),
-    )
+    spans = _spans(intervals.where(has_key(by)), key, start, end, brought, include_end)
     slices = TimeSlices.measure(located.select("_key", "_tick").union(spans.select("_key", "_start")), bins)
-    index = slices.with_bounds(spans.where("_start <= _end"), "_start", "_end").selectExpr(
-        "_key AS _owner", "explode(sequence(_first_slice, _last_slice)) AS _bin", "_start", "_end", "_interval"
-    )
-    covers = F.expr("_key = _owner AND _slice = _bin AND _known AND _tick BETWEEN _start AND _end")
+    index, covers = _index(spans, slices), F.expr(f"{_SAME_BIN} AND _known AND _tick BETWEEN _start AND _end")
     joined = slices.with_slice(located, F.col("_point")).join(index, covers, "left" if keep_uncovered else "inner")
     return joined.select("_point.*", "_interval.*")
 
 
+def overlap_join(
+    left: DataFrame,
+    right: DataFrame,
+    by: Sequence[str],
+    left_span: tuple[str, str],
+    right_span: tuple[str, str],
+    include_end: bool = True,
+    bins: int = 8,
+) -> DataFrame:
+    """Each interval of ``left`` beside the other columns of every one in ``right`` that shares its key and a moment.
+
+    The spans name each side's start and end. Null ends, empty intervals, null keys, repeated rows and the other
+    arguments are as in :func:`interval_join`. Of two intervals that overlap, one starts within the other, and they
+    meet only in the bin of that start, however many bins they share.
+    """
+    brought = _brought(left, right, by)
+    require_one_clock(*((left, name) for name in left_span), *((right, name) for name in right_span))
+
+    key = key_of(by, left)
+    lefts = _spans(left.where(has_key(by)), key, *left_span, left.columns, include_end)
+    rights = _spans(right.where(has_key(by)), key, *right_span, brought, include_end)
+    slices = TimeSlices.measure(union_all(side.selectExpr("_key", "_start AS _tick") for side in (lefts, rights)), bins)
+
+    def starting_within(later: DataFrame, earlier: DataFrame, after: str) -> DataFrame:
+        starts = slices.with_slice(later.selectExpr("_key", "_start AS _tick", "_interval AS _point"), F.col("_point"))
+        return starts.join(_index(earlier, slices), F.expr(f"{_SAME_BIN} AND _tick {after} _start AND _tick <= _end"))
+
+    left_later = starting_within(lefts, rights, ">=").select("_point.*", "_interval.*")
+    return left_later.union(starting_within(rights, lefts, ">").select("_interval.*", "_point.*"))
+
+
+def merge_intervals(
+    intervals: DataFrame, by: Sequence[str], start: str, end: str, gap: timedelta | int | None = None
+) -> DataFrame:
+    """The unbroken stretches that each key's intervals cover: ``by``, ``start``, ``end`` and how many ``intervals``.
+
+    An interval continues a stretch if it starts by that stretch's end, or at most ``gap`` after it; a gap of one day
+    joins dates that follow each other. Ends are included, and null ones are open and stay so. Intervals that have a
+    null key or end before they start are left out, and repeated ones each count.
+    """
+    require_one_clock((intervals, start), (intervals, end))
+    longest_pause = 0 if gap is None else in_ticks(gap, intervals, start)
+    spans = _spans(intervals.where(has_key(by)), key_of(by, intervals), start, end, [start, end])
+    longest = {"_end": "max(_end)", "_interval": "max_by(_interval, _end)"}
+    starts = store(aggregate(spans, ["_key", F.col("_start").alias("_tick")], _count="count(*)", **longest), "starts")
+
+    slices = TimeSlices.measure(starts)
+    reach = f"max(_end) OVER ({_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _reach"
+    opens = f"coalesce(_tick > try_add(_reach, {longest_pause:d}), _reach IS NULL)"
+    marked = (
+        slices.with_seeds(slices.with_slice(starts, F.lit(None)), _end="max")
+        .selectExpr("*", reach)
+        .where("_tick IS NOT NULL")
+        .selectExpr("*", f"if({opens}, _tick, NULL) AS _opened")
+    )
+    stretch = f"max(_opened) OVER ({_IN_ORDER} ROWS UNBOUNDED PRECEDING) AS _stretch"
+    members = slices.with_seeds(marked, _opened="max").selectExpr("*", stretch).where("_tick IS NOT NULL")
+    bounds = {"_first": "min_by(_interval, _tick)", "_last": "max_by(_interval, _end)"}
+    return aggregate(members, ["_key", "_stretch"], **bounds, intervals="sum(_count)").select(
+        *(F.col("_key")[name].alias(name) for name in by),
+        F.col("_first")[start].alias(start),
+        F.col("_last")[end].alias(end),
+        "intervals",
+    )
+
+
+def sums_within(
+    points: DataFrame, intervals: DataFrame, by: Sequence[str], time: str, start: str, end: str, /, **amounts: str
+) -> DataFrame:
+    """Each distinct interval with the sums of SQL ``amounts`` over the points that it covers, or 0 without any.
+
+    No pairs are formed: a sum is the key's running total at the end less that just before the start, so the cost is
+    that of sorting points and ends together, however much the intervals overlap. Whole numbers and decimals are
+    exact; for doubles, whose rounding would build up along the timeline, use :func:`totals_within`.
+    """
+    if clashes := set(amounts) & set(intervals.columns):
+        raise ValueError(f"The intervals already have the columns {', '.join(sorted(clashes))}")
+    require_one_clock((points, time), (intervals, start), (intervals, end))
+
+    key, sums = key_of(by, points), {name: f"_sum_{index}" for index, name in enumerate(amounts)}
+    known = points.where(has_key(by) & F.col(identifier(time)).isNotNull())
+    per_tick = {sums[name]: f"sum({amount})" for name, amount in amounts.items()}
+    steps = aggregate(known, [key, ticks(points, time).alias("_tick")], **per_tick)
+    ends = _spans(intervals.where(has_key(by)).distinct(), key, start, end, intervals.columns).selectExpr(
+        "_key", "_interval", "stack(2, _end, true, try_subtract(_start, 1), false) AS (_tick, _is_end)"
+    )
+    timeline = store(union_all([steps, ends.where("_tick IS NOT NULL")]), "timeline")
+
+    slices = TimeSlices.measure(timeline)
+    sliced = slices.with_seeds(slices.with_slice(timeline, F.col("_interval")), **dict.fromkeys(sums.values(), "sum"))
+    so_far = f"OVER ({_IN_ORDER}, _is_end NULLS FIRST ROWS UNBOUNDED PRECEDING)"
+    signed = (
+        sliced.selectExpr("_interval", "_is_end", *(f"sum({total}) {so_far} AS {total}" for total in sums.values()))
+        .where("_is_end IS NOT NULL")
+        .selectExpr("_interval.*", *(f"if(_is_end, {total}, -{total}) AS {total}" for total in sums.values()))
+    )
+    totals = {name: f"coalesce(sum({total}), 0)" for name, total in sums.items()}
+    return aggregate(union_all([signed, intervals]), list(map(identifier, intervals.columns)), **totals)
+
+
 def totals_within(
     points: DataFrame, intervals: DataFrame, by: Sequence[str], time: str, start: str, end: str, /, **measures: str
 ) -> DataFrame:
@@ -74,3 +179,28 @@ def totals_within(
     intervals = intervals.distinct()
     pairs = interval_join(points, intervals, by, time, start, end)
     return aggregate(union_all([pairs, intervals]), list(map(identifier, intervals.columns)), **measures)
+
+
+def _brought(left: DataFrame, right: DataFrame, by: Sequence[str]) -> list[str]:
+    brought = [name for name in right.columns if name not in by]
+    if clashes := set(brought) & set(left.columns):
+        raise ValueError(f"Both tables have the columns {', '.join(sorted(clashes))}")
+    return brought
+
+
+def _spans(
+    intervals: DataFrame, key: Column, start: str, end: str, kept: Sequence[str], include_end: bool = True
+) -> DataFrame:
+    """The intervals that are not empty: their first and last tick, and the ``kept`` columns as ``_interval``."""
+    return intervals.select(
+        key,
+        F.coalesce(ticks(intervals, start), F.lit(FIRST_TICK)).alias("_start"),
+        F.coalesce(ticks(intervals, end) - int(not include_end), F.lit(LAST_TICK)).alias("_end"),
+        F.struct(*map(identifier, kept)).alias("_interval"),
+    ).where("_start <= _end")
+
+
+def _index(spans: DataFrame, slices: TimeSlices) -> DataFrame:
+    return slices.with_bounds(spans, "_start", "_end").selectExpr(
+        "_key AS _owner", "explode(sequence(_first_slice, _last_slice)) AS _bin", "_start", "_end", "_interval"
+    )

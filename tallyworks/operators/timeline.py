@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
-from tallyworks.frames import even_pieces
+from tallyworks.frames import aggregate, even_pieces, union_all
 from tallyworks.functions.quoting import identifier
 from tallyworks.operators.joins import HotKeys, hot_keys
 
@@ -110,6 +110,19 @@ class TimeSlices:
         sliced = self.with_bounds(rows).withColumn("_slice", first + F.coalesce(dealt, F.lit(0)))
         return sliced.drop("_first_slice", "_last_slice")
 
+    def with_seeds(self, sliced: DataFrame, /, **carried: str) -> DataFrame:
+        """Give each slice of a hot key a row with a null ``_tick``, which sorts first and stands for earlier slices.
+
+        Each keyword names a column and the aggregate, such as ``sum`` or ``max``, that is to run on across slices.
+        """
+        if not self.hot_cuts:
+            return sliced
+        merged = {name: f"{function}({name})" for name, function in carried.items()}
+        earlier = "OVER (PARTITION BY _key ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        totals = aggregate(sliced.where(self.is_hot), ["_key", "_slice"], **merged)
+        seeds = totals.selectExpr("_key", "_slice", *(f"{total} {earlier} AS {name}" for name, total in merged.items()))
+        return union_all([sliced, seeds])
+
 
 def _quantiles(rows: DataFrame, parts: int) -> list[int]:
     if parts < 2:

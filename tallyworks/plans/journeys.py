@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate
+from tallyworks.functions.quoting import literal
 from tallyworks.operators.asof import asof_join
-from tallyworks.operators.intervals import totals_within
+from tallyworks.operators.intervals import merge_intervals, overlap_join, sums_within, totals_within
 from tallyworks.operators.joins import prefilter
 from tallyworks.operators.population import tracked_connections
 from tallyworks.operators.revenue import distinct_orders
@@ -76,9 +77,7 @@ def connection_usage(spark: SparkSession, warehouse_dir: str, settings: ReportSe
     A send counts in every connection that was live on its day, and again if it is repeated.
     """
     tables = Warehouse(spark, warehouse_dir)
-    tracked = tracked_connections(tables["connections"], settings).dropna(subset=["user_id", "created_at"])
-    lifetimes = tracked.selectExpr("user_id", "channel", "connected_on AS start_day", "date(deleted_at) AS end_day")
-    spans = store(lifetimes.distinct(), "spans")
+    spans = store(_lifetimes(tables, settings).distinct(), "spans")
     sends = prefilter(tables["message_sends"].dropna(subset=["user_id", "send_date"]), spans, "user_id")
     emails = "sum(if(product = 'email', sends.delivered, NULL))"
     daily = store(aggregate(sends, ["user_id", "send_date"], rows="count(*)", emails=emails), "daily-sends")
@@ -97,6 +96,55 @@ def connection_usage(spark: SparkSession, warehouse_dir: str, settings: ReportSe
     )
 
 
+def channel_overlaps(spark: SparkSession, warehouse_dir: str, settings: ReportSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every stretch of days on which a user was connected to two tracked channels at once, and which came first.
+
+    A channel's connections that overlap or follow each other without a free day count as one. A stretch that has not
+    ended has no last day; its days are counted through the report date. Channels connected on one day have no first.
+    """
+    lifetimes = _lifetimes(Warehouse(spark, warehouse_dir), settings)
+    merged = merge_intervals(lifetimes, ["user_id", "channel"], "start_day", "end_day", gap=timedelta(days=1))
+    live = store(merged.drop("intervals"), "stretches")
+    others = live.toDF("user_id", "other_channel", "other_start", "other_end")
+    pairs = overlap_join(live, others, ["user_id"], ("start_day", "end_day"), ("other_start", "other_end"), bins=1)
+    counted_until = f"least(last_day, {literal(settings.report_date)})"
+    return pairs.where("channel < other_channel").selectExpr(
+        "user_id",
+        "channel",
+        "other_channel",
+        "greatest(start_day, other_start) AS first_day",
+        "least(end_day, other_end) AS last_day",
+        f"greatest(datediff({counted_until}, first_day) + 1, 0) AS days",
+        "if(start_day = other_start, NULL, if(start_day < other_start, channel, other_channel)) AS first_channel",
+    )
+
+
+def sends_around_orders(spark: SparkSession, warehouse_dir: str, days: int = 7) -> DataFrame:
+    """For each day on which a user ordered, their sends in the seven days before it and in the seven days after.
+
+    The order's own day belongs to neither side. Any send counts as a batch, and again if it is repeated. Orders without
+    a user or date are left out.
+    """
+    if days < 1:
+        raise ValueError("The sends must be counted over at least one day")
+    tables = Warehouse(spark, warehouse_dir)
+    orders = distinct_orders(tables["purchases"], "user_id", "date(ordered_at) AS ordered_on").dropna()
+    order_days = store(aggregate(orders, ["user_id", "ordered_on"], orders="count(*)"), "order-days")
+    before, after = f"ordered_on - {days:d}, ordered_on - 1", f"ordered_on + 1, ordered_on + {days:d}"
+    windows = order_days.selectExpr("*", f"stack(2, 'before', {before}, 'after', {after}) AS (side, opens, closes)")
+    sends = prefilter(tables["message_sends"], order_days, "user_id")
+    amounts = {"batches": "1", "emails": "if(product = 'email', sends.delivered, NULL)"}
+    totals = sums_within(sends, windows, ["user_id"], "send_date", "opens", "closes", **amounts)
+    sides = ("before", "after")
+    columns = {f"{name}_{side}": f"sum(if(side = '{side}', {name}, 0))" for name in amounts for side in sides}
+    return aggregate(totals, order_days.columns, **columns)
+
+
+def _lifetimes(tables: Warehouse, settings: ReportSettings) -> DataFrame:
+    tracked = tracked_connections(tables["connections"], settings).dropna(subset=["user_id", "created_at"])
+    return tracked.selectExpr("user_id", "channel", "connected_on AS start_day", "date(deleted_at) AS end_day")
+
+
 def _touched_orders(tables: Warehouse, lookback_days: int | None) -> DataFrame:
     orders = distinct_orders(tables["purchases"], "user_id", "amount", "date(ordered_at) AS ordered_on")
     touched = asof_join(

@@ -56,3 +56,36 @@ SELECT spans.*, count(send_date) AS batches, count(DISTINCT send_date) AS active
 FROM spans LEFT JOIN message_sends
     ON message_sends.user_id = spans.user_id AND send_date BETWEEN start_day AND coalesce(end_day, DATE 'infinity')
 GROUP BY ALL"""
+
+CHANNEL_OVERLAPS = f"""
+WITH {TRACKED},
+spans AS (
+    SELECT user_id, channel, created_at::DATE AS opens, max(coalesce(deleted_at::DATE, DATE 'infinity')) AS closes
+    FROM tracked WHERE user_id IS NOT NULL GROUP BY ALL HAVING opens <= closes),
+reached AS (
+    SELECT *, max(closes) OVER (
+        PARTITION BY user_id, channel ORDER BY opens ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+    FROM spans),
+numbered AS (
+    SELECT *, count(*) FILTER (opens - 1 > reach) OVER (PARTITION BY user_id, channel ORDER BY opens) AS stretch
+    FROM reached),
+live AS (SELECT user_id, channel, min(opens) AS opens, max(closes) AS closes FROM numbered GROUP BY 1, 2, stretch)
+SELECT a.user_id, a.channel, b.channel AS other_channel, greatest(a.opens, b.opens) AS first_day,
+       nullif(least(a.closes, b.closes), DATE 'infinity') AS last_day,
+       greatest(least(a.closes, b.closes, DATE '2026-04-28') - first_day + 1, 0)::INT AS days,
+       CASE WHEN a.opens < b.opens THEN a.channel WHEN b.opens < a.opens THEN b.channel END AS first_channel
+FROM live a JOIN live b
+    ON a.user_id = b.user_id AND a.channel < b.channel AND a.opens <= b.closes AND b.opens <= a.closes"""
+
+SENDS_AROUND_ORDERS = f"""
+WITH {ORDERS},
+order_days AS (
+    SELECT user_id, ordered_at::DATE AS ordered_on, count(*) AS orders FROM placed
+    WHERE user_id IS NOT NULL AND ordered_at IS NOT NULL GROUP BY 1, 2),
+sent AS (SELECT user_id AS sender, send_date, if(product = 'email', sends.delivered, NULL) AS emails FROM message_sends)
+SELECT order_days.*, count(*) FILTER (send_date < ordered_on) AS batches_before,
+       count(*) FILTER (send_date > ordered_on) AS batches_after,
+       coalesce(sum(emails) FILTER (send_date < ordered_on), 0)::BIGINT AS emails_before,
+       coalesce(sum(emails) FILTER (send_date > ordered_on), 0)::BIGINT AS emails_after
+FROM order_days LEFT JOIN sent ON sender = user_id AND send_date BETWEEN ordered_on - 7 AND ordered_on + 7
+GROUP BY ALL"""

@@ -1,5 +1,6 @@
-"""The as-of join, sessions and the interval join against plain loops, with and without hot keys."""
+"""The as-of join, sessions and the interval operators against plain loops, with and without hot keys."""
 
+import math
 import random
 from datetime import date, datetime, timedelta
 
@@ -7,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators.asof import asof_join
-from tallyworks.operators.intervals import interval_join, totals_within
+from tallyworks.operators.intervals import interval_join, merge_intervals, overlap_join, sums_within, totals_within
 from tallyworks.operators.sessions import number_sessions, sessions
 from tallyworks.operators.timeline import TimeSlices
 from tallyworks.session import configured
-from tests.support import assert_same_rows, executed_plan, frame, tuples
+from tests.support import assert_same_rows, executed_plan, frame, most_rows_shuffled_to_a_task, tuples
 
 
 def history(seed, size, span=300):
@@ -24,6 +25,19 @@ def history(seed, size, span=300):
     return rows + rows[:20]
 
 
+def stretches(seed, size, span, longest):
+    """``(who, opens, closes)`` for the rows of a history. Some are empty, and only the quiet keys have open ends."""
+    dice = random.Random(seed)
+    return [
+        (who, at, None if who != 1 and tag < 50 else (-span if at is None else at) + dice.randint(-2, longest))
+        for who, at, tag in history(seed, size, span)
+    ]
+
+
+def bounded(opens, closes):
+    return -math.inf if opens is None else opens, math.inf if closes is None else closes
+
+
 def test_slices_keep_time_order_and_split_even_a_single_crowded_moment(spark):
     rows = spark.range(6000).selectExpr("id", "if(id % 2 = 0, 1, id) AS _key", "if(id % 4 = 0, 500, id) AS _tick")
     sliced = TimeSlices.measure(rows).with_slice(rows, F.col("id")).where("_key = 1")
@@ -127,3 +141,62 @@ def test_far_dates_and_empty_intervals(spark):
     spans = frame(spark, "k int, a date, b date", [(1, days[0], None), (1, days[2], days[0]), (2, None, None)] * 2)
     totals = totals_within(points, spans, ["k"], "day", "a", "b", n="count(day)")
     assert tuples(totals) == [(1, days[0], None, 3), (1, days[2], days[0], 0), (2, None, None, 0)]
+
+
+@pytest.mark.parametrize(("size", "by", "include_end"), [(2000, ["who"], True), (200, [], False)])
+def test_each_pair_of_overlapping_intervals_meets_once(spark, size, by, include_end):
+    left, right = stretches(7, size, 300, 40), stretches(8, 40, 300, 200) + [(1, 77, None)] * 2
+
+    def overlap(one, other):
+        starts, ends = zip(bounded(*one[1:]), bounded(*other[1:]))
+        return max(starts) < min(ends) + include_end and (not by or one[0] is not None and one[0] == other[0])
+
+    others = frame(spark, "who int, since int, till int", right).select(*by, "since", "till")
+    own = frame(spark, "who bigint, opens bigint, closes bigint", left)
+    joined = overlap_join(own, others, by, ("opens", "closes"), ("since", "till"), include_end)
+    assert joined.columns == ["who", "opens", "closes", "since", "till"]
+    assert_same_rows(joined.collect(), [(*one, *other[1:]) for one in left for other in right if overlap(one, other)])
+    assert "NestedLoop" not in executed_plan(joined)
+
+
+@pytest.mark.parametrize(("size", "gap"), [(200, 30), (4000, None), (4000, 1)])
+def test_merged_intervals_equal_a_plain_loop_also_across_slices(spark, size, gap):
+    rows, merged = stretches(9, size, 3000, 6) + [(1, 1000, 2000)], []
+    for who, opens, closes in sorted((who, *bounded(*span)) for who, *span in rows if who is not None):
+        if opens > closes:
+            continue
+        if merged and merged[-1][0] == who and opens <= merged[-1][2] + (gap or 0):
+            merged[-1][2:] = max(merged[-1][2], closes), merged[-1][3] + 1
+        else:
+            merged.append([who, opens, closes, 1])
+    found = merge_intervals(frame(spark, "who int, opens int, closes int", rows), ["who"], "opens", "closes", gap)
+    assert found.columns == ["who", "opens", "closes", "intervals"]
+    assert_same_rows(found.collect(), [[None if math.isinf(value) else value for value in row] for row in merged])
+
+
+@pytest.mark.parametrize("size", [100, 2500])
+def test_sums_from_running_totals_equal_those_over_covered_points(spark, size):
+    points, spans = history(10, size), stretches(11, size // 2, 300, 150) * 2
+
+    def sums(who, opens, closes):
+        first, last = bounded(opens, closes)
+        tags = [tag for key, at, tag in points if None not in (key, at) and key == who and first <= at <= last]
+        return len(tags), sum(tag - 500 for tag in tags if tag % 3)
+
+    located, intervals = frame(spark, "who int, at int, tag int", points), frame(spark, "who int, a int, b int", spans)
+    found = sums_within(located, intervals, ["who"], "at", "a", "b", n="1", net="if(tag % 3 = 0, NULL, tag - 500)")
+    assert_same_rows(found.collect(), [(*span, *sums(*span)) for span in set(spans)])
+
+
+def test_sums_over_twenty_billion_pairs_of_one_key_are_shared_out(spark):
+    size, group = 200_000, "sums-within"
+    points = spark.range(size).selectExpr("1 AS who", "id AS at")
+    spans = spark.range(size).selectExpr("1 AS who", "id AS opens", "bigint(NULL) AS closes")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            found = sums_within(points, spans, ["who"], "at", "opens", "closes", n="1")
+            assert found.where(f"n = {size} - opens").count() == size
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert most_rows_shuffled_to_a_task(spark, group) < size
