@@ -1,8 +1,11 @@
-"""An iceberg cube: distinct counts for all segments of at least a given size, over every subset of the dimensions.
+"""Iceberg cubes and rollups: distinct counts for all segments of at least a given size.
 
 A segment is never larger than its parents, which are the segments with one dimension less. So the cube is built level
 by level, and a row enters a level's shuffle only for the segments all of whose parents were large enough. The parents
 are looked up in a bitmap of fixed size; a segment that it lets through wrongly fails the exact count afterwards.
+
+A rollup follows one order of the dimensions. Rows leave it at the first level where their segment is small, and are
+counted there as the rest of its parent.
 """
 
 from collections.abc import Mapping, Sequence
@@ -39,21 +42,12 @@ def iceberg_cube(
     if not 0 < len(dimensions) <= _MAX_DIMENSIONS:
         raise ValueError(f"A cube takes from 1 to {_MAX_DIMENSIONS} dimensions")
     flags = flags or {}
-    counts = ["entities", *(f"flag_{index}" for index in range(len(flags)))]
-    facts = rows.dropna(subset=[identifier(entity)]).select(
-        _packed(within).alias("scope"),
-        F.col(identifier(entity)).alias("who"),
-        _packed(dimensions).alias("cell"),
-        *(F.expr(f"if({test}, 1L, 0L)").alias(name) for name, test in zip(counts, ["true", *flags.values()])),
-    )
-    base = store(_base_cells(facts, counts), "cube-base")
+    base, counts = _counted_base(rows, dimensions, entity, within, flags)
 
     levels: list[DataFrame] = []
     for depth in range(len(dimensions) + 1):
         members = _members(base, len(dimensions), depth, levels[-1] if levels else None)
-        once_each = {name: f"if(who IS NULL, sum({name}), max({name}))" for name in counts}
-        entities = aggregate(members, ["scope", "subset", "cell", "who"], **once_each)
-        segments = aggregate(entities, ["scope", "subset", "cell"], **{name: f"sum({name})" for name in counts})
+        segments = _segments(members, ["scope", "subset", "cell"], counts)
         levels.append(store(segments.where(F.col("entities") >= min_size), "cube-level"))
 
     cube, totals = union_all(levels), levels[0].selectExpr("scope", "entities AS total")
@@ -67,6 +61,72 @@ def iceberg_cube(
     )
 
 
+def iceberg_rollup(
+    rows: DataFrame,
+    hierarchy: Sequence[str],
+    entity: str,
+    min_size: int,
+    within: Sequence[str] = (),
+    flags: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """A tree for drilling down: the total at ``level`` 0, split by one more column of ``hierarchy`` at each level.
+
+    The total always has a row. Below it, a segment has one if it holds at least ``min_size`` distinct ``entities``.
+    The smaller segments of a parent are taken together in one row that ``is_other``, has null for the level's column
+    and is not split further. So a parent's children account for all its entities, and add up to them unless an
+    entity's rows disagree. ``share_pct`` is the percentage of the parent. All else is as in :func:`iceberg_cube`.
+    """
+    if not 0 < len(hierarchy) <= _MAX_DIMENSIONS:
+        raise ValueError(f"A rollup takes from 1 to {_MAX_DIMENSIONS} levels")
+    flags = flags or {}
+    base, counts = _counted_base(rows, hierarchy, entity, within, flags)
+
+    def segment_at(level: int) -> Column:
+        return F.struct("scope", _within_subset(str(2**level - 1), len(hierarchy)).alias("cell"))
+
+    members, parts = base.withColumn("parent_size", F.lit(None).cast("bigint")), []
+    for level in range(len(hierarchy) + 1):
+        members = members.withColumns({"segment": segment_at(level), "draw": F.xxhash64("cell", "who")})
+        segments = _segments(members, ["segment", "parent_size"], counts)
+        large = store(segments.where(F.col("entities") >= (min_size if level else 0)), "rollup-level")
+        sizes, hot = large.selectExpr("segment", "entities AS size"), hot_keys(members, "segment", at_least=100_000)
+        sized = salted_join(members, sizes, "segment", hot, spread_by="draw", how="left")
+        sized = store(sized.drop("segment", "draw"), "rollup-members")
+        rest = sized.where("size IS NULL").withColumn("segment", segment_at(max(level - 1, 0)))
+        for part, is_other in ((large, False), (_segments(rest, ["segment", "parent_size"], counts), True)):
+            parts.append(part.withColumns({"level": F.lit(level), "is_other": F.lit(is_other)}))
+        members = sized.where("size IS NOT NULL").drop("parent_size").withColumnRenamed("size", "parent_size")
+
+    return union_all(parts).select(
+        *_unpacked("segment.scope", within),
+        "level",
+        "is_other",
+        *_unpacked("segment.cell", hierarchy),
+        *(F.col(count).alias(name) for count, name in zip(counts, ["entities", *flags])),
+        F.expr("entities * 100 / coalesce(parent_size, entities) AS share_pct"),
+    )
+
+
+def _counted_base(
+    rows: DataFrame, dimensions: Sequence[str], entity: str, within: Sequence[str], flags: Mapping[str, str]
+) -> tuple[DataFrame, list[str]]:
+    """The stored base cells, and the names of their counts."""
+    counts = ["entities", *(f"flag_{index}" for index in range(len(flags)))]
+    facts = rows.dropna(subset=[identifier(entity)]).select(
+        _packed(within).alias("scope"),
+        F.col(identifier(entity)).alias("who"),
+        _packed(dimensions).alias("cell"),
+        *(F.expr(f"if({test}, 1L, 0L)").alias(name) for name, test in zip(counts, ["true", *flags.values()])),
+    )
+    return store(_base_cells(facts, counts), "cube-base"), counts
+
+
+def _segments(members: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Add up base rows, counting an entity that has several in one segment once."""
+    once_each = {name: f"if(who IS NULL, sum({name}), max({name}))" for name in counts}
+    return aggregate(aggregate(members, [*by, "who"], **once_each), by, **{name: f"sum({name})" for name in counts})
+
+
 def _base_cells(facts: DataFrame, counts: Sequence[str]) -> DataFrame:
     """Counts for each combination of all dimensions.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.frames import aggregate
 from tallyworks.functions.periods import month_start
-from tallyworks.operators.cube import iceberg_cube
+from tallyworks.operators.cube import iceberg_cube, iceberg_rollup
 from tallyworks.operators.differences import change_summary, changed_keys
 from tallyworks.sources.publishing import publishing, write_json, write_table
 from tallyworks.sources.warehouse import read_table
@@ -15,6 +15,8 @@ from tallyworks.sources.warehouse import read_table
 logger = logging.getLogger(__name__)
 
 SEGMENT_DIMENSIONS = ("monthly_plan", "industry", "ecomm_level", "country", "language")
+SEGMENT_HIERARCHY = ("country", "industry", "monthly_plan")
+_SEGMENT_FLAGS = {"paying_users": "monthly_plan IS NOT NULL", "high_value_users": "is_high_value"}
 
 
 def segment_cube(
@@ -29,13 +31,30 @@ def segment_cube(
     The table is published as ``segments``, sorted so that a dashboard's filter on month and dimensions skips the rest.
     """
     snapshots = read_table(spark, warehouse_dir, "user_month").where("month IS NOT NULL")
-    flags = {"paying_users": "monthly_plan IS NOT NULL", "high_value_users": "is_high_value"}
-    cube = iceberg_cube(snapshots, dimensions, "user_id", min_users, within=["month"], flags=flags)
+    cube = iceberg_cube(snapshots, dimensions, "user_id", min_users, within=["month"], flags=_SEGMENT_FLAGS)
     segments = cube.withColumnRenamed("entities", "users").hint("rebalance", "month", "dimensions")
     with publishing(spark, output_dir) as folder:
         return write_table(segments.sortWithinPartitions("month", "dimensions"), f"{folder}/segments")
 
 
+def segment_rollup(
+    spark: SparkSession,
+    warehouse_dir: str,
+    output_dir: str | None = None,
+    hierarchy: tuple[str, ...] = SEGMENT_HIERARCHY,
+    min_users: int = 20,
+) -> DataFrame:
+    """Each month's users by country, then industry, then plan, with segments of under twenty taken together as other.
+
+    The table is published as ``drill_down``, sorted so that a dashboard's filter on month and level skips the rest.
+    """
+    snapshots = read_table(spark, warehouse_dir, "user_month").where("month IS NOT NULL")
+    tree = iceberg_rollup(snapshots, hierarchy, "user_id", min_users, within=["month"], flags=_SEGMENT_FLAGS)
+    segments = tree.withColumnRenamed("entities", "users").hint("rebalance", "month", "level")
+    with publishing(spark, output_dir) as folder:
+        return write_table(segments.sortWithinPartitions("month", "level"), f"{folder}/drill_down")
+
+
 def snapshot_changes(spark: SparkSession, warehouse_dir: str, output_dir: str | None = None) -> DataFrame:
     """The users added, removed or changed in each calendar month against the one before, and in which columns.
 

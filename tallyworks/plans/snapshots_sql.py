@@ -14,6 +14,24 @@ WITH segments AS (
     GROUP BY month, CUBE ({_DIMENSIONS}))
 SELECT *, users * 100 / max(users) OVER (PARTITION BY month) AS share_pct FROM segments WHERE users >= 20"""
 
+SEGMENT_ROLLUP = """
+WITH sized AS (
+    SELECT *, monthly_plan IS NOT NULL AS pays, [
+        count(DISTINCT user_id) OVER (PARTITION BY month),
+        count(DISTINCT user_id) OVER (PARTITION BY month, country),
+        count(DISTINCT user_id) OVER (PARTITION BY month, country, industry),
+        count(DISTINCT user_id) OVER (PARTITION BY month, country, industry, monthly_plan)] AS sizes
+    FROM user_month WHERE month IS NOT NULL AND user_id IS NOT NULL),
+placed AS (
+    SELECT *, sizes[greatest(level, 1)] AS parent_size, level > 0 AND sizes[level + 1] < 20 AS is_other,
+           level - is_other::INT AS named
+    FROM (SELECT *, unnest([0, 1, 2, 3]) AS level FROM sized) WHERE level <= 1 OR parent_size >= 20)
+SELECT month, level, is_other, if(named >= 1, country, NULL) AS country, if(named >= 2, industry, NULL) AS industry,
+       if(named >= 3, monthly_plan, NULL) AS monthly_plan, count(DISTINCT user_id) AS users,
+       count(DISTINCT user_id) FILTER (pays) AS paying_users,
+       count(DISTINCT user_id) FILTER (is_high_value) AS high_value_users, users * 100 / max(parent_size) AS share_pct
+FROM placed GROUP BY 1, 2, 3, 4, 5, 6"""
+
 _VALUES = (
     *("country", "ecomm_level", "feature_eligible", "industry", "is_high_value", "language", "monthly_plan"),
     *("subscription_amount", "subscription_status", "treated"),

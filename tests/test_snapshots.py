@@ -1,4 +1,4 @@
-"""The iceberg cube against separate counts, and table differences against counters."""
+"""The iceberg cube and rollup against separate counts, and table differences against counters."""
 
 import random
 from collections import Counter, defaultdict
@@ -6,7 +6,7 @@ from itertools import product
 
 import pytest
 
-from tallyworks.operators.cube import _members, iceberg_cube
+from tallyworks.operators.cube import _members, iceberg_cube, iceberg_rollup
 from tallyworks.operators.differences import _counted_rows, change_summary, changed_keys, changed_rows
 from tallyworks.plans import snapshots
 from tallyworks.sources.publishing import current_output
@@ -40,6 +40,35 @@ def test_rows_do_not_enter_segments_that_have_a_small_parent(spark):
     assert tuples(_members(base, 2, 2, large), "cell") == [(("a", "y"),)]
 
 
+@pytest.mark.parametrize("min_size", [8, 1000])
+def test_the_rollup_equals_a_recursive_split_that_keeps_the_rest(spark, min_size):
+    dice, names = random.Random(3), ["segment", "b.c", "size"]
+    values = [None, None, None, "", "x", "x", "x", "x", *"abcdefgh"]
+    rows = [(dice.choice([None, *range(400)]), *dice.choices(values, k=2), dice.randrange(4)) for _ in range(600)]
+
+    def described(members, level, is_other, path, parent_size):
+        entities, flagged = (len({row[0] for row in members if row[3] >= least}) for least in (0, 3))
+        return level, is_other, *path, *[None] * (3 - len(path)), entities, flagged, entities * 100 / parent_size
+
+    def below(members, path):
+        size, level, children, rest = len({row[0] for row in members}), len(path) + 1, defaultdict(list), []
+        for row in members if level <= len(names) else ():
+            children[row[level]].append(row)
+        for value, child in children.items():
+            if len({row[0] for row in child}) >= min_size:
+                yield described(child, level, False, (*path, value), size)
+                yield from below(child, (*path, value))
+            else:
+                rest += child
+        if rest:
+            yield described(rest, level, True, path, size)
+
+    known = [row for row in rows if row[0] is not None]
+    expected = [described(known, 0, False, (), len({row[0] for row in known})), *below(known, ())]
+    table = frame(spark, "who int, segment string, `b.c` string, size int", rows)
+    assert_same_rows(iceberg_rollup(table, names, "who", min_size, flags={"big": "size = 3"}).collect(), expected)
+
+
 def test_the_segments_are_published(spark, awkward_dir, tmp_path):
     cube = snapshots.segment_cube(spark, awkward_dir, str(tmp_path), ("industry", "language"), min_users=3)
     assert tuples(spark.read.parquet(f"{current_output(spark, str(tmp_path))}/segments")) == tuples(cube) != []
