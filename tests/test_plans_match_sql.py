@@ -97,7 +97,10 @@ EXPECTED = {
     journeys.first_send_after_connecting: journeys_sql.FIRST_SEND_AFTER_CONNECTING,
     journeys.event_sessions: journeys_sql.EVENT_SESSIONS,
     journeys.connection_usage: journeys_sql.CONNECTION_USAGE,
+    journeys.channel_overlaps: journeys_sql.CHANNEL_OVERLAPS,
+    journeys.sends_around_orders: journeys_sql.SENDS_AROUND_ORDERS,
     snapshots.segment_cube: snapshots_sql.SEGMENT_CUBE,
+    snapshots.segment_rollup: snapshots_sql.SEGMENT_ROLLUP,
     snapshots.snapshot_changes: snapshots_sql.SNAPSHOT_CHANGES,
     monitoring.metric_layer_report: monitoring_sql.METRIC_LAYER_REPORT,
     monitoring.seasonal_alerts: monitoring_sql.SEASONAL_ALERTS,
