@@ -11,6 +11,7 @@ the earliest few, which settles nearly all. The rest go on to meet the earlier l
 a prefix that is one word longer, and those are few even where no word is rare, as in logs and tables.
 """
 
+import re
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyworks.frames import aggregate, spread, union_all
 from tallyworks.operators.joins import HotKeys, hot_keys, key_bitmap, prefilter, salted_join, within_bitmap
 from tallyworks.scratch import materialize, store
-from tallyworks.session import moved_to, side_session
+from tallyworks.session import configured, moved_to, side_session
 
 _RARITY_BITS = 18
 # A bitmap of 64 bits tells sets up to this size apart well enough.
@@ -95,11 +96,14 @@ def remove_similar_lines(
     text are one document and get the same result; other rows that share an id are ordered by a hash of their text.
 
     Every column is kept, and so is every row, unless ``drop_blank`` asks to leave out those that end up without
-    words. The column named by ``report`` gets the zero-based numbers of the removed lines.
+    words. The column named by ``report`` gets the zero-based numbers of the removed lines. ``docs`` is read
+    several times, so it is stored first if its own plan draws random values or maps the case of a text.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     bounds = _Bounds(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
+    if _may_read_differently(docs):
+        docs = store(docs, "documents")
     lines = docs.selectExpr("doc_id", "xxhash64(text) AS text_key", "text").selectExpr(
         "doc_id", "text_key", r"posexplode(split(text, '\n')) AS (line, content)"
     )
@@ -116,6 +120,14 @@ def remove_similar_lines(
     return _rewrite(docs, sets, matched, report, "inner" if drop_blank else "left")
 
 
+def _may_read_differently(docs: DataFrame) -> bool:
+    """Whether the rows can change from one reading to the next, or under the case mapping of the side session."""
+    plan = docs._jdf.queryExecution().analyzed()
+    with configured(docs.sparkSession, {"spark.sql.debug.maxToStringFields": str(2**31 - 1)}):
+        maps_case = re.search(r"\b(lower|lcase|upper|ucase|initcap)\(|\bilike\b", plan.toString(), re.IGNORECASE)
+    return bool(maps_case) or not plan.deterministic()
+
+
 def _distinct_sets(hashed: DataFrame, bounds: _Bounds) -> DataFrame:
     """One row per word set: its first line, its size, its first words as tokens, and parity bitmaps.
 

@@ -119,3 +119,23 @@ def test_queries_running_beside_it_keep_their_case_mapping(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "store", watched)
     assert cleaned(spark, [(1, "Été CHAUD\nété chaud")]) == [(1, "Été CHAUD", [1])]
     assert seen == {("true", "false")}
+
+
+def test_a_text_whose_case_the_caller_maps_keeps_its_lines(spark):
+    # ICU and the JVM capitalize a ligature differently.
+    rows = [(1, "a \ufb01ne text"), (2, "a \ufb01ne text")]
+    docs = documents(spark, rows).selectExpr("doc_id", "initcap(text) AS text")
+    assert tuples(remove_similar_lines(docs)) == [(1, "A Fine Text"), (2, "")]
+
+
+def test_only_input_that_may_read_differently_is_stored_first(spark, tmp_path):
+    documents(spark, [(1, "text")]).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    steady = [docs, docs.select("doc_id", "text").where("length(text) > 1")]
+    varying = [
+        docs.where("text ILIKE 't%'"),
+        docs.selectExpr("doc_id", "uuid() AS text"),
+        docs.selectExpr(*(f"{number} AS c{number}" for number in range(40)), "upper(text) AS text"),
+    ]
+    assert not any(map(line_dedup._may_read_differently, steady))
+    assert all(map(line_dedup._may_read_differently, varying))
