@@ -1,5 +1,6 @@
 """The models against plain NumPy fits, and on data that gives them nothing to learn."""
 
+import threading
 from pathlib import Path
 
 import numpy as np
@@ -287,3 +288,30 @@ def test_gaps_are_filled_from_the_training_folds_alone(spark):
     )
     with_gap = validation.scores.where("fold = 0 AND label = 1").collect()
     assert {row.test_fold: row.features[0] for row in with_gap} == {0: 20, 1: 1}
+
+
+def test_fits_that_fill_the_cluster_alone_do_not_cache_their_rows_side_by_side(spark):
+    class Waiting:
+        """Stands in for an estimator, and notes whether a second fit starts while one is running."""
+
+        def __init__(self, seconds):
+            self.meeting, self.overlapped = threading.Barrier(2, timeout=seconds), []
+
+        def copy(self):
+            return self
+
+        def fit(self, _):
+            try:
+                self.meeting.wait()
+                self.overlapped.append(True)
+            except threading.BrokenBarrierError:
+                self.overlapped.append(False)
+
+    def overlaps(rows, seconds):
+        estimator = Waiting(seconds)
+        examples = spark.range(rows).selectExpr("int(id % 2) AS fold", "int(id % 3 = 0) AS label")
+        classification.cross_validate(examples, {"waiting": estimator}, folds=2)
+        return estimator.overlapped
+
+    assert overlaps(100, seconds=60) == [True, True]
+    assert overlaps(500_000 * spark.sparkContext.defaultParallelism, seconds=2) == [False, False]
