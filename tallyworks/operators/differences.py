@@ -3,21 +3,26 @@
 Keys are hashed to buckets, and each bucket gets a 128-bit digest: the sum of its row hashes in one version less that
 in the other. Sums need no order and combine before the shuffle. Where they cancel the bucket is equal, and its rows
 are dropped in the scan; only the rest are shuffled and compared value by value.
+
+Rows take many times more room in a hash table than in a file or a shuffle, whose bytes Spark sizes its tasks by. The
+comparisons are therefore cut into tasks by the number of rows or cells, so a larger table only means more tasks.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyworks.frames import aggregate, union_all
+from tallyworks.frames import aggregate, shuffle_partitions, union_all
 from tallyworks.functions.quoting import identifier
-from tallyworks.operators.joins import hot_keys, prefilter, salted_join
+from tallyworks.operators.joins import HotKeys, hot_keys, prefilter, salted_join
 from tallyworks.scratch import store
 
 DEFAULT_BUCKETS = 1 << 20
 _CHANGES = ("added", "removed", "changed")
+_TASK_ENTRIES = 600_000
 
 
 def changed_rows(before: DataFrame, after: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
@@ -38,20 +43,8 @@ def changed_keys(before: DataFrame, after: DataFrame, keys: Sequence[str], bucke
     More ``buckets`` skip more rows, and cost a digest each in every task.
     """
     counted = store(_counted_rows(before, after, keys, buckets), "row-counts")
-    changes = aggregate(
-        counted,
-        ["key"],
-        change="CASE WHEN sum(rows_before) = 0 THEN 'added' WHEN sum(rows_after) = 0 THEN 'removed' ELSE 'changed' END",
-        rows_added="sum(greatest(rows_after - rows_before, 0))",
-        rows_removed="sum(greatest(rows_before - rows_after, 0))",
-    ).where("rows_added + rows_removed > 0")
-    if "row" in counted.columns:
-        in_both = changes.where("change = 'changed'").select("key")
-        compared = salted_join(counted, in_both, "key", hot_keys(counted, "key"), spread_by="row", how="semi")
-        changes = changes.join(_differing_columns(compared), "key", "left")
-    names = "coalesce(names, '')" if "names" in changes.columns else "''"
-    listed = f"if(change = 'changed', {names}, NULL) AS changed_columns"
-    return changes.selectExpr("key.*", "change", "rows_added", "rows_removed", listed)
+    cells = counted.count() * max(len(before.columns) - len(keys), 1)
+    return union_all(_key_changes(*part) for part in _shared_out(counted, hot_keys(counted, "key"), cells))
 
 
 def change_summary(
@@ -76,6 +69,37 @@ def change_summary(
     return summary.withColumn("status", F.expr(f"if({explained}, 'pass', 'warn')"))
 
 
+def _shared_out(rows: DataFrame, hot: HotKeys, entries: int) -> list[tuple[DataFrame, HotKeys]]:
+    """The rows in one or two parts that share no ``key``, each beside the keys that are hot in it.
+
+    Ordinary keys go whole to tasks that get a bounded share of the ``entries``. Rows of hot keys stay where they are,
+    so that they still combine before a shuffle.
+    """
+    tasks = max(math.ceil(entries / _TASK_ENTRIES), shuffle_partitions(rows))
+    if not hot.pieces:
+        return [(rows.repartition(tasks, "key"), hot)]
+    ordinary = rows.where(~hot.include("key")).repartition(tasks, "key")
+    return [(ordinary, HotKeys(hot.buckets, {})), (rows.where(hot.include("key")), hot)]
+
+
+def _key_changes(counted: DataFrame, hot: HotKeys) -> DataFrame:
+    """The result of :func:`changed_keys` from all the counted rows of some keys."""
+    changes = aggregate(
+        counted,
+        ["key"],
+        change="CASE WHEN sum(rows_before) = 0 THEN 'added' WHEN sum(rows_after) = 0 THEN 'removed' ELSE 'changed' END",
+        rows_added="sum(greatest(rows_after - rows_before, 0))",
+        rows_removed="sum(greatest(rows_before - rows_after, 0))",
+    ).where("rows_added + rows_removed > 0")
+    if "row" in counted.columns:
+        in_both = changes.where("change = 'changed'").select("key")
+        compared = salted_join(counted, in_both, "key", hot, spread_by="row", how="semi")
+        changes = changes.join(_differing_columns(compared), "key", "left")
+    names = "coalesce(names, '')" if "names" in changes.columns else "''"
+    listed = f"if(change = 'changed', {names}, NULL) AS changed_columns"
+    return changes.selectExpr("key.*", "change", "rows_added", "rows_removed", listed)
+
+
 def _counted_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
     """How often each version has each ``key`` with each ``row`` of other values, in the buckets that differ."""
     if dict(before.dtypes) != dict(after.dtypes):
@@ -95,8 +119,11 @@ def _counted_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], buck
     # A sum that overflows is null, and its bucket is compared like one that differs.
     cancels = " AND ".join(f"try_sum(sign * ({half})) <=> 0" for half in halves)
     differing = aggregate(both, ["bucket"], equal=f"({cancels})").where("NOT equal")
-    suspects = prefilter(both, differing, "bucket")
-    return aggregate(suspects, list(packed), rows_before="count_if(sign < 0)", rows_after="count_if(sign > 0)")
+    suspects = prefilter(both, differing, "bucket").select("sign", *packed)
+    return union_all(
+        aggregate(part, list(packed), rows_before="count_if(sign < 0)", rows_after="count_if(sign > 0)")
+        for part, _ in _shared_out(suspects, hot_keys(both, "key"), both.count())
+    )
 
 
 def _row_hash(schema: StructType, seed: int) -> Column:

@@ -6,11 +6,12 @@ from itertools import product
 
 import pytest
 
+from tallyworks.operators import differences
 from tallyworks.operators.cube import _members, iceberg_cube, iceberg_rollup
 from tallyworks.operators.differences import _counted_rows, change_summary, changed_keys, changed_rows
 from tallyworks.plans import snapshots
 from tallyworks.sources.publishing import current_output
-from tests.support import assert_same_rows, frame, published_json, run_sql, tuples
+from tests.support import assert_same_rows, frame, most_rows_shuffled_to_a_task, published_json, run_sql, tuples
 
 
 @pytest.mark.parametrize("min_size", [1, 12])
@@ -103,6 +104,26 @@ def test_equal_buckets_are_not_compared(spark):
     assert tuples(changed_keys(before, after, ["id"], buckets=1000)) == [(123, "changed", 1, 1, "value")]
 
 
+def test_a_larger_table_is_compared_in_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(differences, "_TASK_ENTRIES", 2000, raising=False)
+    before = spark.range(30_000).selectExpr("id", "id AS a", "0 AS b")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "comparing")
+    try:
+        found = changed_keys(before, before.withColumn("a", before.a + 1), ["id"], buckets=100).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(found) == [(key, "changed", 1, 1, "a") for key in range(30_000)]
+    assert most_rows_shuffled_to_a_task(spark, "comparing") < 4000
+
+
+def test_a_hot_key_is_compared_like_the_others(spark):
+    before = spark.range(3000).selectExpr("if(id < 2000, NULL, id) AS k", "id % 1000 AS a", "0 AS b")
+    after = before.selectExpr("k", "a", "int(a = 7) AS b")
+    assert_same_rows(
+        changed_keys(before, after, ["k"]).collect(), [(None, "changed", 2, 2, "b"), (2007, "changed", 1, 1, "b")]
+    )
+
+
 def test_nulls_that_move_within_nested_values_are_noticed(spark):
     before, after = (frame(spark, "k int, v array<int>", [(1, values)]) for values in ([None, 5], [5, None]))
     assert tuples(changed_keys(before, after, ["k"])) == [(1, "changed", 1, 1, "v")]
