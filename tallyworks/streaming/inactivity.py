@@ -4,8 +4,8 @@ A user's state is their active stretches: the first and last day of each run of
 all that a row can change, however late it is, and it does not grow while the user keeps sending. Every stretch ends in
 a silence, and a timer on the next one that is due raises its alert even if no row of the user arrives.
 
-Tasks reduce their rows to stretches before the shuffle, so a very active user is no hot key. Up to 256 neighbouring
-user ids share a state entry and its timer, which saves a Python call for each.
+Tasks reduce their rows to stretches before the shuffle, so a very active user is no hot key. Users are hashed to a
+fixed number of groups that share a state entry and its timer, so the Python calls of a batch do not grow with them.
 """
 
 from collections.abc import Iterator
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyworks.shipping import ship_library
+from tallyworks.sources.filesystem import Location
 from tallyworks.sources.keyed_table import KeyedTable
 from tallyworks.streaming.progress import state_log, watch_state
 from tallyworks.streaming.runner import StreamSetup, arrivals, once_per_batch, start_stream
@@ -28,15 +29,23 @@ _STRETCH = ["user_id", "first_day", "last_day"]
 _REDUCED = pa.schema([(name, pa.int64()) for name in (*_STRETCH, "loaded")])
 _DAY_MS = 86_400_000
 _HELD_STRETCHES = 1 << 20
+_GROUPS_NOTE = "_STATE_GROUPS"
+_STATUSES = np.array(["silent", "resumed", "withdrawn"], object)
+_SILENT, _RESUMED, _WITHDRAWN = range(3)
 
 
 @dataclass(frozen=True)
 class InactivityAlerts:
-    """An alert is due on the day after ``quiet_days`` without a send, by the clock of the latest ``loaded_on``."""
+    """An alert is due on the day after ``quiet_days`` without a send, by the clock of the latest ``loaded_on``.
+
+    The state has at most ``state_groups`` entries, a number that is fixed at the first start. An entry takes 24 bytes
+    a stretch and is rewritten whole, so raise the number for more than some ten million users.
+    """
 
     spark: SparkSession
     setup: StreamSetup
     quiet_days: int = 14
+    state_groups: int = 1024
 
     def run(self) -> None:
         """Start or resume the stream and wait until it stops."""
@@ -52,6 +61,16 @@ class InactivityAlerts:
     def _table(self) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.setup.output_dir}/alerts", ("user_id", "last_send"))
 
+    def _state_key(self) -> str:
+        """SQL for a user's group. A resumed stream must look for each user where it has stored them."""
+        folder, neighbours = Location(self.spark, self.setup.state_dir), "user_id >> 8"
+        if not folder.has(_GROUPS_NOTE):
+            if folder.has("offsets"):
+                # State that was begun without a note has an entry for each block of neighbouring ids.
+                return neighbours
+            folder.create_marker(_GROUPS_NOTE, f"{self.state_groups:d}")
+        return f"pmod(xxhash64({neighbours}), {int(folder.read_note(_GROUPS_NOTE))})"
+
     def _changes(self) -> DataFrame:
         """Only separate marker rows carry the clock. Sends have no event time, so no watermark can drop one."""
         ship_library(self.spark)
@@ -62,10 +81,10 @@ class InactivityAlerts:
             partial(_reduce, quiet_days=self.quiet_days), ", ".join(f"{name} bigint" for name in _REDUCED.names)
         )
         changes = (
-            reduced.selectExpr(*_STRETCH, "user_id >> 8 AS neighbours", "timestamp_seconds(loaded * 86400) AS clock")
+            reduced.selectExpr(*_STRETCH, f"{self._state_key()} AS users", "timestamp_seconds(loaded * 86400) AS clock")
             .withWatermark("clock", "0 seconds")
             .where("clock IS NULL")
-            .groupBy("neighbours")
+            .groupBy("users")
             .applyInPandasWithState(
                 partial(_revise, quiet_days=self.quiet_days),
                 "user_id bigint, last_day int, next_day int, status string",
@@ -121,24 +140,49 @@ def _revise(_: tuple, arrived: Iterator[pd.DataFrame], state: GroupState, quiet_
     stretches, today = np.frombuffer(kept, "<i8").reshape(-1, 3), state.getCurrentWatermarkMs() // _DAY_MS
     before = _alerts(stretches, earlier_day, quiet_days)
     # When a timer fires, Spark passes a row of nulls.
-    for rows in () if state.hasTimedOut else arrived:
-        stretches = merge_stretches(np.concatenate([stretches, rows[_STRETCH].to_numpy(np.int64)]), quiet_days)
+    if not state.hasTimedOut:
+        added = (np.column_stack([rows[name].to_numpy(np.int64) for name in _STRETCH]) for rows in arrived)
+        stretches = _merged_with(stretches, added, quiet_days)
     state.update((stretches.astype("<i8").tobytes(), today))
     due = stretches[:, 2] + quiet_days + 1
     if (due > today).any():
         # A timer fires once the watermark has passed it.
         state.setTimeoutTimestamp(int(due[due > today].min()) * _DAY_MS - 1)
 
-    now = dict.fromkeys(before, (0, "withdrawn")) | _alerts(stretches, today, quiet_days)
-    if changes := [(*key, *alert) for key, alert in now.items() if before.get(key) != alert]:
-        yield pd.DataFrame(changes, columns=["user_id", "last_day", "next_day", "status"])
-
-
-def _alerts(stretches: np.ndarray, today: int, quiet_days: int) -> dict[tuple[int, int], tuple[int, str]]:
-    """The next send day and the status of each user and last send day whose alert is due."""
-    rows = stretches.tolist()
-    return {
-        (user, last): (next_day, "resumed") if next_user == user else (0, "silent")
-        for (user, _, last), (next_user, next_day, _) in zip(rows, [*rows[1:], (None, 0, 0)])
-        if last + quiet_days < today
-    }
+    user, last, next_day, status = _revisions(before, _alerts(stretches, today, quiet_days)).T
+    if len(user):
+        yield pd.DataFrame({"user_id": user, "last_day": last, "next_day": next_day, "status": _STATUSES[status]})
+
+
+def _merged_with(stretches: np.ndarray, added: Iterator[np.ndarray], quiet_days: int) -> np.ndarray:
+    """New stretches wait until they outnumber the known ones, which are thus not sorted again for every few."""
+    held, waiting = [stretches], 0
+    for part in added:
+        held.append(part)
+        waiting += len(part)
+        if waiting > len(held[0]):
+            held, waiting = [merge_stretches(np.concatenate(held), quiet_days)], 0
+    return merge_stretches(np.concatenate(held), quiet_days) if waiting else held[0]
+
+
+def _alerts(stretches: np.ndarray, today: int, quiet_days: int) -> np.ndarray:
+    """Rows of user, last send day, next send day and status, for the alerts that are due."""
+    user, first, last = stretches.T
+    resumed = np.zeros(len(user), bool)
+    resumed[:-1] = user[1:] == user[:-1]
+    next_day, status = np.where(resumed, np.roll(first, -1), 0), np.where(resumed, _RESUMED, _SILENT)
+    return np.column_stack([user, last, next_day, status])[last + quiet_days < today]
+
+
+def _revisions(before: np.ndarray, now: np.ndarray) -> np.ndarray:
+    """The alerts that are new or different ``now``, and as withdrawn those that were only there ``before``."""
+    alerts = np.concatenate([before, now])
+    if not len(alerts):
+        return alerts
+    # The sort is stable, so an alert's earlier version comes just before its current one.
+    order = np.lexsort((alerts[:, 1], alerts[:, 0]))
+    alerts = alerts[order]
+    alike = alerts[1:] == alerts[:-1]
+    superseded, unchanged = np.append(alike[:, :2].all(axis=1), False), np.append(False, alike.all(axis=1))
+    alerts[order < len(before), 2:] = 0, _WITHDRAWN
+    return alerts[~superseded & ~unchanged]

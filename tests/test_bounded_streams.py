@@ -131,6 +131,27 @@ def test_timers_raise_alerts_and_late_rows_withdraw_shorten_or_add_them(spark, s
     assert alerts_after((far_user, 24, 3), (far_user, -20, 3)) == [(far_user, day(-20), day(10))]
 
 
+def test_the_number_of_state_entries_does_not_grow_with_the_users(spark, setup):
+    users = range(0, 3_000_000, 1000)
+    deliver_sends(spark, setup, *((user, 1, 20) for user in users))
+    alerts = live.stream_inactivity_alerts(spark, setup)
+    assert tuples(alerts) == [(user, day(1), day(16), None, "silent") for user in users]
+    assert max(tuples(state_log(spark, setup.output_dir).read(), "state_rows")) <= (1024,)
+
+
+@pytest.mark.parametrize("noted", [True, False])
+def test_a_resumed_stream_groups_its_users_as_at_its_first_start(spark, setup, monkeypatch, noted):
+    users = range(0, 20_000, 1000)
+    deliver_sends(spark, setup, *((user, 1, 20) for user in users))
+    with monkeypatch.context() as patch:
+        if not noted:
+            patch.setattr(InactivityAlerts, "_state_key", lambda _: "user_id >> 8")
+        InactivityAlerts(spark, setup, state_groups=3).run()
+    deliver_sends(spark, setup, *((user, 21, 21) for user in users))
+    alerts = live.stream_inactivity_alerts(spark, setup)
+    assert tuples(alerts) == [(user, day(1), day(16), day(21), "resumed") for user in users]
+
+
 def test_released_connections_and_orders_still_meet_late_rows(spark, setup, monkeypatch):
     job, tracked = ConnectionOrders(spark, setup), {"name": "Alpha", "type": "oauth2"}
 
