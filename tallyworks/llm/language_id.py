@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.tasks import clean_text, map_texts, runs, slices
+from tallyworks.llm.tasks import clean_text, map_texts, release_memory, runs, slices
 from tallyworks.shipping import share, ship_library
 
 UNDETERMINED = "und"
@@ -142,12 +142,14 @@ def learn_languages(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             for lang, rows in _by_language(batch):
                 for part in slices(rows["text"], 1 << 20):
                     joined = (" " * space.order).join(rows["text"][part].to_pylist())
                     ngrams, _, _, counts = space.count_ngrams([joined])
                     spelled = pa.array(ngrams.view(f"<U{space.order}").ravel(), pa.string())
                     yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), "ngram": spelled, "n": counts})
+        release_memory()
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,5 +1,7 @@
 """Running NumPy and Arrow code in Spark tasks, on slices of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -30,10 +32,22 @@ def map_texts(
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 yield compute(batch[part])
+                release_memory()
 
     return F.arrow_udf(over_slices, result_type)(clean_text(text))
 
 
+def release_memory() -> None:
+    """Hand the memory that this process has freed back to the system.
+
+    Arrow and the C library each keep theirs, where the other cannot use it. Spark reuses Python workers, so without
+    this every later job would carry the peaks of both.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     """Cut strings or binaries into runs of about ``size`` bytes. No value is cut."""
     starts = offsets_of(pc.binary_length(values).to_numpy())[:-1]
