@@ -10,6 +10,7 @@ from tallyworks.operators import differences
 from tallyworks.operators.cube import _members, iceberg_cube, iceberg_rollup
 from tallyworks.operators.differences import _counted_rows, change_summary, changed_keys, changed_rows
 from tallyworks.plans import snapshots
+from tallyworks.session import configured
 from tallyworks.sources.publishing import current_output
 from tests.support import assert_same_rows, frame, most_rows_shuffled_to_a_task, published_json, run_sql, tuples
 
@@ -109,7 +110,9 @@ def test_a_larger_table_is_compared_in_more_tasks_rather_than_larger_ones(spark,
     before = spark.range(30_000).selectExpr("id", "id AS a", "0 AS b")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", "comparing")
     try:
-        found = changed_keys(before, before.withColumn("a", before.a + 1), ["id"], buckets=100).collect()
+        # Otherwise one task would read all the fixed-size summaries in which hot keys are looked for.
+        with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            found = changed_keys(before, before.withColumn("a", before.a + 1), ["id"], buckets=100).collect()
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert sorted(found) == [(key, "changed", 1, 1, "a") for key in range(30_000)]
