@@ -7,6 +7,7 @@ preference pairs. Since pairs fix no zero point, documents are then accepted abo
 
 import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +26,7 @@ from tallyworks.scratch import store
 ACCEPT_AT = 0.3
 # Strengths are clipped to this range and counted on a grid of this step, so their histogram has a fixed size.
 _STRENGTH_LIMIT, _STEP = 64.0, 2.0**-10
+_PAIRS_AT_ONCE = 2048
 
 # Kinds of characters, and patterns of words, whose shares are measured.
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#$%&*+=@^_|~\\/<>[]{}", "\n")
@@ -74,20 +76,40 @@ class Ranker:
 
     @classmethod
     def fit(cls, better: np.ndarray, worse: np.ndarray, penalty: float = 1e-3) -> "Ranker":
-        """Minimize the mean logistic loss on the pairs' feature differences, with a ridge, by Newton's method."""
-        if not len(better):
+        """:meth:`fit_pairs` for pairs that are given as two rows of features each."""
+        return cls.fit_pairs(np.concatenate([better, worse]), np.arange(2 * len(better)).reshape(2, -1).T, penalty)
+
+    @classmethod
+    def fit_pairs(cls, features: np.ndarray, pairs: np.ndarray, penalty: float = 1e-3) -> "Ranker":
+        """Minimize the mean logistic loss on the pairs' feature differences, with a ridge, by Newton's method.
+
+        A pair is two row numbers of ``features``, the better first. Differences are formed a block at a time, so a
+        document's features are held once, however many rivals it meets.
+        """
+        if not len(pairs):
             return cls(np.zeros((2, FEATURES)), np.zeros(FEATURES), np.zeros(FEATURES))
-        scale = np.sqrt(((better - worse) ** 2).mean(axis=0)) + 0.01
-        gaps, weights = (better - worse) / scale, np.zeros(better.shape[1])
+
+        def differences() -> Iterator[np.ndarray]:
+            for start in range(0, len(pairs), _PAIRS_AT_ONCE):
+                better, worse = pairs[start : start + _PAIRS_AT_ONCE].T
+                yield features[better] - features[worse]
+
+        scale = np.sqrt(sum((block**2).sum(axis=0) for block in differences()) / len(pairs)) + 0.01
+        weights = np.zeros(features.shape[1])
         for _ in range(100):
-            upset = 0.5 - 0.5 * np.tanh(gaps @ weights / 2)
-            curvature = (gaps.T * (upset * (1 - upset))) @ gaps / len(gaps) + penalty * np.eye(len(weights))
-            step = np.linalg.solve(curvature, upset @ gaps / len(gaps) - penalty * weights)
+            curvature, slope = penalty * np.eye(len(weights)), -penalty * weights
+            for block in differences():
+                gaps = block / scale
+                upset = 0.5 - 0.5 * np.tanh(gaps @ weights / 2)
+                curvature += (gaps.T * (upset * (1 - upset))) @ gaps / len(pairs)
+                slope += upset @ gaps / len(pairs)
+            step = np.linalg.solve(curvature, slope)
             weights += step
             if np.abs(step).max() < 1e-9:
                 break
-        seen = np.concatenate([better, worse])
-        return cls(np.stack([seen.min(axis=0), seen.max(axis=0)]), seen.mean(axis=0), weights / scale)
+        rows, meetings = np.unique(pairs, return_counts=True)
+        seen = features[rows]
+        return cls(np.stack([seen.min(axis=0), seen.max(axis=0)]), meetings @ seen / pairs.size, weights / scale)
 
     def strength(self, text: Column | str) -> Column:
         """The strength of a whole text. Null reads as empty, and equal texts tie."""
@@ -142,9 +164,10 @@ def rank_from_labels(docs: DataFrame, labels: DataFrame, max_examples: int = 10_
     measured = examples.select("draw", "quality", _features("text").alias("features"))
     table = aggregate(measured, ["draw", "quality"], features="min(features)").toArrow().sort_by("draw")
     features, is_good = _matrix(table["features"]), table["quality"].to_numpy() == 1
-    sides, random = (features[is_good], features[~is_good]), np.random.default_rng(0)
+    sides, random = (np.flatnonzero(is_good), np.flatnonzero(~is_good)), np.random.default_rng(0)
     pairs = rivals * max(map(len, sides)) if min(map(len, sides)) else 0
-    return Ranker.fit(*(side[random.permutation(pairs) % max(len(side), 1)] for side in sides))
+    paired = [side[random.permutation(pairs) % max(len(side), 1)] for side in sides]
+    return Ranker.fit_pairs(features, np.column_stack(paired))
 
 
 def cut_at_quantile(rated: DataFrame, quantile: float) -> Cut:

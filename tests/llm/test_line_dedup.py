@@ -1,7 +1,10 @@
 """Line deduplication against comparing every line with every earlier one."""
 
+import mmap
+import os
 import random
 import re
+import sys
 from fractions import Fraction
 
 import pytest
@@ -169,3 +172,26 @@ def test_a_byte_for_each_bucket_puts_the_rarest_words_first(spark):
     assert hashed.select(line_dedup._word_frequencies(hashed)).dtypes[0][1] == "array<tinyint>"
     sets = line_dedup._distinct_sets(hashed, line_dedup._Bounds(1, 2))
     assert tuples(sets.selectExpr(*(f"count(DISTINCT prefix[{at}])" for at in range(3)))) == [(200, 5, 1)]
+
+
+def test_memory_freed_outside_the_heap_goes_back_to_the_system(spark):
+    native, size = spark._jvm.org.apache.spark.unsafe.Platform, 100_000
+    blocks = [native.allocateMemory(size) for _ in range(2000)]
+    for block in blocks:
+        native.copyMemory(None, blocks[0], None, block, size)
+    # A few blocks stay in use, so the C library cannot simply shrink its heap from the end.
+    survivors = blocks[99::100]
+    freed = set(blocks) - set(survivors)
+    for block in freed:
+        native.freeMemory(block)
+
+    rows = [(1, "one two three"), (2, "three two one")]
+    try:
+        assert cleaned(spark, rows) == brute_force(rows, 0.8)
+        with open(f"/proc/{spark.sparkContext._gateway.proc.pid}/pagemap", "rb") as pages:
+            entries = [os.pread(pages.fileno(), 8, (block + size // 2) // mmap.PAGESIZE * 8) for block in freed]
+    finally:
+        for block in survivors:
+            native.freeMemory(block)
+    resident = sum(int.from_bytes(entry, sys.byteorder) >> 63 for entry in entries)
+    assert resident < len(freed) / 2

@@ -1,6 +1,7 @@
 """The pairwise quality ranking and its quantile cut."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -107,3 +108,15 @@ def test_the_filter_keeps_what_the_best_of_all_cuts_keeps(docs, ranker, spark):
     ids = [doc_id for doc_id, *_ in tuples(kept)]
     assert tuples(kept) == tuples(docs.where(docs.doc_id.isin(ids)))
     assert sum((n in ids) != mark for n, mark in noisy.items()) == fewest
+
+
+def test_features_are_not_copied_for_every_rival(docs, marks, ranker):
+    pairs = 20 * 5000
+    tracemalloc.start()
+    try:
+        crowded = quality.rank_from_labels(docs, marks, max_examples=20, rivals=5000)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < pairs * quality.FEATURES * 8 / 2
+    assert np.array_equal(crowded.limits, ranker.limits) and crowded.centre == pytest.approx(ranker.centre)
