@@ -9,10 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tallyworks.models import classification, clustering
 from tallyworks.models.examples import fit_preparation
 from tallyworks.models.least_squares import Moments, eliminate_features
+from tallyworks.operators.evaluation import score_counts
 from tallyworks.plans import training
 from tallyworks.plans.training import MEASURES
 from tallyworks.sources.publishing import current_output
@@ -315,3 +318,36 @@ def test_fits_that_fill_the_cluster_alone_do_not_cache_their_rows_side_by_side(s
 
     assert overlaps(100, seconds=60) == [True, True]
     assert overlaps(500_000 * spark.sparkContext.defaultParallelism, seconds=2) == [False, False]
+
+
+def test_grading_runs_each_folds_model_once_on_each_row(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def chance(label):
+        calls.add(1)
+        return 0.25 + label / 2
+
+    class Counting:
+        """Stands in for an estimator and its model, and counts the rows that it scores."""
+
+        def copy(self):
+            return self
+
+        def fit(self, _):
+            return self
+
+        def transform(self, rows):
+            return rows.withColumn("probability", array_to_vector(F.array(F.lit(0.0), chance("label"))))
+
+    examples = spark.range(30, numPartitions=1).selectExpr("int(id % 2) AS fold", "int(id % 3 = 0) AS label")
+    validation = classification.cross_validate(examples, {"counting": Counting()}, folds=2)
+    graded = classification.validation_metrics(validation, ["test_fold"])
+    assert tuples(graded, "test_fold", "n", "auc", "train_auc") == [(0, 15, 1, 1), (1, 15, 1, 1)]
+    assert calls.value == 2 * 30
+
+
+def test_rows_without_a_score_or_a_label_are_not_counted(spark):
+    rows = [("a", 1, "0.5"), ("a", 0, "0.5"), ("a", None, "0.7"), ("a", 1, "NaN"), ("b", 0, None), (None, 1, "0.2")]
+    scored = frame(spark, "plan string, label int, score string", rows).withColumn("score", F.expr("double(score)"))
+    assert tuples(score_counts(scored, ["plan"])) == [(None, 0.2, 1, 0), ("a", 0.5, 1, 1)]
